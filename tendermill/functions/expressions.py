@@ -1,0 +1,37 @@
+"""Glue between Python values, SQL text and columns."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Value = str | int | float | date
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, each given as `name="SQL expression"`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def literal(value: Value) -> str:
+    """The SQL literal of a Python value."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    return str(int(value))
+
+
+def literals(values: Iterable[Value]) -> str:
+    """Comma-separated literals, for `IN (...)` or `array(...)`."""
+    return ", ".join(map(literal, values))
+
+
+def listed(spark: SparkSession, name: str, values: Iterable[Value]) -> DataFrame:
+    """A one-column table of `values`, for reports that show a row even where the data has none."""
+    return spark.range(1, numPartitions=1).selectExpr(f"explode(array({literals(values)})) AS {name}")
