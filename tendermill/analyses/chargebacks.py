@@ -1,0 +1,115 @@
+"""The largest chargebacks, and the payments for which no chargeback record came at all."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tendermill.functions import dates
+from tendermill.functions.expressions import named
+from tendermill.functions.measures import ROWS, count_where, percent, total
+from tendermill.models.transactions import only_disputed, weighted_transactions
+from tendermill.operators.joins import distinct_references, lookup
+from tendermill.storage.scratch import materialize
+
+# The note on a payment without a chargeback record, by its state.
+STATUS_NOTES = {
+    "ACCEPTED": "Accepted - Missing Chargeback Data",
+    "DECLINED": "Declined - Missing Chargeback Data",
+}
+OTHER_STATUS_NOTE = "Unknown State"
+
+_MISSING = count_where("is_missing_chargeback_data")
+
+
+def without_record(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """The payments whose reference has no chargeback record, latest and largest first."""
+    notes = ", ".join(f"'{state}', '{note}'" for state, note in STATUS_NOTES.items())
+    return (
+        lookup(payments, distinct_references(chargebacks), ["external_ref"], "anti")
+        .selectExpr(
+            "external_ref",
+            "transaction_timestamp",
+            "transaction_date",
+            "country",
+            "currency",
+            "state",
+            "amount_usd",
+            "true AS is_missing_chargeback_data",
+            f"decode(state, {notes}, '{OTHER_STATUS_NOTE}') AS transaction_status_note",
+        )
+        .orderBy(F.desc_nulls_last("transaction_date"), F.desc_nulls_last("amount_usd"))
+    )
+
+
+def missing_share(weighted: DataFrame) -> DataFrame:
+    """One row: how many transactions have no chargeback record, out of how many."""
+    return weighted.agg(
+        *named(
+            total_transactions=f"coalesce({ROWS}, 0)",
+            missing_transactions=f"coalesce({_MISSING}, 0)",
+            missing_pct=percent(_MISSING, ROWS),
+        )
+    )
+
+
+def coverage_gaps(weighted: DataFrame) -> DataFrame:
+    """The share without a record, and the revenue that rests on it, by state, gateway, country and month."""
+    dimensions = """stack(4, 'state', state, 'source', source, 'country', country, 'month', left(string(month), 7))
+                    AS (dimension, value)"""
+    return (
+        weighted.groupBy("state", "source", "country", *named(month=dates.month_start("transaction_date")))
+        .agg(*named(n=ROWS, missing=_MISSING, unverified=total("net_revenue_usd", where="is_missing_chargeback_data")))
+        .selectExpr(dimensions, "n", "missing", "unverified")
+        .groupBy("dimension", "value")
+        .agg(
+            *named(
+                transactions="sum(n)",
+                missing_transactions="sum(missing)",
+                missing_pct=percent("sum(missing)", "sum(n)"),
+                unverified_revenue_usd="sum(unverified)",
+            )
+        )
+    )
+
+
+def outages(weighted: DataFrame) -> DataFrame:
+    """Each gateway's runs of consecutive days on which more than half of the records are missing."""
+    # Within a run, the date and its rank among the bad days rise together, so their difference names the run.
+    run = "unix_date(transaction_date) - row_number() OVER (PARTITION BY source ORDER BY transaction_date)"
+    return (
+        weighted.where("transaction_date IS NOT NULL")
+        .groupBy("source", "transaction_date")
+        .agg(*named(n=ROWS, missing=_MISSING))
+        .where("2 * missing > n")
+        .selectExpr("*", f"{run} AS run")
+        .groupBy("source", "run")
+        .agg(
+            *named(
+                first_date="min(transaction_date)",
+                last_date="max(transaction_date)",
+                day_count="count(*)",
+                transactions="sum(n)",
+                missing_transactions="sum(missing)",
+            )
+        )
+        .drop("run")
+    )
+
+
+def largest_per_country(payments: DataFrame, chargebacks: DataFrame, count: int) -> DataFrame:
+    """Each country's `count` largest charged-back transactions, beside its whole charged-back amount."""
+    columns = ("external_ref", "transaction_timestamp", "amount_usd")
+    charged_back = weighted_transactions(*only_disputed(payments, chargebacks)).select("country", *columns, "copies")
+    priced = materialize(charged_back, "chargebacks").where("amount_usd IS NOT NULL")
+    # Spark applies a bound on row_number within each task, so only `count` rows per country are shuffled from it.
+    place = """row_number() OVER (PARTITION BY country
+               ORDER BY amount_usd DESC, external_ref, transaction_timestamp NULLS LAST) AS place"""
+    largest = (
+        priced.selectExpr("*", place)
+        .where(f"place <= {count}")
+        .selectExpr("country", *columns, f"explode(sequence(1, least(copies, {count})))")
+        .selectExpr("country", place, *columns)
+        .where(f"place <= {count}")
+        .selectExpr("country", "bigint(place) AS place", *columns)
+    )
+    totals = priced.groupBy("country").agg(*named(country_chargeback_usd=total("amount_usd")))
+    return lookup(largest, totals, ["country"], "inner")

@@ -1,4 +1,4 @@
-"""The models of a data folder, derived on demand and stored nowhere.
+"""The models of a data folder, derived on demand and published nowhere.
 
 Each is a lazy plan, so a query on top of it reads and parses only the columns that it uses.
 """
@@ -6,8 +6,9 @@ Each is a lazy plan, so a query on top of it reads and parses only the columns t
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import marts, staging
-from tendermill.models.transactions import weighted_transactions
+from tendermill.models.transactions import TRANSACTIONS, weighted_transactions
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
+from tendermill.storage.scratch import materialize
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,19 @@ def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return marts.MARTS[name](marts.tallies(weighted(spark, data_dir)))
 
 
+def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six models by name, the transactions in weighted form. The marts share one pass, which runs now."""
+    staged_payments, staged_chargebacks = staged(spark, data_dir)
+    transactions = weighted_transactions(staged_payments, staged_chargebacks)
+    tallied = materialize(marts.market_day_tallies(transactions), "tallies")
+    return {
+        staging.STAGED_PAYMENTS: staged_payments,
+        staging.STAGED_CHARGEBACKS: staged_chargebacks,
+        TRANSACTIONS: transactions,
+        **{name: roll_up(tallied) for name, roll_up in marts.MARTS.items()},
+    }
+
+
 def payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_payments(ACCEPTANCE.read_updates(spark, data_dir), keep=MESSAGE_COLUMNS)
 

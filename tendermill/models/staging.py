@@ -8,6 +8,9 @@ from tendermill.functions import rates, readings
 from tendermill.functions.expressions import named
 from tendermill.storage import views
 
+STAGED_PAYMENTS = "stage_acceptance"
+STAGED_CHARGEBACKS = "stage_chargeback"
+
 # The states that the processor documents.
 STATES = ("ACCEPTED", "DECLINED")
 

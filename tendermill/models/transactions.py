@@ -12,6 +12,9 @@ from tendermill.operators.joins import distinct_references, lookup
 from tendermill.operators.repeats import COPIES_PER_BLOCK, OVERFLOW_TASKS
 from tendermill.storage import views
 
+TRANSACTIONS = "payment_transactions"
+WEIGHTED_TRANSACTIONS = "weighted_transactions"
+
 # What follows from a payment and `raw_is_chargeback`, which is null where it has no record.
 OUTCOME_COLUMNS = (
     "raw_is_chargeback <=> true AS is_chargeback",

@@ -1,0 +1,35 @@
+"""Loading CSV exports into a raw table, with the malformed lines in a table of their own."""
+
+from pyspark.sql import DataFrame
+
+from tendermill.sources import csv_files
+from tendermill.sources.reports import Report
+from tendermill.storage.store import Draft, Snapshot, Store
+
+
+def rejected_table(report: Report) -> str:
+    return f"{report.name}_rejected"
+
+
+def append_lines(draft: Draft, report: Report, lines: DataFrame, folder: str) -> DataFrame:
+    """Parse lines read from `folder` into the report's two tables, and return both kinds as written."""
+    headers = draft.hold(csv_files.find_headers(lines, folder))
+    rejected = rejected_table(report)
+    return draft.append_split(
+        csv_files.parse_lines(lines, headers, report),
+        f"if(rejected_line IS NULL, '{report.name}', '{rejected}')",
+        {report.name: ["file_name", *report.columns], rejected: ["file_name", "rejected_line"]},
+    )
+
+
+def load_folders(store: Store, folders: dict[Report, str]) -> None:
+    """Replace each report's raw table and rejected lines with what its folder holds, all at once."""
+    with store.update() as draft:
+        for report, folder in folders.items():
+            draft.drop(report.name, rejected_table(report))
+            append_lines(draft, report, csv_files.read_lines(store.spark, folder), folder)
+
+
+def loaded_and_rejected(snapshot: Snapshot, report: Report) -> DataFrame:
+    """What became of every line: a raw row, or nulls and the line's text in `rejected_line`."""
+    return snapshot.read(report.name).unionByName(snapshot.read(rejected_table(report)), allowMissingColumns=True)

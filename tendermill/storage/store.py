@@ -19,6 +19,9 @@ from tendermill.operators.joins import lookup
 from tendermill.storage.files import Location, OwnFolder
 from tendermill.storage.scratch import scratch_folder
 
+# What a batch of input brings: for each named source, a number that grows as more of it is applied.
+Batch = Mapping[str, int]
+
 
 @dataclass
 class _Table:
@@ -48,11 +51,22 @@ class Snapshot:
     def tables(self) -> list[str]:
         return list(self._tables)
 
+    def has_applied(self, batch: Batch) -> bool:
+        return all(self.batches.get(source, -1) >= progress for source, progress in batch.items())
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
         table = self._table(name)
         return [f"{self._data}/{folder}" for folder in table.folders + table.patches]
 
+    def path_pattern(self, name: str) -> str:
+        """One path under which any Parquet reader finds exactly the table's rows."""
+        table = self._table(name)
+        if table.patches:
+            raise ValueError(f"Table {name} has upserts, which a plain reader would not apply. Compact it first.")
+        folders = ",".join(table.folders)
+        return f"{self._data}/{folders}" if len(table.folders) == 1 else f"{self._data}/{{{folders}}}"
+
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
         table = self._table(name)
@@ -102,7 +116,7 @@ class Draft(Snapshot):
         self._add(name, rows.schema, folder)
         return self._scan(rows.schema, [folder])
 
-    def append_split(self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]) -> None:
+    def append_split(self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """In one pass, append each row to the table named by SQL expression `destination`.
 
         `columns` maps every such table to the columns that it keeps.
@@ -113,6 +127,7 @@ class Draft(Snapshot):
             if not folder.names(part):
                 share.limit(0).write.parquet(f"{folder}/{part}")
             self._add(name, share.schema, f"{folder.name}/{part}")
+        return self._scan(rows.schema, [f"{folder.name}/destination={name}" for name in columns])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows of the keys that occur in `rows` or `cleared`; null is a key too.
@@ -132,9 +147,10 @@ class Draft(Snapshot):
         table.patches.append(folder)
         return self._scan(patch.schema, [folder]).where("_removed IS NULL").drop("_removed")
 
-    def drop(self, name: str) -> None:
-        """Take a table, if it exists, off the list."""
-        self._tables.pop(name, None)
+    def drop(self, *names: str) -> None:
+        """Take tables, where they exist, off the list. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once and keep it until the draft ends."""
@@ -191,12 +207,11 @@ class Store:
     def has_table(self, name: str) -> bool:
         return name in self.snapshot().tables
 
-    def has_applied(self, batch: str, sequence: int = 0) -> bool:
-        """Whether a batch is published. A stream numbers its batches in sequence under one name."""
-        return self.snapshot().batches.get(batch, -1) >= sequence
+    def has_applied(self, batch: Batch) -> bool:
+        return self.snapshot().has_applied(batch)
 
     @contextmanager
-    def update(self, batch: str | None = None, sequence: int = 0) -> Iterator[Draft]:
+    def update(self, batch: Batch | None = None) -> Iterator[Draft]:
         """Publish the block's changes, and record `batch` as applied, if the block ends without error.
 
         Raises FileExistsError if another writer has published in the meantime.
@@ -207,8 +222,7 @@ class Store:
         except Exception:
             draft._discard()
             raise
-        if batch is not None:
-            draft.batches[batch] = sequence
+        draft.batches.update(batch or {})
         draft._publish()
 
     def compact(self) -> None:

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.storage.store import Store
+
 
 def qualified(name: str, database: str | None) -> str:
     """The quoted name of a view in `database`, or of a temporary view if that is None."""
@@ -24,6 +26,17 @@ def publish(spark: SparkSession, name: str, select: str, database: str | None =
     return view
 
 
+def publish_tables(store: Store, database: str | None = None, names: Sequence[str] | None = None) -> None:
+    """Make the store's tables, all or those in `names`, queryable by name as they are now."""
+    snapshot = store.snapshot()
+    for name in names or snapshot.tables:
+        rows = snapshot.read(name)
+        if database:
+            publish(store.spark, name, select_parquet(snapshot.path_pattern(name), rows.columns), database)
+        else:
+            rows.createOrReplaceTempView(name)
+
+
 def select_parquet(path: str, columns: Sequence[str]) -> str:
     """A statement that reads whatever Parquet files are at `path` when it runs."""
     return f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(path)}"
