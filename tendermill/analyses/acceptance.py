@@ -1,104 +1,95 @@
-"""What acceptance depends on, how it moves in each country, and what retries win back."""
+"""What acceptance depends on, and how it moves in each country.
 
-from pyspark.sql import DataFrame
+The windows here run over daily or monthly totals, whose number does not grow with the volume of payments.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions import dates
-from tendermill.functions.expressions import named
-from tendermill.functions.measures import ROWS, amount_band, binomial_z, count_where, percent, total
-from tendermill.operators.joins import lookup
+from tendermill.functions.measures import amount_band, binomial_z, count_where, percent, row_count, total
+from tendermill.operators.groups import aggregate_dated, sums
 
 # A day is a drop if its acceptances are this many standard deviations below what the days before predict.
 DROP_DEVIATIONS = 3
 BASELINE_DAYS = 28
 MIN_BASELINE_TRANSACTIONS = 30
 
-_ACCEPTED = count_where("is_accepted")
-_CHARGEBACKS = count_where("is_chargeback")
-_COUNTS = {"transactions": ROWS, "accepted": _ACCEPTED, "chargebacks": _CHARGEBACKS}
-_RATES = {"acceptance_rate_pct": percent(_ACCEPTED, ROWS), "chargeback_rate_pct": percent(_CHARGEBACKS, _ACCEPTED)}
+
+def acceptance_counts() -> list[Column]:
+    """The aggregates `transactions` and `accepted` over weighted transactions."""
+    return [row_count().alias("transactions"), count_where("is_accepted").alias("accepted")]
 
 
 def by_cvv(weighted: DataFrame) -> DataFrame:
     """Each country's acceptance rate without and with a card security code."""
     return (
         weighted.groupBy("country", "cvv_provided")
-        .agg(*named(transaction_count=ROWS, accepted_count=_ACCEPTED, acceptance_rate_pct=percent(_ACCEPTED, ROWS)))
+        .agg(row_count().alias("transaction_count"), count_where("is_accepted").alias("accepted_count"))
+        .withColumn("acceptance_rate_pct", percent("accepted_count", "transaction_count"))
         .orderBy(F.asc_nulls_last("country"), "cvv_provided")
     )
 
 
 def by_weekday_hour(weighted: DataFrame) -> DataFrame:
     """Volume and rates per weekday (Sunday is 0) and clock hour."""
-    return (
-        weighted.where("transaction_timestamp IS NOT NULL")
-        .groupBy("transaction_day_of_week", *named(hour_of_day="bigint(hour(transaction_timestamp))"))
-        .agg(*named(**_COUNTS, **_RATES))
-    )
+    keys = ["transaction_day_of_week", F.hour("transaction_timestamp").cast("bigint").alias("hour_of_day")]
+    chargebacks = count_where("is_chargeback").alias("chargebacks")
+    return _with_rates(aggregate_dated(weighted, keys, *acceptance_counts(), chargebacks))
 
 
 def by_amount_band(weighted: DataFrame) -> DataFrame:
     """Volume, declined amount and rates per payment size, without and with a card security code."""
-    return weighted.groupBy(*named(band=amount_band("amount_usd")), "cvv_provided").agg(
-        *named(**_COUNTS, declined_amount_usd=total("amount_usd", where="is_declined"), **_RATES)
-    )
-
-
-def latest_accepted(weighted: DataFrame, count: int) -> DataFrame:
-    """The `count` accepted transactions of the latest days, largest first within a day."""
-    ties = ("external_ref", "country", "currency", "is_chargeback")
-    order = [F.desc_nulls_last("transaction_date"), F.desc_nulls_last("amount_usd"), *map(F.asc_nulls_last, ties)]
-    columns = ("external_ref", "transaction_date", "country", "currency", "state", "amount_usd", "is_chargeback")
-    return (
-        weighted.where("is_accepted")
-        .orderBy(*order)
-        .limit(count)
-        .selectExpr(*columns, f"explode(sequence(1, least(copies, {count})))")
-        .selectExpr(*columns, "if(is_chargeback, 'Yes', 'No') AS has_chargeback")
-        .orderBy(*order)
-        .limit(count)
+    bands = weighted.groupBy(amount_band("amount_usd").alias("band"), "cvv_provided").agg(
+        *acceptance_counts(),
+        count_where("is_chargeback").alias("chargebacks"),
+        total("amount_usd", where="is_declined").alias("declined_amount_usd"),
     )
+    return _with_rates(bands)
 
 
-def rolling_rates(weighted: DataFrame, periods: tuple[int, ...] = (7, 30)) -> DataFrame:
+def rolling_rates(weighted: DataFrame, periods: Sequence[int] = (7, 30)) -> DataFrame:
     """Each country's daily acceptance rate beside its pooled rate over the trailing `periods` in days."""
     figures = {"acceptance_rate_pct": percent("accepted", "transactions")}
     for days in periods:
-        period = dates.days_back("country", "transaction_date", days - 1)
-        figures[f"transactions_{days}d"] = f"sum(transactions) OVER {period}"
-        figures[f"acceptance_rate_{days}d_pct"] = percent(
-            f"sum(accepted) OVER {period}", f"sum(transactions) OVER {period}"
-        )
-    return _country_days(weighted).select("country", "transaction_date", "transactions", *named(**figures))
+        period = dates.days_back(["country"], "transaction_date", days - 1)
+        transactions = F.sum("transactions").over(period)
+        figures[f"transactions_{days}d"] = transactions
+        figures[f"acceptance_rate_{days}d_pct"] = percent(F.sum("accepted").over(period), transactions)
+    return _country_days(weighted).withColumns(figures).drop("accepted")
 
 
-def against_baseline(days: DataFrame, keys: list[str]) -> DataFrame:
+def against_baseline(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare each day's `accepted` out of `transactions` with the same keys' rate over the days before.
 
     Adds `baseline_transactions`, `baseline_rate` (a fraction), `z_score` and `is_drop`.
     """
-    before = dates.days_back(", ".join(keys), "transaction_date", BASELINE_DAYS, 1)
-    z_score = f"round({binomial_z('accepted', 'transactions', 'baseline_rate')}, 6)"
+    before = dates.days_back(keys, "transaction_date", BASELINE_DAYS, 1)
+    earlier_transactions = F.sum("transactions").over(before)
+    has_baseline = F.col("baseline_transactions") >= MIN_BASELINE_TRANSACTIONS
     return (
-        days.selectExpr(
-            "*",
-            f"coalesce(sum(transactions) OVER {before}, 0) AS baseline_transactions",
-            f"sum(accepted) OVER {before} / sum(transactions) OVER {before} AS baseline_rate",
+        days.withColumns(
+            {
+                "baseline_transactions": F.zeroifnull(earlier_transactions),
+                "baseline_rate": F.sum("accepted").over(before) / earlier_transactions,
+            }
         )
-        .selectExpr("*", f"if(baseline_transactions >= {MIN_BASELINE_TRANSACTIONS}, {z_score}, NULL) AS z_score")
-        .selectExpr("*", f"(z_score < -{DROP_DEVIATIONS}) IS TRUE AS is_drop")
+        .withColumn("z_score", F.when(has_baseline, F.round(binomial_z("accepted", "transactions", "baseline_rate"), 6)))
+        .withColumn("is_drop", F.zeroifnull("z_score") < -DROP_DEVIATIONS)
     )
 
 
 def drop_days(weighted: DataFrame) -> DataFrame:
     """Every day of every country, flagged where acceptance falls clearly below the country's recent level."""
-    return against_baseline(_country_days(weighted), ["country"]).selectExpr(
+    return against_baseline(_country_days(weighted), ["country"]).select(
         "country",
         "transaction_date",
         "transactions",
         "accepted",
         "baseline_transactions",
-        "100 * baseline_rate AS baseline_rate_pct",
+        (100 * F.col("baseline_rate")).alias("baseline_rate_pct"),
         "z_score",
         "is_drop",
     )
@@ -110,69 +101,47 @@ def monthly_change(weighted: DataFrame) -> DataFrame:
     The mix effect comes from a country's changed share of volume, the rate effect from its own changed
     rate. A country that is absent in one of the two months is taken to have the other month's rate.
     """
+    keys = ["country", dates.month_start("transaction_date").alias("month")]
     # Each month counts twice: as itself, and as the month before the next one.
-    both_roles = """stack(2, month_start, n, a, 0L, 0L, add_months(month_start, 1), 0L, 0L, n, a)
-                    AS (month_start, n1, a1, n0, a0)"""
-    return (
-        weighted.where("transaction_date IS NOT NULL")
-        .groupBy("country", *named(month_start=dates.month_start("transaction_date")))
-        .agg(*named(n=ROWS, a=_ACCEPTED))
-        .selectExpr("country", both_roles)
+    in_both_roles = """
+        stack(2, month, transactions, accepted, 0L, 0L, add_months(month, 1), 0L, 0L, transactions, accepted)
+        AS (month_start, transactions, accepted, previous_transactions, previous_accepted)"""
+    paired = (
+        aggregate_dated(weighted, keys, *acceptance_counts())
+        .selectExpr("country", in_both_roles)
         .groupBy("month_start", "country")
-        .agg(*named(n1="sum(n1)", n0="sum(n0)", r1=percent("sum(a1)", "sum(n1)"), r0=percent("sum(a0)", "sum(n0)")))
-        .selectExpr(
-            "*",
-            "try_divide(n1, sum(n1) OVER (PARTITION BY month_start)) AS w1",
-            "try_divide(n0, sum(n0) OVER (PARTITION BY month_start)) AS w0",
-        )
-        .where("w1 IS NOT NULL AND w0 IS NOT NULL")
-        .selectExpr(
-            "month_start",
-            "country",
-            "n1 AS transactions",
-            "n0 AS previous_transactions",
-            "(w1 - w0) * coalesce(r0, r1) AS mix_effect_points",
-            "w1 * coalesce(r1 - r0, 0) AS rate_effect_points",
-        )
+        .agg(*sums("transactions", "accepted", "previous_transactions", "previous_accepted"))
     )
 
-
-def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
-    """Per country, how many declined invoices are retried and paid within `hours`, and how soon.
-
-    An invoice is a country and a `ref`. Its attempts are compared with its first decline only, never
-    with each other.
-    """
-    invoice = ["country", "ref"]
-    attempts = payments.where("ref != ''").selectExpr(*invoice, "state", "transaction_timestamp AS attempted_at")
-    first_declines = (
-        attempts.where("state = 'DECLINED'")
-        .groupBy(*invoice)
-        .agg(*named(declined_at="min(attempted_at)"))
-        .where("declined_at IS NOT NULL")
-    )
-    is_retry = f"wait > 0 AND wait <= {hours * 3600}"
+    whole_month = Window.partitionBy("month_start")
+    shares = {
+        "share": F.try_divide("transactions", F.sum("transactions").over(whole_month)),
+        "previous_share": F.try_divide("previous_transactions", F.sum("previous_transactions").over(whole_month)),
+    }
+    share, previous_share = map(F.col, shares)
+    rate, previous_rate = percent("accepted", "transactions"), percent("previous_accepted", "previous_transactions")
     return (
-        lookup(attempts, first_declines, invoice, "inner")
-        .selectExpr(*invoice, "state", f"{dates.seconds_between('declined_at', 'attempted_at')} AS wait")
-        .groupBy(*invoice)
-        .agg(*named(retried=f"bool_or({is_retry})", paid_after=f"min(if({is_retry} AND state = 'ACCEPTED', wait, NULL))"))
-        .groupBy("country")
-        .agg(
-            *named(
-                declined_invoices="count(*)",
-                retried_invoices="count_if(retried)",
-                recovered_invoices="count(paid_after)",
-                recovery_rate_pct=percent("count(paid_after)", "count(*)"),
-                avg_seconds_to_recover="avg(paid_after)",
-            )
+        paired.withColumns(shares)
+        .where(share.isNotNull() & previous_share.isNotNull())
+        .select(
+            "month_start",
+            "country",
+            "transactions",
+            "previous_transactions",
+            ((share - previous_share) * F.coalesce(previous_rate, rate)).alias("mix_effect_points"),
+            (share * F.zeroifnull(rate - previous_rate)).alias("rate_effect_points"),
         )
     )
 
 
 def _country_days(weighted: DataFrame) -> DataFrame:
-    return (
-        weighted.where("transaction_date IS NOT NULL")
-        .groupBy("country", "transaction_date")
-        .agg(*named(transactions=ROWS, accepted=_ACCEPTED))
+    return aggregate_dated(weighted, ["country", "transaction_date"], *acceptance_counts())
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
+        {
+            "acceptance_rate_pct": percent("accepted", "transactions"),
+            "chargeback_rate_pct": percent("chargebacks", "accepted"),
+        }
     )

@@ -1,21 +1,24 @@
 """Root causes of acceptance drops.
 
-A *segment* fixes up to three of country, currency, gateway, CVV use and payment size; the empty one is
-all payments. Each segment's day is set against the same segment's own recent rate. On days when
-acceptance dropped overall or in some country, segments are picked greedily by the binomial
-log-likelihood ratio of their shortfall, less a charge for each condition, so that a narrow segment
-wins only if the drop really is confined to it. The payments of a picked segment are then set aside,
-which keeps later picks from retelling the same incident (MXN after Mexico, say).
+A *cell* is one day's payments that agree in country, currency, gateway, CVV use and payment size. A
+*segment* fixes up to three of these; the empty one is all payments. Each segment's day is set against
+the same segment's own recent rate. On days when acceptance dropped overall or in some country,
+segments are picked greedily by the binomial log-likelihood ratio of their shortfall, less a charge for
+each condition, so that a narrow segment wins only if the drop really is confined to it. The cells of a
+picked segment are then set aside, which keeps later picks from retelling the same incident (MXN after
+Mexico, say).
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tendermill.analyses.acceptance import DROP_DEVIATIONS, against_baseline
-from tendermill.functions.expressions import literals, named
-from tendermill.functions.measures import ROWS, amount_band, binomial_z, count_where, percent
+from tendermill.analyses.acceptance import DROP_DEVIATIONS, acceptance_counts, against_baseline
+from tendermill.functions.measures import amount_band, binomial_z, percent
+from tendermill.operators.groups import aggregate_dated, sums
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
@@ -28,7 +31,10 @@ MIN_FURTHER_EVIDENCE = 6
 MIN_FURTHER_SHARE = 0.1
 
 _DAY = "transaction_date"
-_SEGMENT = ["fixed", *(f"segment_{dimension}" for dimension in DIMENSIONS)]
+_CELL = (_DAY, *DIMENSIONS)
+# Bit mask `fixed` says which dimensions a segment fixes, and so tells an open one from a null value.
+_SEGMENT = ("fixed", *(f"segment_{dimension}" for dimension in DIMENSIONS))
+_SEGMENT_DAY = (_DAY, *_SEGMENT)
 
 
 def drop_causes(weighted: DataFrame, per_day: int) -> DataFrame:
@@ -37,102 +43,104 @@ def drop_causes(weighted: DataFrame, per_day: int) -> DataFrame:
     A segment's figures cover its payments that no earlier place has claimed, so `lost_acceptances`
     adds up within a day. A dimension's column is null where the segment leaves it open.
     """
-    cells = materialize(
-        weighted.groupBy(_DAY, *DIMENSIONS[:-1], *named(amount_band=amount_band("amount_usd"))).agg(
-            *named(transactions=ROWS, accepted=count_where("is_accepted"))
-        ),
-        "cells",
-    ).where(f"{_DAY} IS NOT NULL")
+    banded = weighted.withColumn("amount_band", amount_band("amount_usd"))
+    cells = materialize(aggregate_dated(banded, _CELL, *acceptance_counts()), "cells")
     suspects = materialize(_suspects(cells), "suspects")
     cells_on_drop_days = lookup(cells, suspects.select(_DAY).distinct(), [_DAY], "semi")
-    unclaimed = materialize(lookup(_memberships(cells_on_drop_days), suspects, [_DAY, *_SEGMENT], "inner"), "members")
+    unclaimed = lookup(_memberships(cells_on_drop_days), suspects, _SEGMENT_DAY, "inner")
 
     places = []
     for place in range(1, per_day + 1):
-        best = _best_segments(unclaimed).selectExpr("*", f"{place}L AS place")
-        if place < per_day:
-            best = materialize(best, "causes")
-            claimed = lookup(unclaimed, best.select(_DAY, *_SEGMENT), [_DAY, *_SEGMENT], "semi")
-            unclaimed = lookup(unclaimed, claimed.select(_DAY, *DIMENSIONS), [_DAY, *DIMENSIONS], "anti")
-        places.append(best)
-    return _report(reduce(DataFrame.unionByName, places))
+        judged = materialize(_claim_best_segments(unclaimed), "claims")
+        places.append(judged.where("is_best").withColumn("place", F.lit(place)))
+        unclaimed = judged.where("NOT is_claimed").select(*unclaimed.columns)
+    return _report(reduce(DataFrame.union, places))
 
 
-def _mask(dimensions: tuple[str, ...]) -> int:
+def _mask(dimensions: Iterable[str]) -> int:
     return sum(1 << DIMENSIONS.index(dimension) for dimension in dimensions)
 
 
+def _if_fixed(dimension: str, value: Column) -> Column:
+    return F.when(F.col("fixed").bitwiseAND(_mask([dimension])) > 0, value)
+
+
 def _memberships(cells: DataFrame) -> DataFrame:
-    """Each cell once for every segment that holds it. Bit mask `fixed` says which dimensions that fixes."""
+    """Each cell once for every segment that holds it."""
     masks = [_mask(chosen) for size in range(MAX_CONDITIONS + 1) for chosen in combinations(DIMENSIONS, size)]
-    return cells.selectExpr("*", f"explode(array({literals(masks)})) AS fixed").selectExpr(
-        "*", *(f"if(fixed & {_mask((name,))} > 0, {name}, NULL) AS segment_{name}" for name in DIMENSIONS)
+    return cells.withColumn("fixed", F.explode(F.lit(masks))).withColumns(
+        {f"segment_{dimension}": _if_fixed(dimension, F.col(dimension)) for dimension in DIMENSIONS}
     )
 
 
 def _suspects(cells: DataFrame) -> DataFrame:
     """The segments that dropped on a day when all payments, or those of one country, did."""
-    days = (
-        _memberships(cells)
-        .groupBy(_DAY, *_SEGMENT)
-        .agg(*named(transactions="sum(transactions)", accepted="sum(accepted)"))
-    )
+    segment_days = _memberships(cells).groupBy(*_SEGMENT_DAY).agg(*sums("transactions", "accepted"))
+    is_broad = F.col("fixed").isin(_mask([]), _mask(["country"]))
     return (
-        against_baseline(days, _SEGMENT)
+        against_baseline(segment_days, _SEGMENT)
         .where("is_drop")
-        .selectExpr("*", f"bool_or(fixed IN (0, {_mask(('country',))})) OVER (PARTITION BY {_DAY}) AS is_drop_day")
+        .withColumn("is_drop_day", F.bool_or(is_broad).over(Window.partitionBy(_DAY)))
         .where("is_drop_day")
-        .select(_DAY, *_SEGMENT, "baseline_transactions", "baseline_rate")
+        .select(*_SEGMENT_DAY, "baseline_transactions", "baseline_rate")
     )
 
 
-def _best_segments(unclaimed: DataFrame) -> DataFrame:
-    """Each day's suspect with the most evidence among the cells that are still unclaimed."""
+def _claim_best_segments(unclaimed: DataFrame) -> DataFrame:
+    """Weigh each suspect by its unclaimed cells. Each day's `is_best` segment makes its cells `is_claimed`."""
+    segment = Window.partitionBy(*_SEGMENT_DAY)
+    best_first = Window.partitionBy(_DAY).orderBy(F.desc("has_dropped"), F.desc("evidence"), *_SEGMENT)
+    accepted, transactions = F.col("segment_accepted"), F.col("segment_transactions")
+    earlier_transactions = F.col("baseline_transactions")
+    earlier_accepted = earlier_transactions * F.col("baseline_rate")
     # Day and baseline at their own rates against both at the pooled rate: a thin baseline proves little.
-    baseline_accepted = "baseline_transactions * baseline_rate"
     likelihood_ratio = (
-        f"{_log_likelihood('accepted', 'transactions')}"
-        f" + {_log_likelihood(baseline_accepted, 'baseline_transactions')}"
-        f" - {_log_likelihood(f'accepted + {baseline_accepted}', 'transactions + baseline_transactions')}"
+        _log_likelihood(accepted, transactions)
+        + _log_likelihood(earlier_accepted, earlier_transactions)
+        - _log_likelihood(accepted + earlier_accepted, transactions + earlier_transactions)
     )
     return (
-        unclaimed.groupBy(_DAY, *_SEGMENT, "baseline_transactions", "baseline_rate")
-        .agg(*named(transactions="sum(transactions)", accepted="sum(accepted)"))
-        .selectExpr(
-            "*",
-            f"{binomial_z('accepted', 'transactions', 'baseline_rate')} AS z_score",
-            f"{likelihood_ratio} - {CONDITION_CHARGE} * bit_count(fixed) AS evidence",
+        unclaimed.repartition(_DAY)
+        .withColumns({f"segment_{count}": F.sum(count).over(segment) for count in ("transactions", "accepted")})
+        .withColumns(
+            {
+                "z_score": binomial_z("segment_accepted", "segment_transactions", "baseline_rate"),
+                "evidence": likelihood_ratio - CONDITION_CHARGE * F.bit_count("fixed"),
+            }
         )
-        .where(f"z_score < -{DROP_DEVIATIONS}")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {_DAY} ORDER BY evidence DESC, {', '.join(_SEGMENT)}) AS nth")
-        .where("nth = 1")
+        .withColumn("has_dropped", F.col("z_score") < -DROP_DEVIATIONS)
+        .withColumn("rank", F.rank().over(best_first))
+        .withColumn("is_best", F.col("has_dropped") & (F.col("rank") == 1))
+        .withColumn("is_claimed", F.bool_or("is_best").over(Window.partitionBy(*_CELL)))
     )
 
 
-def _log_likelihood(successes: str, trials: str) -> str:
+def _log_likelihood(successes: Column, trials: Column) -> Column:
     """The binomial log-likelihood at the observed rate, with 0 * ln 0 as 0."""
-    counts = (f"({successes})", f"(({trials}) - ({successes}))")
-    return "(" + " + ".join(f"coalesce({count} * ln({count} / ({trials})), 0)" for count in counts) + ")"
+    failures = trials - successes
+    return F.zeroifnull(successes * F.ln(successes / trials)) + F.zeroifnull(failures * F.ln(failures / trials))
 
 
-def _report(places: DataFrame) -> DataFrame:
-    conditions = ", ".join(
-        f"if(fixed & {_mask((name,))} > 0, concat('{name} = ', coalesce(string(segment_{name}), 'null')), NULL)"
-        for name in DIMENSIONS
-    )
+def _report(picked_cells: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(_DAY).orderBy("place")
+    lost = F.col("lost_acceptances")
+    is_worth_naming = (F.col("evidence") >= MIN_FURTHER_EVIDENCE) & (lost >= MIN_FURTHER_SHARE * F.col("main_lost"))
+    conditions = (_if_fixed(name, F.format_string(f"{name} = %s", f"segment_{name}")) for name in DIMENSIONS)
     return (
-        places.selectExpr("*", "transactions * baseline_rate - accepted AS lost")
-        .selectExpr("*", f"first(lost) OVER (PARTITION BY {_DAY} ORDER BY place) AS main_lost")
-        .where(f"place = 1 OR (evidence >= {MIN_FURTHER_EVIDENCE} AND lost >= {MIN_FURTHER_SHARE} * main_lost)")
-        .selectExpr(
+        picked_cells.groupBy(*_SEGMENT_DAY, "place", "baseline_rate", "z_score", "evidence")
+        .agg(*sums("transactions", "accepted"))
+        .withColumn("lost_acceptances", F.col("transactions") * F.col("baseline_rate") - F.col("accepted"))
+        .withColumn("main_lost", F.first(lost).over(in_order))
+        .where((F.col("place") == 1) | is_worth_naming)
+        .select(
             _DAY,
-            f"bigint(row_number() OVER (PARTITION BY {_DAY} ORDER BY place)) AS place",
-            f"if(fixed = 0, 'all payments', concat_ws(', ', {conditions})) AS segment",
-            *(f"segment_{name} AS {name}" for name in DIMENSIONS),
+            F.row_number().over(in_order).cast("bigint").alias("place"),
+            F.when(F.col("fixed") == 0, "all payments").otherwise(F.concat_ws(", ", *conditions)).alias("segment"),
+            *(F.col(f"segment_{name}").alias(name) for name in DIMENSIONS),
             "transactions",
-            f"{percent('accepted', 'transactions')} AS acceptance_rate_pct",
-            "100 * baseline_rate AS baseline_rate_pct",
-            "lost AS lost_acceptances",
+            percent("accepted", "transactions").alias("acceptance_rate_pct"),
+            (100 * F.col("baseline_rate")).alias("baseline_rate_pct"),
+            lost,
             "z_score",
             "evidence",
         )

@@ -1,65 +1,65 @@
-"""What the rates carried on the payments say: daily rates, conversion error, repairs and outliers."""
+"""What the rates carried on the payments say: daily rates, conversion error, repairs and outliers.
+
+Payments close in time carry the same rate sheet. Where the question allows it, they are counted per
+sheet first, and each sheet is then parsed once.
+"""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import rates
-from tendermill.functions.expressions import literals, named
-from tendermill.functions.measures import ROWS
+from tendermill.functions.measures import row_count
 from tendermill.functions.rates import FOREIGN_CURRENCIES, rate_column
-from tendermill.operators.joins import lookup
-from tendermill.operators.ordered import MIDDLE, carry_forward, order_statistics
+from tendermill.models.staging import own_rate, with_conversion
+from tendermill.operators.groups import aggregate_dated
+from tendermill.operators.joins import REFERENCE, lookup
+from tendermill.operators.ordered import carry_forward, medians
 from tendermill.storage.scratch import materialize
 
-_IS_FOREIGN = f"currency IN ({literals(FOREIGN_CURRENCIES)})"
 _RATE_COLUMNS = tuple(map(rate_column, FOREIGN_CURRENCIES))
-_ONE_ROW_PER_RATE = "stack({}, {}) AS (currency, rate)".format(
-    len(FOREIGN_CURRENCIES), ", ".join(f"'{code}', {rate_column(code)}" for code in FOREIGN_CURRENCIES)
-)
 
 
 def daily_rates(payments: DataFrame) -> DataFrame:
     """The lowest, median and highest quote of every quoted currency on every day, at full precision."""
     keys = ["transaction_date", "quote_currency"]
-    # Payments close in time carry the same text, so each text is parsed once per day.
+    entries = F.explode(F.expr(rates.entries("exchange_rates"))).alias("quote_currency", "entry")
     quotes = (
-        payments.where("transaction_date IS NOT NULL")
-        .groupBy("transaction_date", "exchange_rates")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("transaction_date", "copies", f"explode({rates.entries('exchange_rates')}) AS (quote_currency, entry)")
-        .selectExpr(*keys, "copies", f"{rates.quote('string(entry)')} AS rate")
+        _daily_sheets(payments)
+        .select("transaction_date", "copies", entries)
+        .groupBy(*keys, F.expr(rates.quote("entry")).alias("rate"))
+        .agg(row_count().alias("copies"))
         .where("rate IS NOT NULL")
-        .groupBy(*keys, "rate")
-        .agg(*named(copies=ROWS))
     )
-    return order_statistics(
-        quotes, keys, "rate", MIDDLE, quotes=ROWS, min_rate="min(rate)", max_rate="max(rate)"
-    ).selectExpr(*keys, "quotes", "min_rate", "lower_middle / 2 + upper_middle / 2 AS median_rate", "max_rate")
+    totals = [row_count().alias("quotes"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")]
+    return medians(quotes, keys, "rate", totals).select(
+        *keys, "quotes", "min_rate", F.col("median").alias("median_rate"), "max_rate"
+    )
 
 
 def conversion_gap(payments: DataFrame) -> DataFrame:
     """Per currency, reported dollar amounts against those at the currency's own unrounded rate."""
-    own_quote = rates.quote("own_rate")
-    comparable = "precise IS NOT NULL AND amount_usd IS NOT NULL"
+    per_sheet = payments.groupBy("currency", "exchange_rates").agg(
+        F.count("*").alias("payments"), F.count("amount").alias("with_amount"), F.sum("amount").alias("amount")
+    )
+    own_entry = F.try_element_at(F.expr(rates.entries("exchange_rates")), "currency")
+
+    def comparable_sum(column: str) -> Column:
+        return F.sum(F.when(F.isnotnull("precise") & F.isnotnull("amount_usd"), F.col(column)))
+
     return (
-        payments.selectExpr(
-            "currency",
-            "amount",
-            "amount_usd",
-            f"if(currency = 'USD', '1', {rates.find_text('exchange_rates', 'currency')}) AS own_rate",
-        )
-        .selectExpr("currency", "amount_usd", f"double(amount) / {own_quote} AS precise")
+        with_conversion(per_sheet)
+        .withColumn("entry", F.when(F.col("currency") == "USD", "1").otherwise(own_entry))
+        .withColumn("precise", F.col("amount").cast("double") / F.expr(rates.quote("entry")))
         .groupBy("currency")
         .agg(
-            *named(
-                payments="count(*)",
-                comparable_payments=f"count_if({comparable})",
-                reported_usd=f"sum(if({comparable}, amount_usd, NULL))",
-                precise_usd=f"sum(if({comparable}, precise, NULL))",
-            )
+            F.sum("payments").alias("payments"),
+            F.zeroifnull(comparable_sum("with_amount")).alias("comparable_payments"),
+            comparable_sum("amount_usd").alias("reported_usd"),
+            comparable_sum("precise").alias("precise_usd"),
         )
-        .selectExpr("*", "try_divide(reported_usd, precise_usd) AS reported_to_precise")
+        .withColumn("reported_to_precise", F.try_divide("reported_usd", "precise_usd"))
     )
 
 
@@ -69,62 +69,61 @@ def repairs(payments: DataFrame) -> DataFrame:
     Only rates at or before the payment's own time count; among equally late ones, the smallest.
     """
     time = "transaction_timestamp"
-    unconverted = f"{_IS_FOREIGN} AND amount IS NOT NULL AND coalesce({rates.staged_rate('currency')}, 0) = 0"
-    parsed = materialize(
-        payments.selectExpr(time, *_RATE_COLUMNS, f"if({unconverted}, struct(external_ref, currency, amount), NULL) AS gap"),
-        "rates",
-    ).where(f"{time} IS NOT NULL")
-    instants = (
-        parsed.groupBy(time)
-        .agg(*named(has_gap="bool_or(gap IS NOT NULL)", **{c: f"min(if({c} > 0, {c}, NULL))" for c in _RATE_COLUMNS}))
-        .selectExpr(
-            time,
-            "has_gap",
-            *(f"if({c} IS NULL, NULL, named_struct('seen_at', {time}, 'value', {c})) AS {c}" for c in _RATE_COLUMNS),
-        )
-    )
-    donors = carry_forward(instants, time, _RATE_COLUMNS).where("has_gap").selectExpr(time, _ONE_ROW_PER_RATE)
-    return lookup(parsed.where("gap IS NOT NULL").select(time, "gap.*"), donors, [time, "currency"]).selectExpr(
-        "external_ref",
-        time,
-        "currency",
-        "amount",
-        "rate.seen_at AS rate_timestamp",
-        "rate.value AS rate",
-        "double(amount) / double(rate.value) AS repaired_amount_usd",
+    is_unconverted = _is_foreign() & F.isnotnull("amount") & (F.zeroifnull(own_rate()) == 0)
+    gap = F.when(is_unconverted, F.struct(REFERENCE, "currency", "amount"))
+    parsed = materialize(payments.select(time, *_RATE_COLUMNS, gap.alias("gap")), "rates").where(F.isnotnull(time))
+
+    def smallest_positive(column: str) -> Column:
+        rate = F.min(F.when(F.col(column) > 0, F.col(column)))
+        return F.when(rate.isNotNull(), F.struct(F.col(time).alias("rate_timestamp"), rate.alias("rate"))).alias(column)
+
+    instants = parsed.groupBy(time).agg(F.count("gap").alias("gaps"), *map(smallest_positive, _RATE_COLUMNS))
+    donors = carry_forward(instants, time, _RATE_COLUMNS).where("gaps > 0").select(time, _per_currency("donor"))
+    return (
+        lookup(parsed.where("gap IS NOT NULL").select(time, "gap.*"), donors, [time, "currency"])
+        .select(REFERENCE, time, "currency", "amount", "donor.*")
+        .withColumn("repaired_amount_usd", _usd_at("rate"))
     )
 
 
 def outliers(payments: DataFrame, tolerance: Decimal) -> DataFrame:
     """Payments whose rate is off the day's median for their currency by more than the fraction `tolerance`."""
     keys = ["transaction_date", "currency"]
-    foreign_payment = f"if({_IS_FOREIGN}, struct(external_ref, currency, amount), NULL) AS payment"
-    parsed = materialize(payments.selectExpr("transaction_date", *_RATE_COLUMNS, foreign_payment), "rates")
-    dated = parsed.where("transaction_date IS NOT NULL")
-    counts = (
-        dated.selectExpr("transaction_date", _ONE_ROW_PER_RATE)
-        .where("rate > 0")
-        .groupBy(*keys, "rate")
-        .agg(*named(copies="count(*)"))
-    )
-    medians = order_statistics(counts, keys, "rate", MIDDLE).selectExpr(
-        *keys, "(lower_middle + upper_middle) * 0.5 AS median"
-    )
-    converted = (
-        dated.where("payment IS NOT NULL")
-        .selectExpr("transaction_date", "payment.*", f"{rates.staged_rate('payment.currency', FOREIGN_CURRENCIES)} AS rate")
+    no_payment = {"amount": F.lit(None), "currency": F.lit("USD")}
+    sheets = with_conversion(_daily_sheets(payments).withColumns(no_payment))
+    quotes = (
+        materialize(sheets.select("transaction_date", "exchange_rates", "copies", *_RATE_COLUMNS), "sheets")
+        .select("transaction_date", "exchange_rates", "copies", _per_currency("rate"))
         .where("rate > 0")
     )
-    return (
-        lookup(converted, materialize(medians, "medians"), keys, "inner")
-        .where(f"abs(rate - median) > median * {tolerance:f}")
-        .selectExpr(
-            "external_ref",
-            *keys,
-            "amount",
-            "rate",
-            "double(median) AS day_median_rate",
-            "double(amount) / double(rate) AS amount_usd",
-            "double(amount) / double(median) AS usd_at_median",
-        )
+    day_medians = medians(quotes.groupBy(*keys, "rate").agg(row_count().alias("copies")), keys, "rate")
+    # Rates and medians are decimals, so a rate exactly on the border is judged exactly.
+    is_far = F.abs(F.col("rate") - F.col("median")) > F.col("median") * F.lit(tolerance)
+    implausible = materialize(lookup(quotes, day_medians, keys, "inner").where(is_far), "implausible")
+    return lookup(payments.where(_is_foreign()), implausible, [*keys, "exchange_rates"], "inner").select(
+        REFERENCE,
+        *keys,
+        "amount",
+        "rate",
+        F.col("median").cast("double").alias("day_median_rate"),
+        _usd_at("rate").alias("amount_usd"),
+        _usd_at("median").alias("usd_at_median"),
     )
+
+
+def _daily_sheets(payments: DataFrame) -> DataFrame:
+    return aggregate_dated(payments, ["transaction_date", "exchange_rates"], F.count("*").alias("copies"))
+
+
+def _is_foreign() -> Column:
+    return F.col("currency").isin(*FOREIGN_CURRENCIES)
+
+
+def _per_currency(name: str) -> Column:
+    """One row per foreign `currency`, with the content of its rate column under `name`."""
+    pairs = [column for code in FOREIGN_CURRENCIES for column in (F.lit(code), rate_column(code))]
+    return F.stack(F.lit(len(FOREIGN_CURRENCIES)), *pairs).alias("currency", name)
+
+
+def _usd_at(rate: str) -> Column:
+    return F.col("amount").cast("double") / F.col(rate).cast("double")

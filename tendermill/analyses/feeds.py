@@ -1,38 +1,40 @@
-"""What the feeds of updates do to published figures, and how late they come."""
+"""How late the feeds of updates come, and how they change chargeback flags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import dates
-from tendermill.functions.expressions import named
-from tendermill.functions.measures import ROWS, count_where
-from tendermill.operators.joins import distinct_references, lookup
-from tendermill.operators.ordered import MIDDLE, order_statistics, versions
-from tendermill.operators.upserts import KEY, latest_updates
+from tendermill.functions.measures import count_where, row_count
+from tendermill.operators.joins import REFERENCE, lookup, referenced, with_reference_in, without_reference_in
+from tendermill.operators.ordered import order_statistics, percentile_position, versions
+from tendermill.storage.scratch import materialize
 
 # A message is late if it is delivered more than this long after its payment.
 LATE_SECONDS = 24 * 3600
-LAG_SECONDS = dates.seconds_between("transaction_timestamp", "delivered_at")
-# A day's revenue counts as restated if it moves by more than this many US dollars.
-REVENUE_TOLERANCE = 0.005
+
+
+def lag_seconds() -> Column:
+    """The time from a staged message's payment to its delivery."""
+    return dates.seconds_between("transaction_timestamp", "delivered_at")
 
 
 def lateness(payment_updates: DataFrame) -> DataFrame:
     """Per delivery day: messages, redeliveries, late messages and the exact median and 95th percentile lag."""
     lags = (
-        payment_updates.groupBy("update_id", *named(delivery_date="date(delivered_at)", lag=LAG_SECONDS))
-        .agg(*named(deliveries="count(*)"))
+        payment_updates.withColumns({"delivery_date": F.col("delivered_at").cast("date"), "lag": lag_seconds()})
         .groupBy("delivery_date", "lag")
-        .agg(*named(copies="count(*)", deliveries="sum(deliveries)"))
+        .agg(F.count_distinct("update_id").alias("copies"), F.count("*").alias("deliveries"))
     )
-    counts = {
-        "messages": ROWS,
-        "redeliveries": "sum(deliveries - copies)",
-        "without_time": count_where("lag IS NULL"),
-        "late_messages": count_where(f"lag > {LATE_SECONDS}"),
-    }
-    positions = {"median_lag_seconds": "(n + 1) DIV 2", "p95_lag_seconds": "(95 * n + 99) DIV 100"}
-    return order_statistics(lags, ["delivery_date"], "lag", positions, **counts, max_lag_seconds="max(lag)").select(
-        "delivery_date", *counts, *positions, "max_lag_seconds"
+    totals = [
+        row_count().alias("messages"),
+        (F.sum("deliveries") - row_count()).alias("redeliveries"),
+        count_where(F.isnull("lag")).alias("without_time"),
+        count_where(F.col("lag") > LATE_SECONDS).alias("late_messages"),
+        F.max("lag").alias("max_lag_seconds"),
+    ]
+    positions = {"median_lag_seconds": percentile_position(50), "p95_lag_seconds": percentile_position(95)}
+    return order_statistics(lags, ["delivery_date"], "lag", positions, totals).select(
+        "delivery_date", "messages", "redeliveries", "without_time", "late_messages", *positions, "max_lag_seconds"
     )
 
 
@@ -40,111 +42,45 @@ def dispute_delays(
     payments: DataFrame, chargebacks: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame
 ) -> DataFrame:
     """Per month of payment, the days until a dispute that the report did not have first came in the feed."""
-    facts = (
-        payments.select(*KEY, "transaction_date")
-        .unionByName(payment_updates.select(*KEY, "transaction_date"))
-        .unionByName(chargebacks.where("is_chargeback").selectExpr(*KEY, "true AS reported"), allowMissingColumns=True)
-        .unionByName(chargeback_updates.where("is_chargeback").select(*KEY, "delivered_at"), allowMissingColumns=True)
-    )
-    delays = (
-        facts.where("external_ref IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*named(paid_on="min(transaction_date)", disputed_on="date(min(delivered_at))", reported="max(reported)"))
-        .where("paid_on IS NOT NULL AND disputed_on IS NOT NULL AND reported IS NULL")
-        .groupBy(*named(payment_month=dates.month_start("paid_on"), delay="bigint(datediff(disputed_on, paid_on))"))
-        .agg(*named(copies="count(*)"))
+    first_disputes = (
+        referenced(chargeback_updates)
+        .where("is_chargeback")
+        .groupBy(REFERENCE)
+        .agg(F.min("delivered_at").cast("date").alias("disputed_on"))
     )
-    totals = {"disputes": ROWS, "avg_delay_days": f"sum(delay * copies) / {ROWS}", "max_delay_days": "max(delay)"}
-    return order_statistics(delays, ["payment_month"], "delay", MIDDLE, **totals).selectExpr(
-        "payment_month",
-        "disputes",
-        "avg_delay_days",
-        "(lower_middle + upper_middle) / 2 AS median_delay_days",
-        "max_delay_days",
+    new_disputes = materialize(without_reference_in(first_disputes, chargebacks.where("is_chargeback")), "disputes")
+    dated = payments.select(REFERENCE, "transaction_date").union(payment_updates.select(REFERENCE, "transaction_date"))
+    paid = with_reference_in(dated, new_disputes).groupBy(REFERENCE).agg(F.min("transaction_date").alias("paid_on"))
+    # The exact median keeps one counter per distinct delay, and the calendar bounds their number.
+    return (
+        lookup(paid.where("paid_on IS NOT NULL"), new_disputes, [REFERENCE], "inner")
+        .withColumn("delay", F.datediff("disputed_on", "paid_on").cast("bigint"))
+        .groupBy(dates.month_start("paid_on").alias("payment_month"))
+        .agg(
+            F.count("*").alias("disputes"),
+            F.avg("delay").alias("avg_delay_days"),
+            F.median("delay").alias("median_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+        )
     )
 
 
 def flag_history(chargebacks: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
     """One row per version of each reference's chargeback flag. The report's version has no start time."""
-    reported = (
-        chargebacks.where("external_ref IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*named(is_chargeback="bool_or(is_chargeback)"))
-    )
-    updated = distinct_references(chargeback_updates)
-    observations = (
-        chargeback_updates.where("external_ref IS NOT NULL")
-        .groupBy(*KEY, "delivered_at")
-        .agg(*named(is_chargeback="max_by(is_chargeback, update_id)"))
-        .unionByName(lookup(reported, updated, KEY, "semi"), allowMissingColumns=True)
-    )
-    never_updated = lookup(reported, updated, KEY, "anti").selectExpr("*", "1L AS version")
-    return (
-        versions(observations, "external_ref", "delivered_at", "is_chargeback")
-        .unionByName(never_updated, allowMissingColumns=True)
-        .selectExpr("*", "valid_to IS NULL AS is_current")
-    )
 
+    def as_reported(records: DataFrame) -> DataFrame:
+        return referenced(records).groupBy(REFERENCE).agg(F.bool_or("is_chargeback").alias("is_chargeback"))
 
-def restatements(
-    payments: DataFrame, chargebacks: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame
-) -> DataFrame:
-    """The days whose figures the updates add, remove or change, with the old and the new figures.
-
-    Both sides are summed in the same pass. That halves the work, and an untouched day gets bit-equal
-    revenue on both sides, where two separate sums of a large day could differ by their rounding alone.
-    """
-    columns = (*KEY, "transaction_date", "state <=> 'ACCEPTED' AS is_accepted", "amount_usd")
-    both_versions = payments.selectExpr(*columns, "false AS is_update").unionByName(
-        latest_updates(payment_updates.selectExpr(*columns, "update_id", "delivered_at")).selectExpr(
-            "* EXCEPT (update_id, delivered_at)", "true AS is_update"
-        )
-    )
-    # For each side: whether a payment row belongs to it, and its reference's records and disputes there.
-    sides = {
-        "old": ("NOT is_update", "coalesce(records, 1)", "coalesce(disputes, 0)"),
-        "new": (
-            "(is_update OR payment_replaced IS NULL)",
-            "if(new_flag IS NULL, coalesce(records, 1), 1)",
-            "coalesce(int(new_flag), disputes, 0)",
-        ),
-    }
-    figures = {}
-    for side, (belongs, records, disputes) in sides.items():
-        net_revenue = f"coalesce(if(is_accepted, amount_usd * ({records} - {disputes}), 0D), 0D)"
-        terms = (records, f"if(is_accepted, {records}, 0)", disputes, net_revenue)
-        for figure, term in zip(("transactions", "accepted", "chargebacks", "net_revenue_usd"), terms):
-            figures[figure, side] = f"sum(if({belongs}, {term}, NULL))"
-    paired = {f"{side}_{figure}": figures[figure, side] for figure, _ in figures for side in sides}
-    change_type = f"""
-        CASE WHEN old_transactions IS NULL THEN 'added'
-             WHEN new_transactions IS NULL THEN 'removed'
-             WHEN (old_transactions, old_accepted, old_chargebacks) != (new_transactions, new_accepted, new_chargebacks)
-               OR abs(new_net_revenue_usd - old_net_revenue_usd) > {REVENUE_TOLERANCE}D THEN 'changed' END"""
-    return (
-        lookup(both_versions, _reference_changes(chargebacks, payment_updates, chargeback_updates), KEY)
-        .groupBy("transaction_date")
-        .agg(*named(**paired))
-        .selectExpr("transaction_date", f"{change_type} AS change_type", *paired)
-        .where("change_type IS NOT NULL")
+    observations = (
+        referenced(chargeback_updates)
+        .groupBy(REFERENCE, "delivered_at")
+        .agg(F.max_by("is_chargeback", "update_id").alias("is_chargeback"))
+        .unionByName(as_reported(with_reference_in(chargebacks, chargeback_updates)), allowMissingColumns=True)
     )
-
-
-def _reference_changes(chargebacks: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
-    """Per reference: its reported records and disputes, its updated flag, and whether its payment is replaced."""
-    new_flags = latest_updates(chargeback_updates.select(*KEY, "is_chargeback", "update_id", "delivered_at"))
+    # Most references never get an update, and so need no ordering.
+    never_updated = as_reported(without_reference_in(chargebacks, chargeback_updates)).withColumn("version", F.lit(1))
     return (
-        chargebacks.selectExpr(*KEY, "1 AS records", "int(is_chargeback) AS disputes")
-        .unionByName(new_flags.selectExpr(*KEY, "is_chargeback AS new_flag"), allowMissingColumns=True)
-        .unionByName(payment_updates.selectExpr(*KEY, "true AS payment_replaced"), allowMissingColumns=True)
-        .where("external_ref IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(
-            *named(
-                records="sum(records)",
-                disputes="sum(disputes)",
-                new_flag="max(new_flag)",
-                payment_replaced="max(payment_replaced)",
-            )
-        )
+        versions(observations, REFERENCE, "delivered_at", "is_chargeback")
+        .unionByName(never_updated, allowMissingColumns=True)
+        .withColumn("is_current", F.isnull("valid_to"))
     )

@@ -1,44 +1,40 @@
-"""Revenue and declined amounts by country and currency. A market is one pair of the two."""
+"""Revenue and declined amounts by country and currency. A market is one pair of the two.
 
-from pyspark.sql import DataFrame
+The windows here run over daily or monthly totals, whose number does not grow with the volume of payments.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions import dates
-from tendermill.functions.expressions import listed, literal, named
-from tendermill.functions.measures import ROWS, percent, total
+from tendermill.functions.measures import count_where, percent, row_count, total
+from tendermill.models.marts import MARKET
+from tendermill.operators.groups import aggregate_dated, sums, with_empty_groups
 
 DECLINED_THRESHOLD_USD = 25_000_000.0
 
 
 def declined_over(country_mart: DataFrame, threshold: float) -> DataFrame:
     """The markets whose declined amount is above `threshold` US dollars, greatest first."""
+    declined = F.col("total_declined_amount_usd")
     return (
-        country_mart.where(f"total_declined_amount_usd > {literal(threshold)}")
-        .selectExpr(
-            "country",
-            "currency",
-            "total_declined_amount_usd",
-            "declined_transactions",
-            "total_transactions",
-            "decline_rate_pct",
-            "round(total_declined_amount_usd / 1e6, 2) AS declined_amount_millions",
-        )
-        .orderBy(F.desc("total_declined_amount_usd"))
+        country_mart.where(declined > threshold)
+        .select(*MARKET, declined, "declined_transactions", "total_transactions", "decline_rate_pct")
+        .withColumn("declined_amount_millions", F.round(declined / 1e6, 2))
+        .orderBy(declined.desc())
     )
 
 
 def top_by_net_revenue(country_mart: DataFrame, count: int) -> DataFrame:
     """The `count` markets with the most net revenue."""
-    return _top(country_mart, "total_net_revenue_usd", count).select(
-        "country", "currency", "total_net_revenue_usd", "acceptance_rate_pct", "chargeback_rate_pct"
-    )
+    top = _top(country_mart, "total_net_revenue_usd", count)
+    return top.select(*MARKET, "total_net_revenue_usd", "acceptance_rate_pct", "chargeback_rate_pct")
 
 
 def top_by_chargeback_rate(country_mart: DataFrame, count: int) -> DataFrame:
     """Of the markets with any chargeback, the `count` with the highest rate, however small they are."""
-    return _top(country_mart.where("chargeback_transactions > 0"), "chargeback_rate_pct", count).select(
-        "country", "currency", "chargeback_transactions", "total_net_revenue_usd", "chargeback_rate_pct"
-    )
+    top = _top(country_mart.where("chargeback_transactions > 0"), "chargeback_rate_pct", count)
+    return top.select(*MARKET, "chargeback_transactions", "total_net_revenue_usd", "chargeback_rate_pct")
 
 
 def by_currency(country_mart: DataFrame) -> DataFrame:
@@ -46,14 +42,12 @@ def by_currency(country_mart: DataFrame) -> DataFrame:
     return (
         country_mart.groupBy("currency")
         .agg(
-            *named(
-                countries_count="count(country)",
-                total_transactions="sum(total_transactions)",
-                total_accepted="sum(accepted_transactions)",
-                total_revenue="sum(total_net_revenue_usd)",
-                avg_acceptance_rate="avg(acceptance_rate_pct)",
-                avg_chargeback_rate="avg(chargeback_rate_pct)",
-            )
+            F.count("country").alias("countries_count"),
+            F.sum("total_transactions").alias("total_transactions"),
+            F.sum("accepted_transactions").alias("total_accepted"),
+            F.sum("total_net_revenue_usd").alias("total_revenue"),
+            F.avg("acceptance_rate_pct").alias("avg_acceptance_rate"),
+            F.avg("chargeback_rate_pct").alias("avg_chargeback_rate"),
         )
         .orderBy(F.desc_nulls_last("total_revenue"))
     )
@@ -63,82 +57,76 @@ def subtotals(weighted: DataFrame) -> DataFrame:
     """Revenue per month, country and currency, then per month and country, per month, and in all.
 
     `level` names the finest column that a row groups by, and so tells a subtotal from a null in the data.
+    Unlike a rollup, this gives the grand total even when there are no transactions.
     """
-    figures = {
-        "transactions": ROWS,
-        "gross_revenue_usd": total("gross_revenue_usd"),
-        "net_revenue_usd": total("net_revenue_usd"),
-        "lost_revenue_usd": total("amount_usd", where="is_accepted AND is_chargeback"),
-    }
-    at_each_level = (
-        weighted.groupBy(*named(month_start=dates.month_start("transaction_date")), "country", "currency")
-        .agg(*named(**figures))
-        .selectExpr("*", "explode(array('currency', 'country', 'month', 'total')) AS level")
-        .unionByName(listed(weighted.sparkSession, "level", ["total"]), allowMissingColumns=True)
+    finest = weighted.groupBy(dates.month_start("transaction_date").alias("month_start"), *MARKET).agg(
+        row_count().alias("transactions"),
+        total("gross_revenue_usd").alias("gross_revenue_usd"),
+        total("net_revenue_usd").alias("net_revenue_usd"),
+        total("gross_revenue_usd", where="is_chargeback").alias("lost_revenue_usd"),
     )
-    keys = named(
-        month_start="if(level != 'total', month_start, NULL)",
-        country="if(level IN ('country', 'currency'), country, NULL)",
-        currency="if(level = 'currency', currency, NULL)",
+    at_each_level = finest.withColumn("level", F.explode(F.lit(["currency", "country", "month", "total"])))
+    level = F.col("level")
+    return (
+        with_empty_groups(at_each_level, "level", ["total"])
+        .groupBy(
+            level,
+            F.when(level != "total", F.col("month_start")).alias("month_start"),
+            F.when(level.isin("country", "currency"), F.col("country")).alias("country"),
+            F.when(level == "currency", F.col("currency")).alias("currency"),
+        )
+        .agg(*sums("transactions", "gross_revenue_usd", "net_revenue_usd", "lost_revenue_usd"))
     )
-    return at_each_level.groupBy("level", *keys).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in figures}))
 
 
 def month_over_month(weighted: DataFrame) -> DataFrame:
     """Each country's monthly net revenue, with its growth on the month before, its share and its rank."""
-    month_before = "PARTITION BY country ORDER BY month_start"
+    keys = ["country", dates.month_start("transaction_date").alias("month_start")]
+    revenue, previous = F.col("net_revenue_usd"), F.col("previous_net_revenue_usd")
+    own_months, same_month = Window.partitionBy("country").orderBy("month_start"), Window.partitionBy("month_start")
+    follows_directly = F.lag("month_start").over(own_months) == F.add_months("month_start", -1)
+    month_total = F.sum(revenue).over(same_month)
     return (
-        weighted.where("transaction_date IS NOT NULL")
-        .groupBy("country", *named(month_start=dates.month_start("transaction_date")))
-        .agg(*named(revenue=total("net_revenue_usd")))
-        .selectExpr(
-            "*",
-            f"""if(lag(month_start) OVER ({month_before}) = add_months(month_start, -1),
-                   lag(revenue) OVER ({month_before}), NULL) AS previous""",
-            "sum(revenue) OVER (PARTITION BY month_start) AS month_total",
-            "rank() OVER (PARTITION BY month_start ORDER BY round(revenue, 2) DESC) AS place",
-        )
-        .select(
-            "country",
-            "month_start",
-            *named(
-                net_revenue_usd="revenue",
-                previous_net_revenue_usd="previous",
-                growth_pct=f"if(previous > 0, {percent('revenue - previous', 'previous')}, NULL)",
-                share_pct=f"if(month_total > 0, {percent('revenue', 'month_total')}, NULL)",
-                revenue_rank="bigint(place)",
-            ),
+        aggregate_dated(weighted, keys, total("net_revenue_usd").alias("net_revenue_usd"))
+        .withColumn("previous_net_revenue_usd", F.when(follows_directly, F.lag(revenue).over(own_months)))
+        .withColumns(
+            {
+                "growth_pct": F.when(previous > 0, percent(revenue - previous, previous)),
+                "share_pct": F.when(month_total > 0, percent(revenue, month_total)),
+                "revenue_rank": F.rank().over(same_month.orderBy(F.round(revenue, 2).desc())).cast("bigint"),
+            }
         )
     )
 
 
 def threshold_crossings(weighted: DataFrame, threshold: float) -> DataFrame:
     """The day on which each country's running declined amount first passed `threshold` US dollars."""
-    so_far = "(PARTITION BY country ORDER BY transaction_date)"
+    declined_days = aggregate_dated(
+        weighted.where("is_declined"),
+        ["country", "transaction_date"],
+        total("amount_usd").alias("usd"),
+        count_where(F.isnotnull("amount_usd")).alias("declines"),
+    ).where("declines > 0")
+    all_days = Window.partitionBy("country")
+    so_far = all_days.orderBy("transaction_date")
     return (
-        weighted.where("is_declined")
-        .groupBy("country", "transaction_date")
-        .agg(*named(usd="sum(amount_usd * copies)", declines="sum(if(amount_usd IS NULL, 0, copies))"))
-        .where("transaction_date IS NOT NULL AND declines > 0")
-        .selectExpr(
-            "*",
-            f"sum(usd) OVER {so_far} AS running_usd",
-            f"sum(declines) OVER {so_far} AS running_declines",
-            "sum(usd) OVER (PARTITION BY country) AS final_usd",
+        declined_days.withColumns(
+            {
+                "running_usd": F.sum("usd").over(so_far),
+                "running_declines": F.sum("declines").over(so_far),
+                "final_usd": F.sum("usd").over(all_days),
+            }
         )
-        .where(f"running_usd > {literal(threshold)}")
+        .where(F.col("running_usd") > threshold)
         .groupBy("country")
         .agg(
-            *named(
-                crossed_on="min(transaction_date)",
-                declined_usd_at_crossing="min_by(running_usd, transaction_date)",
-                declines_at_crossing="min_by(running_declines, transaction_date)",
-                total_declined_usd="max(final_usd)",
-            )
+            F.min("transaction_date").alias("crossed_on"),
+            F.min_by("running_usd", "transaction_date").alias("declined_usd_at_crossing"),
+            F.min_by("running_declines", "transaction_date").alias("declines_at_crossing"),
+            F.max("final_usd").alias("total_declined_usd"),
         )
     )
 
 
 def _top(country_mart: DataFrame, figure: str, count: int) -> DataFrame:
-    ranking = [F.desc_nulls_last(figure), F.asc_nulls_last("country"), F.asc_nulls_last("currency")]
-    return country_mart.orderBy(*ranking).limit(count)
+    return country_mart.orderBy(F.desc_nulls_last(figure), *map(F.asc_nulls_last, MARKET)).limit(count)

@@ -2,11 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions import dates
-from tendermill.functions.expressions import literal, named
 from tendermill.functions.measures import percent
 from tendermill.models.marts import GRAIN
 
@@ -24,52 +23,47 @@ def acceptance_over_time(daily: DataFrame) -> DataFrame:
 
 def acceptance_overview(daily: DataFrame) -> DataFrame:
     """One row on the dated days: the period, the mean and extremes of their rates, and their mean volume."""
-    return daily.where("transaction_date IS NOT NULL").agg(
-        *named(
-            day_count="count(*)",
-            first_date="min(transaction_date)",
-            last_date="max(transaction_date)",
-            avg_acceptance_rate_pct="avg(acceptance_rate_pct)",
-            min_acceptance_rate_pct="min(acceptance_rate_pct)",
-            max_acceptance_rate_pct="max(acceptance_rate_pct)",
-            avg_transactions_per_day="avg(total_transactions)",
-        )
+    is_dated = F.isnotnull("transaction_date")
+    rate = F.when(is_dated, F.col("acceptance_rate_pct"))
+    return daily.agg(
+        F.count("transaction_date").alias("day_count"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+        F.avg(rate).alias("avg_acceptance_rate_pct"),
+        F.min(rate).alias("min_acceptance_rate_pct"),
+        F.max(rate).alias("max_acceptance_rate_pct"),
+        F.avg(F.when(is_dated, F.col("total_transactions"))).alias("avg_transactions_per_day"),
     )
 
 
 def recent_days(daily: DataFrame, days: int, as_of: date | None = None) -> DataFrame:
     """The days from `days` before `as_of` onward, latest first. `as_of` defaults to the last day with data."""
+    day = F.col("transaction_date")
     trend = daily.select(
-        "transaction_date",
-        "total_transactions",
-        "accepted_transactions",
-        "daily_net_revenue_usd",
-        "acceptance_rate_pct",
+        day, "total_transactions", "accepted_transactions", "daily_net_revenue_usd", "acceptance_rate_pct"
     )
-    latest_first = F.desc_nulls_last("transaction_date")
     if as_of:
-        return trend.where(f"transaction_date >= {literal(as_of - timedelta(days))}").orderBy(latest_first)
+        return trend.where(day >= as_of - timedelta(days)).orderBy(day.desc())
+    # The period has at most `days` + 1 dates, so the window that finds the last one sees no more rows.
     return (
-        trend.orderBy(latest_first)
+        trend.orderBy(day.desc_nulls_last())
         .limit(days + 1)
-        .selectExpr("*", "max(transaction_date) OVER () AS as_of")
-        .where(f"transaction_date >= date_sub(as_of, {days})")
+        .withColumn("as_of", F.max(day).over(Window.partitionBy()))
+        .where(day >= F.date_sub("as_of", days))
         .drop("as_of")
-        .orderBy(latest_first)
+        .orderBy(day.desc())
     )
 
 
 def by_week(daily: DataFrame) -> DataFrame:
     """Totals per week from Monday, latest first. The rate is the plain mean of the daily rates."""
     return (
-        daily.groupBy(*named(week_start=dates.week_start("transaction_date")))
+        daily.groupBy(dates.week_start("transaction_date").alias("week_start"))
         .agg(
-            *named(
-                weekly_transactions="sum(total_transactions)",
-                weekly_accepted="sum(accepted_transactions)",
-                weekly_revenue="sum(daily_net_revenue_usd)",
-                avg_acceptance_rate="avg(acceptance_rate_pct)",
-            )
+            F.sum("total_transactions").alias("weekly_transactions"),
+            F.sum("accepted_transactions").alias("weekly_accepted"),
+            F.sum("daily_net_revenue_usd").alias("weekly_revenue"),
+            F.avg("acceptance_rate_pct").alias("avg_acceptance_rate"),
         )
         .orderBy(F.desc_nulls_last("week_start"))
     )
@@ -77,23 +71,24 @@ def by_week(daily: DataFrame) -> DataFrame:
 
 def by_month(daily: DataFrame) -> DataFrame:
     """Totals per month, with the mean of the daily rates beside the rate of the month as a whole."""
-    return daily.groupBy(*named(month_start=dates.month_start("transaction_date"))).agg(
-        *named(
-            active_days="count(transaction_date)",
-            monthly_transactions="sum(total_transactions)",
-            monthly_accepted="sum(accepted_transactions)",
-            monthly_chargebacks="sum(chargeback_transactions)",
-            monthly_revenue="sum(daily_net_revenue_usd)",
-            avg_acceptance_rate="avg(acceptance_rate_pct)",
-            pooled_acceptance_rate=percent("sum(accepted_transactions)", "sum(total_transactions)"),
+    return (
+        daily.groupBy(dates.month_start("transaction_date").alias("month_start"))
+        .agg(
+            F.count("transaction_date").alias("active_days"),
+            F.sum("total_transactions").alias("monthly_transactions"),
+            F.sum("accepted_transactions").alias("monthly_accepted"),
+            F.sum("chargeback_transactions").alias("monthly_chargebacks"),
+            F.sum("daily_net_revenue_usd").alias("monthly_revenue"),
+            F.avg("acceptance_rate_pct").alias("avg_acceptance_rate"),
         )
+        .withColumn("pooled_acceptance_rate", percent("monthly_accepted", "monthly_transactions"))
     )
 
 
 def summary_between(summary: DataFrame, first: date, last: date) -> DataFrame:
     """The summary mart's main figures from `first` to `last`, both included."""
     return (
-        summary.where(f"transaction_date BETWEEN {literal(first)} AND {literal(last)}")
+        summary.where(F.col("transaction_date").between(first, last))
         .select(
             *GRAIN,
             "total_transactions",

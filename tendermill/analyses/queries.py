@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.analyses import acceptance, chargebacks, exchange_rates, feeds, markets, periods
+from tendermill.analyses import acceptance, coverage, exchange_rates, feeds, invoices, listings, markets, periods
 from tendermill.analyses.drop_causes import drop_causes
 from tendermill.analyses.markets import DECLINED_THRESHOLD_USD
+from tendermill.analyses.restatements import restatements
 from tendermill.models import derived
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.storage.store import Store
@@ -86,7 +87,7 @@ def country_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_accepted_transactions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The latest accepted transactions, largest first within a day, with a chargeback label."""
-    return acceptance.latest_accepted(derived.weighted(spark, data_dir), count)
+    return listings.latest_accepted(*derived.staged(spark, data_dir), count)
 
 
 def cvv_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,38 +127,38 @@ def acceptance_change_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 def retry_recovery(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
     """How many declined invoices a later attempt pays, and how soon, per country."""
-    return acceptance.retry_outcomes(derived.payments(spark, data_dir), hours)
+    return invoices.retry_outcomes(derived.payments(spark, data_dir), hours)
 
 
 def missing_chargeback_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that have no chargeback record at all."""
-    return chargebacks.without_record(*derived.staged(spark, data_dir))
+    return coverage.without_record(*derived.staged(spark, data_dir))
 
 
 def missing_chargeback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions have no chargeback record, out of how many."""
-    return chargebacks.missing_share(derived.weighted(spark, data_dir))
+    return coverage.missing_share(*derived.staged(spark, data_dir))
 
 
 def chargeback_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where chargeback records are missing, by state, gateway, country and month."""
-    return chargebacks.coverage_gaps(derived.weighted(spark, data_dir))
+    return coverage.gaps(derived.weighted_with_coverage(spark, data_dir))
 
 
 def chargeback_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days for which most of a gateway's chargeback records must be requested again."""
-    return chargebacks.outages(derived.weighted(spark, data_dir))
+    return coverage.outages(derived.weighted_with_coverage(spark, data_dir))
 
 
 def largest_chargebacks_per_country(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each country's largest charged-back transactions."""
-    return chargebacks.largest_per_country(*derived.staged(spark, data_dir), count)
+    return listings.largest_chargebacks(*derived.staged(spark, data_dir), count)
 
 
 def daily_exchange_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a daily rate table for every currency that the payments quote, and return it."""
-    with Store(spark, output_dir).update() as draft:
-        return draft.replace("daily_exchange_rates", exchange_rates.daily_rates(derived.payments(spark, data_dir)))
+    rate_table = exchange_rates.daily_rates(derived.payments(spark, data_dir))
+    return Store(spark, output_dir).replace("daily_exchange_rates", rate_table)
 
 
 def usd_conversion_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +189,9 @@ def chargeback_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each payment's chargeback flag with the time it held, and return them."""
     history = feeds.flag_history(derived.chargebacks(spark, data_dir), derived.chargeback_updates(spark, data_dir))
-    with Store(spark, output_dir).update() as draft:
-        return draft.replace("chargeback_status_history", history)
+    return Store(spark, output_dir).replace("chargeback_status_history", history)
 
 
 def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that change once the updates are applied, and by how much."""
-    return feeds.restatements(*derived.staged(spark, data_dir), *derived.staged_updates(spark, data_dir))
+    return restatements(*derived.staged(spark, data_dir), *derived.staged_updates(spark, data_dir))

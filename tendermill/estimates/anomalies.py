@@ -5,45 +5,55 @@ value: 0 for the usual choice, 10 for one that is a thousand times rarer. The sc
 reader can see which trait made a payment stand out. A country with few payments cannot give high scores.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, named
-from tendermill.functions.measures import ROWS
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
-# Amounts are compared in steps of a quarter decade; credits, zeros and unknown amounts stand apart.
-TRAITS = {
-    "amount": "if(amount_usd > 0, string(floor(4 * log10(amount_usd))), concat('sign ', int(sign(amount_usd))))",
-    "currency": "currency",
-    "hour": "string(hour(transaction_timestamp))",
-    "cvv": "string(cvv_provided)",
-}
+AMOUNT_STEPS_PER_DECADE = 4
 
 _SHOWN = ("external_ref", "transaction_timestamp", "country", "currency", "state", "cvv_provided", "amount_usd")
 
 
 def outlier_scores(payments: DataFrame, review_from: float) -> DataFrame:
     """Every payment with its score per trait, their sum, the main reason, and whether it reaches `review_from`."""
-    traits = {f"{trait}_value": sql for trait, sql in TRAITS.items()}
-    rows = materialize(payments.select(*_SHOWN), "payments").select("*", *named(**traits))
-    pairs = ", ".join(f"'{trait}', {trait}_value" for trait in TRAITS)
+    traits = _traits()
+    values = {f"{trait}_value": value.cast("string") for trait, value in traits.items()}
+    rows = materialize(payments.select(*_SHOWN), "payments").withColumns(values)
+    commonest = F.max("count").over(Window.partitionBy("country", "column"))
     histograms = materialize(
-        rows.selectExpr("country", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)", "1 AS copies")
-        .groupBy("country", "trait", "value")
-        .agg(*named(payments=ROWS))
-        .selectExpr("*", "log2(max(payments) OVER (PARTITION BY country, trait) / payments) AS bits"),
+        rows.unpivot("country", list(values), "column", "value")
+        .groupBy("country", "column", "value")
+        .count()
+        .withColumn("bits", F.log2(commonest / F.col("count"))),
         "histograms",
     )
-    for trait in TRAITS:
-        scores = histograms.where(f"trait = '{trait}'").selectExpr("country", f"value AS {trait}_value", f"bits AS {trait}_score")
-        rows = lookup(rows, scores, ["country", f"{trait}_value"])
-
-    score_columns = [f"{trait}_score" for trait in TRAITS]
-    reasons = " ".join(f"WHEN {trait}_score THEN '{trait}'" for trait in TRAITS)
-    return rows.selectExpr(
+    for trait, column in zip(traits, values):
+        histogram = histograms.where(F.col("column") == column).select("country", "value", "bits")
+        rows = lookup(rows, histogram.toDF("country", column, f"{trait}_score"), ["country", column])
+
+    scores = {trait: F.col(f"{trait}_score") for trait in traits}
+    highest, unusual_score = F.greatest(*scores.values()), reduce(add, scores.values())
+    main_reason = F.coalesce(*(F.when(score == highest, trait) for trait, score in scores.items()))
+    return rows.select(
         *_SHOWN,
-        *score_columns,
-        f"{' + '.join(score_columns)} AS unusual_score",
-        f"CASE greatest({', '.join(score_columns)}) WHEN 0 THEN NULL {reasons} END AS main_reason",
-    ).selectExpr("*", f"unusual_score >= {literal(review_from)} AS needs_review")
+        *scores.values(),
+        unusual_score.alias("unusual_score"),
+        F.when(highest > 0, main_reason).alias("main_reason"),
+        (unusual_score >= review_from).alias("needs_review"),
+    )
+
+
+def _traits() -> dict[str, Column]:
+    amount = F.col("amount_usd")
+    size = F.floor(AMOUNT_STEPS_PER_DECADE * F.log10(amount)).cast("string")
+    return {
+        "amount": F.when(amount > 0, size).when(amount == 0, "zero").when(amount < 0, "credit"),
+        "currency": F.col("currency"),
+        "hour": F.hour("transaction_timestamp"),
+        "cvv": F.col("cvv_provided"),
+    }

@@ -10,42 +10,45 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import listed, literal, literals, named
 from tendermill.models.staging import STATES
+from tendermill.operators.groups import with_empty_groups
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
+UNIT_AMOUNT_USD = 10_000
 MAX_PASSES = 100
 # Newton's decrement bounds the squared length of the next step; after that step the error is of its order.
 TOLERANCE = 1e-8
 
 # Per country, the penalized loss and its first (g) and second (h) derivatives by a, b and c.
-_COUNTRY_SUMS = {
-    "payments": "count(*)",
-    "a": "max(a)",
-    "loss": "sum(greatest(z, 0) + log1p(exp(-abs(z))) - accepted * z) + max(a * a) / 2",
-    "g_a": "sum(p - accepted) + max(a)",
-    "g_b": "sum((p - accepted) * cvv)",
-    "g_c": "sum((p - accepted) * size)",
-    "h_aa": "sum(p * (1 - p)) + 1",
-    "h_ab": "sum(p * (1 - p) * cvv)",
-    "h_ac": "sum(p * (1 - p) * size)",
-    "h_bc": "sum(p * (1 - p) * cvv * size)",
-    "h_cc": "sum(p * (1 - p) * size * size)",
-}
+# A row has log-odds z and probability p.
+_COUNTRY_SUMS = (
+    "count(*) AS payments",
+    "max(a) AS a",
+    "sum(greatest(z, 0) + log1p(exp(-abs(z))) - accepted * z) + max(a * a) / 2 AS loss",
+    "sum(p - accepted) + max(a) AS g_a",
+    "sum((p - accepted) * cvv) AS g_b",
+    "sum((p - accepted) * size) AS g_c",
+    "sum(p * (1 - p)) + 1 AS h_aa",
+    "sum(p * (1 - p) * cvv) AS h_ab",
+    "sum(p * (1 - p) * size) AS h_ac",
+    "sum(p * (1 - p) * cvv * size) AS h_bc",
+    "sum(p * (1 - p) * size * size) AS h_cc",
+)
 # The same over all countries, with the country terms eliminated. As cvv is 0 or 1, h_bb equals h_ab.
-_REDUCED_SUMS = {
-    "payments": "sum(payments)",
-    "loss": "sum(loss)",
-    "decrement": "sum(g_a * g_a / h_aa)",
-    "g_b": "sum(g_b - h_ab * g_a / h_aa)",
-    "g_c": "sum(g_c - h_ac * g_a / h_aa)",
-    "h_bb": "sum(h_ab - h_ab * h_ab / h_aa)",
-    "h_bc": "sum(h_bc - h_ab * h_ac / h_aa)",
-    "h_cc": "sum(h_cc - h_ac * h_ac / h_aa)",
-}
+_REDUCED_SUMS = (
+    "sum(payments) AS payments",
+    "sum(loss) AS loss",
+    "sum(g_a * g_a / h_aa) AS decrement",
+    "sum(g_b - h_ab * g_a / h_aa) AS g_b",
+    "sum(g_c - h_ac * g_a / h_aa) AS g_c",
+    "sum(h_ab - h_ab * h_ab / h_aa) AS h_bb",
+    "sum(h_bc - h_ab * h_ac / h_aa) AS h_bc",
+    "sum(h_cc - h_ac * h_ac / h_aa) AS h_cc",
+)
 
 
 @dataclass(frozen=True)
@@ -61,27 +64,28 @@ class _Point:
 
     def moved(self, fraction: float) -> tuple[DataFrame, np.ndarray]:
         """The country terms and the slopes after `fraction` of the step."""
-        step_b, step_c = map(literal, self.slope_step)
-        step_a = f"-(g_a + h_ab * {step_b} + h_ac * {step_c}) / h_aa"
-        terms = self.countries.selectExpr("country", "payments", f"a + {literal(fraction)} * ({step_a}) AS a")
+        step_b, step_c = self.slope_step.tolist()
+        step_a = -(F.col("g_a") + F.col("h_ab") * step_b + F.col("h_ac") * step_c) / F.col("h_aa")
+        terms = self.countries.select("country", "payments", (F.col("a") + fraction * step_a).alias("a"))
         return terms, self.slopes + fraction * self.slope_step
 
 
 def adjusted_odds_ratios(payments: DataFrame) -> DataFrame:
     """The odds ratio of giving a code, of a tenfold amount, and of each country."""
-    rows = materialize(
-        payments.where(f"state IN ({literals(STATES)})").selectExpr(
-            "country", "int(state = 'ACCEPTED') AS accepted", "int(cvv_provided) AS cvv", "log10(amount_usd / 1e4) AS size"
-        ),
-        "attempts",
-    ).where("size IS NOT NULL")
-
-    best, fraction = _evaluate(rows.selectExpr("*", "0D AS a"), np.zeros(2)), 1.0
+    attempts = payments.where(F.col("state").isin(*STATES)).select(
+        "country",
+        (F.col("state") == "ACCEPTED").cast("int").alias("accepted"),
+        F.col("cvv_provided").cast("int").alias("cvv"),
+        F.log10(F.col("amount_usd") / UNIT_AMOUNT_USD).alias("size"),
+    )
+    rows = materialize(attempts, "attempts").where("size IS NOT NULL")
+
+    best, fraction = _evaluate(rows.withColumn("a", F.lit(0.0)), np.zeros(2)), 1.0
     for _ in range(MAX_PASSES):
         terms, slopes = best.moved(fraction)
         if best.decrement < TOLERANCE:
             return _report(terms, slopes, best.payments)
-        trial = _evaluate(lookup(rows, terms.drop("payments"), ["country"], "inner"), slopes)
+        trial = _evaluate(lookup(rows, terms.drop("payments"), ["country"]), slopes)
         # Far from the minimum a full step can overshoot; close to it, rounding alone can raise the loss.
         best, fraction = (trial, 1.0) if trial.loss <= best.loss * (1 + 1e-10) else (best, fraction / 2)
     raise ArithmeticError(f"The regression did not converge in {MAX_PASSES} passes.")
@@ -89,28 +93,28 @@ def adjusted_odds_ratios(payments: DataFrame) -> DataFrame:
 
 def _evaluate(rows: DataFrame, slopes: np.ndarray) -> _Point:
     """One pass over rows that carry their country's term in column `a`."""
-    b, c = map(literal, slopes)
-    reduced = Observation()
+    b, c = slopes.tolist()
     countries = materialize(
-        rows.selectExpr("*", f"a + {b} * cvv + {c} * size AS z")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        rows.withColumn("z", F.col("a") + b * F.col("cvv") + c * F.col("size"))
+        .withColumn("p", 1 / (1 + F.exp(-F.col("z"))))
         .groupBy("country")
-        .agg(*named(**_COUNTRY_SUMS))
-        .observe(reduced, *named(**{name: f"coalesce({total}, 0)" for name, total in _REDUCED_SUMS.items()})),
+        .agg(*map(F.expr, _COUNTRY_SUMS)),
         "newton",
     )
-    sums = reduced.get
-    gradient = np.array([sums["g_b"], sums["g_c"]]) + slopes
-    hessian = np.array([[sums["h_bb"], sums["h_bc"]], [sums["h_bc"], sums["h_cc"]]]) + np.eye(2)
+    sums = countries.selectExpr(*_REDUCED_SUMS).fillna(0).first()
+    gradient = np.array([sums.g_b, sums.g_c]) + slopes
+    hessian = np.array([[sums.h_bb, sums.h_bc], [sums.h_bc, sums.h_cc]]) + np.eye(2)
     step = -np.linalg.solve(hessian, gradient)
-    loss = sums["loss"] + slopes @ slopes / 2
-    return _Point(countries, slopes, step, sums["payments"], loss, sums["decrement"] - gradient @ step)
+    loss = sums.loss + slopes @ slopes / 2
+    return _Point(countries, slopes, step, sums.payments, loss, sums.decrement - gradient @ step)
 
 
 def _report(terms: DataFrame, slopes: np.ndarray, payments: int) -> DataFrame:
-    cvv, amount = (literal(math.exp(slope)) for slope in slopes)
+    cvv_odds, amount_odds = map(math.exp, slopes)
+    term = F.col("term")
+    odds_ratio = F.when(term == "cvv", cvv_odds).when(term == "amount", amount_odds).otherwise(F.exp("a"))
     return (
-        listed(terms.sparkSession, "term", ["cvv", "amount"])
-        .selectExpr("term", "string(NULL) AS country", f"{payments}L AS payments", f"if(term = 'cvv', {cvv}, {amount}) AS odds_ratio")
-        .union(terms.selectExpr("'country'", "country", "payments", "exp(a)"))
+        with_empty_groups(terms.withColumn("term", F.lit("country")), "term", ["cvv", "amount"])
+        .fillna(payments, ["payments"])
+        .select(term, "country", "payments", odds_ratio.alias("odds_ratio"))
     )

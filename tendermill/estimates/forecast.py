@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, literals, named
-from tendermill.functions.measures import ROWS
+from tendermill.functions.measures import row_count
+from tendermill.operators.groups import aggregate_dated
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
@@ -31,37 +31,39 @@ _FIT_STEPS = 50
 
 def backtest(weighted: DataFrame, days: int) -> DataFrame:
     """Forecast the last `days` days from those before them, beside what happened and a flat baseline."""
-    counts = materialize(weighted.groupBy("country", "transaction_date").agg(*named(actual=ROWS)), "volumes")
-    dated = counts.where("transaction_date IS NOT NULL")
-    latest_totals = dated.groupBy("transaction_date").sum("actual").orderBy(F.desc("transaction_date"))
+    keys = ["country", "transaction_date"]
+    volumes = materialize(aggregate_dated(weighted, keys, row_count().alias("actual")), "volumes")
+    latest_totals = volumes.groupBy("transaction_date").sum("actual").orderBy(F.desc("transaction_date"))
     totals = dict(latest_totals.limit(days + HISTORY_DAYS).collect())
 
     start = max(totals, default=date.today()) - timedelta(days - 1)
     known_days = min(HISTORY_DAYS, (start - min(totals, default=start)).days)
     history = {day: totals.get(day, 0) for day in (start - timedelta(age) for age in range(1, known_days + 1))}
     forecast = forecast_totals(history, [start + timedelta(ahead) for ahead in range(days)])
-    recent_total = sum(count * 0.5 ** ((start - day).days / SHARE_HALF_LIFE_DAYS) for day, count in history.items())
+    faded_total = sum(count * 0.5 ** ((start - day).days / SHARE_HALF_LIFE_DAYS) for day, count in history.items())
 
-    recent = f"sum(if(age <= {HISTORY_DAYS}, actual * pow(0.5, age / {SHARE_HALF_LIFE_DAYS}), 0))"
     country_days = (
-        dated.selectExpr("*", f"datediff({literal(start)}, transaction_date) AS age")
-        .where("age > 0")
-        .groupBy("country")
-        .agg(
-            *named(
-                baseline=f"sum(if(age <= {BASELINE_DAYS}, actual, 0)) / {BASELINE_DAYS}",
-                share=f"{recent} / {literal(recent_total or 1.0)}",
-            )
-        )
-        .selectExpr("*", f"posexplode(array({literals(forecast)})) AS (ahead, total)")
-        .selectExpr("*", f"date_add({literal(start)}, ahead) AS transaction_date")
+        _recent_volumes(volumes, start)
+        .select("*", F.posexplode(F.lit(forecast)).alias("ahead", "total"))
+        .withColumn("transaction_date", F.date_add(F.lit(start), "ahead"))
+    )
+    return lookup(country_days, volumes, keys).select(
+        *keys,
+        F.zeroifnull("actual").alias("actual_transactions"),
+        "baseline_transactions",
+        (F.col("total") * F.col("faded") / (faded_total or 1.0)).alias("forecast_transactions"),
     )
-    return lookup(country_days, dated, ["country", "transaction_date"]).selectExpr(
-        "country",
-        "transaction_date",
-        "coalesce(actual, 0) AS actual_transactions",
-        "baseline AS baseline_transactions",
-        "share * total AS forecast_transactions",
+
+
+def _recent_volumes(volumes: DataFrame, start: date) -> DataFrame:
+    """Per country with rows before `start`: its flat baseline, and its volume `faded` by age."""
+    actual, age = F.col("actual"), F.datediff(F.lit(start), "transaction_date")
+    latest = F.when(age <= BASELINE_DAYS, actual).otherwise(0)
+    faded = F.when(age <= HISTORY_DAYS, actual * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)).otherwise(0)
+    return (
+        volumes.where(age > 0)
+        .groupBy("country")
+        .agg((F.sum(latest) / BASELINE_DAYS).alias("baseline_transactions"), F.sum(faded).alias("faded"))
     )
 
 

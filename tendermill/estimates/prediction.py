@@ -5,16 +5,16 @@ enough that Spark first counts the outcomes per combination of them; the optimiz
 those counts, whose number stops growing with the data.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, literals, named
-from tendermill.functions.measures import ROWS, count_where
+from tendermill.functions.measures import count_where, row_count
 from tendermill.models.staging import STATES
 from tendermill.operators.repeats import repeat_rows
-from tendermill.storage.scratch import materialize
+from tendermill.storage.scratch import materialize, scratch_folder
 
 # Each coefficient's prior precision. It holds the effects of thin categories close to zero.
 RIDGE = 10.0
@@ -23,75 +23,92 @@ MARGIN = 1e-6
 
 # Hashing needs no vocabulary, so a category that training never saw simply has no effect.
 _HASH_SLOTS = 2**14
-_FEATURES = {
-    "country": "country",
-    "currency": "currency",
-    "market": "concat(country, '/', currency)",
-    "source": "source",
-    "cvv": "cvv_provided",
-    "hour": "string(hour(transaction_timestamp))",
-    "has_size": "(amount_usd > 0) IS TRUE",
-    # Decades from 10,000 US dollars in steps of a third, from 1 dollar to 10 million.
-    "size": "if(amount_usd > 0, least(greatest(rint(3 * log10(amount_usd / 1e4)) / 3, -4), 3), 0D)",
-}
 _KNOWN = ("external_ref", "transaction_timestamp", "country", "currency", "source", "cvv_provided", "amount_usd")
 
 
 def acceptance_chances(payments: DataFrame, days: int) -> DataFrame:
     """The attempts of the last `days` days with their true outcome and the chance that earlier ones suggest."""
-    attempts, is_recent = _dated_rows(
-        payments.where(f"state IN ({literals(STATES)})").selectExpr(*_KNOWN, "state = 'ACCEPTED' AS is_accepted"), days
-    )
-    training = attempts.where(f"NOT {is_recent}").selectExpr("*", "1L AS copies")
-    return with_chance(attempts.where(is_recent), training, "is_accepted").selectExpr(
-        "external_ref", "transaction_timestamp", "is_accepted", "chance AS accept_probability"
+    state = F.col("state")
+    attempts = _dated(payments.where(state.isin(*STATES)).select(*_KNOWN, (state == "ACCEPTED").alias("is_accepted")))
+    is_recent = _in_last_days(attempts, days)
+    training = attempts.where(~is_recent).withColumn("copies", F.lit(1))
+    return with_chance(attempts.where(is_recent), training, "is_accepted").select(
+        "external_ref", "transaction_timestamp", "is_accepted", F.col("chance").alias("accept_probability")
     )
 
 
-def chargeback_risks(weighted: DataFrame, days: int) -> DataFrame:
+def chargeback_risks(weighted_with_coverage: DataFrame, days: int) -> DataFrame:
     """The chance of a chargeback and the expected loss of accepted payments that are recent or have no record.
 
     Only older payments with a record train, so a missing record is never taken for "no chargeback".
     """
-    accepted, is_recent = _dated_rows(weighted.where("is_accepted").select(*_KNOWN, "raw_is_chargeback", "copies"), days)
-    is_open = f"({is_recent} OR raw_is_chargeback IS NULL)"
-    return with_chance(repeat_rows(accepted.where(is_open)), accepted.where(f"NOT {is_open}"), "raw_is_chargeback").selectExpr(
+    accepted = _dated(weighted_with_coverage.where("is_accepted").select(*_KNOWN, "raw_is_chargeback", "copies"))
+    is_open = _in_last_days(accepted, days) | F.isnull("raw_is_chargeback")
+    return with_chance(repeat_rows(accepted.where(is_open)), accepted.where(~is_open), "raw_is_chargeback").select(
         "external_ref",
         "transaction_timestamp",
         "amount_usd",
         "raw_is_chargeback",
-        "chance AS chargeback_probability",
-        "chance * amount_usd AS expected_loss_usd",
+        F.col("chance").alias("chargeback_probability"),
+        (F.col("chance") * F.col("amount_usd")).alias("expected_loss_usd"),
     )
 
 
 def with_chance(rows: DataFrame, training: DataFrame, outcome: str) -> DataFrame:
     """Add to `rows` the `chance` that boolean `outcome` is true, as learned from the weighted `training` rows."""
-    features = {f"feature_{name}": sql for name, sql in _FEATURES.items()}
+    features = _features()
     counts = materialize(
-        training.groupBy(*named(**features, label=f"double({outcome})")).agg(*named(copies=ROWS)), "training"
+        training.withColumns(features)
+        .groupBy(*features, F.col(outcome).cast("double").alias("label"))
+        .agg(row_count().alias("copies")),
+        "training",
     )
-    total, positives = (count or 0 for count in counts.selectExpr(ROWS, count_where("label = 1")).first())
+    total, positives = counts.agg(row_count(), count_where(F.col("label") == 1)).fillna(0).first()
     if positives in (0, total):
         # With one outcome or none there is nothing to tell apart; this is Laplace's rule of succession.
-        return rows.selectExpr("*", f"{_within_margin(literal((positives + 1) / (total + 2)))} AS chance")
+        return rows.withColumn("chance", _within_margin(F.lit((positives + 1) / (total + 2))))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(weightCol="copies", regParam=RIDGE / total, standardization=False, maxIter=40, tol=1e-5)
-    model = regression.fit(hasher.transform(counts))
-    return (
-        model.transform(hasher.transform(rows.select("*", *named(**features))))
-        .withColumn("chance", vector_to_array("probability")[1])
-        .selectExpr(*rows.columns, f"{_within_margin('chance')} AS chance")
+    scored = _fit(hasher.transform(counts), total).transform(hasher.transform(rows.withColumns(features)))
+    return scored.select(*rows.columns, _within_margin(vector_to_array("probability")[1]).alias("chance"))
+
+
+def _features() -> dict[str, Column]:
+    # Decades from 10,000 US dollars in steps of a third, from 1 dollar to 10 million.
+    decades = F.rint(3 * F.log10(F.col("amount_usd") / 10_000)) / 3
+    return {
+        "country": F.col("country"),
+        "currency": F.col("currency"),
+        "market": F.concat("country", F.lit("/"), "currency"),
+        "source": F.col("source"),
+        "cvv_provided": F.col("cvv_provided"),
+        "hour": F.hour("transaction_timestamp").cast("string"),
+        "has_size": decades.isNotNull(),
+        "size": F.least(F.greatest(F.zeroifnull(decades), F.lit(-4.0)), F.lit(3.0)),
+    }
+
+
+def _fit(examples: DataFrame, total: int) -> LogisticRegressionModel:
+    regression = LogisticRegression(
+        weightCol="copies", regParam=RIDGE / total, standardization=False, maxIter=40, tol=1e-5
     )
+    # A freshly fitted model holds on to its training data and session, and would ship both with every task.
+    path = f"{scratch_folder(examples.sparkSession, 'model')}/regression"
+    regression.fit(examples).save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def _within_margin(chance: Column) -> Column:
+    return F.least(F.greatest(chance, F.lit(MARGIN)), F.lit(1 - MARGIN))
 
 
-def _within_margin(chance: str) -> str:
-    return f"least(greatest({chance}, {literal(MARGIN)}), {literal(1 - MARGIN)})"
+def _dated(rows: DataFrame) -> DataFrame:
+    """The rows that have a time, parsed once for training and scoring."""
+    return materialize(rows, "payments").where("transaction_timestamp IS NOT NULL")
 
 
-def _dated_rows(rows: DataFrame, days: int) -> tuple[DataFrame, str]:
-    """The rows that have a time, computed once, and the condition for their last `days` calendar days."""
-    dated = materialize(rows, "payments").where("transaction_timestamp IS NOT NULL")
-    (last_day,) = dated.selectExpr("date(max(transaction_timestamp))").first()
-    return dated, f"(date(transaction_timestamp) > date_sub({literal(last_day)}, {days}))" if last_day else "false"
+def _in_last_days(rows: DataFrame, days: int) -> Column:
+    """The condition for the last `days` calendar days of `rows`."""
+    day = F.col("transaction_timestamp").cast("date")
+    (last_day,) = rows.agg(F.max(day)).first()
+    return day > F.date_sub(F.lit(last_day), days)

@@ -28,7 +28,7 @@ def cvv_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_chargeback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chargeback rates by which small and large markets can be ranked fairly."""
-    return smoothing.smoothed_rates(derived.weighted(spark, data_dir))
+    return smoothing.smoothed_rates(derived.weighted_with_coverage(spark, data_dir))
 
 
 def predict_acceptance(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
@@ -38,7 +38,7 @@ def predict_acceptance(spark: SparkSession, data_dir: str, days: int = 60) -> Da
 
 def score_chargeback_risk(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """The chargeback risk and expected loss of accepted payments that are recent or have no record."""
-    return prediction.chargeback_risks(derived.weighted(spark, data_dir), days)
+    return prediction.chargeback_risks(derived.weighted_with_coverage(spark, data_dir), days)
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:

@@ -1,8 +1,8 @@
 """A stratified, reproducible sample of payments for auditors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import named
 from tendermill.operators.ordered import rows_at_positions
 from tendermill.operators.repeats import repeat_rows
 from tendermill.storage.scratch import materialize
@@ -10,7 +10,7 @@ from tendermill.storage.scratch import materialize
 _STRATUM = ("country", "state")
 _DETAILS = ("external_ref", "transaction_timestamp", "currency", "cvv_provided", "amount_usd")
 # Tickets are uniform, so their leading bits cut any stratum into equally large blocks.
-_BLOCK_BITS = 14
+_BLOCK_BITS = 12
 
 
 def stratified_sample(payments: DataFrame, seed: int, one_in: int, at_least: int) -> DataFrame:
@@ -19,14 +19,13 @@ def stratified_sample(payments: DataFrame, seed: int, one_in: int, at_least: int
     Every row gets a ticket, a hash of the seed and its content, and the lowest tickets are drawn. Equal
     rows are numbered first, so that each is drawn on its own. The input's order and partitioning play no part.
     """
-    content = ", ".join(_STRATUM + _DETAILS)
-    distinct_rows = materialize(payments.groupBy(*_STRATUM, *_DETAILS).agg(*named(copies="count(*)")), "population")
-    tickets = (
-        repeat_rows(distinct_rows)
-        .selectExpr("*", f"xxhash64({seed}L, {content}, copy) AS ticket", "1L AS copies")
-        .selectExpr("*", f"shiftright(ticket, {64 - _BLOCK_BITS}) AS block")
-    )
-    quota = f"least(n, greatest({at_least}, (n + {one_in - 1}) DIV {one_in}))"
-    return rows_at_positions(tickets, _STRATUM, f"ticket, {content}", f"first_position <= {quota}").selectExpr(
-        *_STRATUM, "n AS stratum_rows", f"n / {quota} AS weight", *_DETAILS
+    content = (*_STRATUM, *_DETAILS)
+    distinct_rows = materialize(payments.groupBy(*content).agg(F.count("*").alias("copies")), "population")
+    ticket = F.xxhash64(F.lit(seed), *content, "copy")
+    tickets = repeat_rows(distinct_rows).withColumns(
+        {"ticket": ticket, "block": F.shiftright(ticket, 64 - _BLOCK_BITS), "copies": F.lit(1)}
     )
+    size = F.col("n")
+    quota = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
+    drawn = rows_at_positions(tickets, _STRATUM, ["ticket", *_DETAILS], F.col("first_position") <= quota)
+    return drawn.select(*_STRATUM, size.alias("stratum_rows"), (size / quota).alias("weight"), *_DETAILS)

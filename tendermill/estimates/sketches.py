@@ -1,11 +1,13 @@
 """Percentiles and distinct counts from fixed-size sketches, which merge before anything is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import dates
-from tendermill.functions.expressions import listed, literals, named
 from tendermill.models.staging import STATES
+from tendermill.operators.groups import sums, with_empty_groups
 
+PERCENTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of its group.
 PERCENTILE_ACCURACY = 5_000
 # Sketches of 2 ** 14 entries count exactly up to that number, and with 0.8% standard error beyond.
@@ -14,13 +16,15 @@ SKETCH_BITS = 14
 
 def amount_percentiles(payments: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile dollar amount of each country's accepted and declined payments."""
-    percentiles = f"percentile_approx(amount_usd, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+    percentiles = F.percentile_approx("amount_usd", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        payments.where(f"state IN ({literals(STATES)})")
+        payments.where(F.col("state").isin(*STATES))
         .groupBy("country", "state")
-        .agg(*named(payments="count(amount_usd)", usd=percentiles))
+        .agg(
+            F.count("amount_usd").alias("payments"),
+            *(percentiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
+        )
         .where("payments > 0")
-        .selectExpr("country", "state", "payments", "usd[0] AS p50_usd", "usd[1] AS p90_usd", "usd[2] AS p99_usd")
     )
 
 
@@ -29,18 +33,25 @@ def distinct_counts(payments: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes that it has seen, so neither repeats nor order affect it.
     """
-    counted = {"approx_payments": "external_ref", "approx_invoices": "ref"}
-    # The sketch would skip an empty string, so it is given a hash of the text.
-    sketches = {
-        name: f"theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
-        for name, column in counted.items()
-    }
-    estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS}))" for name in counted}
+    months = payments.groupBy(dates.month_start("transaction_date").alias("month")).agg(
+        F.count("*").alias("payment_rows"), _sketch("external_ref").alias("payments"), _sketch("ref").alias("invoices")
+    )
+    at_each_level = months.withColumn("level", F.explode(F.lit(["month", "total"])))
     return (
-        payments.groupBy(*named(month=dates.month_start("transaction_date")))
-        .agg(*named(payment_rows="count(*)", **sketches))
-        .selectExpr("*", "explode(array('month', 'total')) AS level")
-        .unionByName(listed(payments.sparkSession, "level", ["total"]), allowMissingColumns=True)
-        .groupBy("level", *named(month_start="if(level = 'month', month, NULL)"))
-        .agg(*named(payment_rows="coalesce(sum(payment_rows), 0)", **estimates))
+        with_empty_groups(at_each_level, "level", ["total"])
+        .groupBy("level", F.when(F.col("level") == "month", F.col("month")).alias("month_start"))
+        .agg(
+            *sums("payment_rows"),
+            _estimate("payments").alias("approx_payments"),
+            _estimate("invoices").alias("approx_invoices"),
+        )
     )
+
+
+def _sketch(column: str) -> Column:
+    # The sketch would skip an empty string, so it is given a hash of the text.
+    return F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+
+
+def _estimate(sketches: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_BITS))

@@ -7,12 +7,14 @@ strength, the number of payments that the prior is worth.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, named
-from tendermill.functions.measures import ROWS, count_where, percent
+from tendermill.functions.measures import count_where, percent, row_count
+from tendermill.models.marts import MARKET
 from tendermill.storage.scratch import materialize
 
 MEAN_RANGE = (0.000001, 0.999999)
@@ -22,22 +24,21 @@ _STRENGTHS_TRIED = 25
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def smoothed_rates(weighted: DataFrame) -> DataFrame:
+def smoothed_rates(weighted_with_coverage: DataFrame) -> DataFrame:
     """Each market's raw and smoothed chargeback rate, over accepted payments that have a record."""
     markets = materialize(
-        weighted.where("is_accepted AND NOT is_missing_chargeback_data")
-        .groupBy("country", "currency")
-        .agg(*named(accepted=ROWS, chargebacks=count_where("is_chargeback"))),
+        weighted_with_coverage.where("is_accepted AND NOT is_missing_chargeback_data")
+        .groupBy(*MARKET)
+        .agg(row_count().alias("accepted"), count_where("is_chargeback").alias("chargebacks")),
         "markets",
     )
     mean, strength = fit_prior(markets)
-    return markets.select(
-        "*",
-        *named(
-            raw_rate_pct=percent("chargebacks", "accepted"),
-            prior_rate_pct=literal(100 * mean),
-            smoothed_rate_pct=percent(f"chargebacks + {literal(mean * strength)}", f"accepted + {literal(strength)}"),
-        ),
+    return markets.withColumns(
+        {
+            "raw_rate_pct": percent("chargebacks", "accepted"),
+            "prior_rate_pct": F.lit(100 * mean),
+            "smoothed_rate_pct": percent(F.col("chargebacks") + mean * strength, F.col("accepted") + strength),
+        }
     )
 
 
@@ -57,20 +58,23 @@ def fit_prior(markets: DataFrame) -> tuple[float, float]:
     hits, misses, sizes = (_Counts(*table[table[:, 0] == kind, 1:].T) for kind in range(3))
 
     def best_mean(strength: float) -> float:
-        return _descent_to_zero(lambda mean: hits.slope(mean * strength) - misses.slope((1 - mean) * strength), *MEAN_RANGE)
+        def slope_by_mean(mean: float) -> float:
+            return hits.slope(mean * strength) - misses.slope((1 - mean) * strength)
+
+        return _descent_to_zero(slope_by_mean, *MEAN_RANGE)
 
     def slope(strength: float) -> float:
-        mean = best_mean(strength)
-        return mean * hits.slope(mean * strength) + (1 - mean) * misses.slope((1 - mean) * strength) - sizes.slope(strength)
+        alpha = best_mean(strength) * strength
+        beta = strength - alpha
+        return (alpha * hits.slope(alpha) + beta * misses.slope(beta)) / strength - sizes.slope(strength)
 
     def log_likelihood(strength: float) -> float:
-        mean = best_mean(strength)
-        return hits.log_rising(mean * strength) + misses.log_rising((1 - mean) * strength) - sizes.log_rising(strength)
+        alpha = best_mean(strength) * strength
+        return hits.log_rising(alpha) + misses.log_rising(strength - alpha) - sizes.log_rising(strength)
 
     # The likelihood is concave in the mean, but may have several peaks in the strength.
-    grid = np.geomspace(*STRENGTH_RANGE, _STRENGTHS_TRIED)
-    rising = [slope(strength) > 0 for strength in grid]
-    peaks = [_descent_to_zero(slope, grid[i], grid[i + 1]) for i in range(len(grid) - 1) if rising[i] and not rising[i + 1]]
+    slopes = {strength: slope(strength) for strength in np.geomspace(*STRENGTH_RANGE, _STRENGTHS_TRIED)}
+    peaks = [_descent_to_zero(slope, low, high) for low, high in pairwise(slopes) if slopes[low] > 0 >= slopes[high]]
     strength = max([*STRENGTH_RANGE, *peaks], key=log_likelihood)
     return best_mean(strength), strength
 
@@ -91,7 +95,7 @@ class _Counts:
         return float(self.markets @ (_digamma(x + self.values) - _digamma(x)))
 
 
-def _digamma(x):
+def _digamma(x: np.ndarray | float) -> np.ndarray | float:
     """The derivative of the log-gamma function: its asymptotic series at x + 10, stepped back down to x."""
     y = x + 10
     t = 1 / (y * y)

@@ -1,5 +1,5 @@
-"""Reusable Spark SQL expressions.
+"""Reusable expressions, all made of Spark's built-in functions.
 
-They take and return SQL text, so that one definition serves both DataFrame code and catalog views.
-All of them compile to built-in functions; none calls into Python.
+`dates` and `measures` build Columns. `readings` and `rates` build SQL text, because the staging models
+that use them are also published as catalog views.
 """

@@ -1,21 +1,26 @@
 """Calendar arithmetic on dates and zoneless timestamps, unaffected by the session's time zone."""
 
+from collections.abc import Sequence
 
-def week_start(day: str) -> str:
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def week_start(day: str) -> Column:
     """The Monday on or before a date."""
-    return f"trunc({day}, 'week')"
+    return F.trunc(day, "week")
 
 
-def month_start(day: str) -> str:
+def month_start(day: str) -> Column:
     """The first day of a date's month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: str, end: str) -> Column:
     """Seconds from one timestamp to another, with their fraction."""
-    return f"double(cast({end} - {start} AS decimal(18, 6)))"
+    return (F.col(end) - F.col(start)).cast("decimal(18, 6)").cast("double")
 
 
-def days_back(partition: str, day: str, first: int, last: int = 0) -> str:
-    """A window over the calendar days from `first` to `last` days before each row's own."""
-    return f"(PARTITION BY {partition} ORDER BY unix_date({day}) RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"
+def days_back(keys: Sequence[str], day: str, first: int, last: int = 0) -> WindowSpec:
+    """Per group of `keys`, the calendar days from `first` to `last` days before each row's own."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-first, -last)

@@ -1,35 +1,49 @@
-"""Aggregates over weighted rows, where column `copies` says how many equal rows each stands for."""
+"""Aggregates over weighted rows, where column `copies` says how many equal rows each stands for, and ratios."""
 
-ROWS = "sum(copies)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Payment sizes: each band's name and the US dollar amount that it stays below.
 AMOUNT_BANDS = {"under_100": 100, "under_1k": 1_000, "under_10k": 10_000, "under_100k": 100_000, "under_1m": 1_000_000}
 
+_HALF_CENT = 0.005
 
-def count_where(condition: str) -> str:
-    """How many rows meet the condition."""
-    return f"sum(if({condition}, copies, 0))"
 
+def row_count() -> Column:
+    """How many rows there are."""
+    return F.sum("copies")
 
-def total(value: str, where: str = "true") -> str:
-    """The sum of the non-null values in rows that meet the condition; 0 if there are none."""
-    return f"coalesce(sum(if({where}, {value} * copies, NULL)), 0D)"
 
+def count_where(condition: Column | str) -> Column:
+    """How many rows meet the condition, which may be the name of a boolean column."""
+    return F.sum(F.when(_column(condition), F.col("copies")).otherwise(0))
 
-def percent(part: str, whole: str) -> str:
+
+def total(value: str, where: Column | str | None = None) -> Column:
+    """The sum of a column's non-null values in the rows that meet the condition; 0 if there are none."""
+    term = F.col(value) * F.col("copies")
+    return F.zeroifnull(F.sum(term if where is None else F.when(_column(where), term)))
+
+
+def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`; null if the whole is zero."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(_column(part) * 100.0, whole)
 
 
-def binomial_z(successes: str, trials: str, chance: str) -> str:
-    """How many standard deviations `successes` lies from what `chance` predicts; null if it is 0 or 1."""
-    return f"try_divide({successes} - {trials} * ({chance}), sqrt({trials} * ({chance}) * (1 - ({chance}))))"
+def binomial_z(successes: str, trials: str, chance: str) -> Column:
+    """How many standard deviations `successes` lies from what `chance` predicts; null if that is 0 or 1."""
+    expected = F.col(trials) * F.col(chance)
+    return F.try_divide(F.col(successes) - expected, F.sqrt(expected * (1 - F.col(chance))))
 
 
-def amount_band(amount_usd: str) -> str:
+def amount_band(amount_usd: str) -> Column:
     """The size band of a dollar amount once it is rounded half up to cents."""
-    bands = " ".join(f"WHEN {amount_usd} < {limit - 1}.995D THEN '{band}'" for band, limit in AMOUNT_BANDS.items())
-    return (
-        f"CASE WHEN {amount_usd} IS NULL THEN 'unknown' WHEN {amount_usd} < 0.005D THEN 'not_positive' "
-        f"{bands} ELSE '1m_or_more' END"
-    )
+    amount = F.col(amount_usd)
+    band = F.when(amount.isNull(), "unknown").when(amount < _HALF_CENT, "not_positive")
+    for name, limit in AMOUNT_BANDS.items():
+        band = band.when(amount < limit - _HALF_CENT, name)
+    return band.otherwise("1m_or_more")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

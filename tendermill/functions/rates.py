@@ -1,12 +1,11 @@
-"""Exchange rates, which each payment carries as a JSON object of units per US dollar.
+"""Exchange rates, as SQL. Each payment carries a *sheet*: a JSON object of currency units per US dollar.
 
-Reading them is the costliest step of staging. Nearly every object has the compact form
-`{"USD":1,"EUR":0.91}`, which a pattern validates and searches about three times faster than a JSON
-parser does. The parser only sees the rest.
+Reading sheets is the costliest step of staging. Nearly all have the compact form `{"USD":1,"EUR":0.91}`,
+which a pattern validates and searches several times faster than a strict JSON parse. The parser only
+sees the rest.
 """
 
 from tendermill.functions import readings
-from tendermill.functions.expressions import literals
 
 # The currencies that the models convert. Any other is divided by the USD rate.
 FOREIGN_CURRENCIES = ("EUR", "GBP", "CAD", "MXN")
@@ -14,7 +13,7 @@ CURRENCIES = ("USD", *FOREIGN_CURRENCIES)
 RATE_SCALE = 3
 
 _COMPACT_ENTRY = r'"[A-Z]+":(?:0|[1-9]\d*)(?:\.\d+)?'
-_COMPACT_OBJECT = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
+_COMPACT_SHEET = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
@@ -25,41 +24,19 @@ def rate_column(currency: str) -> str:
     return f"{currency.lower()}_rate"
 
 
-def staged_rate(currency: str, codes: tuple[str, ...] = CURRENCIES) -> str:
-    """Of the staged rates of `codes`, the one for the currency in column `currency`; null for others."""
-    choices = " ".join(f"WHEN '{code}' THEN {rate_column(code)}" for code in codes)
-    return f"CASE {currency} {choices} END"
+def is_compact(sheet: str) -> str:
+    """Whether the text is a sheet in compact form; null for null."""
+    return f"({sheet} RLIKE r'{_COMPACT_SHEET}')"
 
 
-def is_compact(rates: str) -> str:
-    """Whether the text is an object in compact form; null for null."""
-    return f"({rates} RLIKE r'{_COMPACT_OBJECT}')"
+def entries(sheet: str) -> str:
+    """The sheet as a map from key to unquoted text, or null unless the whole of it is a valid JSON object."""
+    return f"if({is_compact(sheet)}, from_json({sheet}, 'map<string, string>'), {_parsed_strictly(sheet)})"
 
 
-def entries(rates: str) -> str:
-    """The object's entries as a map of variants, or null unless the whole text is a valid JSON object."""
-    # from_json ignores whatever follows the first value. Only text that is one value and nothing
-    # more can stand both as an array's element and as an object's member.
-    twice = f"""concat('{{"element":[', {rates}, '],"member":', {rates}, '}}')"""
-    parsed = f"from_json({twice}, 'member map<string, variant>, broken string', {_STRICT_JSON})"
-    return f"if({parsed}.broken IS NULL, {parsed}.member, NULL)"
-
-
-def is_object(rates: str) -> str:
+def is_object(sheet: str) -> str:
     """Whether the text is a valid JSON object; false for null."""
-    return f"if({is_compact(rates)}, true, {entries(rates)} IS NOT NULL)"
-
-
-def entry_text(rates: str, key: str) -> str:
-    """The value under the key that expression `key` gives, without quotes; null if absent or JSON null."""
-    return f"string({entries(rates)}[{key}])"
-
-
-def find_text(rates: str, key: str) -> str:
-    """The same as `entry_text`, but found by a text search where the object is compact."""
-    after_key = f"""split_part({rates}, concat('"', {key}, '":'), 2)"""
-    searched = f"nullif(regexp_extract({after_key}, '[0-9.]*', 0), '')"
-    return rf"if({key} RLIKE r'\A[A-Z]+\z' AND {is_compact(rates)}, {searched}, {entry_text(rates, key)})"
+    return f"if({is_compact(sheet)}, true, {_parsed_strictly(sheet)} IS NOT NULL)"
 
 
 def quote(text: str) -> str:
@@ -68,24 +45,42 @@ def quote(text: str) -> str:
     return f"if({value} > 0 AND {value} < double('inf'), {value}, NULL)"
 
 
-def _compact_rate(rates: str, code: str) -> str:
-    return f"""try_cast(regexp_extract({rates}, '"{code}":([0-9.]+)', 1) AS decimal(18, {RATE_SCALE}))"""
+def has_unreadable_rate(sheet: str) -> str:
+    """Whether a sheet is no JSON object, or gives something other than a number for a converted currency."""
+    unreadable = f"text IS NOT NULL AND {readings.number('text')} IS NULL"
+    in_some_entry = f"exists(map_values({_converted_entries(sheet)}), text -> {unreadable})"
+    return f"(NOT {is_compact(sheet)} AND {in_some_entry} IS NOT FALSE)"
 
 
-def rate(rates: str, compact: str, code: str) -> str:
-    """The rounded rate of the currency `code`. Column `compact` holds `is_compact(rates)`."""
-    parsed = readings.fixed_point(entry_text(rates, f"'{code}'"), RATE_SCALE)
-    return f"if({compact}, {_compact_rate(rates, code)}, {parsed})"
+def to_compact(sheet: str) -> str:
+    """A sheet in the form that `rate` can search, or null if it is not a valid JSON object."""
+    rounded = readings.fixed_point("text", RATE_SCALE)
+    rewritten = f"to_json(transform_values({_converted_entries(sheet)}, (code, text) -> {rounded}))"
+    return f"if({is_compact(sheet)}, {sheet}, {rewritten})"
 
 
-def to_usd(amount: str, currency: str, rates: str, compact: str) -> str:
-    """The amount in US dollars at the rounded rate; null if that rate is missing or zero.
+def rate(compact_sheet: str, currency: str) -> str:
+    """A currency's rate, rounded to `RATE_SCALE` places."""
+    digits = f"""regexp_extract({compact_sheet}, '"{currency}":([-.0-9]*)', 1)"""
+    return f"try_cast({digits} AS decimal(18, {RATE_SCALE}))"
+
+
+def to_usd(amount: str, currency: str, compact_sheet: str) -> str:
+    """The amount in US dollars at the rounded rate; null if that rate is missing or zero."""
+    foreign = " ".join(f"WHEN '{code}' THEN {rate(compact_sheet, code)}" for code in FOREIGN_CURRENCIES)
+    divisor = f"CASE {currency} WHEN 'USD' THEN 1 {foreign} ELSE {rate(compact_sheet, 'USD')} END"
+    return f"try_divide(double({amount}), double({divisor}))"
+
+
+def _parsed_strictly(sheet: str) -> str:
+    # from_json ignores whatever follows the first value. Only text that is one value and nothing
+    # more can stand both as an array's element and as an object's member.
+    twice = f"""concat('{{"element":[', {sheet}, '],"member":', {sheet}, '}}')"""
+    parsed = f"from_json({twice}, 'member map<string, variant>, broken string', {_STRICT_JSON})"
+    intact = f"transform(array({parsed}), parsed -> if(parsed.broken IS NULL, parsed.member, NULL))[0]"
+    return f"cast({intact} AS map<string, string>)"
+
 
-    It reads the one rate that the row needs, and none for a dollar payment.
-    """
-    choices = " ".join(f"WHEN '{code}' THEN {_compact_rate(rates, code)}" for code in FOREIGN_CURRENCIES)
-    searched = f"CASE {currency} {choices} ELSE {_compact_rate(rates, 'USD')} END"
-    key = f"if({currency} IN ({literals(FOREIGN_CURRENCIES)}), {currency}, 'USD')"
-    parsed = readings.fixed_point(entry_text(rates, key), RATE_SCALE)
-    divisor = f"if({currency} = 'USD', 1D, double(if({compact}, {searched}, {parsed})))"
-    return f"try_divide(double({amount}), {divisor})"
+def _converted_entries(sheet: str) -> str:
+    codes = ", ".join(f"'{code}'" for code in CURRENCIES)
+    return f"map_filter({_parsed_strictly(sheet)}, (code, text) -> code IN ({codes}))"

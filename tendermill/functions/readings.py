@@ -1,17 +1,16 @@
-"""Strict readings of the text in raw reports. Whatever is missing or unreadable becomes null.
+"""Strict readings of the text in raw reports, as SQL. Whatever is missing or unreadable becomes null.
 
-Spark's casts accept more than the report format allows (a bare year, zone names, non-ASCII digits),
-so each reading checks the text's form before it casts.
+Spark's casts accept more than the report format allows (a bare year, zone names, non-ASCII digits), so
+each reading checks the text's form before it casts. The processor's usual form has a cheaper check.
 """
 
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_CLOCK_TIME = rf"\A\s*({_DATE}(?:{_TIME})?)(?:{_ZONE})?\s*\z"
+_ANY_TIMESTAMP = rf"\A\s*({_DATE}(?:{_TIME})?)(?:{_ZONE})?\s*\z"
+_USUAL_TIMESTAMP = r"\A20\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ\z"
 
-_DIGITS = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-_PLAIN_NUMBER = rf"\A{_DIGITS}\z"
-_NUMBER = rf"\A\s*({_DIGITS}(?:[eE][+-]?\d+)?)\s*\z"
+_NUMBER = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 # Zero in disguise, such as 0e50 or 1e-99999999, which a decimal cast refuses or expands digit by digit.
 _VANISHING = r"\A(?:[+-]?[0.]+[eE].+|[^eE]+[eE]-0*[1-9]\d{4,})\z"
 
@@ -23,7 +22,9 @@ def flag(text: str) -> str:
 
 def clock_time(text: str) -> str:
     """The ISO-8601 clock time as written. A zone or offset is ignored; a date alone is midnight."""
-    return f"try_cast(regexp_extract({text}, r'{_CLOCK_TIME}', 1) AS timestamp_ntz)"
+    return f"""try_cast(
+        if({text} RLIKE r'{_USUAL_TIMESTAMP}', left({text}, 23), regexp_extract({text}, r'{_ANY_TIMESTAMP}', 1))
+        AS timestamp_ntz)"""
 
 
 def number(text: str) -> str:
@@ -38,5 +39,8 @@ def fixed_point(text: str, scale: int) -> str:
 
 
 def money(text: str) -> str:
-    """An amount in cents' precision. Nearly all are plain digits, which need no cleaning."""
-    return f"if({text} RLIKE r'{_PLAIN_NUMBER}', try_cast({text} AS decimal(18, 2)), {fixed_point(text, 2)})"
+    """An amount rounded to cents. Text that prints back as itself needs no further check."""
+    cents = f"try_cast({text} AS decimal(18, 2))"
+    # A minus sign might start a vanishing exponent, which must not reach the cast.
+    is_plain = f"NOT contains({text}, '-') AND string({cents}) = {text}"
+    return f"if({is_plain}, {cents}, {fixed_point(text, 2)})"

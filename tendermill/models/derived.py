@@ -5,52 +5,64 @@ Each is a lazy plan, so a query on top of it reads and parses only the columns t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.models import marts, staging
-from tendermill.models.transactions import TRANSACTIONS, weighted_transactions
+from tendermill.models import marts, staging, transactions
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged acceptance report."""
     return staging.stage_payments(ACCEPTANCE.read(spark, data_dir))
 
 
 def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged chargeback report."""
     return staging.stage_chargebacks(CHARGEBACK.read(spark, data_dir))
 
 
 def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both staged reports, payments first."""
     return payments(spark, data_dir), chargebacks(spark, data_dir)
 
 
+def payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged messages of the payment feed, repeats included."""
+    return staging.stage_payments(ACCEPTANCE.read_updates(spark, data_dir), keep=MESSAGE_COLUMNS)
+
+
+def chargeback_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged messages of the chargeback feed, repeats included."""
+    return staging.stage_chargebacks(CHARGEBACK.read_updates(spark, data_dir), keep=MESSAGE_COLUMNS)
+
+
+def staged_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both staged feeds, payments first."""
+    return payment_updates(spark, data_dir), chargeback_updates(spark, data_dir)
+
+
 def weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weighted_transactions(*staged(spark, data_dir))
+    """The weighted transactions, for figures that do not ask whether a record is missing."""
+    return transactions.weighted_transactions(*staged(spark, data_dir))
+
+
+def weighted_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted transactions with all their columns."""
+    return transactions.weighted_with_coverage(*staged(spark, data_dir))
 
 
 def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the three marts."""
     return marts.MARTS[name](marts.tallies(weighted(spark, data_dir)))
 
 
 def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six models by name, the transactions in weighted form. The marts share one pass, which runs now."""
     staged_payments, staged_chargebacks = staged(spark, data_dir)
-    transactions = weighted_transactions(staged_payments, staged_chargebacks)
-    tallied = materialize(marts.market_day_tallies(transactions), "tallies")
+    weighted_rows = transactions.weighted_transactions(staged_payments, staged_chargebacks)
+    tallied = materialize(marts.market_day_tallies(weighted_rows), "tallies")
     return {
         staging.STAGED_PAYMENTS: staged_payments,
         staging.STAGED_CHARGEBACKS: staged_chargebacks,
-        TRANSACTIONS: transactions,
+        transactions.TRANSACTIONS: weighted_rows,
         **{name: roll_up(tallied) for name, roll_up in marts.MARTS.items()},
     }
-
-
-def payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_payments(ACCEPTANCE.read_updates(spark, data_dir), keep=MESSAGE_COLUMNS)
-
-
-def chargeback_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_chargebacks(CHARGEBACK.read_updates(spark, data_dir), keep=MESSAGE_COLUMNS)
-
-
-def staged_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return payment_updates(spark, data_dir), chargeback_updates(spark, data_dir)

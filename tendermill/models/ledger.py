@@ -1,90 +1,68 @@
 """The transactions in a form that can be revised one reference at a time.
 
 A ledger row is a staged payment, the number of `records` and `disputes` of its reference, and the
-stamps of the updates that last set either side (null for what came from the reports). Records whose
-payment has not come yet wait in a row without one. All that an update needs is thus under its own
-reference in one table, and neither report is ever joined again.
+stamps of the updates that last set either side (null for what came from the reports). Records also
+stand in rows without a payment, where they wait for one that comes later. All that an update needs is
+thus under its own reference in one table, and neither report is ever joined again.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import named
-from tendermill.models.transactions import OUTCOME_COLUMNS
-from tendermill.operators.joins import distinct_references, lookup
-from tendermill.operators.upserts import KEY, STAMP
-from tendermill.sources.reports import MESSAGE_COLUMNS
+from tendermill.models.transactions import weigh
+from tendermill.operators.joins import REFERENCE, lookup, referenced, with_reference_in
+from tendermill.operators.upserts import stamp
 
 LEDGER = "transaction_ledger"
 
-_BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp", "records", "disputes")
-_NO_STAMP = "cast(NULL AS struct<delivered_at: timestamp_ntz, update_id: bigint>)"
+_BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp")
 
 
-def from_reports(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+def from_reports(payments: DataFrame, record_counts: DataFrame) -> DataFrame:
     """The ledger before any update. It keeps whichever staged columns `payments` has."""
-    counts = (
-        chargebacks.where("external_ref IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*named(records="count(*)", disputes="count_if(is_chargeback)"))
-    )
-    paid = lookup(payments.selectExpr("*", "true AS has_payment"), counts.hint("merge"), KEY)
-    waiting = lookup(counts, distinct_references(payments).hint("merge"), KEY, "anti")
-    return paid.unionByName(waiting.selectExpr("*", "false AS has_payment"), allowMissingColumns=True).selectExpr(
-        "*", f"{_NO_STAMP} AS payment_stamp", f"{_NO_STAMP} AS record_stamp"
+    no_stamp = F.lit(None).cast("struct<delivered_at: timestamp_ntz, update_id: bigint>")
+    return (
+        lookup(payments.withColumn("has_payment", F.lit(True)), record_counts, [REFERENCE])
+        .unionByName(record_counts.withColumn("has_payment", F.lit(False)), allowMissingColumns=True)
+        .withColumns({"payment_stamp": no_stamp, "record_stamp": no_stamp})
     )
 
 
-def candidates(ledger: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
-    """Staged updates as ledger rows, together with the stored rows (`is_stored`) of the same references."""
-    new_payments = payment_updates.selectExpr("*", "true AS has_payment", f"{STAMP} AS payment_stamp")
-    new_records = chargeback_updates.selectExpr(
-        *KEY, "false AS has_payment", f"{STAMP} AS record_stamp", "1L AS records", "bigint(is_chargeback) AS disputes"
-    )
-    new = (
-        new_payments.drop(*MESSAGE_COLUMNS)
-        .unionByName(new_records, allowMissingColumns=True)
-        .where("external_ref IS NOT NULL")
-        .select(*ledger.columns)
+def contenders(ledger: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
+    """Staged updates as ledger rows, together with the ledger's rows of the same references."""
+    new_payments = payment_updates.withColumns({"has_payment": F.lit(True), "payment_stamp": stamp()})
+    new_records = chargeback_updates.select(
+        REFERENCE,
+        F.lit(False).alias("has_payment"),
+        stamp().alias("record_stamp"),
+        F.lit(1).alias("records"),
+        F.col("is_chargeback").cast("int").alias("disputes"),
     )
-    stored = lookup(ledger, distinct_references(new), KEY, "semi")
-    return stored.selectExpr("*", "true AS is_stored").union(new.selectExpr("*", "false"))
+    new_rows = referenced(new_payments.unionByName(new_records, allowMissingColumns=True)).select(*ledger.columns)
+    return with_reference_in(ledger, new_rows).unionByName(new_rows)
 
 
-def revised(competing: DataFrame) -> DataFrame:
-    """From `candidates`, the new ledger rows of each reference on which some update wins."""
-    columns = [column for column in competing.columns if column not in (*KEY, *_BOOKKEEPING, "is_stored")]
-    unchanged = " AND ".join(
-        f"max({stamp}) <=> max(if(is_stored, {stamp}, NULL))" for stamp in ("payment_stamp", "record_stamp")
-    )
+def revised(contending: DataFrame) -> DataFrame:
+    """From `contenders`, the rows that now stand for each of their references."""
+    not_payment = (REFERENCE, "records", "disputes", *_BOOKKEEPING)
+    payment_columns = [column for column in contending.columns if column not in not_payment]
     winners = (
-        competing.groupBy(*KEY)
+        contending.groupBy(REFERENCE)
         .agg(
-            *named(
-                payment=f"max_by(struct({', '.join(columns)}), payment_stamp)",
-                has_payment="bool_or(has_payment)",
-                payment_stamp="max(payment_stamp)",
-                record="max(struct(record_stamp, records, disputes))",
-                unchanged=unchanged,
-            )
+            F.max_by(F.struct(*payment_columns), "payment_stamp").alias("payment"),
+            F.bool_or("has_payment").alias("has_payment"),
+            F.max("payment_stamp").alias("payment_stamp"),
+            F.max(F.struct("record_stamp", "records", "disputes")).alias("record"),
         )
-        .where("NOT unchanged")
-        .select(*KEY, "payment.*", "has_payment", "payment_stamp", "record.*")
+        .select(REFERENCE, "payment.*", "has_payment", "payment_stamp", "record.*")
     )
-    # A payment that is still as reported may have any number of rows, which all take the new record.
-    as_reported = "has_payment AND payment_stamp IS NULL"
-    reported_rows = competing.where(as_reported).select(*KEY, *columns)
-    kept = lookup(reported_rows, winners.where(as_reported).drop(*columns), KEY, "inner")
-    return winners.where(f"NOT ({as_reported})").unionByName(kept)
+    # A payment that is still as reported may have any number of rows, which all take the winning record.
+    as_reported = F.col("has_payment") & F.isnull("payment_stamp")
+    reported_rows = contending.where(as_reported).select(REFERENCE, *payment_columns)
+    kept = lookup(reported_rows, winners.where(as_reported).drop(*payment_columns), [REFERENCE], "inner")
+    return winners.where(~as_reported).unionByName(kept)
 
 
 def as_weighted(ledger: DataFrame) -> DataFrame:
     """The weighted transactions that a ledger stands for."""
-    columns = [column for column in ledger.columns if column not in _BOOKKEEPING]
-    by_flag = """stack(2, true, disputes, if(records IS NULL, NULL, false), coalesce(records - disputes, 1))
-                 AS (raw_is_chargeback, copies)"""
-    return (
-        ledger.where("has_payment")
-        .selectExpr(*columns, by_flag)
-        .where("copies > 0")
-        .selectExpr(*columns, "raw_is_chargeback", *OUTCOME_COLUMNS, "copies")
-    )
+    return weigh(ledger.where("has_payment").drop(*_BOOKKEEPING))

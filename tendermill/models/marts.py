@@ -8,116 +8,113 @@ market, and a single pass over the transactions can feed all three.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-
-from tendermill.functions.expressions import named
-from tendermill.functions.measures import percent
+from pyspark.sql import functions as F
 
 DAILY = "mart_daily_metrics"
 COUNTRY = "mart_country_metrics"
 SUMMARY = "mart_payment_summary"
 
-GRAIN = ("transaction_date", "country", "currency")
+MARKET = ("country", "currency")
+GRAIN = ("transaction_date", *MARKET)
 
 # Each figure of a tally: how two of them merge, and its value for one weighted transaction.
 _FIGURES = {
-    "transactions": ("sum", "copies"),
-    "accepted": ("sum", "if(is_accepted, copies, 0)"),
-    "declined": ("sum", "if(is_declined, copies, 0)"),
-    "chargebacks": ("sum", "if(is_chargeback, copies, 0)"),
-    "with_cvv": ("sum", "if(cvv_provided, copies, 0)"),
-    "accepted_with_cvv": ("sum", "if(is_accepted AND cvv_provided, copies, 0)"),
-    "with_amount": ("sum", "if(amount_usd IS NOT NULL, copies, 0)"),
-    "accepted_with_amount": ("sum", "if(is_accepted AND amount_usd IS NOT NULL, copies, 0)"),
-    "all_usd": ("sum", "amount_usd * copies"),
-    "gross_usd": ("sum", "gross_revenue_usd * copies"),
-    "net_usd": ("sum", "net_revenue_usd * copies"),
-    "chargeback_usd": ("sum", "if(is_chargeback, amount_usd * copies, 0D)"),
-    "declined_usd": ("sum", "if(is_declined, amount_usd * copies, 0D)"),
-    "least_accepted_usd": ("min", "if(is_accepted, amount_usd, NULL)"),
-    "greatest_accepted_usd": ("max", "if(is_accepted, amount_usd, NULL)"),
+    "transactions": (F.sum, "copies"),
+    "accepted": (F.sum, "if(is_accepted, copies, 0)"),
+    "declined": (F.sum, "if(is_declined, copies, 0)"),
+    "chargebacks": (F.sum, "if(is_chargeback, copies, 0)"),
+    "with_cvv": (F.sum, "if(cvv_provided, copies, 0)"),
+    "accepted_with_cvv": (F.sum, "if(is_accepted AND cvv_provided, copies, 0)"),
+    "with_amount": (F.sum, "if(amount_usd IS NOT NULL, copies, 0)"),
+    "accepted_with_amount": (F.sum, "if(is_accepted AND amount_usd IS NOT NULL, copies, 0)"),
+    "all_usd": (F.sum, "amount_usd * copies"),
+    "gross_usd": (F.sum, "gross_revenue_usd * copies"),
+    "net_usd": (F.sum, "net_revenue_usd * copies"),
+    "chargeback_usd": (F.sum, "if(is_chargeback, amount_usd * copies, 0D)"),
+    "declined_usd": (F.sum, "if(is_declined, amount_usd * copies, 0D)"),
+    "least_accepted_usd": (F.min, "if(is_accepted, amount_usd, NULL)"),
+    "greatest_accepted_usd": (F.max, "if(is_accepted, amount_usd, NULL)"),
 }
 
-_COUNTS = {
-    "total_transactions": "sum(transactions)",
-    "accepted_transactions": "sum(accepted)",
-    "declined_transactions": "sum(declined)",
-    "chargeback_transactions": "sum(chargebacks)",
-}
-_AVERAGES = {
-    "avg_accepted_amount_usd": "try_divide(sum(gross_usd), sum(accepted_with_amount))",
-    "avg_transaction_amount_usd": "try_divide(sum(all_usd), sum(with_amount))",
-}
-_ACCEPTANCE_RATE = percent("sum(accepted)", "sum(transactions)")
-_DECLINE_RATE = percent("sum(declined)", "sum(transactions)")
+# The metrics that several marts show, in terms of those figures.
+_COUNTS = (
+    "sum(transactions) AS total_transactions",
+    "sum(accepted) AS accepted_transactions",
+    "sum(declined) AS declined_transactions",
+    "sum(chargebacks) AS chargeback_transactions",
+)
+_AVERAGES = (
+    "try_divide(sum(gross_usd), sum(accepted_with_amount)) AS avg_accepted_amount_usd",
+    "try_divide(sum(all_usd), sum(with_amount)) AS avg_transaction_amount_usd",
+)
+_ACCEPTANCE_RATE = "100D * sum(accepted) / sum(transactions) AS acceptance_rate_pct"
+_DECLINE_RATE = "100D * sum(declined) / sum(transactions) AS decline_rate_pct"
 # Chargebacks count in any state but are set against accepted payments, so this rate can pass 100.
-_CHARGEBACK_RATE = percent("sum(chargebacks)", "sum(accepted)")
+_CHARGEBACK_RATE = "try_divide(100D * sum(chargebacks), sum(accepted)) AS chargeback_rate_pct"
 
 
 def tallies(weighted: DataFrame) -> DataFrame:
     """One tally per weighted transaction."""
-    return weighted.selectExpr(*GRAIN, *(f"{value} AS {name}" for name, (_, value) in _FIGURES.items()))
+    return weighted.selectExpr(*GRAIN, *(value for _, value in _FIGURES.values())).toDF(*GRAIN, *_FIGURES)
 
 
 def market_day_tallies(weighted: DataFrame) -> DataFrame:
     """One tally per date, country and currency."""
-    merged = {name: f"{merge}({name})" for name, (merge, _) in _FIGURES.items()}
-    return tallies(weighted).groupBy(*GRAIN).agg(*named(**merged))
+    merged = (merge(name).alias(name) for name, (merge, _) in _FIGURES.items())
+    return tallies(weighted).groupBy(*GRAIN).agg(*merged)
 
 
 def daily_metrics(tallied: DataFrame) -> DataFrame:
     """Counts, revenue, average amounts and rates per day. Undated payments form a day of their own."""
-    return tallied.groupBy("transaction_date").agg(
-        *named(
-            **_COUNTS,
-            daily_gross_revenue_usd="sum(gross_usd)",
-            daily_net_revenue_usd="sum(net_usd)",
-            daily_chargeback_amount_usd="sum(chargeback_usd)",
-            **_AVERAGES,
-            acceptance_rate_pct=_ACCEPTANCE_RATE,
-            decline_rate_pct=_DECLINE_RATE,
-            chargeback_rate_pct=_CHARGEBACK_RATE,
-            unique_countries="count(DISTINCT country)",
-            unique_currencies="count(DISTINCT currency)",
-        )
+    metrics = (
+        *_COUNTS,
+        "sum(gross_usd) AS daily_gross_revenue_usd",
+        "sum(net_usd) AS daily_net_revenue_usd",
+        "sum(chargeback_usd) AS daily_chargeback_amount_usd",
+        *_AVERAGES,
+        _ACCEPTANCE_RATE,
+        _DECLINE_RATE,
+        _CHARGEBACK_RATE,
+        "count(DISTINCT country) AS unique_countries",
+        "count(DISTINCT currency) AS unique_currencies",
     )
+    return tallied.groupBy("transaction_date").agg(*map(F.expr, metrics))
 
 
 def country_metrics(tallied: DataFrame) -> DataFrame:
     """All-time counts, revenue, declined amounts, rates and CVV figures per country and currency."""
-    return tallied.groupBy("country", "currency").agg(
-        *named(
-            **_COUNTS,
-            total_gross_revenue_usd="sum(gross_usd)",
-            total_net_revenue_usd="sum(net_usd)",
-            total_chargeback_amount_usd="sum(chargeback_usd)",
-            total_declined_amount_usd="sum(declined_usd)",
-            **_AVERAGES,
-            min_accepted_amount_usd="min(least_accepted_usd)",
-            max_accepted_amount_usd="max(greatest_accepted_usd)",
-            acceptance_rate_pct=_ACCEPTANCE_RATE,
-            decline_rate_pct=_DECLINE_RATE,
-            chargeback_rate_pct=_CHARGEBACK_RATE,
-            transactions_with_cvv="sum(with_cvv)",
-            cvv_acceptance_rate_pct=percent("sum(accepted_with_cvv)", "sum(with_cvv)"),
-            first_transaction_date="min(transaction_date)",
-            last_transaction_date="max(transaction_date)",
-        )
+    metrics = (
+        *_COUNTS,
+        "sum(gross_usd) AS total_gross_revenue_usd",
+        "sum(net_usd) AS total_net_revenue_usd",
+        "sum(chargeback_usd) AS total_chargeback_amount_usd",
+        "sum(declined_usd) AS total_declined_amount_usd",
+        *_AVERAGES,
+        "min(least_accepted_usd) AS min_accepted_amount_usd",
+        "max(greatest_accepted_usd) AS max_accepted_amount_usd",
+        _ACCEPTANCE_RATE,
+        _DECLINE_RATE,
+        _CHARGEBACK_RATE,
+        "sum(with_cvv) AS transactions_with_cvv",
+        "try_divide(100D * sum(accepted_with_cvv), sum(with_cvv)) AS cvv_acceptance_rate_pct",
+        "min(transaction_date) AS first_transaction_date",
+        "max(transaction_date) AS last_transaction_date",
     )
+    return tallied.groupBy(*MARKET).agg(*map(F.expr, metrics))
 
 
 def payment_summary(tallied: DataFrame) -> DataFrame:
     """Counts, revenue, average amounts and rates per day, country and currency."""
-    return tallied.groupBy(*GRAIN).agg(
-        *named(
-            **_COUNTS,
-            gross_revenue_usd="sum(gross_usd)",
-            net_revenue_usd="sum(net_usd)",
-            chargeback_amount_usd="sum(chargeback_usd)",
-            **_AVERAGES,
-            acceptance_rate_pct=_ACCEPTANCE_RATE,
-            chargeback_rate_pct=_CHARGEBACK_RATE,
-        )
+    metrics = (
+        *_COUNTS,
+        "sum(gross_usd) AS gross_revenue_usd",
+        "sum(net_usd) AS net_revenue_usd",
+        "sum(chargeback_usd) AS chargeback_amount_usd",
+        *_AVERAGES,
+        _ACCEPTANCE_RATE,
+        _CHARGEBACK_RATE,
     )
+    return tallied.groupBy(*GRAIN).agg(*map(F.expr, metrics))
 
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -1,12 +1,16 @@
-"""Staging: the raw reports with types and standard names, row for row and without a shuffle."""
+"""Staging: the raw reports with types and standard names, row for row and without a shuffle.
+
+Each model is a sequence of select lists. The same lists are applied to a DataFrame or stream, and
+nested into the statement of a catalog view.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import rates, readings
-from tendermill.functions.expressions import named
-from tendermill.storage import views
+from tendermill.operators.groups import sums
 
 STAGED_PAYMENTS = "stage_acceptance"
 STAGED_CHARGEBACKS = "stage_chargeback"
@@ -14,60 +18,53 @@ STAGED_CHARGEBACKS = "stage_chargeback"
 # The states that the processor documents.
 STATES = ("ACCEPTED", "DECLINED")
 
-_AN_ENTRY_IS_UNREADABLE = " OR ".join(
-    f"({text} IS NOT NULL AND {readings.fixed_point(text, rates.RATE_SCALE)} IS NULL)"
-    for text in (rates.entry_text("rates", f"'{code}'") for code in rates.CURRENCIES)
+_TYPED_PAYMENT = (
+    "external_ref",
+    f"{readings.flag('status')} AS is_active",
+    "source",
+    "ref",
+    f"{readings.clock_time('date_time')} AS transaction_timestamp",
+    "state",
+    f"{readings.flag('cvv_provided')} AS cvv_provided",
+    f"{readings.money('amount')} AS amount",
+    "country",
+    "currency",
+    "rates AS exchange_rates",
+)
+_CALENDAR = (
+    "*",
+    "date(transaction_timestamp) AS transaction_date",
+    "bigint(year(transaction_timestamp)) AS transaction_year",
+    "bigint(month(transaction_timestamp)) AS transaction_month",
+    "dayofweek(transaction_timestamp) - 1L AS transaction_day_of_week",
+)
+_CONVERSION_STEPS = (
+    ("*", f"{rates.to_compact('exchange_rates')} AS sheet"),
+    # A query that wants only the dollar amount thus never reads the sheet of a dollar payment.
+    ("*", "if(currency = 'USD', NULL, sheet) AS needed_sheet"),
+    (
+        "* EXCEPT (sheet, needed_sheet)",
+        *(f"{rates.rate('sheet', code)} AS {rates.rate_column(code)}" for code in rates.CURRENCIES),
+        f"{rates.to_usd('amount', 'currency', 'needed_sheet')} AS amount_usd",
+    ),
 )
-# For each raw column that staging reads: it holds a value, but none that can be used.
-UNREADABLE = {
+_TYPED_CHARGEBACK = (
+    "external_ref",
+    f"{readings.flag('status')} AS is_active",
+    "source",
+    f"{readings.flag('chargeback')} AS is_chargeback",
+)
+
+# For each raw column that staging parses: it holds a value, but none that can be used.
+_UNREADABLE = {
     "date_time": f"date_time IS NOT NULL AND {readings.clock_time('date_time')} IS NULL",
     "amount": f"amount IS NOT NULL AND {readings.money('amount')} IS NULL",
-    "rates": f"""CASE WHEN rates IS NULL OR {rates.is_compact("rates")} THEN false
-                      ELSE {rates.entries("rates")} IS NULL OR {_AN_ENTRY_IS_UNREADABLE} END""",
+    "rates": rates.has_unreadable_rate("rates"),
 }
-
-
-def payments_sql(report: str, keep: Sequence[str] = (), strict: bool = False) -> str:
-    """The statement that stages the acceptance report in table `report`; see `stage_payments`."""
-    kept = "".join(f"{column}, " for column in keep)
-    staged_rates = ", ".join(
-        f"{rates.rate('exchange_rates', 'compact', code)} AS {rates.rate_column(code)}" for code in rates.CURRENCIES
-    )
-    return f"""
-        SELECT * EXCEPT (compact),
-               date(transaction_timestamp) AS transaction_date,
-               bigint(year(transaction_timestamp)) AS transaction_year,
-               bigint(month(transaction_timestamp)) AS transaction_month,
-               dayofweek(transaction_timestamp) - 1L AS transaction_day_of_week,
-               {staged_rates},
-               {rates.to_usd("amount", "currency", "exchange_rates", "compact")} AS amount_usd
-        FROM (
-            SELECT {kept}external_ref,
-                   {readings.flag("status")} AS is_active,
-                   source,
-                   ref,
-                   {readings.clock_time("date_time")} AS transaction_timestamp,
-                   state,
-                   {readings.flag("cvv_provided")} AS cvv_provided,
-                   {readings.money("amount")} AS amount,
-                   country,
-                   currency,
-                   rates AS exchange_rates,
-                   {rates.is_compact("rates")} AS compact
-            FROM {report}
-            WHERE {_stop_at_unreadable() if strict else "true"}
-        )"""
-
-
-def chargebacks_sql(report: str, keep: Sequence[str] = ()) -> str:
-    """The statement that stages the chargeback report in table `report`."""
-    kept = "".join(f"{column}, " for column in keep)
-    return f"""
-        SELECT {kept}external_ref,
-               {readings.flag("status")} AS is_active,
-               source,
-               {readings.flag("chargeback")} AS is_chargeback
-        FROM {report}"""
+_STOP_AT_UNREADABLE = " AND ".join(
+    f"if({unreadable}, raise_error(printf('Unreadable {column} in payment %s: %s', external_ref, {column})), true)"
+    for column, unreadable in _UNREADABLE.items()
+)
 
 
 def stage_payments(report: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -76,26 +73,55 @@ def stage_payments(report: DataFrame, keep: Sequence[str] = (), strict: bool = F
     Weekdays count from Sunday 0. Columns in `keep` are carried along in front. An unreadable value
     becomes null or, if `strict`, fails the query with a message that names the payment.
     """
-    return views.run_on(lambda table: payments_sql(table, keep, strict), report)
+    checked = report.where(_STOP_AT_UNREADABLE) if strict else report
+    return with_conversion(checked.selectExpr(*keep, *_TYPED_PAYMENT).selectExpr(*_CALENDAR))
 
 
 def stage_chargebacks(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the chargeback report. Neither flag is ever null."""
-    return views.run_on(lambda table: chargebacks_sql(table, keep), report)
+    return report.selectExpr(*keep, *_TYPED_CHARGEBACK)
 
 
-def unreadable_counts(report: DataFrame) -> DataFrame:
-    """One row: the acceptance report's size, and its missing and unreadable times, amounts and rates."""
-    counts = {"row_count": "count(*)"}
-    for column, unreadable in UNREADABLE.items():
-        counts[f"missing_{column}"] = f"count_if({column} IS NULL)"
-        counts[f"unreadable_{column}"] = f"count_if({unreadable})"
-    return report.agg(*named(**counts))
+def payments_sql(table: str, strict: bool = False) -> str:
+    """`stage_payments` as a statement on the named table."""
+    statement = f"SELECT * FROM {table} WHERE {_STOP_AT_UNREADABLE if strict else 'true'}"
+    for step in (_TYPED_PAYMENT, _CALENDAR, *_CONVERSION_STEPS):
+        statement = f"SELECT {', '.join(step)} FROM ({statement})"
+    return statement
+
+
+def chargebacks_sql(table: str) -> str:
+    """`stage_chargebacks` as a statement on the named table."""
+    return f"SELECT {', '.join(_TYPED_CHARGEBACK)} FROM {table}"
+
+
+def with_conversion(rows: DataFrame) -> DataFrame:
+    """Add the five staged rates and `amount_usd` to rows with an `amount`, a `currency` and `exchange_rates`."""
+    for step in _CONVERSION_STEPS:
+        rows = rows.selectExpr(*step)
+    return rows
 
 
-def _stop_at_unreadable() -> str:
-    stops = " ".join(
-        f"WHEN {unreadable} THEN raise_error(printf('Unreadable {column} in payment %s: %s', external_ref, {column}))"
-        for column, unreadable in UNREADABLE.items()
+def own_rate() -> Column:
+    """Of a row's five staged rates, the one for its own currency; null for other currencies."""
+    currency = F.col("currency")
+    return F.coalesce(*(F.when(currency == code, F.col(rates.rate_column(code))) for code in rates.CURRENCIES))
+
+
+def unreadable_counts(report: DataFrame) -> DataFrame:
+    """One row: the acceptance report's size, and its missing and unreadable times, amounts and rates."""
+    # Payments close in time carry the same sheet, which is judged once for all of them.
+    per_sheet = report.groupBy("rates").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("date_time")).alias("missing_date_time"),
+        F.count_if(F.expr(_UNREADABLE["date_time"])).alias("unreadable_date_time"),
+        F.count_if(F.isnull("amount")).alias("missing_amount"),
+        F.count_if(F.expr(_UNREADABLE["amount"])).alias("unreadable_amount"),
     )
-    return f"CASE {stops} ELSE true END"
+    counts = per_sheet.withColumns(
+        {
+            "missing_rates": F.when(F.isnull("rates"), F.col("row_count")),
+            "unreadable_rates": F.when(F.expr(_UNREADABLE["rates"]), F.col("row_count")),
+        }
+    ).drop("rates")
+    return counts.agg(*sums(*counts.columns))

@@ -1,22 +1,26 @@
 """Transactions: each payment paired with every chargeback record of its reference, or alone without one.
 
 A reference that repeats in both reports multiplies. To keep that from ever costing a quadratic join,
-records are first counted by reference and flag, so that a payment meets at most two rows. The
-result is the *weighted* form, where column `copies` says how many equal transactions a row stands
-for. Every aggregate in the library works on it; only row listings write the copies out.
+records are counted per reference first. The result is the *weighted* form, where column `copies` says
+how many equal transactions a row stands for. Every aggregate in the library works on it; only row
+listings write the copies out.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.operators.joins import distinct_references, lookup
-from tendermill.operators.repeats import COPIES_PER_BLOCK, OVERFLOW_TASKS
-from tendermill.storage import views
+from tendermill.operators.joins import REFERENCE, lookup, referenced, with_reference_in
+from tendermill.operators.repeats import REPEAT_ROWS_SQL
 
 TRANSACTIONS = "payment_transactions"
 WEIGHTED_TRANSACTIONS = "weighted_transactions"
 
+# The columns that tell "no record" from "a record that says no chargeback".
+COVERAGE_COLUMNS = ("raw_is_chargeback", "is_missing_chargeback_data")
+
 # What follows from a payment and `raw_is_chargeback`, which is null where it has no record.
-OUTCOME_COLUMNS = (
+_OUTCOME_COLUMNS = (
+    "raw_is_chargeback",
     "raw_is_chargeback <=> true AS is_chargeback",
     "raw_is_chargeback IS NULL AS is_missing_chargeback_data",
     "state <=> 'ACCEPTED' AS is_accepted",
@@ -25,69 +29,69 @@ OUTCOME_COLUMNS = (
     "if(state = 'ACCEPTED', amount_usd, 0D) AS gross_revenue_usd",
 )
 
+# Records grow in step with payments, so they are never broadcast, however well their files compress.
+# None has a null key: the comparison is null-safe for the reason given in `operators.joins.lookup`.
+WEIGHTED_SQL = f"""
+    SELECT /*+ MERGE(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
+    FROM {{payments}} AS payment
+    LEFT JOIN (
+        SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
+        FROM {{chargebacks}}
+        WHERE external_ref IS NOT NULL
+        GROUP BY external_ref, is_chargeback
+    ) AS record ON payment.external_ref <=> record.external_ref"""
+
+TRANSACTIONS_SQL = f"SELECT * EXCEPT (copy) FROM ({REPEAT_ROWS_SQL})"
 
-def weighted_sql(payments: str, chargebacks: str) -> str:
-    """The statement for the weighted transactions of two staged tables."""
-    # Records grow in step with payments, so they are never broadcast, however well their files compress.
-    # None has a null key: the comparison is null-safe for the reason given in `operators.joins.lookup`.
-    return f"""
-        SELECT /*+ MERGE(record) */
-               payment.*, raw_is_chargeback, {", ".join(OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
-        FROM {payments} AS payment
-        LEFT JOIN ({_record_counts_sql(chargebacks)}) AS record ON payment.external_ref <=> record.external_ref"""
 
+def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """One row per transaction, with status flags and gross and net revenue, from the two staged reports."""
+    return payments.sparkSession.sql(TRANSACTIONS_SQL, weighted=weighted_with_coverage(payments, chargebacks))
 
-def transactions_sql(payments: str, chargebacks: str, block: int = COPIES_PER_BLOCK) -> str:
-    """The statement for one row per transaction.
 
-    The first `block` copies of a row are written out where the join left it, and any further blocks
-    by other tasks. The list of those blocks is broadcast: it has at most one row per `block` records,
-    and when it is empty, as it normally is, Spark drops that branch without reading the payments.
-    """
-    return f"""
-        WITH payment AS (SELECT * FROM {payments}),
-        chargeback AS (SELECT * FROM {chargebacks}),
-        further_block AS (
-            SELECT external_ref, raw_is_chargeback, explode(sequence(records - {block}, 1L, -{block}L)) AS copies
-            FROM ({_record_counts_sql("chargeback")})
-            WHERE records > {block}
-        ),
-        blocks AS (
-            {weighted_sql("payment", "chargeback")}
-            UNION ALL
-            SELECT /*+ REPARTITION({OVERFLOW_TASKS}), BROADCAST(further_block) */
-                   payment.*, raw_is_chargeback, {", ".join(OUTCOME_COLUMNS)}, copies
-            FROM payment JOIN further_block ON payment.external_ref = further_block.external_ref
-        )
-        SELECT * EXCEPT (copies, copy)
-        FROM blocks LATERAL VIEW explode(array_repeat(0, int(least(copies, {block})))) AS copy"""
+def weighted_with_coverage(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """All transaction columns and `copies`."""
+    return payments.sparkSession.sql(WEIGHTED_SQL, payments=payments, chargebacks=chargebacks)
 
 
 def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """The transaction columns and `copies`, from staged payments and chargeback records."""
-    return views.run_on(weighted_sql, payments, chargebacks)
+    """The same without the `COVERAGE_COLUMNS`, which takes a join with only the few `notable_records`."""
+    weighted = weigh(lookup(payments, notable_records(chargebacks), [REFERENCE]))
+    # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
+    return weighted.drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
 
 
-def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """One row per transaction, with status flags and gross and net revenue.
+def charged_back(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """The weighted transactions that were charged back.
 
-    `is_missing_chargeback_data` keeps "no record" apart from "a record that says no chargeback".
+    Spark moves the semi-join ahead of staging, so only these few payments have their text parsed.
     """
-    return views.run_on(transactions_sql, payments, chargebacks)
+    disputes = chargebacks.where("is_chargeback")
+    return weigh(lookup(with_reference_in(payments, disputes), record_counts(disputes), [REFERENCE]))
 
 
-def only_disputed(payments: DataFrame, chargebacks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The payments and records that make up the charged-back transactions.
+def record_counts(chargebacks: DataFrame) -> DataFrame:
+    """Per non-null reference, its number of `records` and how many of them are `disputes`."""
+    counts = F.count("*").alias("records"), F.count_if("is_chargeback").alias("disputes")
+    return referenced(chargebacks).groupBy(REFERENCE).agg(*counts)
 
-    Spark moves the semi-join ahead of staging, so only these few payments have their text parsed.
-    """
-    disputes = chargebacks.where("is_chargeback")
-    return lookup(payments, distinct_references(disputes), ["external_ref"], "semi"), disputes
 
+def notable_records(chargebacks: DataFrame) -> DataFrame:
+    """The `record_counts` that can change a count or a revenue, typically a few in a hundred.
 
-def _record_counts_sql(chargebacks: str) -> str:
-    return f"""
-        SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
-        FROM {chargebacks}
-        WHERE external_ref IS NOT NULL
-        GROUP BY external_ref, is_chargeback"""
+    A payment with a single undisputed record is one transaction at full revenue, just like one without any.
+    """
+    return record_counts(chargebacks).where("records > 1 OR disputes > 0")
+
+
+def weigh(counted: DataFrame) -> DataFrame:
+    """The weighted transactions of staged payments that carry their `record_counts`, null without a record."""
+    payment_columns = [column for column in counted.columns if column not in ("records", "disputes")]
+    disputed_and_other = """
+        stack(2, true, disputes, if(records IS NULL, NULL, false), coalesce(records - disputes, 1))
+        AS (raw_is_chargeback, copies)"""
+    return (
+        counted.selectExpr(*payment_columns, disputed_and_other)
+        .where("copies > 0")
+        .selectExpr(*payment_columns, *_OUTCOME_COLUMNS, "copies")
+    )

@@ -5,21 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The column that links payments, chargeback records and their updates.
+REFERENCE = "external_ref"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null is a key like any other.
 
     `how` is left, inner, semi or anti. Where null must match nothing, leave it out of the table.
+    Nothing is forced to be broadcast: Spark does that only if it finds the table below its size threshold.
 
     Adaptive execution splits a hot key of `rows` over many tasks only if both sides come straight
     from a shuffle, which a join on a freshly grouped column does not give. The null-safe comparison
     is partitioned differently from any grouping, so the split is always possible.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def referenced(rows: DataFrame) -> DataFrame:
+    """The rows that have a reference."""
+    return rows.where(F.isnotnull(REFERENCE))
+
+
 def distinct_references(rows: DataFrame) -> DataFrame:
-    """The non-null values of `external_ref`, once each, as a table for `lookup`."""
-    return rows.where("external_ref IS NOT NULL").select("external_ref").distinct()
+    """The non-null references, once each, as a table for `lookup`."""
+    return referenced(rows).select(REFERENCE).distinct()
+
+
+def with_reference_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose reference occurs in `others`. A null reference occurs nowhere."""
+    return lookup(rows, distinct_references(others), [REFERENCE], "semi")
+
+
+def without_reference_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose reference does not occur in `others`, those with a null reference included."""
+    return lookup(rows, distinct_references(others), [REFERENCE], "anti")

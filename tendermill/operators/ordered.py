@@ -6,15 +6,18 @@ on its own.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import named
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
-# The two positions whose mean is the median of n values.
-MIDDLE = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -22,40 +25,42 @@ def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The borders come from sampling, so the result is stored: all readers must see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS block"), "blocks")
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()), "blocks")
 
 
-def rows_at_positions(blocked: DataFrame, keys: Sequence[str], order: str, wanted: str) -> DataFrame:
+def rows_at_positions(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column) -> DataFrame:
     """The rows at certain positions of each group, counting from 1, with the group's size in column `n`.
 
-    A row takes up `copies` positions, and its `block` must ascend with `order`. SQL condition `wanted`
-    says whether the span from `first_position` to `last_position` holds a position of interest. It is
-    asked of whole blocks first, and only those that pass are sorted.
+    A row takes up `copies` positions, and its `block` must ascend with `order`. Condition `wanted` says
+    whether the span from `first_position` to `last_position` holds a position of interest. It is asked
+    of whole blocks first, and only those that pass are sorted.
     """
-    group = ", ".join(keys)
+    across_blocks = Window.partitionBy(*keys).orderBy("block")
     needed_blocks = (
         blocked.groupBy(*keys, "block")
-        .agg(*named(size="sum(copies)"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {group}) AS n",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY block) AS last_position",
+        .agg(F.sum("copies").alias("size"))
+        .withColumns(
+            {
+                "n": F.sum("size").over(across_blocks.rowsBetween(*_ALL_ROWS)),
+                "last_position": F.sum("size").over(across_blocks.rowsBetween(*_UP_TO_HERE)),
+            }
         )
-        .selectExpr("*", "last_position - size + 1 AS first_position")
+        .withColumn("first_position", F.col("last_position") - F.col("size") + 1)
         .where(wanted)
-        .selectExpr(*keys, "block", "n", "first_position - 1 AS _before")
+        .select(*keys, "block", "n", (F.col("first_position") - 1).alias("before_block"))
     )
-    running = f"sum(copies) OVER (PARTITION BY {group}, block ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    within_block = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*_UP_TO_HERE)
     return (
         lookup(blocked, needed_blocks, [*keys, "block"], "inner")
-        .selectExpr("*", f"_before + {running} AS last_position")
-        .selectExpr("* EXCEPT (_before)", "last_position - copies + 1 AS first_position")
+        .withColumn("last_position", F.col("before_block") + F.sum("copies").over(within_block))
+        .withColumn("first_position", F.col("last_position") - F.col("copies") + 1)
         .where(wanted)
+        .drop("before_block")
     )
 
 
 def order_statistics(
-    counts: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str], **totals: str
+    counts: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column], totals: Sequence[Column] = ()
 ) -> DataFrame:
     """Per group, the exact values at `positions` among its `n` non-null values in ascending order.
 
@@ -63,28 +68,46 @@ def order_statistics(
     further aggregates over those rows, taken without computing them again.
     """
     blocked = in_blocks(counts, [*keys, value])
-    holds = {name: f"{position} BETWEEN first_position AND last_position" for name, position in positions.items()}
+    span = F.col("first_position"), F.col("last_position")
+    holds = {name: position.between(*span) for name, position in positions.items()}
     picked = (
-        rows_at_positions(blocked.where(f"{value} IS NOT NULL"), keys, value, " OR ".join(holds.values()))
+        rows_at_positions(blocked.where(F.isnotnull(value)), keys, [value], reduce(or_, holds.values()))
         .groupBy(*keys)
-        .agg(*named(**{name: f"max(if({held}, {value}, NULL))" for name, held in holds.items()}))
+        .agg(*(F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()))
     )
-    return lookup(blocked.groupBy(*keys).agg(*named(**totals)), picked, keys) if totals else picked
+    return lookup(blocked.groupBy(*keys).agg(*totals), picked, keys) if totals else picked
+
+
+def percentile_position(percent: int) -> Column:
+    """For `order_statistics`: the position that is `percent` of the way through a group, rounded up."""
+    return F.call_function("div", F.col("n") * percent + 99, F.lit(100))
+
+
+def medians(counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[Column] = ()) -> DataFrame:
+    """Like `order_statistics`, with each group's exact `median`: the mean of its two middle values."""
+    lower = percentile_position(50)
+    middles = order_statistics(counts, keys, value, {"lower": lower, "upper": F.col("n") + 1 - lower}, totals)
+    return middles.withColumn("median", F.col("lower") / 2 + F.col("upper") / 2).drop("lower", "upper")
 
 
 def carry_forward(instants: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
     """Fill each null in `columns` with the column's latest earlier value. `time` is unique and not null."""
     blocked = in_blocks(instants, [time])
-    closing = {column: f"max_by({column}, if({column} IS NULL, NULL, {time}))" for column in columns}
-    earlier_blocks = "(ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    openings = (
+    closing_values = [F.max_by(column, F.when(F.isnotnull(column), F.col(time))).alias(column) for column in columns]
+    # This window has no partitions, but only one row per block.
+    earlier_blocks = Window.orderBy("block").rowsBetween(*_BEFORE_HERE)
+    opening_rows = (
         blocked.groupBy("block")
-        .agg(*named(**closing))
-        .selectExpr("block", *(f"last({column}, true) OVER {earlier_blocks} AS {column}" for column in columns))
+        .agg(*closing_values)
+        .withColumns({column: F.last(column, ignorenulls=True).over(earlier_blocks) for column in columns})
+    )
+    so_far = Window.partitionBy("block").orderBy(F.asc_nulls_first(time)).rowsBetween(*_UP_TO_HERE)
+    return (
+        blocked.unionByName(opening_rows, allowMissingColumns=True)
+        .withColumns({column: F.last(column, ignorenulls=True).over(so_far) for column in columns})
+        .where(F.isnotnull(time))
+        .drop("block")
     )
-    so_far = f"(PARTITION BY block ORDER BY {time} NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    filled = [f"last({name}, true) OVER {so_far} AS {name}" if name in columns else name for name in instants.columns]
-    return blocked.unionByName(openings, allowMissingColumns=True).selectExpr(*filled).where(f"{time} IS NOT NULL")
 
 
 def versions(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -93,42 +116,45 @@ def versions(observations: DataFrame, key: str, time: str, value: str) -> DataFr
     A key has one observation per `time`, a null time first, and `value` is never null. Returns the key,
     `version`, the value, `valid_from` and `valid_to`, which is null for the last version.
     """
-    inside = f"PARTITION BY {key}, block ORDER BY {time}"
-    whole_block = f"{inside} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    inside = Window.partitionBy(key, "block").orderBy(time)
     runs = (
         in_blocks(observations, [key, time])
-        .selectExpr("*", f"lag({value}) OVER ({inside}) <=> {value} AS unchanged")
+        .withColumn("unchanged", F.equal_null(F.lag(value).over(inside), value))
         .where("NOT unchanged")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({inside}) AS run",
-            f"lead({time}) OVER ({inside}) AS next_run_from",
-            f"count(*) OVER ({whole_block}) AS runs",
-            f"last({value}) OVER ({whole_block}) AS closing_value",
+        .withColumns(
+            {
+                "run": F.row_number().over(inside),
+                "next_run_from": F.lead(time).over(inside),
+                "runs": F.count("*").over(inside.rowsBetween(*_ALL_ROWS)),
+                "closing_value": F.last(value).over(inside.rowsBetween(*_ALL_ROWS)),
+            }
         )
     )
+
     # A block's first run starts no version if it only continues the last run of the block before.
-    across = f"PARTITION BY {key} ORDER BY block"
-    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    across = Window.partitionBy(key).orderBy("block")
+    later_blocks = Window.partitionBy(key).orderBy(F.desc("block")).rowsBetween(*_BEFORE_HERE)
+    continued = F.col("continued_runs")
+    first_version_from = F.when(continued == 1, F.col("next_run_from")).otherwise(F.col(time))
     blocks = (
         runs.where("run = 1")
-        .selectExpr("*", f"lag(closing_value) OVER ({across}) <=> {value} AS continues")
-        .selectExpr(
+        .withColumn("continued_runs", F.equal_null(F.lag("closing_value").over(across), value).cast("int"))
+        .select(
             key,
             "block",
-            "continues",
-            f"coalesce(sum(runs - int(continues)) OVER ({across} {others}), 0) AS earlier_versions",
-            f"min(if(continues, next_run_from, {time})) OVER ({across} DESC {others}) AS later_version_from",
+            continued,
+            F.sum(F.col("runs") - continued).over(across.rowsBetween(*_BEFORE_HERE)).alias("earlier_versions"),
+            F.min(first_version_from).over(later_blocks).alias("later_version_from"),
         )
     )
     return (
         lookup(runs, blocks, [key, "block"], "inner")
-        .where("run > int(continues)")
-        .selectExpr(
+        .where(F.col("run") > continued)
+        .select(
             key,
-            "earlier_versions + run - int(continues) AS version",
+            (F.zeroifnull("earlier_versions") + F.col("run") - continued).alias("version"),
             value,
-            f"{time} AS valid_from",
-            "coalesce(next_run_from, later_version_from) AS valid_to",
+            F.col(time).alias("valid_from"),
+            F.coalesce("next_run_from", "later_version_from").alias("valid_to"),
         )
     )

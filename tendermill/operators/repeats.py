@@ -2,35 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# One task writes out at most this many copies of a row; further copies go to this many other tasks.
-COPIES_PER_BLOCK = 1_000_000
+# A task writes out this many copies of a row at a time. Further blocks of copies go to other tasks.
+COPIES_PER_BLOCK = 100_000
 OVERFLOW_TASKS = 1024
 
+# The second branch is normally empty, and adaptive execution then drops it.
+REPEAT_ROWS_SQL = f"""
+    SELECT * EXCEPT (copies, skipped),
+           explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy
+    FROM (
+        SELECT *, 0L AS skipped FROM {{weighted}}
+        UNION ALL
+        SELECT /*+ REPARTITION({OVERFLOW_TASKS}) */
+               *, explode(sequence({COPIES_PER_BLOCK}, copies - 1, {COPIES_PER_BLOCK}))
+        FROM {{weighted}}
+        WHERE copies > {COPIES_PER_BLOCK}
+    )"""
+
+
+def repeat_rows(weighted: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times, numbering the repeats from 1 in column `copy`.
 
-def fingerprint(columns: Sequence[str]) -> str:
-    """SHA-256 over text columns, with null apart from the empty string.
-
-    Comparing fingerprints moves 32 bytes through a shuffle in place of the whole row.
+    `weighted` is read twice, so it should be a stored table or come straight from a shuffle.
     """
-    fields = ", ".join(f"coalesce(concat(octet_length({column}), ':', {column}), '-')" for column in columns)
-    return f"unhex(sha2(concat({fields}), 256))"
+    return weighted.sparkSession.sql(REPEAT_ROWS_SQL, weighted=weighted)
 
 
-def repeat_rows(weighted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
-    """Repeat each row `copies` times, numbering the repeats from 1 in column `copy`.
+def fingerprint(columns: Sequence[str]) -> Column:
+    """SHA-256 over text columns, with null apart from the empty string.
 
-    `weighted` is read twice, so it should be a stored table or come straight from a shuffle.
+    Comparing fingerprints moves 32 bytes through a shuffle in place of the whole row.
     """
-    further_blocks = (
-        weighted.where(f"copies > {block}")
-        .selectExpr("*", f"explode(sequence({block}L, copies - 1, {block}L)) AS _done")
-        .repartition(OVERFLOW_TASKS)
-    )
-    return (
-        weighted.selectExpr("*", "0L AS _done")
-        .unionByName(further_blocks)
-        .selectExpr("*", f"explode(sequence(_done + 1, least(copies, _done + {block}))) AS copy")
-        .drop("copies", "_done")
-    )
+    fields = (F.coalesce(F.concat(F.octet_length(column), F.lit(":"), column), F.lit("-")) for column in columns)
+    return F.unhex(F.sha2(F.concat(*fields), 256))

@@ -4,39 +4,43 @@ Which update is latest follows from the messages alone, so neither their order o
 repeats can change a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import named
-from tendermill.operators.joins import distinct_references, lookup
+from tendermill.operators.joins import REFERENCE, referenced, without_reference_in
+from tendermill.sources.reports import MESSAGE_COLUMNS
 
-KEY = ("external_ref",)
-# Of two updates, the one with the greater stamp wins.
-STAMP = "struct(delivered_at, update_id)"
+
+def stamp() -> Column:
+    """Of two updates, the one with the greater stamp wins."""
+    return F.struct("delivered_at", "update_id")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each non-null reference. Each task picks its own winners before the shuffle."""
-    content = ", ".join(column for column in updates.columns if column not in KEY)
-    return (
-        updates.where("external_ref IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*named(latest=f"max_by(struct({content}), {STAMP})"))
-        .select(*KEY, "latest.*")
-    )
+    return _greatest_per_reference(updates, stamp())
 
 
 def merged(report: DataFrame, updates: DataFrame) -> DataFrame:
     """The report as it stands after all updates, in its own columns."""
-    untouched = lookup(report, distinct_references(updates), KEY, "anti")
-    return untouched.unionByName(latest_updates(updates).select(*report.columns))
+    return without_reference_in(report, updates).unionByName(latest_updates(updates).select(*report.columns))
 
 
 def unstamped(report: DataFrame) -> DataFrame:
     """A report in the shape of a table that takes updates: no message has touched its rows yet."""
-    return report.selectExpr("*", "bigint(NULL) AS update_id", "cast(NULL AS timestamp_ntz) AS delivered_at")
+    nothing = F.lit(None)
+    return report.withColumns({"update_id": nothing.cast("bigint"), "delivered_at": nothing.cast("timestamp_ntz")})
 
 
 def newer_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The latest update of each reference, unless `stored` already has that one or a later one."""
-    applied = stored.where("update_id IS NOT NULL").selectExpr(*KEY, f"{STAMP} AS applied")
-    return lookup(latest_updates(updates), applied, KEY).where(f"applied IS NULL OR {STAMP} > applied").drop("applied")
+    applied = stored.where("update_id IS NOT NULL").select(REFERENCE, *MESSAGE_COLUMNS, F.lit(True).alias("is_applied"))
+    contenders = updates.select(*stored.columns).unionByName(applied, allowMissingColumns=True)
+    winners = _greatest_per_reference(contenders, F.struct(stamp(), "is_applied"))
+    return winners.where("is_applied IS NULL").drop("is_applied")
+
+
+def _greatest_per_reference(rows: DataFrame, order: Column) -> DataFrame:
+    content = F.struct(*(column for column in rows.columns if column != REFERENCE))
+    greatest = referenced(rows).groupBy(REFERENCE).agg(F.max_by(content, order).alias("content"))
+    return greatest.select(REFERENCE, "content.*")

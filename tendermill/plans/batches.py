@@ -4,8 +4,8 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literals, named
 from tendermill.storage.store import Batch, Store
 
 
@@ -18,11 +18,16 @@ def pending_batches(store: Store, feeds: Sequence[DataFrame], count: int) -> Ite
     if count < 1:
         raise ValueError("The updates need at least one batch.")
     snapshot = store.snapshot()
+    delivery_day = F.col("delivered_at").cast("date")
     deliveries = reduce(DataFrame.union, (feed.select("delivered_at") for feed in feeds))
-    days = deliveries.groupBy(*named(day="date(delivered_at)")).count().collect()
-    pending = sorted((day, size) for day, size in days if not snapshot.has_applied({f"delivered {day}": size}))
+    messages_per_day = dict(deliveries.groupBy(delivery_day).count().collect())
+    progress = {day: {f"delivered {day}": messages} for day, messages in messages_per_day.items()}
+    pending = sorted(day for day in progress if not snapshot.has_applied(progress[day]))
+
     for index in range(count):
-        chosen = dict(pending[index * len(pending) // count : (index + 1) * len(pending) // count])
-        if chosen:
-            batch = {f"delivered {day}": size for day, size in chosen.items()}
-            yield batch, [feed.where(f"date(delivered_at) IN ({literals(chosen)})") for feed in feeds]
+        days = pending[index * len(pending) // count : (index + 1) * len(pending) // count]
+        if days:
+            batch = {source: messages for day in days for source, messages in progress[day].items()}
+            # The range is implied by the list, but only the range reaches the Parquet reader.
+            in_batch = delivery_day.between(days[0], days[-1]) & delivery_day.isin(days)
+            yield batch, [feed.where(in_batch) for feed in feeds]

@@ -5,27 +5,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tendermill.functions.expressions import literal, literals
 from tendermill.models import ledger
 from tendermill.models.ledger import LEDGER
 from tendermill.models.marts import COUNTRY, GRAIN, MARTS, SUMMARY, market_day_tallies, tallies
-from tendermill.operators.joins import distinct_references, lookup
-from tendermill.operators.upserts import KEY
+from tendermill.models.transactions import notable_records
+from tendermill.operators.joins import REFERENCE
 from tendermill.storage.store import Batch, Draft, Store
 
 TALLIES = "market_day_tallies"
 
-_DAY = "transaction_date"
-_MART_INPUTS = (*KEY, *GRAIN, "state", "cvv_provided", "amount_usd")
+_MART_INPUTS = (REFERENCE, *GRAIN, "state", "cvv_provided", "amount_usd")
 
 
 class IncrementalMarts:
     """Marts in `store` that follow the feeds.
 
     Beside the marts, the store holds a narrow ledger clustered by date, and tallies per day and market.
-    A batch revises the ledger rows of its own references, tallies anew the days on which those lay or
-    now lie, and replaces these days in the marts. The country mart is rolled up from the tallies.
-    Since days are counted again rather than adjusted, a replaced value leaves no trace, even in a minimum.
+    A batch revises the ledger rows of its own references, tallies anew the days that those name, and
+    replaces these days in the marts. The country mart is rolled up from the tallies. Since days are
+    counted again rather than adjusted, a replaced value leaves no trace, even in a minimum.
     """
 
     def __init__(self, store: Store):
@@ -33,14 +31,16 @@ class IncrementalMarts:
 
     def start(self, payments: DataFrame, chargebacks: DataFrame, marts: Sequence[str] = tuple(MARTS)) -> None:
         """Store the first full state from the staged reports, and those of `marts` that are not yet there."""
-        if {LEDGER, *marts} <= set(self.store.snapshot().tables):
+        stored = self.store.snapshot().tables
+        if {LEDGER, *marts} <= set(stored):
             return
         with self.store.update() as draft:
-            if LEDGER not in draft.tables:
-                rows = draft.replace(LEDGER, ledger.from_reports(payments.select(*_MART_INPUTS), chargebacks), _DAY)
+            if LEDGER not in stored:
+                reported = ledger.from_reports(payments.select(*_MART_INPUTS), draft.hold(notable_records(chargebacks)))
+                rows = draft.replace(LEDGER, reported, cluster_by="transaction_date")
                 draft.replace(TALLIES, market_day_tallies(ledger.as_weighted(rows)))
             for name in MARTS:
-                if name in marts or name in draft.tables:
+                if name in marts or name in stored:
                     draft.replace(name, MARTS[name](draft.read(TALLIES)))
 
     def apply(self, batch: Batch, payment_updates: DataFrame, chargeback_updates: DataFrame) -> set[date | None]:
@@ -48,26 +48,31 @@ class IncrementalMarts:
         if self.store.has_applied(batch):
             return set()
         with self.store.update(batch) as draft:
-            return apply_updates(draft, payment_updates, chargeback_updates)
+            return refresh_marts(draft, payment_updates, chargeback_updates)
 
 
-def apply_updates(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> set[date | None]:
+def revise_ledger(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
+    """Upsert the references that staged updates concern, and return their old and proposed ledger rows."""
+    contending = draft.hold(ledger.contenders(draft.read(LEDGER), payment_updates, chargeback_updates))
+    draft.upsert(LEDGER, ledger.revised(contending), [REFERENCE])
+    return contending
+
+
+def refresh_marts(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> set[date | None]:
     """Bring the ledger, the tallies and all marts in a draft up to date, and return the days rewritten."""
-    competing = draft.hold(ledger.candidates(draft.read(LEDGER), payment_updates, chargeback_updates))
-    after = draft.upsert(LEDGER, ledger.revised(competing), KEY)
-    before = lookup(competing.where("is_stored").drop("is_stored"), distinct_references(after), KEY, "semi")
-    days = {day for (day,) in before.unionByName(after).where("has_payment").select(_DAY).distinct().collect()}
+    concerned = revise_ledger(draft, payment_updates, chargeback_updates).where("has_payment")
+    days = {row.transaction_date for row in concerned.select("transaction_date").distinct().collect()}
     if not days:
         return days
 
-    cleared = after.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({_date_array(days)}) AS {_DAY}")
-    on_these_days = draft.read(LEDGER).where(_is_one_of(days))
-    tallied = draft.upsert(TALLIES, market_day_tallies(ledger.as_weighted(on_these_days)), [_DAY], cleared)
+    on_these_days = _on_days(days)
+    standing = ledger.as_weighted(draft.read(LEDGER).where(on_these_days))
+    tallied = draft.replace_where(TALLIES, market_day_tallies(standing), on_these_days)
     for name in MARTS.keys() & draft.tables:
         if name == COUNTRY:
             draft.replace(name, MARTS[name](draft.read(TALLIES)))
         else:
-            draft.upsert(name, MARTS[name](tallied), [_DAY], cleared)
+            draft.replace_where(name, MARTS[name](tallied), on_these_days)
     return days
 
 
@@ -75,18 +80,15 @@ def backfill(store: Store, weighted: DataFrame, first: date, last: date, mart: s
     """Rebuild the days from `first` to `last` of the stored summary or daily mart, and no others."""
     if first > last:
         raise ValueError(f"The range from {first} to {last} has no days.")
-    in_range = f"{_DAY} BETWEEN {literal(first)} AND {literal(last)}"
+    in_range = f"transaction_date BETWEEN DATE'{first}' AND DATE'{last}'"
     with store.update() as draft:
-        published_days = draft.read(mart).where(in_range).select(_DAY).distinct()
-        draft.upsert(mart, MARTS[mart](tallies(weighted.where(in_range))), [_DAY], published_days)
-
-
-def _date_array(days: Collection[date | None]) -> str:
-    return f"array({', '.join(literal(day) if day else 'date(NULL)' for day in days)})"
+        draft.replace_where(mart, MARTS[mart](tallies(weighted)), in_range)
 
 
-def _is_one_of(days: Collection[date | None]) -> str:
-    """A condition on literal dates, which reaches the Parquet reader and lets it skip the other days."""
-    dated = sorted(day for day in days if day)
-    conditions = [f"{_DAY} IN ({literals(dated)})"] if dated else []
-    return " OR ".join(conditions + [f"{_DAY} IS NULL"] * (None in days))
+def _on_days(days: Collection[date | None]) -> str:
+    """A SQL condition on literal dates, which reaches the Parquet reader and lets it skip the other days."""
+    dates = ", ".join(f"DATE'{day}'" for day in sorted(filter(None, days)))
+    conditions = [f"transaction_date IN ({dates})"] if dates else []
+    if None in days:
+        conditions.append("transaction_date IS NULL")
+    return " OR ".join(conditions)

@@ -1,6 +1,9 @@
 """Loading CSV exports into a raw table, with the malformed lines in a table of their own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.sources import csv_files
 from tendermill.sources.reports import Report
@@ -8,21 +11,23 @@ from tendermill.storage.store import Draft, Snapshot, Store
 
 
 def rejected_table(report: Report) -> str:
+    """The name of the quarantine for a report's malformed lines."""
     return f"{report.name}_rejected"
 
 
 def append_lines(draft: Draft, report: Report, lines: DataFrame, folder: str) -> DataFrame:
     """Parse lines read from `folder` into the report's two tables, and return both kinds as written."""
-    headers = draft.hold(csv_files.find_headers(lines, folder))
     rejected = rejected_table(report)
-    return draft.append_split(
-        csv_files.parse_lines(lines, headers, report),
-        f"if(rejected_line IS NULL, '{report.name}', '{rejected}')",
-        {report.name: ["file_name", *report.columns], rejected: ["file_name", "rejected_line"]},
-    )
+    with csv_files.stable_splits(lines.sparkSession):
+        headers = draft.hold(csv_files.find_headers(lines, folder))
+        return draft.append_split(
+            csv_files.parse_lines(lines, headers, report),
+            destination=F.when(F.isnull("rejected_line"), report.name).otherwise(rejected),
+            columns={report.name: ["file_name", *report.columns], rejected: ["file_name", "rejected_line"]},
+        )
 
 
-def load_folders(store: Store, folders: dict[Report, str]) -> None:
+def load_folders(store: Store, folders: Mapping[Report, str]) -> None:
     """Replace each report's raw table and rejected lines with what its folder holds, all at once."""
     with store.update() as draft:
         for report, folder in folders.items():

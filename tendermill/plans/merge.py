@@ -1,22 +1,22 @@
 """A stored raw report that takes batches of updates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.operators.upserts import KEY, newer_updates, unstamped
+from tendermill.operators.joins import REFERENCE
+from tendermill.operators.upserts import newer_updates, unstamped
 from tendermill.sources.reports import Report
 from tendermill.storage.store import Batch, Draft, Store
 
 
 def unreferenced_table(report: Report) -> str:
+    """The name of the quarantine for those updates of a report that name no payment."""
     return f"{report.feed}_without_reference"
 
 
 def quarantine_unreferenced(draft: Draft, report: Report, updates: DataFrame) -> None:
     """Keep the updates that name no payment, each message once however often it comes."""
-    rejected = updates.where("external_ref IS NULL")
-    name = unreferenced_table(report)
-    if name not in draft.tables or not rejected.isEmpty():
-        draft.upsert(name, rejected.distinct(), ["update_id"])
+    draft.upsert(unreferenced_table(report), updates.where(F.isnull(REFERENCE)).distinct(), ["update_id"])
 
 
 class MergedReport:
@@ -33,15 +33,15 @@ class MergedReport:
     def start(self, rows: DataFrame) -> None:
         """Store the report as first received, unless that is done."""
         if not self.store.has_table(self.report.name):
-            with self.store.update() as draft:
-                draft.replace(self.report.name, unstamped(rows.select(*self.report.columns)))
+            self.store.replace(self.report.name, unstamped(rows.select(*self.report.columns)))
 
     def apply(self, batch: Batch, updates: DataFrame) -> None:
         """Upsert a batch of feed messages, unless it is recorded as applied."""
-        if not self.store.has_applied(batch):
-            with self.store.update(batch) as draft:
-                draft.upsert(self.report.name, newer_updates(draft.read(self.report.name), updates), KEY)
-                quarantine_unreferenced(draft, self.report, updates)
+        if self.store.has_applied(batch):
+            return
+        with self.store.update(batch) as draft:
+            draft.upsert(self.report.name, newer_updates(draft.read(self.report.name), updates), [REFERENCE])
+            quarantine_unreferenced(draft, self.report, updates)
 
     def read(self) -> DataFrame:
         """The raw columns and `update_id`, which is null where no update has touched the row."""

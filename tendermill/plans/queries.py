@@ -17,7 +17,7 @@ from tendermill.plans.incremental import IncrementalMarts, backfill
 from tendermill.plans.load import load_folders, loaded_and_rejected
 from tendermill.plans.merge import MergedReport
 from tendermill.plans.warehouse import Warehouse, replace_marts
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS, Report
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
 from tendermill.storage.store import Store
 
 logger = logging.getLogger(__name__)
@@ -139,7 +139,8 @@ def backfill_summary_range(
     store = Store(spark, output_dir)
     if not store.has_table(SUMMARY):
         _rebuild(store, SUMMARY, data_dir)
-    acceptance, chargeback = (merged(each.read(spark, data_dir), each.read_updates(spark, data_dir)) for each in REPORTS)
+    acceptance = merged(ACCEPTANCE.read(spark, data_dir), ACCEPTANCE.read_updates(spark, data_dir))
+    chargeback = merged(CHARGEBACK.read(spark, data_dir), CHARGEBACK.read_updates(spark, data_dir))
     corrected = weighted_transactions(staging.stage_payments(acceptance), staging.stage_chargebacks(chargeback))
     backfill(store, corrected, first, last)
     return store.read(SUMMARY)

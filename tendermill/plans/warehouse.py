@@ -1,13 +1,12 @@
 """The main run: load both reports, build the six models, and test them."""
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, named
-from tendermill.functions.measures import ROWS, total
+from tendermill.functions.measures import row_count, total
 from tendermill.models import marts, staging, transactions
 from tendermill.models.marts import COUNTRY, DAILY, MARTS, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS
@@ -19,8 +18,6 @@ from tendermill.storage import views
 from tendermill.storage.scratch import scratch_folder
 from tendermill.storage.store import Store
 
-logger = logging.getLogger(__name__)
-
 MODELS = (STAGED_PAYMENTS, STAGED_CHARGEBACKS, TRANSACTIONS, *MARTS)
 TEST_RESULTS = "data_test_results"
 
@@ -63,35 +60,33 @@ class Warehouse:
         self.audit = Store(spark, f"{path}/audit")
         self._data_dir = data_dir
         self._database = database
-        self._raw_database = database and f"{database}_raw"
+        self._raw_database = f"{database}_raw" if database else None
         self._strict = strict
 
-    def refresh(self, acceptance_folder: str, chargeback_folder: str) -> bool:
+    def refresh(self, acceptance_dir: str, chargeback_dir: str) -> bool:
         """Load, build and test, and return whether all tests passed. Failures hold nothing back."""
-        self.load(acceptance_folder, chargeback_folder)
+        self.load(acceptance_dir, chargeback_dir)
         self.build()
         return self.test()
 
-    def load(self, acceptance_folder: str, chargeback_folder: str) -> None:
+    def load(self, acceptance_dir: str, chargeback_dir: str) -> None:
         """Replace both raw tables with the well-formed lines of two folders of CSV files."""
         if self._data_dir:
             raise ValueError(f"This warehouse takes its reports from {self._data_dir}; it would ignore loaded ones.")
-        load_folders(self.raw, {ACCEPTANCE: acceptance_folder, CHARGEBACK: chargeback_folder})
+        load_folders(self.raw, {ACCEPTANCE: acceptance_dir, CHARGEBACK: chargeback_dir})
         views.publish_tables(self.raw, self._raw_database)
 
     def build(self) -> None:
         """Publish the views, then rebuild the three marts and publish those."""
         self.publish_views()
-        replace_marts(self.analytics, self.model(WEIGHTED_TRANSACTIONS))
-        views.publish_tables(self.analytics, self._database)
+        staged = self.model(STAGED_PAYMENTS), self.model(STAGED_CHARGEBACKS)
+        replace_marts(self.analytics, transactions.weighted_transactions(*staged))
+        views.publish_tables(self.analytics, self._database, list(MARTS))
 
     def test(self) -> bool:
-        """Run every declared test, store the results, and return whether all passed."""
-        self.publish()
-        with self.audit.update() as draft:
-            passed = data_tests.all_passed(draft.replace(TEST_RESULTS, data_tests.run_tests(self._measurable_models())))
-        logger.info("Data tests %s.", "passed" if passed else "failed")
-        return passed
+        """Run every declared test on the published models, store the results, and return whether all passed."""
+        results = self.audit.replace(TEST_RESULTS, data_tests.run_tests(self._measurable_models()))
+        return data_tests.report_status(results)
 
     def publish(self) -> None:
         """Make an already built warehouse queryable by name, for instance in an analyst's own session."""
@@ -100,9 +95,9 @@ class Warehouse:
 
     def publish_views(self) -> None:
         """Publish both staging views and the transactions, in weighted form and row by row."""
-        staged = self.publish_staging(ACCEPTANCE), self.publish_staging(CHARGEBACK)
-        views.publish(self.spark, WEIGHTED_TRANSACTIONS, transactions.weighted_sql(*staged), self._database)
-        views.publish(self.spark, TRANSACTIONS, transactions.transactions_sql(*staged), self._database)
+        staged = {"payments": self.publish_staging(ACCEPTANCE), "chargebacks": self.publish_staging(CHARGEBACK)}
+        weighted = self._publish(WEIGHTED_TRANSACTIONS, transactions.WEIGHTED_SQL.format(**staged))
+        self._publish(TRANSACTIONS, transactions.TRANSACTIONS_SQL.format(weighted=weighted))
 
     def publish_staging(self, report: Report) -> str:
         """Publish a raw report and the staging view on it, and return that view's quoted name."""
@@ -113,8 +108,8 @@ class Warehouse:
             views.publish_tables(self.raw, self._raw_database, [report.name])
         raw = views.qualified(report.name, self._raw_database)
         if report is ACCEPTANCE:
-            return views.publish(self.spark, STAGED_PAYMENTS, staging.payments_sql(raw, strict=self._strict), self._database)
-        return views.publish(self.spark, STAGED_CHARGEBACKS, staging.chargebacks_sql(raw), self._database)
+            return self._publish(STAGED_PAYMENTS, staging.payments_sql(raw, self._strict))
+        return self._publish(STAGED_CHARGEBACKS, staging.chargebacks_sql(raw))
 
     def model(self, name: str) -> DataFrame:
         """A published model."""
@@ -126,26 +121,28 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """One row per published model. The transactions and the three marts must agree in both totals."""
-        measured = (rows.agg(*named(**_measurements(name))) for name, rows in self._measurable_models().items())
-        return reduce(DataFrame.union, measured)
+        return reduce(DataFrame.union, (_measured(name, rows) for name, rows in self._measurable_models().items()))
+
+    def _publish(self, name: str, select: str) -> str:
+        return views.publish(self.spark, name, select, self._database)
 
     def _measurable_models(self) -> dict[str, DataFrame]:
-        """The six models, the transactions through the weighted view, which spares writing out their repeats."""
+        """The six models, the transactions through their weighted view, which spares writing out the repeats."""
         return {name: self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name) for name in MODELS}
 
 
-def _measurements(model: str) -> dict[str, str]:
-    row_count, total_transactions, net_revenue = "count(*)", "bigint(NULL)", "double(NULL)"
+def _measured(model: str, rows: DataFrame) -> DataFrame:
+    size, transaction_count, net_revenue = F.count("*"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
     if model == TRANSACTIONS:
-        row_count = total_transactions = f"coalesce({ROWS}, 0)"
+        size = transaction_count = F.zeroifnull(row_count())
         net_revenue = total("net_revenue_usd")
     elif model in MARTS:
-        total_transactions = "coalesce(sum(total_transactions), 0)"
-        net_revenue = f"coalesce(sum({_NET_REVENUE[model]}), 0)"
-    return {
-        "model": literal(model),
-        "materialization": literal("table" if model in MARTS else "view"),
-        "row_count": row_count,
-        "total_transactions": total_transactions,
-        "net_revenue_usd": net_revenue,
-    }
+        transaction_count = F.zeroifnull(F.sum("total_transactions"))
+        net_revenue = F.zeroifnull(F.sum(_NET_REVENUE[model]))
+    return rows.agg(
+        F.lit(model).alias("model"),
+        F.lit("table" if model in MARTS else "view").alias("materialization"),
+        size.alias("row_count"),
+        transaction_count.alias("total_transactions"),
+        net_revenue.alias("net_revenue_usd"),
+    )

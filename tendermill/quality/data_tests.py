@@ -1,21 +1,25 @@
-"""The declared data tests. Each is a query for the values that break it; all run as one Spark plan."""
+"""The declared data tests. Each looks for the values that break it; together they read every model once."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, literals, named
-from tendermill.functions.measures import ROWS
+from tendermill.functions.measures import row_count
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS, STATES
 from tendermill.models.transactions import TRANSACTIONS
+from tendermill.operators.groups import with_empty_groups
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """A value of `column` offends if it meets SQL condition `suspect` in more than `allowed_rows` rows.
+    """A value of `column` offends if it is `suspect` and stands in more than `allowed_rows` rows.
 
     Each offending value is one failure or, if `counts_rows`, each of its rows is.
     """
@@ -23,44 +27,29 @@ class DataTest:
     model: str
     column: str
     name: str
-    suspect: str
+    suspect: Callable[[Column], Column]
     allowed_rows: int = 0
     counts_rows: bool = False
 
-    def offenders(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        """Each offending `value`, as text, with its `row_count`. A model may be in weighted form."""
-        rows = models[self.model]
-        return (
-            rows.where(self.suspect)
-            .groupBy(*named(value=f"string({self.column})"))
-            .agg(*named(row_count=ROWS if "copies" in rows.columns else "count(*)"))
-            .where(f"row_count > {self.allowed_rows}")
-        )
-
-    @property
-    def labels(self) -> dict[str, str]:
-        return {"model": literal(self.model), "column_name": literal(self.column), "test": literal(self.name)}
-
 
 def unique(model: str, column: str) -> DataTest:
     """No value occurs twice. Nulls pass."""
-    return DataTest(model, column, "unique", f"{column} IS NOT NULL", allowed_rows=1)
+    return DataTest(model, column, "unique", F.isnotnull, allowed_rows=1)
 
 
 def not_null(model: str, column: str) -> DataTest:
     """Every row has a value. The empty string is one."""
-    return DataTest(model, column, "not_null", f"{column} IS NULL", counts_rows=True)
+    return DataTest(model, column, "not_null", F.isnull, counts_rows=True)
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> DataTest:
     """Only the given values occur. Nulls pass."""
-    return DataTest(model, column, "accepted_values", f"{column} NOT IN ({literals(values)})")
+    return DataTest(model, column, "accepted_values", lambda value: ~value.isin(*values))
 
 
 def accepted_range(model: str, column: str, least: float, greatest: float) -> DataTest:
     """All values lie in a range, its ends included. Nulls pass."""
-    outside = f"{column} NOT BETWEEN {literal(least)} AND {literal(greatest)}"
-    return DataTest(model, column, "accepted_range", outside, counts_rows=True)
+    return DataTest(model, column, "accepted_range", lambda value: ~value.between(least, greatest), counts_rows=True)
 
 
 DECLARED_TESTS = (
@@ -83,21 +72,63 @@ DECLARED_TESTS = (
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """One row per test, with its number of `failures` and whether it `passed`."""
-    outcomes = (
-        test.offenders(models).agg(
-            *named(**test.labels, failures="coalesce(sum(row_count), 0)" if test.counts_rows else "count(*)")
-        )
-        for test in tests
+    """One row per test, with its number of `failures` and whether it `passed`. A model may be in weighted form."""
+    counts_rows = _by_test([test.counts_rows for test in tests])
+    failures = F.when(counts_rows, F.zeroifnull("offending_rows")).otherwise(F.col("offending_values"))
+    return (
+        with_empty_groups(_offenders(models, tests), "test_no", range(len(tests)))
+        .groupBy("test_no")
+        .agg(F.sum("row_count").alias("offending_rows"), F.count("row_count").alias("offending_values"))
+        .select(*_labels(tests), failures.alias("failures"), (failures == 0).alias("passed"))
     )
-    return reduce(DataFrame.union, outcomes).selectExpr("*", "failures = 0 AS passed")
 
 
 def offending_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
     """One row per test and value that breaks it, with the number of rows that hold the value."""
-    return reduce(DataFrame.union, (test.offenders(models).select(*named(**test.labels), "*") for test in tests))
+    return _offenders(models, tests).select(*_labels(tests), "value", "row_count")
+
+
+def report_status(results: DataFrame) -> bool:
+    """Log the failed tests among the results of `run_tests`, and return whether all passed."""
+    outcomes = results.collect()
+    failed = [outcome for outcome in outcomes if not outcome.passed]
+    for outcome in failed:
+        logger.info("%s.%s fails %s %d times.", outcome.model, outcome.column_name, outcome.test, outcome.failures)
+    logger.log(logging.WARNING if failed else logging.INFO, "%d of %d data tests failed.", len(failed), len(outcomes))
+    return not failed
+
+
+def _offenders(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """Per test, numbered in `test_no`, each offending `value` as text with its `row_count`."""
+    tested_models = dict.fromkeys(test.model for test in tests)
+    return (
+        reduce(DataFrame.union, (_suspects(name, models[name], tests) for name in tested_models))
+        .groupBy("test_no", "value")
+        .agg(row_count().alias("row_count"))
+        .where(F.col("row_count") > _by_test([test.allowed_rows for test in tests]))
+    )
+
+
+def _suspects(model: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """For each row of a model, one row per test that suspects its value."""
+    findings = []
+    for number, test in enumerate(tests):
+        if test.model == model:
+            value = F.col(test.column)
+            finding = F.struct(F.lit(number).alias("test_no"), value.cast("string").alias("value"))
+            findings.append(F.when(test.suspect(value), finding))
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    return rows.select(F.inline(F.array(*findings)), copies.alias("copies")).where("test_no IS NOT NULL")
+
+
+def _labels(tests: Sequence[DataTest]) -> list[Column]:
+    return [
+        _by_test([test.model for test in tests]).alias("model"),
+        _by_test([test.column for test in tests]).alias("column_name"),
+        _by_test([test.name for test in tests]).alias("test"),
+    ]
 
 
-def all_passed(results: DataFrame) -> bool:
-    """The overall status of the results of `run_tests`."""
-    return results.where("NOT passed").isEmpty()
+def _by_test(values: list) -> Column:
+    """Of one value per test, the one for the row's `test_no`."""
+    return F.get(F.lit(values), "test_no")

@@ -1,77 +1,83 @@
-"""Profiles of a raw report, for a first look before anything is modelled. Each reads the report once."""
+"""Profiles of a raw report, for a first look before anything is modelled. Each reads a column only once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import rates, readings
-from tendermill.functions.expressions import listed, literals, named
-from tendermill.functions.measures import ROWS, count_where, percent
-from tendermill.operators.joins import lookup
+from tendermill.functions.measures import count_where, percent, row_count
+from tendermill.operators.groups import with_empty_groups
 from tendermill.sources.reports import Report
-from tendermill.storage.scratch import materialize
 
 FLAG_COLUMNS = ("status", "cvv_provided", "chargeback")
 CATEGORY_COLUMNS = (*FLAG_COLUMNS, "source", "state", "country", "currency")
 
-_DOES_NOT_FIT = f"""
-    CASE WHEN value IS NULL THEN false
-         WHEN column_name = 'date_time' THEN {readings.clock_time("value")} IS NULL
-         WHEN column_name = 'amount' THEN {readings.money("value")} IS NULL
-         WHEN column_name = 'rates' THEN NOT {rates.is_object("value")}
-         WHEN column_name IN ({literals(FLAG_COLUMNS)}) THEN value NOT IN ('TRUE', 'FALSE')
-         ELSE false END"""
-
 
 def column_profile(rows: DataFrame, report: Report) -> DataFrame:
     """One row per column: nulls, empty strings, exact distinct values, lengths and values that do not fit."""
+    categories = _category_columns(report)
+    others = [column for column in report.columns if column not in categories]
+    # Grouping by all the category columns first leaves few rows to spread into cells.
+    category_cells = _cells(rows.groupBy(*categories).agg(F.count("*").alias("copies")), categories)
+    other_cells = _cells(rows.select(*others, F.lit(1).alias("copies")), others)
     return (
-        rows.selectExpr(_one_row_per_cell(report.columns))
+        with_empty_groups(category_cells.union(other_cells), "column_name", report.columns)
         .groupBy("column_name", "value")
-        .agg(*named(copies="count(*)"))
-        .unionByName(listed(rows.sparkSession, "column_name", report.columns).selectExpr("*", "NULL AS value", "0L AS copies"))
+        .agg(F.zeroifnull(row_count()).alias("copies"))
         .groupBy("column_name")
         .agg(
-            *named(
-                row_count=ROWS,
-                null_count=count_where("value IS NULL"),
-                empty_count=count_where("value = ''"),
-                distinct_count="count(value)",
-                min_length="bigint(min(length(value)))",
-                max_length="bigint(max(length(value)))",
-                unreadable_count=count_where(_DOES_NOT_FIT),
-            )
+            row_count().alias("row_count"),
+            count_where(F.isnull("value")).alias("null_count"),
+            count_where(F.col("value") == "").alias("empty_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(F.length("value")).cast("bigint").alias("min_length"),
+            F.max(F.length("value")).cast("bigint").alias("max_length"),
+            count_where(_does_not_fit()).alias("unreadable_count"),
         )
-        .selectExpr(f"'{report.name}' AS report", "*")
+        .select(F.lit(report.name).alias("report"), "*")
     )
 
 
 def value_counts(rows: DataFrame, report: Report) -> DataFrame:
     """Every value of the category columns, with its count, its share and the dates between which it occurs."""
-    columns = [column for column in report.columns if column in CATEGORY_COLUMNS]
-    time = readings.clock_time("date_time") if "date_time" in report.columns else "NULL"
-    # Grouping by all the columns first leaves few rows to spread into cells.
-    counts = materialize(
-        rows.selectExpr(*columns, f"date({time}) AS day")
-        .groupBy(*columns)
-        .agg(*named(copies="count(*)", first_date="min(day)", last_date="max(day)"))
-        .selectExpr(_one_row_per_cell(columns), "copies", "first_date", "last_date")
-        .groupBy("column_name", "value")
-        .agg(*named(row_count=ROWS, first_date="min(first_date)", last_date="max(last_date)")),
-        "values",
+    categories = _category_columns(report)
+    time = F.expr(readings.clock_time("date_time")) if "date_time" in report.columns else F.lit(None)
+    combinations = (
+        rows.withColumn("day", time.cast("date"))
+        .groupBy(*categories)
+        .agg(F.count("*").alias("copies"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    sizes = counts.groupBy("column_name").agg(*named(report_rows="sum(row_count)"))
-    return lookup(counts, sizes, ["column_name"], "inner").selectExpr(
-        f"'{report.name}' AS report",
-        "column_name",
-        "value",
-        "row_count",
-        f"{percent('row_count', 'report_rows')} AS share_pct",
-        "first_date",
-        "last_date",
+    report_rows = rows.agg(F.count("*")).scalar()
+    return (
+        _cells(combinations, categories)
+        .groupBy("column_name", "value")
+        .agg(
+            row_count().alias("row_count"),
+            percent(row_count(), report_rows).alias("share_pct"),
+            F.min("first_day").alias("first_date"),
+            F.max("last_day").alias("last_date"),
+        )
+        .select(F.lit(report.name).alias("report"), "*")
     )
 
 
-def _one_row_per_cell(columns: Sequence[str]) -> str:
-    cells = ", ".join(f"'{column}', {column}" for column in columns)
-    return f"stack({len(columns)}, {cells}) AS (column_name, value)"
+def _category_columns(report: Report) -> list[str]:
+    return [column for column in report.columns if column in CATEGORY_COLUMNS]
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per row and column, as `column_name` and `value` beside the remaining columns."""
+    remaining = [column for column in rows.columns if column not in columns]
+    return rows.unpivot(remaining, list(columns), "column_name", "value")
+
+
+def _does_not_fit() -> Column:
+    column, value = F.col("column_name"), F.col("value")
+    return (
+        F.when(value.isNull(), False)
+        .when(column == "date_time", F.expr(readings.clock_time("value")).isNull())
+        .when(column == "amount", F.expr(readings.money("value")).isNull())
+        .when(column == "rates", ~F.expr(rates.is_object("value")))
+        .otherwise(column.isin(*FLAG_COLUMNS) & ~value.isin("TRUE", "FALSE"))
+    )

@@ -1,7 +1,5 @@
 """Each check as a query on a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import derived, staging
@@ -10,13 +8,14 @@ from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS
 from tendermill.storage.scratch import materialize
 from tendermill.storage.store import Store
 
-logger = logging.getLogger(__name__)
-
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all declared tests on the six models. `data_tests.all_passed` gives the result's overall status."""
+    """Run all declared tests on the six models, and count the failures of each.
+
+    The overall status is logged. `data_tests.report_status` returns it, and the command line exits with it.
+    """
     results = materialize(data_tests.run_tests(derived.all_models(spark, data_dir)), "test-results")
-    logger.info("Data tests %s.", "passed" if data_tests.all_passed(results) else "failed")
+    data_tests.report_status(results)
     return results
 
 

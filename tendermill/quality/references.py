@@ -1,103 +1,117 @@
 """How well `external_ref` serves as a key: repeats within a report and matches between the two."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import readings
-from tendermill.functions.expressions import listed, named
-from tendermill.functions.measures import ROWS, count_where
+from tendermill.functions.measures import count_where, row_count
 from tendermill.models.staging import stage_payments
-from tendermill.operators.joins import distinct_references, lookup
+from tendermill.operators.groups import sums, with_empty_groups
+from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced
 from tendermill.operators.repeats import fingerprint
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
+from tendermill.storage.scratch import materialize
 
 PRESENCES = ("both", "acceptance_only", "chargeback_only", "null_reference")
 
-# A reference without outer spaces and with A to Z lowered. `lower` is faster, but right only for ASCII.
-_LOOSE_SPELLING = """if(length(external_ref) = octet_length(external_ref), lower(trim(external_ref)),
-                        translate(trim(external_ref), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))"""
+
+def repeated_references(rows: DataFrame) -> DataFrame:
+    """The non-null references that occur more than once, with their `row_count`."""
+    return referenced(rows).groupBy(REFERENCE).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
+def rows_per_reference(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Per reference, null included, its `acceptance_rows` and `chargeback_rows`. It takes one shuffle and no join."""
+    is_payment = F.col("is_payment")
+    return (
+        payments.select(REFERENCE, F.lit(True).alias("is_payment"))
+        .union(chargebacks.select(REFERENCE, F.lit(False)))
+        .groupBy(REFERENCE)
+        .agg(F.count_if(is_payment).alias("acceptance_rows"), F.count_if(~is_payment).alias("chargeback_rows"))
+    )
 
 
 def duplicates(rows: DataFrame, report: Report) -> DataFrame:
     """The references that a raw report has more than once. `distinct_rows` above 1 marks a conflict."""
+    repeated = materialize(repeated_references(rows), "repeated")
     return (
-        rows.where("external_ref IS NOT NULL")
-        .groupBy("external_ref")
-        .agg(*named(row_count="count(*)", distinct_rows=f"count(DISTINCT {fingerprint(report.columns)})"))
-        .where("row_count > 1")
-        .selectExpr(f"'{report.name}' AS report", "*")
+        lookup(rows.select(REFERENCE, fingerprint(report.columns).alias("content")), repeated, [REFERENCE], "inner")
+        .groupBy(REFERENCE, "row_count")
+        .agg(F.count_distinct("content").alias("distinct_rows"))
+        .select(F.lit(report.name).alias("report"), "*")
     )
 
 
 def overlap(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
     """How many references and rows are in both reports, in only one of them, or without a reference."""
-    presence = """CASE WHEN external_ref IS NULL THEN 'null_reference'
-                       WHEN records = 0 THEN 'acceptance_only'
-                       WHEN payments = 0 THEN 'chargeback_only'
-                       ELSE 'both' END AS presence"""
+    presence = (
+        F.when(F.isnull(REFERENCE), "null_reference")
+        .when(F.col("chargeback_rows") == 0, "acceptance_only")
+        .when(F.col("acceptance_rows") == 0, "chargeback_only")
+        .otherwise("both")
+    )
+    references = rows_per_reference(acceptance, chargeback).withColumn("presence", presence)
     return (
-        acceptance.selectExpr("external_ref", "true AS is_payment")
-        .union(chargeback.selectExpr("external_ref", "false"))
-        .groupBy("external_ref")
-        .agg(*named(payments="count_if(is_payment)", records="count_if(NOT is_payment)"))
-        .selectExpr("*", presence)
-        .unionByName(listed(acceptance.sparkSession, "presence", PRESENCES), allowMissingColumns=True)
+        with_empty_groups(references, "presence", PRESENCES)
         .groupBy("presence")
-        .agg(
-            *named(
-                reference_count="count(external_ref)",
-                acceptance_rows="coalesce(sum(payments), 0)",
-                chargeback_rows="coalesce(sum(records), 0)",
-            )
-        )
+        .agg(F.count(REFERENCE).alias("reference_count"), *sums("acceptance_rows", "chargeback_rows"))
     )
 
 
 def orphans(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The chargeback records without a payment, with the payments whose reference differs only in spelling."""
-    known = distinct_references(payments)
-    spellings = known.groupBy(*named(loose=_LOOSE_SPELLING)).agg(
-        *named(matches="count(*)", suggested_ref="min(external_ref)")
-    )
-    unmatched = lookup(chargebacks, known.hint("merge"), ["external_ref"], "anti")
-    return lookup(unmatched.selectExpr("*", f"{_LOOSE_SPELLING} AS loose"), spellings.hint("merge"), ["loose"]).selectExpr(
-        *chargebacks.columns, "coalesce(matches, 0) AS near_matches", "suggested_ref"
+    unpaid = rows_per_reference(referenced(payments), chargebacks).where("acceptance_rows = 0")
+    unmatched = materialize(unpaid.select(REFERENCE, _loose_spelling().alias("loose")), "unmatched")
+    spelled = referenced(payments).withColumn("loose", _loose_spelling())
+    similar = lookup(spelled, unmatched.select("loose").distinct(), ["loose"], "semi")
+    suggestions = (
+        distinct_references(similar)
+        .groupBy(_loose_spelling().alias("loose"))
+        .agg(F.count("*").alias("near_matches"), F.min(REFERENCE).alias("suggested_ref"))
     )
+    explained = lookup(unmatched, suggestions, ["loose"]).drop("loose").fillna(0, ["near_matches"])
+    return lookup(chargebacks, materialize(explained, "orphans"), [REFERENCE], "inner")
 
 
 def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
     """Per country, transactions and net revenue as reported, and as they would be without repeated raw rows."""
-    marked = acceptance.selectExpr("*", f"{fingerprint(ACCEPTANCE.columns)} AS fingerprint")
+    revenue, copies = F.col("revenue"), F.col("copies")
     distinct_payments = (
-        stage_payments(marked, keep=["fingerprint"])
-        .groupBy("fingerprint", "external_ref", "country", *named(revenue="if(state = 'ACCEPTED', amount_usd, NULL)"))
-        .agg(*named(copies="count(*)"))
+        stage_payments(acceptance.withColumn("content", fingerprint(ACCEPTANCE.columns)), keep=["content"])
+        .withColumn("revenue", F.when(F.col("state") == "ACCEPTED", F.col("amount_usd")))
+        .groupBy("content", REFERENCE, "country", "revenue")
+        .agg(F.count("*").alias("copies"))
     )
-    undisputed = f"NOT {readings.flag('chargeback')}"
-    record_counts = {
-        "records": ROWS,
-        "undisputed": count_where(undisputed),
-        "distinct_records": "count(*)",
-        "distinct_undisputed": f"count_if({undisputed})",
-    }
-    records = (
-        chargeback.where("external_ref IS NOT NULL")
+    undisputed = ~F.expr(readings.flag("chargeback"))
+    record_counts = (
+        referenced(chargeback)
         .groupBy(*CHARGEBACK.columns)
-        .agg(*named(copies="count(*)"))
-        .groupBy("external_ref")
-        .agg(*named(**record_counts))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(REFERENCE)
+        .agg(
+            row_count().alias("records"),
+            count_where(undisputed).alias("undisputed"),
+            F.count("*").alias("distinct_records"),
+            F.count_if(undisputed).alias("distinct_undisputed"),
+        )
     )
-    # A payment without a record is one undisputed transaction.
+    # With a single undisputed record or none at all, a payment is one undisputed transaction.
     return (
-        lookup(distinct_payments, records.hint("merge"), ["external_ref"])
-        .fillna(1, list(record_counts))
+        lookup(distinct_payments, record_counts.where("records > 1 OR undisputed = 0"), [REFERENCE])
+        .fillna(1, ["records", "undisputed", "distinct_records", "distinct_undisputed"])
         .groupBy("country")
         .agg(
-            *named(
-                payment_rows=ROWS,
-                transactions="sum(copies * records)",
-                deduplicated_transactions="sum(distinct_records)",
-                net_revenue_usd="coalesce(sum(revenue * copies * undisputed), 0)",
-                deduplicated_net_revenue_usd="coalesce(sum(revenue * distinct_undisputed), 0)",
-            )
+            row_count().alias("payment_rows"),
+            F.sum(copies * F.col("records")).alias("transactions"),
+            F.sum("distinct_records").alias("deduplicated_transactions"),
+            F.zeroifnull(F.sum(revenue * copies * F.col("undisputed"))).alias("net_revenue_usd"),
+            F.zeroifnull(F.sum(revenue * F.col("distinct_undisputed"))).alias("deduplicated_net_revenue_usd"),
         )
     )
+
+
+def _loose_spelling() -> Column:
+    """The reference without outer spaces, and with A to Z but no other letters lowered."""
+    return F.translate(F.trim(REFERENCE), ascii_uppercase, ascii_lowercase)

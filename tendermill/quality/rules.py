@@ -1,74 +1,92 @@
 """Business rules on single payments and transactions."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.functions import rates
-from tendermill.functions.expressions import literals, named
-from tendermill.models.staging import STATES, stage_payments
-from tendermill.models.transactions import only_disputed, transactions
-from tendermill.operators.joins import lookup
+from tendermill.models.staging import STATES, own_rate, stage_payments, with_conversion
+from tendermill.models.transactions import charged_back
+from tendermill.operators.joins import REFERENCE, lookup
+from tendermill.operators.repeats import repeat_rows
+from tendermill.quality.references import repeated_references
 from tendermill.sources.reports import ACCEPTANCE
+from tendermill.storage.scratch import materialize
 from tendermill.storage.store import Draft
 
 CLEAN = "clean_payments"
 QUARANTINE = "quarantined_payments"
 
-# What can be wrong with a staged payment on its own. A null state is not a fault.
-FAULTS = {
-    "null_reference": "external_ref IS NULL",
-    "no_timestamp": "transaction_timestamp IS NULL",
-    "no_usd_amount": "amount_usd IS NULL",
-    "unexpected_state": f"(state NOT IN ({literals(STATES)})) IS TRUE",
-}
+
+def payment_faults() -> dict[str, Column]:
+    """What can be wrong with a staged payment on its own, as flags that are never null. A null state passes."""
+    return {
+        "null_reference": F.isnull(REFERENCE),
+        "no_timestamp": F.isnull("transaction_timestamp"),
+        "no_usd_amount": F.isnull("amount_usd"),
+        "unexpected_state": F.isnotnull("state") & ~F.col("state").isin(*STATES),
+    }
 
 
 def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     """Replace two tables: the sound payments, staged, and all others, raw and with a flag for each fault."""
-    repeated = draft.hold(
-        report.where("external_ref IS NOT NULL")
-        .groupBy("external_ref")
-        .agg(*named(is_repeated="count(*) > 1"))
-        .where("is_repeated")
-    )
-    marked = lookup(report, repeated, ["external_ref"]).selectExpr("*", f"struct({', '.join(ACCEPTANCE.columns)}) AS raw")
-    staged = stage_payments(marked, keep=("raw", "is_repeated"))
-    faults = {"null_reference": FAULTS["null_reference"], "repeated_reference": "is_repeated IS TRUE", **FAULTS}
-    judged = staged.select("*", *named(**faults)).selectExpr(
-        *staged.columns[2:], f"if({' OR '.join(faults)}, struct(raw.*, {', '.join(faults)}), NULL) AS failed"
-    )
+    repeated = draft.hold(repeated_references(report))
+    marked = lookup(report, repeated, [REFERENCE]).withColumn("raw", F.struct(*ACCEPTANCE.columns))
+    staged = stage_payments(marked, keep=("raw", "row_count"))
+    staged_columns = staged.drop("raw", "row_count").columns
+
+    faults = payment_faults()
+    flags = {"null_reference": faults.pop("null_reference"), "repeated_reference": F.isnotnull("row_count"), **faults}
+    failure = F.when(reduce(or_, map(F.col, flags)), F.struct("raw.*", *flags))
     draft.drop(CLEAN, QUARANTINE)
-    destination = f"if(failed IS NULL, '{CLEAN}', '{QUARANTINE}')"
-    draft.append_split(judged, destination, {CLEAN: staged.columns[2:], QUARANTINE: ["failed"]})
-    draft.replace(QUARANTINE, draft.read(QUARANTINE).select("failed.*"))
+    draft.append_split(
+        staged.withColumns(flags).select(*staged_columns, failure.alias("failure")),
+        destination=F.when(F.isnull("failure"), CLEAN).otherwise(QUARANTINE),
+        columns={CLEAN: staged_columns, QUARANTINE: ["failure"]},
+    )
+    # Raw and staged columns share names, so the one pass wrote the few failing rows as a struct.
+    draft.replace(QUARANTINE, draft.read(QUARANTINE).select("failure.*"))
 
 
 def unaccepted_chargebacks(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The transactions that were charged back without having been accepted."""
-    return transactions(*only_disputed(payments.where("NOT state <=> 'ACCEPTED'"), chargebacks)).select(
-        "external_ref", "transaction_date", "country", "currency", "state", "amount_usd"
-    )
+    offending = charged_back(payments, chargebacks).where("NOT is_accepted")
+    return _listing(offending, "state", "amount_usd")
 
 
 def net_above_gross(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The transactions with more net than gross revenue. The two differ only after a chargeback."""
-    return (
-        transactions(*only_disputed(payments, chargebacks))
-        .where("net_revenue_usd > gross_revenue_usd")
-        .select("external_ref", "transaction_date", "country", "currency", "amount", "gross_revenue_usd", "net_revenue_usd")
-    )
+    offending = charged_back(payments, chargebacks).where("net_revenue_usd > gross_revenue_usd")
+    return _listing(offending, "amount", "gross_revenue_usd", "net_revenue_usd")
 
 
 def rate_findings(payments: DataFrame) -> DataFrame:
     """Per currency, how many payments have each kind of problem with their exchange rate, or none."""
-    finding = f"""
-        CASE WHEN own_rate > 0 THEN 'ok'
-             WHEN own_rate = 0 THEN 'zero_rate'
-             WHEN own_rate < 0 THEN 'negative_rate'
-             WHEN NOT {rates.is_object("exchange_rates")} THEN 'unreadable_rates'
-             WHEN currency IN ({literals(rates.CURRENCIES)}) THEN 'missing_rate'
-             ELSE 'unsupported_currency' END"""
+    # Payments close in time carry the same sheet, which is read once per currency, to convert one unit.
+    per_sheet = payments.groupBy("currency", "exchange_rates").agg(
+        F.count("*").alias("payments"), F.count("amount").alias("with_amount"), F.lit(1).alias("amount")
+    )
+    rate = F.col("own_rate")
+    finding = (
+        F.when(rate > 0, "ok")
+        .when(rate == 0, "zero_rate")
+        .when(rate < 0, "negative_rate")
+        .when(~F.expr(rates.is_object("exchange_rates")), "unreadable_rates")
+        .when(F.col("currency").isin(*rates.CURRENCIES), "missing_rate")
+        .otherwise("unsupported_currency")
+    )
+    converted = F.when(F.isnull("amount_usd"), 0).otherwise(F.col("with_amount"))
     return (
-        payments.selectExpr("*", f"{rates.staged_rate('currency')} AS own_rate")
-        .groupBy("currency", *named(finding=finding))
-        .agg(*named(payments="count(*)", without_usd_amount="count(*) - count(amount_usd)"))
+        with_conversion(per_sheet)
+        .withColumn("own_rate", own_rate())
+        .groupBy("currency", finding.alias("finding"))
+        .agg(F.sum("payments").alias("payments"), F.sum(F.col("payments") - converted).alias("without_usd_amount"))
     )
+
+
+def _listing(weighted: DataFrame, *details: str) -> DataFrame:
+    """One row per transaction, with what identifies it and the `details` that show the fault."""
+    rows = weighted.select(REFERENCE, "transaction_date", "country", "currency", *details, "copies")
+    return repeat_rows(materialize(rows, "offending")).drop("copy")

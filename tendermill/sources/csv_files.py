@@ -1,23 +1,25 @@
 """The processor's CSV exports: a header, then one record per line.
 
 Spark's CSV reader repairs or drops what it cannot parse, such as an unclosed quote or a line of
-spaces. A payment must not be guessed at, so the files are read as text and split by a strict pattern.
-Large files are still read in parallel splits, and compressed ones are unpacked.
+spaces. A payment must not be guessed at, so the files are read as text and split into the report's
+declared columns by a strict pattern. Large files are still read in parallel splits, and compressed
+ones are unpacked.
 
 An export in the landing folder is a file, or a folder of parts that each have a header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import named
 from tendermill.operators.joins import lookup
+from tendermill.session import default_settings
 from tendermill.sources.reports import MAX_BYTES_PER_BATCH, Report
 from tendermill.storage.files import Location
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("value", "_metadata.file_path", "_metadata.file_block_start = 0 AS in_first_split")
-# Directly over a file scan, this numbers a line the same way each time the files are read.
-_POSITION = "monotonically_increasing_id() AS position"
 # The next field and its comma: quoted with inner quotes doubled, or free of commas and quotes.
 _FIELD = r'\G("[^"]*(?:""[^"]*)*+"|[^,"]*),'
 
@@ -33,15 +35,23 @@ def stream_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_BYTES_PE
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
+def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which files are split into tasks the same way each time, even if executors come and go.
+
+    `find_headers` and `parse_lines` must run in one such block, as both number the lines by task.
+    """
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def find_headers(lines: DataFrame, folder: str) -> DataFrame:
     """One row per file: the name of its export and the position of its first line, whatever that says."""
     depth = Location(lines.sparkSession, folder).depth()
-    export = rf"regexp_extract(file_path, r'\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)', 1)"
+    name_below_folder = F.regexp_extract("file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     return (
-        lines.selectExpr("*", _POSITION)
+        _numbered(lines)
         .groupBy("file_path")
-        .agg(*named(header_position="min(if(in_first_split, position, NULL))"))
-        .selectExpr("*", f"url_decode(replace({export}, '+', '%2B')) AS file_name")
+        .agg(F.min(F.when(F.col("in_first_split"), F.col("position"))).alias("header_position"))
+        .withColumn("file_name", F.url_decode(F.replace(name_below_folder, F.lit("+"), F.lit("%2B"))))
     )
 
 
@@ -51,23 +61,26 @@ def parse_lines(lines: DataFrame, headers: DataFrame, report: Report) -> DataFra
     A line of exactly the report's fields gives their text verbatim, an empty one as null. Any other
     line gives nulls, and its text in `rejected_line`.
     """
-    # The line is well formed if the fields reach the appended line feed in exactly the right number.
-    fields = rf"regexp_extract_all(concat(line, ',\n,'), r'{_FIELD}', 1)"
-    well_formed = rf"get(fields, {len(report.columns)}) <=> '\n'"
+    # A line feed is appended as a last field. The line is well formed if that comes out in the right place.
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",\n,")), F.lit(_FIELD), 1)
+    well_formed = F.equal_null(F.get("fields", len(report.columns)), F.lit("\n"))
     values = (
-        f"if(well_formed, {_unquoted(f'fields[{index}]')}, NULL) AS {column}"
+        F.when(well_formed, _unquoted(F.get("fields", index))).alias(column)
         for index, column in enumerate(report.columns)
     )
     return (
-        lookup(lines.selectExpr("*", _POSITION), headers, ["file_path"], "inner")
-        .where(r"position != header_position AND value NOT IN ('', '\r')")
-        .selectExpr("file_name", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-        .selectExpr("*", f"{fields} AS fields")
-        .selectExpr("*", f"{well_formed} AS well_formed")
-        .selectExpr("file_name", *values, "if(well_formed, NULL, line) AS rejected_line")
+        lookup(_numbered(lines), headers, ["file_path"])
+        .where(r"NOT position <=> header_position AND value NOT IN ('', '\r')")
+        .selectExpr("file_name", r"if(endswith(value, '\r'), substring_index(value || '\n', '\r\n', 1), value) AS line")
+        .withColumn("fields", fields)
+        .select("file_name", *values, F.when(~well_formed, F.col("line")).alias("rejected_line"))
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -26,13 +26,16 @@ class Report:
 
     @property
     def schema(self) -> str:
+        """The declared schema of the report."""
         return ", ".join(f"{column} string" for column in self.columns)
 
     @property
     def feed_schema(self) -> str:
+        """The declared schema of a feed message."""
         return f"update_id bigint, delivered_at timestamp_ntz, {self.schema}"
 
     def path(self, data_dir: str) -> str:
+        """Where the report lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:

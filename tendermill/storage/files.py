@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,7 @@ class Location:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
+        """The content of this file, which must be small."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,14 +57,11 @@ class Location:
             self._files.delete(unfinished, False)
             raise FileExistsError(str(self))
 
-    def create_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def new_folder(self, label: str) -> OwnFolder:
         """A subfolder under a name that nobody has used."""
         return OwnFolder(self, label)
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus((self / pattern)._path) or []
 
 
@@ -73,8 +73,10 @@ class OwnFolder(Location):
         super().__init__(parent._spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder and what it holds."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self.create_folder()
+        """Create the folder, and have it removed when the application ends."""
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that a job changes together or not at all.
+"""Publishing Parquet tables so that a job changes several of them together or not at all.
 
 Spark writes every result into a new subfolder of `data/`. When all are written, one small file in
 `manifests/` names the subfolders that now make up each table, and the batches applied so far.
@@ -11,10 +11,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.functions.expressions import named
 from tendermill.operators.joins import lookup
 from tendermill.storage.files import Location, OwnFolder
 from tendermill.storage.scratch import scratch_folder
@@ -22,15 +22,23 @@ from tendermill.storage.scratch import scratch_folder
 # What a batch of input brings: for each named source, a number that grows as more of it is applied.
 Batch = Mapping[str, int]
 
+# Once a table has this many patches, the next write folds them together, so that reads stay cheap.
+MAX_PATCHES = 16
+
 
 @dataclass
 class _Table:
-    """The rows of `folders`, where each of `patches` in turn replaces the rows of the keys it holds."""
+    """The rows of `folders`, overlaid with each of `patches` in turn.
+
+    A patch replaces the rows of the `key` values that it holds or, in a table without a key, the rows
+    that meet its entry in `conditions`.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    conditions: list[str] = field(default_factory=list)
     cluster_by: str | None = None
 
 
@@ -49,11 +57,24 @@ class Snapshot:
 
     @property
     def tables(self) -> list[str]:
+        """The names of all tables."""
         return list(self._tables)
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether every source of the batch has been applied at least that far."""
         return all(self.batches.get(source, -1) >= progress for source, progress in batch.items())
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows."""
+        table = self._table(name)
+        if table.key:
+            return self._newest_per_key(table, table.folders + table.patches).drop("_patch")
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(schema, table.folders)
+        for patch, condition in zip(table.patches, table.conditions):
+            rows = rows.where(f"({condition}) IS NOT TRUE").union(self._scan(schema, [patch]))
+        return rows
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
         table = self._table(name)
@@ -63,22 +84,10 @@ class Snapshot:
         """One path under which any Parquet reader finds exactly the table's rows."""
         table = self._table(name)
         if table.patches:
-            raise ValueError(f"Table {name} has upserts, which a plain reader would not apply. Compact it first.")
+            raise ValueError(f"Table {name} has patches, which a plain reader would not apply. Compact it first.")
         folders = ",".join(table.folders)
         return f"{self._data}/{folders}" if len(table.folders) == 1 else f"{self._data}/{{{folders}}}"
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        table = self._table(name)
-        schema = StructType.fromJson(table.schema)
-        if not table.patches:
-            return self._scan(schema, table.folders)
-        columns = schema.fieldNames()
-        schema = schema.add("_patch", "integer").add("_removed", "boolean")
-        rows = self._scan(schema, table.folders + table.patches).where("_removed IS NULL")
-        newest = self._scan(schema, table.patches).groupBy(*table.key).agg(*named(_newest="max(_patch)"))
-        return lookup(rows, newest, table.key).where("_patch <=> _newest").select(*columns)
-
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses. They can be expired while no job or older reader is running."""
         used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders + table.patches}
@@ -93,6 +102,13 @@ class Snapshot:
         data = str(self._data)
         return self._spark.read.schema(schema).parquet(*(f"{data}/{folder}" for folder in folders))
 
+    def _newest_per_key(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in `folders` that no later patch replaces. Patches number their rows in column `_patch`."""
+        schema = StructType.fromJson(table.schema).add("_patch", "integer")
+        newest = self._scan(schema, table.patches).groupBy(*table.key).agg(F.max("_patch").alias("_newest"))
+        rows = lookup(self._scan(schema, folders), newest, table.key)
+        return rows.where(F.equal_null("_patch", "_newest")).drop("_newest")
+
 
 class Draft(Snapshot):
     """Changes under way, which only the draft itself can read. Each write returns the rows as written."""
@@ -110,42 +126,52 @@ class Draft(Snapshot):
         self._tables[name] = _Table(rows.schema.jsonValue(), [folder], cluster_by=cluster_by)
         return self._scan(rows.schema, [folder])
 
+    def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
+        """Replace the stored rows that meet a SQL condition with those of `rows` that meet it."""
+        table = self._patchable(name, rows.schema, key=[])
+        if len(table.patches) >= MAX_PATCHES:
+            self.compact(name)
+            table = self._table(name)
+        folder = self._write(name, rows.where(condition)).name
+        table.patches.append(folder)
+        table.conditions.append(condition)
+        return self._scan(rows.schema, [folder])
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace all stored rows of the keys that occur in `rows`, or start the table. Null is a key too."""
+        if name not in self._tables:
+            return self.replace(name, rows)
+        table = self._patchable(name, rows.schema, key=list(key))
+        if len(table.patches) >= MAX_PATCHES:
+            folded = self._newest_per_key(table, table.patches).withColumn("_patch", F.lit(0))
+            table.patches = [self._write(name, folded).name]
+        folder = self._write(name, rows.withColumn("_patch", F.lit(len(table.patches)))).name
+        table.patches.append(folder)
+        table.key = list(key)
+        return self._scan(rows.schema, [folder])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, or start it with them."""
         folder = self._write(name, rows).name
-        self._add(name, rows.schema, folder)
+        self._add_folder(name, rows.schema, folder)
         return self._scan(rows.schema, [folder])
 
-    def append_split(self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-        """In one pass, append each row to the table named by SQL expression `destination`.
+    def append_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """In one pass, append each row to the table named by `destination`.
 
         `columns` maps every such table to the columns that it keeps.
         """
-        folder = self._write("split", rows.selectExpr("*", f"{destination} AS destination"), ["destination"])
+        folder = self._write("split", rows.withColumn("destination", destination), ["destination"])
         for name, kept in columns.items():
             part, share = f"destination={name}", rows.select(*kept)
             if not folder.names(part):
                 share.limit(0).write.parquet(f"{folder}/{part}")
-            self._add(name, share.schema, f"{folder.name}/{part}")
+            self._add_folder(name, share.schema, f"{folder.name}/{part}")
         return self._scan(rows.schema, [f"{folder.name}/destination={name}" for name in columns])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> DataFrame:
-        """Replace all stored rows of the keys that occur in `rows` or `cleared`; null is a key too.
-
-        Only the new rows are written. Reads overlay them on the older ones until the table is compacted.
-        """
-        if name not in self._tables:
-            return self.replace(name, rows)
-        table = self._checked(name, rows.schema)
-        if table.patches and table.key != list(key):
-            raise ValueError(f"Table {name} is keyed by {table.key}, not by {list(key)}.")
-        patch = rows.selectExpr("*", "boolean(NULL) AS _removed")
-        if cleared is not None:
-            patch = patch.unionByName(cleared.selectExpr(*key, "true AS _removed"), allowMissingColumns=True)
-        folder = self._write(name, patch.selectExpr("*", f"{len(table.patches)} AS _patch")).name
-        table.key = list(key)
-        table.patches.append(folder)
-        return self._scan(patch.schema, [folder]).where("_removed IS NULL").drop("_removed")
+    def compact(self, name: str) -> None:
+        """Rewrite a table into one folder without patches."""
+        self.replace(name, self.read(name), self._table(name).cluster_by)
 
     def drop(self, *names: str) -> None:
         """Take tables, where they exist, off the list. Their files stay."""
@@ -158,37 +184,45 @@ class Draft(Snapshot):
         self._held.append(folder)
         return self._scan(rows.schema, [folder.name])
 
+    def publish(self) -> None:
+        """Make all changes visible at once. Raises FileExistsError if another writer has published meanwhile."""
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        manifest = {"version": self.version + 1, "batches": self.batches, "tables": tables}
+        (self._manifests / f"{self.version + 1:010d}.json").create_text(json.dumps(manifest))
+        for folder in self._held:
+            folder.remove()
+
+    def discard(self) -> None:
+        """Remove what this draft has written."""
+        for folder in self._written:
+            folder.remove()
+
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> OwnFolder:
         folder = self._data.new_folder(f"{self.version + 1:010d}-{label}")
         self._written.append(folder)
         rows.write.parquet(str(folder), partitionBy=partition_by)
         return folder
 
-    def _add(self, name: str, schema: StructType, folder: str) -> None:
+    def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
         self._tables.setdefault(name, _Table(schema.jsonValue()))
-        table = self._checked(name, schema)
+        table = self._with_schema(name, schema)
         if table.patches:
-            raise ValueError(f"Table {name} has upserts, which could hide appended rows. Compact it first.")
+            raise ValueError(f"Table {name} has patches, which could hide appended rows. Compact it first.")
         table.folders.append(folder)
 
-    def _checked(self, name: str, schema: StructType) -> _Table:
-        table = self._tables[name]
+    def _patchable(self, name: str, schema: StructType, key: list[str]) -> _Table:
+        table = self._with_schema(name, schema)
+        if table.patches and table.key != key:
+            raise ValueError(f"Table {name} is patched by {table.key or 'condition'}. Compact it first.")
+        return table
+
+    def _with_schema(self, name: str, schema: StructType) -> _Table:
+        table = self._table(name)
         stored = StructType.fromJson(table.schema)
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
         return table
 
-    def _publish(self) -> None:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = {"version": self.version + 1, "batches": self.batches, "tables": tables}
-        (self._manifests / f"{self.version + 1:010d}.json").create_text(json.dumps(manifest))
-        for folder in self._held:
-            folder.remove()
-
-    def _discard(self) -> None:
-        for folder in self._written:
-            folder.remove()
-
 
 class Store:
     """The tables under `path`. Without a path they go to scratch space and last for the application."""
@@ -202,32 +236,37 @@ class Store:
         return Snapshot(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows as published now."""
         return self.snapshot().read(name)
 
     def has_table(self, name: str) -> bool:
+        """Whether a table of that name is published."""
         return name in self.snapshot().tables
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether the batch is recorded as applied."""
         return self.snapshot().has_applied(batch)
 
     @contextmanager
     def update(self, batch: Batch | None = None) -> Iterator[Draft]:
-        """Publish the block's changes, and record `batch` as applied, if the block ends without error.
-
-        Raises FileExistsError if another writer has published in the meantime.
-        """
+        """Publish the block's changes, and record `batch` as applied, if the block ends without error."""
         draft = Draft(self.spark, self.root)
         try:
             yield draft
         except Exception:
-            draft._discard()
+            draft.discard()
             raise
         draft.batches.update(batch or {})
-        draft._publish()
+        draft.publish()
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in full, and return it as stored."""
+        with self.update() as draft:
+            return draft.replace(name, rows)
 
     def compact(self) -> None:
-        """Rewrite each table that appends or upserts have spread over several folders into one."""
+        """Rewrite each table that appends or patches have spread over several folders into one."""
         with self.update() as draft:
             for name in draft.tables:
                 if len(draft.paths(name)) > 1:
-                    draft.replace(name, draft.read(name), draft._table(name).cluster_by)
+                    draft.compact(name)

@@ -3,18 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions import readings
-from tendermill.functions.expressions import named
 from tendermill.models import ledger
 from tendermill.models.ledger import LEDGER
 from tendermill.models.staging import stage_chargebacks, stage_payments
+from tendermill.models.transactions import record_counts
+from tendermill.operators.groups import sums
 from tendermill.operators.repeats import repeat_rows
-from tendermill.operators.upserts import KEY
+from tendermill.plans.incremental import revise_ledger
 from tendermill.plans.load import append_lines
 from tendermill.plans.merge import quarantine_unreferenced
-from tendermill.quality.rules import FAULTS
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, REPORTS
+from tendermill.quality.rules import payment_faults
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, Report
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import run_stream
 
@@ -27,36 +28,35 @@ def load_files(lines: DataFrame, folder: str, store: Store, every: str | None =
     """Append acceptance files to the raw table as they land in `folder`, and return the ledger per file."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        written = append_lines(draft, ACCEPTANCE, batch, folder)
-        entries = written.selectExpr(
-            "file_name",
-            "bigint(rejected_line IS NULL) AS loaded_rows",
-            "bigint(rejected_line IS NOT NULL) AS rejected_rows",
-            f"date({readings.clock_time('date_time')}) AS first_date",
+        written = stage_payments(append_lines(draft, ACCEPTANCE, batch, folder), keep=("file_name", "rejected_line"))
+        entries = written.groupBy("file_name").agg(
+            F.count_if(F.isnull("rejected_line")).alias("loaded_rows"),
+            F.count("rejected_line").alias("rejected_rows"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
         )
-        draft.append(FILE_LEDGER, _per_file(entries.selectExpr("*", "first_date AS last_date")))
+        draft.append(FILE_LEDGER, entries)
 
     run_stream("report-files", lines, store, apply_batch, every)
     # The parts of one export may have come in different batches.
-    return _per_file(store.read(FILE_LEDGER))
+    period = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return store.read(FILE_LEDGER).groupBy("file_name").agg(*sums("loaded_rows", "rejected_rows"), *period)
 
 
 def stage_messages(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
-    """Stage each payment message once. An unusable one is set aside with its raw text and its `reasons`."""
-    messages = feed.dropDuplicates(["update_id"]).selectExpr("*", f"struct({', '.join(ACCEPTANCE.columns)}) AS raw")
-    staged = stage_payments(messages, keep=("raw", *MESSAGE_COLUMNS))
-    columns = staged.drop("raw").columns
-    reasons = ", ".join(f"if({fault}, '{reason}', NULL)" for reason, fault in FAULTS.items())
-    judged = staged.selectExpr("*", f"concat_ws(', ', {reasons}) AS reasons").selectExpr(
-        *columns, "reasons", "if(reasons = '', NULL, raw) AS message"
-    )
+    """Stage each payment message once. An unusable one is set aside with its raw `message` and its `reasons`."""
+    messages = feed.dropDuplicates(["update_id"]).withColumn("message", F.struct(*ACCEPTANCE.columns))
+    staged = stage_payments(messages, keep=("message", *MESSAGE_COLUMNS))
+    reasons = F.concat_ws(", ", *(F.when(fault, reason) for reason, fault in payment_faults().items()))
+    is_unusable = F.col("reasons") != ""
+    judged = staged.withColumn("reasons", reasons).withColumn("message", F.when(is_unusable, F.col("message")))
+    columns = {
+        STAGED_MESSAGES: staged.drop("message").columns,
+        UNUSABLE_MESSAGES: [*MESSAGE_COLUMNS, "reasons", "message"],
+    }
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.append_split(
-            batch,
-            f"if(reasons = '', '{STAGED_MESSAGES}', '{UNUSABLE_MESSAGES}')",
-            {STAGED_MESSAGES: columns, UNUSABLE_MESSAGES: [*MESSAGE_COLUMNS, "reasons", "message"]},
-        )
+        draft.append_split(batch, F.when(is_unusable, UNUSABLE_MESSAGES).otherwise(STAGED_MESSAGES), columns)
 
     run_stream("stage-payments", judged, store, apply_batch, every)
     return store.read(STAGED_MESSAGES)
@@ -73,43 +73,37 @@ def follow_both_feeds(
 
     Updates without a reference are quarantined.
     """
-    tagged = (feed.selectExpr("*", f"'{report.feed}' AS feed") for report, feed in zip(REPORTS, feeds))
+    payment_feed, chargeback_feed = feeds
+    both = payment_feed.withColumn("feed", F.lit(ACCEPTANCE.feed)).unionByName(
+        chargeback_feed.withColumn("feed", F.lit(CHARGEBACK.feed)), allowMissingColumns=True
+    )
+
+    def take_updates(draft: Draft, batch: DataFrame, report: Report) -> DataFrame:
+        updates = batch.where(F.col("feed") == report.feed).select(*MESSAGE_COLUMNS, *report.columns)
+        quarantine_unreferenced(draft, report, updates)
+        return updates
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        updates = {each: batch.where(f"feed = '{each.feed}'").select(*MESSAGE_COLUMNS, *each.columns) for each in REPORTS}
-        for report, messages in updates.items():
-            quarantine_unreferenced(draft, report, messages)
         apply_updates(
             draft,
-            stage_payments(updates[ACCEPTANCE], keep=MESSAGE_COLUMNS),
-            stage_chargebacks(updates[CHARGEBACK], keep=MESSAGE_COLUMNS),
+            stage_payments(take_updates(draft, batch, ACCEPTANCE), keep=MESSAGE_COLUMNS),
+            stage_chargebacks(take_updates(draft, batch, CHARGEBACK), keep=MESSAGE_COLUMNS),
         )
 
-    run_stream(name, DataFrame.unionByName(*tagged, allowMissingColumns=True), store, apply_batch, every)
+    run_stream(name, both, store, apply_batch, every)
 
 
 def follow_transactions(
     staged: tuple[DataFrame, DataFrame], feeds: tuple[DataFrame, DataFrame], store: Store, every: str | None = None
 ) -> DataFrame:
     """Keep the transactions of the two staged reports current from both feeds, and return them row by row."""
+    payments, chargebacks = staged
     if not store.has_table(LEDGER):
-        with store.update() as draft:
-            draft.replace(LEDGER, ledger.from_reports(*staged))
+        store.replace(LEDGER, ledger.from_reports(payments, record_counts(chargebacks).hint("merge")))
+    follow_both_feeds("transactions", feeds, store, revise_ledger, every)
+    return stored_transactions(store)
 
-    def revise(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> None:
-        competing = draft.hold(ledger.candidates(draft.read(LEDGER), payment_updates, chargeback_updates))
-        draft.upsert(LEDGER, ledger.revised(competing), KEY)
 
-    follow_both_feeds("transactions", feeds, store, revise, every)
+def stored_transactions(store: Store) -> DataFrame:
+    """The transactions that `follow_transactions` keeps in a store, as they stand now."""
     return repeat_rows(ledger.as_weighted(store.read(LEDGER))).drop("copy")
-
-
-def _per_file(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("file_name").agg(
-        *named(
-            loaded_rows="sum(loaded_rows)",
-            rejected_rows="sum(rejected_rows)",
-            first_date="min(first_date)",
-            last_date="max(last_date)",
-        )
-    )

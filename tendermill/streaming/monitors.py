@@ -1,17 +1,17 @@
 """Streams that watch the feeds: hourly acceptance, decline alerts and overdue chargeback records.
 
-Each is a stateful aggregation whose changed rows are upserted into a stored table.
+Each is a stateful aggregation whose changed rows revise a stored table.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.analyses.feeds import LAG_SECONDS, LATE_SECONDS
-from tendermill.functions.expressions import literal, named
+from tendermill.analyses.feeds import LATE_SECONDS, lag_seconds
 from tendermill.functions.measures import percent
 from tendermill.models.staging import stage_payments
-from tendermill.operators.joins import lookup
-from tendermill.operators.upserts import KEY
+from tendermill.operators.joins import REFERENCE, lookup, referenced, without_reference_in
 from tendermill.sources.reports import MESSAGE_COLUMNS
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import run_stream
@@ -24,42 +24,40 @@ FEED_CLOCK = "feed_clock"
 
 def watch_hourly_acceptance(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Acceptance and revenue per hour of payment. Late messages are counted, but kept out of the figures."""
-    accepted = "timely AND state = 'ACCEPTED'"
+    timely = F.col("timely")
+    accepted, declined = (timely & (F.col("state") == state) for state in ("ACCEPTED", "DECLINED"))
     hours = (
-        _timed_messages(feed, "state", "amount_usd", f"{LAG_SECONDS} <= {LATE_SECONDS} AS timely")
+        _timed_messages(feed, "state", "amount_usd", (lag_seconds() <= LATE_SECONDS).alias("timely"))
         .groupBy(F.window("transaction_timestamp", "1 hour"))
         .agg(
-            *named(
-                timely_messages="count_if(timely)",
-                late_messages="count_if(NOT timely)",
-                accepted=f"count_if({accepted})",
-                declined="count_if(timely AND state = 'DECLINED')",
-                gross_revenue_usd=f"coalesce(sum(if({accepted}, amount_usd, NULL)), 0)",
-            )
-        )
-        .selectExpr(
-            "window.start AS hour_start",
-            "* EXCEPT (window)",
-            f"{percent('accepted', 'timely_messages')} AS acceptance_rate_pct",
+            F.col("window.start").alias("hour_start"),
+            F.count_if(timely).alias("timely_messages"),
+            F.count_if(~timely).alias("late_messages"),
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(declined).alias("declined"),
+            F.zeroifnull(F.sum(F.when(accepted, F.col("amount_usd")))).alias("gross_revenue_usd"),
         )
+        .withColumn("acceptance_rate_pct", percent("accepted", "timely_messages"))
+        .drop("window")
     )
     return _keep_current(hours, store, HOURLY_ACCEPTANCE, ["hour_start"], every)
 
 
 def watch_declines(feed: DataFrame, store: Store, min_messages: int, every: str | None = None) -> DataFrame:
     """Declines per country in 24-hour windows that start every 6 hours, with an alert where they are the majority."""
+    messages, declined = F.col("messages"), F.col("declined")
     windows = (
         _timed_messages(feed, "country", "state")
         .groupBy("country", F.window("transaction_timestamp", "24 hours", "6 hours"))
-        .agg(*named(messages="count(*)", declined="count_if(state = 'DECLINED')"))
-        .selectExpr(
+        .agg(F.count("*").alias("messages"), F.count_if(F.col("state") == "DECLINED").alias("declined"))
+        .select(
             "country",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "messages",
-            "declined",
-            f"{percent('declined', 'messages')} AS decline_rate_pct",
-            f"messages >= {min_messages} AND 2 * declined > messages AS is_alert",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            messages,
+            declined,
+            percent(declined, messages).alias("decline_rate_pct"),
+            ((messages >= min_messages) & (2 * declined > messages)).alias("is_alert"),
         )
     )
     return _keep_current(windows, store, DECLINE_WINDOWS, ["country", "window_start"], every)
@@ -73,61 +71,56 @@ def watch_missing_records(
     The outcome is `late` once a record has come, else `overdue` or `waiting`. Time is told by the latest
     delivery in either feed, so a replay gives the same answer as the live run.
     """
-    payment_feed, record_feed = feeds
-    first_deliveries = (
-        payment_feed.selectExpr(*KEY, "delivered_at", "true AS is_payment")
-        .union(record_feed.selectExpr(*KEY, "delivered_at", "false"))
-        .groupBy(*KEY)
-        .agg(
-            *named(
-                payment_delivered_at="min(if(is_payment, delivered_at, NULL))",
-                record_delivered_at="min(if(is_payment, NULL, delivered_at))",
-                clock="max(delivered_at)",
-            )
-        )
-    )
-    deadline = f"payment_delivered_at + INTERVAL {hours} HOURS"
+    record_time = F.col("record_delivered_at")
+    deadline = F.col("payment_delivered_at") + F.make_dt_interval(hours=F.lit(hours))
+    is_unmet = deadline.isNotNull() & (record_time.isNull() | (record_time > deadline))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         changed = draft.hold(batch)
-        now = _advance_clock(draft, changed)
-        unmet = changed.where(
-            f"""external_ref IS NOT NULL AND payment_delivered_at IS NOT NULL
-                AND (record_delivered_at <= {deadline}) IS NOT TRUE"""
-        ).drop("clock")
-        reported = lookup(chargeback_report.select(*KEY), unmet.select(*KEY), KEY, "semi").distinct()
-        listed, settled = lookup(unmet, reported, KEY, "anti"), None
+        unmet = referenced(changed).where(is_unmet).drop("clock")
+        # Cutting the report down to the few references in question spares it a shuffle while those are small.
+        reported = lookup(chargeback_report, unmet.select(REFERENCE), [REFERENCE], "semi")
+        listed = without_reference_in(unmet, reported)
         if MISSING_RECORDS in draft.tables:
-            stored = draft.read(MISSING_RECORDS)
-            fallen_due = stored.where(f"outcome = 'waiting' AND {now} > {deadline}").drop("outcome")
-            listed = listed.unionByName(lookup(fallen_due, changed.select(*KEY), KEY, "anti"))
-            settled = lookup(stored, changed.select(*KEY), KEY, "semi")
-        outcome = f"if(record_delivered_at IS NOT NULL, 'late', if({now} > {deadline}, 'overdue', 'waiting'))"
-        draft.upsert(MISSING_RECORDS, listed.selectExpr("*", f"{outcome} AS outcome"), KEY, settled)
-
-    run_stream("missing-records", first_deliveries, store, apply_batch, every)
+            unchanged = lookup(draft.read(MISSING_RECORDS), changed.select(REFERENCE), [REFERENCE], "anti")
+            listed = listed.unionByName(unchanged.drop("outcome"))
+        now = _advance_clock(draft, changed)
+        outcome = F.when(record_time.isNotNull(), "late").when(now > deadline, "overdue").otherwise("waiting")
+        draft.replace(MISSING_RECORDS, listed.withColumn("outcome", outcome))
+
+    run_stream("missing-records", _first_deliveries(*feeds), store, apply_batch, every)
     return store.read(MISSING_RECORDS)
 
 
-def _timed_messages(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each payment message that has a time, once, cut down to `columns` before it is shuffled."""
-    return (
-        stage_payments(feed, keep=MESSAGE_COLUMNS)
-        .selectExpr("update_id", "transaction_timestamp", *columns)
-        .dropDuplicates(["update_id"])
-        .where("transaction_timestamp IS NOT NULL")
-    )
+def _timed_messages(feed: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each payment message once, cut down to `columns` before it is shuffled. Windows skip those without a time."""
+    staged = stage_payments(feed, keep=MESSAGE_COLUMNS)
+    return staged.select("update_id", "transaction_timestamp", *columns).dropDuplicates(["update_id"])
 
 
-def _keep_current(groups: DataFrame, store: Store, table: str, key: list[str], every: str | None) -> DataFrame:
+def _keep_current(groups: DataFrame, store: Store, table: str, key: Sequence[str], every: str | None) -> DataFrame:
     run_stream(table, groups, store, lambda draft, changed: draft.upsert(table, changed, key), every)
     return store.read(table)
 
 
-def _advance_clock(draft: Draft, changed: DataFrame) -> str:
-    """Store the latest delivery time seen so far, and return it as a literal."""
+def _first_deliveries(payment_feed: DataFrame, record_feed: DataFrame) -> DataFrame:
+    """Per reference, when its first payment and its first record came, and in `clock` its latest message."""
+    delivered_at, is_payment = F.col("delivered_at"), F.col("is_payment")
+    return (
+        payment_feed.select(REFERENCE, delivered_at, F.lit(True).alias("is_payment"))
+        .union(record_feed.select(REFERENCE, delivered_at, F.lit(False)))
+        .groupBy(REFERENCE)
+        .agg(
+            F.min(F.when(is_payment, delivered_at)).alias("payment_delivered_at"),
+            F.min(F.when(~is_payment, delivered_at)).alias("record_delivered_at"),
+            F.max(delivered_at).alias("clock"),
+        )
+    )
+
+
+def _advance_clock(draft: Draft, changed: DataFrame) -> Column:
+    """Store the latest delivery time seen so far, and return it."""
     times = changed.select("clock")
     if FEED_CLOCK in draft.tables:
         times = times.union(draft.read(FEED_CLOCK))
-    (now,) = draft.replace(FEED_CLOCK, times.agg(*named(clock="max(clock)"))).first()
-    return literal(now) if now else "NULL"
+    return draft.replace(FEED_CLOCK, times.agg(F.max("clock").alias("clock"))).scalar()

@@ -1,10 +1,10 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tendermill.session import default_settings
 from tendermill.storage.store import Draft, Store
 
 # State grows with the feed, so it is kept on disk and checkpointed by its changes.
@@ -13,6 +13,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,6 +31,10 @@ def run_stream(
     checkpoint lies in the store. A batch's number is published with its changes, so a batch that Spark
     repeats after a stop is recognized and changes nothing.
     """
+    checkpoint = store.root / "checkpoints" / name
+    if store.has_applied({name: 0}) and not checkpoint.names("offsets"):
+        # Spark would number its batches from 0 again, and they would all be taken for repeats.
+        raise RuntimeError(f"The store has batches of stream {name}, but its checkpoint {checkpoint} is gone.")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if store.has_applied({name: number}):
@@ -38,32 +44,16 @@ def run_stream(
         with store.update({name: number}) as draft:
             apply_batch(draft, rows)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(on_batch)
-    )
-    with _state_settings(store.spark):
-        query = writer.start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).trigger(**trigger)
+    with default_settings(store.spark, STATE_SETTINGS):
+        query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
     if not store.has_applied({name: 0}):
         # Nothing has arrived so far; readers should find empty tables rather than none.
         with store.update() as draft:
             apply_batch(draft, store.spark.createDataFrame([], stream.schema))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a stream takes to copy them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

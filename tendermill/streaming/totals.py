@@ -4,12 +4,14 @@ Each batch subtracts the rows that it replaces and adds the new ones, so its ari
 proportion to the batch. Dollars are added up as decimals, where a subtraction undoes an addition exactly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.functions.expressions import literal, named
+from tendermill.models.marts import MARKET
 from tendermill.models.staging import stage_chargebacks, stage_payments
-from tendermill.operators.joins import lookup
-from tendermill.operators.upserts import KEY, latest_updates, newer_updates, unstamped
+from tendermill.operators.groups import sums
+from tendermill.operators.joins import REFERENCE, lookup
+from tendermill.operators.upserts import latest_updates, newer_updates, unstamped
 from tendermill.sources.reports import MESSAGE_COLUMNS
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import run_stream
@@ -19,67 +21,81 @@ DECLINED_TOTALS = "declined_totals"
 STANDING_FLAGS = "standing_chargeback_flags"
 CHARGEBACK_LOSSES = "chargeback_losses"
 
-_MARKET = ("country", "currency")
-_EXACT_USD = "cast(coalesce(usd, 0) * weight AS decimal(38, 14)) AS exact_usd"
-
 
 def follow_declined_amounts(
     payments: DataFrame, feed: DataFrame, store: Store, threshold: float, every: str | None = None
 ) -> DataFrame:
     """Each market's payments and declined amount, from the staged report and the payment feed."""
-    columns = (*KEY, *_MARKET, "state <=> 'DECLINED' AS is_declined", "if(state = 'DECLINED', amount_usd, NULL) AS usd")
-    over_threshold = f"exact_usd > {literal(threshold)} AS is_over_threshold"
+    is_declined = F.col("state").eqNullSafe("DECLINED")
+    declined_usd = F.when(is_declined, F.col("amount_usd"))
+    columns = (REFERENCE, *MARKET, is_declined.alias("is_declined"), declined_usd.alias("usd"))
 
     def add(draft: Draft, signed: DataFrame) -> None:
-        terms = signed.selectExpr(*_MARKET, "weight AS payments", "weight * int(is_declined) AS declined_payments", _EXACT_USD)
-        _add_to_totals(draft, DECLINED_TOTALS, terms, "payments", "double(exact_usd) AS declined_amount_usd")
+        terms = signed.select(
+            *MARKET,
+            F.col("sign").alias("payments"),
+            F.when(F.col("is_declined"), F.col("sign")).alias("declined_payments"),
+            _signed_exactly("usd"),
+        )
+        totals = _added_to_stored(draft, DECLINED_TOTALS, terms).where("payments > 0")
+        dollars = F.col("exact_usd").cast("double")
+        answer = {"declined_amount_usd": dollars, "is_over_threshold": dollars > threshold}
+        draft.replace(DECLINED_TOTALS, totals.withColumns(answer))
 
-    if not store.has_table(STANDING_PAYMENTS):
-        with store.update() as draft:
-            reported = draft.replace(STANDING_PAYMENTS, unstamped(payments.selectExpr(*columns)))
-            add(draft, reported.selectExpr("*", "1L AS weight"))
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        add(draft, _upsert_signed(draft, STANDING_PAYMENTS, batch))
 
-    updates = stage_payments(feed, keep=MESSAGE_COLUMNS).selectExpr(*columns, *MESSAGE_COLUMNS)
-    run_stream("declined", updates, store, lambda draft, batch: add(draft, _upsert(draft, STANDING_PAYMENTS, batch)), every)
-    return store.read(DECLINED_TOTALS).selectExpr("* EXCEPT (exact_usd)", over_threshold)
+    if not store.has_table(STANDING_PAYMENTS):
+        with store.update() as first:
+            add(first, _with_sign(first.replace(STANDING_PAYMENTS, unstamped(payments.select(*columns))), 1))
+    updates = stage_payments(feed, keep=MESSAGE_COLUMNS).select(*columns, *MESSAGE_COLUMNS)
+    run_stream("declined", updates, store, apply_batch, every)
+    # The threshold may have changed since the last batch was stored.
+    is_over = F.col("declined_amount_usd") > threshold
+    return store.read(DECLINED_TOTALS).withColumn("is_over_threshold", is_over).drop("exact_usd")
 
 
 def follow_chargeback_losses(payments: DataFrame, feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Each market's accepted payments that the chargeback feed currently disputes, and their dollar amount."""
-    accepted = payments.where("state = 'ACCEPTED'").selectExpr(*KEY, *_MARKET, "amount_usd AS usd")
+    accepted = payments.where("state = 'ACCEPTED'").select(REFERENCE, *MARKET, "amount_usd")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        # +1 where a dispute opens and -1 where one is reversed.
-        turns = draft.hold(
-            _upsert(draft, STANDING_FLAGS, batch)
-            .where("is_chargeback")
-            .groupBy(*KEY)
-            .agg(*named(weight="sum(weight)"))
-            .where("weight != 0")
-        )
+        # The sign is 1 where a dispute opens and -1 where one is reversed.
+        disputes = _upsert_signed(draft, STANDING_FLAGS, batch).where("is_chargeback")
+        turns = draft.hold(disputes.groupBy(REFERENCE).agg(*sums("sign")).where("sign != 0"))
         # Spark runs the semi-join ahead of staging, so only the payments concerned are parsed.
-        concerned = lookup(lookup(accepted, turns.select(*KEY), KEY, "semi"), turns, KEY, "inner")
-        terms = concerned.selectExpr(*_MARKET, "weight AS disputed_payments", _EXACT_USD)
-        _add_to_totals(draft, CHARGEBACK_LOSSES, terms, "disputed_payments", "double(exact_usd) AS lost_revenue_usd")
+        concerned = lookup(accepted, turns.select(REFERENCE), [REFERENCE], "semi")
+        terms = lookup(concerned, turns, [REFERENCE]).select(
+            *MARKET, F.col("sign").alias("disputed_payments"), _signed_exactly("amount_usd")
+        )
+        totals = _added_to_stored(draft, CHARGEBACK_LOSSES, terms).where("disputed_payments > 0")
+        draft.replace(CHARGEBACK_LOSSES, totals.withColumn("lost_revenue_usd", F.col("exact_usd").cast("double")))
 
-    flags = stage_chargebacks(feed, keep=MESSAGE_COLUMNS).select(*KEY, "is_chargeback", *MESSAGE_COLUMNS)
+    flags = stage_chargebacks(feed, keep=MESSAGE_COLUMNS).select(REFERENCE, "is_chargeback", *MESSAGE_COLUMNS)
     run_stream("losses", flags, store, apply_batch, every)
     return store.read(CHARGEBACK_LOSSES).drop("exact_usd")
 
 
-def _upsert(draft: Draft, table: str, updates: DataFrame) -> DataFrame:
-    """Merge updates into a table; return the rows that came with `weight` 1 and those that went with -1."""
+def _upsert_signed(draft: Draft, table: str, updates: DataFrame) -> DataFrame:
+    """Merge updates into a table; return the rows that came with `sign` 1 and those that went with -1."""
     if table not in draft.tables:
-        return draft.replace(table, latest_updates(updates)).selectExpr("*", "1L AS weight")
+        return _with_sign(draft.replace(table, latest_updates(updates)), 1)
     stored = draft.read(table)
-    came = draft.upsert(table, newer_updates(stored, updates), KEY)
-    went = lookup(stored, came.select(*KEY), KEY, "semi")
-    return came.selectExpr("*", "1L AS weight").unionByName(went.selectExpr("*", "-1L AS weight"))
+    came = draft.upsert(table, newer_updates(stored, updates), [REFERENCE])
+    went = lookup(stored, came.select(REFERENCE), [REFERENCE], "semi")
+    return _with_sign(came, 1).unionByName(_with_sign(went, -1))
+
+
+def _with_sign(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
+
+
+def _signed_exactly(dollars: str) -> Column:
+    return (F.col(dollars) * F.col("sign")).cast("decimal(38, 14)").alias("exact_usd")
 
 
-def _add_to_totals(draft: Draft, table: str, terms: DataFrame, row_count: str, dollars: str) -> None:
-    """Add signed `terms` to the totals in `table`. A market whose `row_count` falls to zero disappears."""
+def _added_to_stored(draft: Draft, table: str, terms: DataFrame) -> DataFrame:
+    """Per market, the sums of the signed `terms` and of the same columns in the stored table."""
     if table in draft.tables:
         terms = terms.unionByName(draft.read(table).select(*terms.columns))
-    sums = {column: f"sum({column})" for column in terms.columns if column not in _MARKET}
-    draft.replace(table, terms.groupBy(*_MARKET).agg(*named(**sums)).where(f"{row_count} > 0").selectExpr("*", dollars))
+    return terms.groupBy(*MARKET).agg(*sums(*terms.drop(*MARKET).columns))
