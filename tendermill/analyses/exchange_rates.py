@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendermill.functions import rates
 from tendermill.functions.measures import row_count
 from tendermill.functions.rates import FOREIGN_CURRENCIES, rate_column
-from tendermill.models.staging import own_rate, with_conversion
+from tendermill.models.conversion import own_rate, with_conversion
 from tendermill.operators.groups import aggregate_dated
 from tendermill.operators.joins import REFERENCE, lookup
 from tendermill.operators.ordered import carry_forward, medians

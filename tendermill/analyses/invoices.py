@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import dates
 from tendermill.functions.measures import percent
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import REFERENCE, lookup, referenced
+from tendermill.storage.scratch import materialize
 
 INVOICE = ("country", "ref")
 
+# Invoice numbers share long prefixes, on which sorting is slow. A join sorts much faster with a hash in front.
+_JOIN_KEY = ("invoice_hash", *INVOICE)
+
 
 def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
     """Per country, how many declined invoices are retried and paid within `hours`, and how soon."""
-    attempts = payments.where("ref != ''").select(*INVOICE, "state", "transaction_timestamp")
+    attempts = _invoiced(payments).select(*_JOIN_KEY, "state", "transaction_timestamp")
     first_declines = (
         attempts.where("state = 'DECLINED'")
-        .groupBy(*INVOICE)
+        .groupBy(*_JOIN_KEY)
         .agg(F.min("transaction_timestamp").alias("declined_at"))
         .where("declined_at IS NOT NULL")
     )
     wait = F.col("wait")
     is_retry = (wait > 0) & (wait <= hours * 3600)
     return (
-        lookup(attempts, first_declines, INVOICE, "inner")
+        lookup(attempts, first_declines.hint("merge"), _JOIN_KEY, "inner")
         .withColumn("wait", dates.seconds_between("declined_at", "transaction_timestamp"))
         .groupBy(*INVOICE)
         .agg(
@@ -42,3 +46,39 @@ def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
             F.avg("paid_after").alias("avg_seconds_to_recover"),
         )
     )
+
+
+def double_charges(payments: DataFrame) -> DataFrame:
+    """The invoices with accepted, positive payments under several references, and what was paid in excess.
+
+    Rows that share a reference are one charge. The largest charge is taken to be the rightful one.
+    """
+    accepted = _invoiced(referenced(payments)).where("state = 'ACCEPTED'")
+    # Few invoices have a second accepted row at all, and only theirs need to be parsed.
+    repeated = materialize(accepted.groupBy(*INVOICE).count().where("count > 1").drop("count"), "invoices")
+    is_charge = F.col("amount") > 0
+    charges = (
+        lookup(accepted, repeated, INVOICE, "semi")
+        .groupBy(*INVOICE, REFERENCE)
+        .agg(
+            F.bool_or(is_charge).alias("is_charge"),
+            F.min(F.when(is_charge, F.col("transaction_timestamp"))).alias("charged_at"),
+            F.max(F.when(is_charge, F.col("amount_usd"))).alias("usd"),
+        )
+        .where("is_charge")
+    )
+    return (
+        charges.groupBy(*INVOICE)
+        .agg(
+            F.count("*").alias("charges"),
+            F.min("charged_at").alias("first_charged_at"),
+            F.max("charged_at").alias("last_charged_at"),
+            F.sum("usd").alias("charged_usd"),
+            (F.sum("usd") - F.max("usd")).alias("excess_usd"),
+        )
+        .where("charges > 1")
+    )
+
+
+def _invoiced(payments: DataFrame) -> DataFrame:
+    return payments.where("ref != ''").withColumn("invoice_hash", F.xxhash64(*INVOICE))

@@ -130,9 +130,14 @@ def retry_recovery(spark: SparkSession, data_dir: str, hours: int = 168) -> Data
     return invoices.retry_outcomes(derived.payments(spark, data_dir), hours)
 
 
+def double_charged_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that were paid more than once, so that they can be refunded before they are disputed."""
+    return invoices.double_charges(derived.payments(spark, data_dir, selective=True))
+
+
 def missing_chargeback_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that have no chargeback record at all."""
-    return coverage.without_record(*derived.staged(spark, data_dir))
+    return coverage.without_record(*derived.staged(spark, data_dir, selective=True))
 
 
 def missing_chargeback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,7 @@ def chargeback_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_chargebacks_per_country(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each country's largest charged-back transactions."""
-    return listings.largest_chargebacks(*derived.staged(spark, data_dir), count)
+    return listings.largest_chargebacks(*derived.staged(spark, data_dir, selective=True), count)
 
 
 def daily_exchange_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

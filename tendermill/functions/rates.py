@@ -5,12 +5,15 @@ which a pattern validates and searches several times faster than a strict JSON p
 sees the rest.
 """
 
+from collections.abc import Mapping
+
 from tendermill.functions import readings
 
 # The currencies that the models convert. Any other is divided by the USD rate.
 FOREIGN_CURRENCIES = ("EUR", "GBP", "CAD", "MXN")
 CURRENCIES = ("USD", *FOREIGN_CURRENCIES)
 RATE_SCALE = 3
+RATE_TYPE = f"decimal(18, {RATE_SCALE})"
 
 _COMPACT_ENTRY = r'"[A-Z]+":(?:0|[1-9]\d*)(?:\.\d+)?'
 _COMPACT_SHEET = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
@@ -62,13 +65,13 @@ def to_compact(sheet: str) -> str:
 def rate(compact_sheet: str, currency: str) -> str:
     """A currency's rate, rounded to `RATE_SCALE` places."""
     digits = f"""regexp_extract({compact_sheet}, '"{currency}":([-.0-9]*)', 1)"""
-    return f"try_cast({digits} AS decimal(18, {RATE_SCALE}))"
+    return f"try_cast({digits} AS {RATE_TYPE})"
 
 
-def to_usd(amount: str, currency: str, compact_sheet: str) -> str:
-    """The amount in US dollars at the rounded rate; null if that rate is missing or zero."""
-    foreign = " ".join(f"WHEN '{code}' THEN {rate(compact_sheet, code)}" for code in FOREIGN_CURRENCIES)
-    divisor = f"CASE {currency} WHEN 'USD' THEN 1 {foreign} ELSE {rate(compact_sheet, 'USD')} END"
+def to_usd(amount: str, currency: str, rate_of: Mapping[str, str]) -> str:
+    """The amount in US dollars, given the rate of each of `CURRENCIES`; null if the one needed is missing or zero."""
+    foreign = " ".join(f"WHEN '{code}' THEN {rate_of[code]}" for code in FOREIGN_CURRENCIES)
+    divisor = f"CASE {currency} WHEN 'USD' THEN 1 {foreign} ELSE {rate_of['USD']} END"
     return f"try_divide(double({amount}), double({divisor}))"
 
 

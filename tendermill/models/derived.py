@@ -6,13 +6,15 @@ Each is a lazy plan, so a query on top of it reads and parses only the columns t
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import marts, staging, transactions
+from tendermill.models.conversion import is_worth_sharing
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
 
 
-def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged acceptance report."""
-    return staging.stage_payments(ACCEPTANCE.read(spark, data_dir))
+def payments(spark: SparkSession, data_dir: str, selective: bool = False) -> DataFrame:
+    """The staged acceptance report. A `selective` caller converts too few payments to gain from shared sheets."""
+    report = ACCEPTANCE.read(spark, data_dir)
+    return staging.stage_payments(report, share_sheets=not selective and is_worth_sharing(report))
 
 
 def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +22,9 @@ def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_chargebacks(CHARGEBACK.read(spark, data_dir))
 
 
-def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def staged(spark: SparkSession, data_dir: str, selective: bool = False) -> tuple[DataFrame, DataFrame]:
     """Both staged reports, payments first."""
-    return payments(spark, data_dir), chargebacks(spark, data_dir)
+    return payments(spark, data_dir, selective), chargebacks(spark, data_dir)
 
 
 def payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:

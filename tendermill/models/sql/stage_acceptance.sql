@@ -16,7 +16,7 @@ typed AS (
              REPLACE (cvv_provided IS NOT DISTINCT FROM 'TRUE' AS cvv_provided,
                       try_cast(numbers[1] AS DECIMAL(18, 2)) AS amount),
            status IS NOT DISTINCT FROM 'TRUE' AS is_active,
-           try_cast(clock_text AS TIMESTAMP) AS transaction_timestamp,
+           try_cast(if(clock_text < '0001', NULL, clock_text) AS TIMESTAMP) AS transaction_timestamp,
            rates AS exchange_rates,
            try_cast(numbers[2:] AS DECIMAL(18, 3)[]) AS rate
     FROM texts

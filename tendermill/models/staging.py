@@ -1,4 +1,4 @@
-"""Staging: the raw reports with types and standard names, row for row and without a shuffle.
+"""Staging: the raw reports with types and standard names, row for row and without shuffling them.
 
 Each model is a sequence of select lists. The same lists are applied to a DataFrame or stream, and
 nested into the statement of a catalog view.
@@ -6,10 +6,11 @@ nested into the statement of a catalog view.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions import rates, readings
+from tendermill.models import conversion
 from tendermill.operators.groups import sums
 
 STAGED_PAYMENTS = "stage_acceptance"
@@ -38,16 +39,6 @@ _CALENDAR = (
     "bigint(month(transaction_timestamp)) AS transaction_month",
     "dayofweek(transaction_timestamp) - 1L AS transaction_day_of_week",
 )
-_CONVERSION_STEPS = (
-    ("*", f"{rates.to_compact('exchange_rates')} AS sheet"),
-    # A query that wants only the dollar amount thus never reads the sheet of a dollar payment.
-    ("*", "if(currency = 'USD', NULL, sheet) AS needed_sheet"),
-    (
-        "* EXCEPT (sheet, needed_sheet)",
-        *(f"{rates.rate('sheet', code)} AS {rates.rate_column(code)}" for code in rates.CURRENCIES),
-        f"{rates.to_usd('amount', 'currency', 'needed_sheet')} AS amount_usd",
-    ),
-)
 _TYPED_CHARGEBACK = (
     "external_ref",
     f"{readings.flag('status')} AS is_active",
@@ -67,14 +58,21 @@ _STOP_AT_UNREADABLE = " AND ".join(
 )
 
 
-def stage_payments(report: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
+def stage_payments(
+    report: DataFrame, keep: Sequence[str] = (), strict: bool = False, share_sheets: bool = False
+) -> DataFrame:
     """Type the acceptance report: flags, times, amounts, five exchange rates and the dollar amount.
 
     Weekdays count from Sunday 0. Columns in `keep` are carried along in front. An unreadable value
-    becomes null or, if `strict`, fails the query with a message that names the payment.
+    becomes null or, if `strict`, fails the query with a message that names the payment. `share_sheets`
+    speeds up a large batch input as `models.conversion` describes.
     """
-    checked = report.where(_STOP_AT_UNREADABLE) if strict else report
-    return with_conversion(checked.selectExpr(*keep, *_TYPED_PAYMENT).selectExpr(*_CALENDAR))
+    if strict:
+        report = report.where(_STOP_AT_UNREADABLE)
+    if share_sheets:
+        report = report.sparkSession.sql(conversion.SHARED_RATES_SQL, report=report)
+        keep = (*keep, "shared_rates")
+    return conversion.with_conversion(report.selectExpr(*keep, *_TYPED_PAYMENT).selectExpr(*_CALENDAR))
 
 
 def stage_chargebacks(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,10 +80,13 @@ def stage_chargebacks(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return report.selectExpr(*keep, *_TYPED_CHARGEBACK)
 
 
-def payments_sql(table: str, strict: bool = False) -> str:
+def payments_sql(table: str, strict: bool = False, share_sheets: bool = False) -> str:
     """`stage_payments` as a statement on the named table."""
     statement = f"SELECT * FROM {table} WHERE {_STOP_AT_UNREADABLE if strict else 'true'}"
-    for step in (_TYPED_PAYMENT, _CALENDAR, *_CONVERSION_STEPS):
+    shared_rates = conversion.NO_SHARED_RATES
+    if share_sheets:
+        statement, shared_rates = conversion.SHARED_RATES_SQL.format(report=f"({statement})"), "shared_rates"
+    for step in ((shared_rates, *_TYPED_PAYMENT), _CALENDAR, *conversion.CONVERSION_STEPS):
         statement = f"SELECT {', '.join(step)} FROM ({statement})"
     return statement
 
@@ -95,19 +96,6 @@ def chargebacks_sql(table: str) -> str:
     return f"SELECT {', '.join(_TYPED_CHARGEBACK)} FROM {table}"
 
 
-def with_conversion(rows: DataFrame) -> DataFrame:
-    """Add the five staged rates and `amount_usd` to rows with an `amount`, a `currency` and `exchange_rates`."""
-    for step in _CONVERSION_STEPS:
-        rows = rows.selectExpr(*step)
-    return rows
-
-
-def own_rate() -> Column:
-    """Of a row's five staged rates, the one for its own currency; null for other currencies."""
-    currency = F.col("currency")
-    return F.coalesce(*(F.when(currency == code, F.col(rates.rate_column(code))) for code in rates.CURRENCIES))
-
-
 def unreadable_counts(report: DataFrame) -> DataFrame:
     """One row: the acceptance report's size, and its missing and unreadable times, amounts and rates."""
     # Payments close in time carry the same sheet, which is judged once for all of them.

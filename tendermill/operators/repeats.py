@@ -11,14 +11,15 @@ OVERFLOW_TASKS = 1024
 
 # The second branch is normally empty, and adaptive execution then drops it.
 REPEAT_ROWS_SQL = f"""
+    WITH counted AS (SELECT * FROM {{weighted}})
     SELECT * EXCEPT (copies, skipped),
            explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy
     FROM (
-        SELECT *, 0L AS skipped FROM {{weighted}}
+        SELECT *, 0L AS skipped FROM counted
         UNION ALL
         SELECT /*+ REPARTITION({OVERFLOW_TASKS}) */
                *, explode(sequence({COPIES_PER_BLOCK}, copies - 1, {COPIES_PER_BLOCK}))
-        FROM {{weighted}}
+        FROM counted
         WHERE copies > {COPIES_PER_BLOCK}
     )"""
 

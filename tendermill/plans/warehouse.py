@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.measures import row_count, total
 from tendermill.models import marts, staging, transactions
+from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.marts import COUNTRY, DAILY, MARTS, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS
 from tendermill.models.transactions import TRANSACTIONS, WEIGHTED_TRANSACTIONS
@@ -108,7 +109,8 @@ class Warehouse:
             views.publish_tables(self.raw, self._raw_database, [report.name])
         raw = views.qualified(report.name, self._raw_database)
         if report is ACCEPTANCE:
-            return self._publish(STAGED_PAYMENTS, staging.payments_sql(raw, self._strict))
+            share_sheets = is_worth_sharing(self.spark.table(raw))
+            return self._publish(STAGED_PAYMENTS, staging.payments_sql(raw, self._strict, share_sheets))
         return self._publish(STAGED_CHARGEBACKS, staging.chargebacks_sql(raw))
 
     def model(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import readings
 from tendermill.functions.measures import count_where, row_count
+from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import sums, with_empty_groups
 from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced
@@ -78,8 +79,9 @@ def orphans(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
     """Per country, transactions and net revenue as reported, and as they would be without repeated raw rows."""
     revenue, copies = F.col("revenue"), F.col("copies")
+    marked = acceptance.withColumn("content", fingerprint(ACCEPTANCE.columns))
     distinct_payments = (
-        stage_payments(acceptance.withColumn("content", fingerprint(ACCEPTANCE.columns)), keep=["content"])
+        stage_payments(marked, keep=["content"], share_sheets=is_worth_sharing(acceptance))
         .withColumn("revenue", F.when(F.col("state") == "ACCEPTED", F.col("amount_usd")))
         .groupBy("content", REFERENCE, "country", "revenue")
         .agg(F.count("*").alias("copies"))

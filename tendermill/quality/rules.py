@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions import rates
-from tendermill.models.staging import STATES, own_rate, stage_payments, with_conversion
+from tendermill.models.conversion import is_worth_sharing, own_rate, with_conversion
+from tendermill.models.staging import STATES, stage_payments
 from tendermill.models.transactions import charged_back
 from tendermill.operators.joins import REFERENCE, lookup
 from tendermill.operators.repeats import repeat_rows
@@ -33,16 +34,16 @@ def payment_faults() -> dict[str, Column]:
 def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     """Replace two tables: the sound payments, staged, and all others, raw and with a flag for each fault."""
     repeated = draft.hold(repeated_references(report))
-    marked = lookup(report, repeated, [REFERENCE]).withColumn("raw", F.struct(*ACCEPTANCE.columns))
-    staged = stage_payments(marked, keep=("raw", "row_count"))
-    staged_columns = staged.drop("raw", "row_count").columns
+    with_raw = report.withColumn("raw", F.struct(*ACCEPTANCE.columns))
+    staged = stage_payments(with_raw, keep=["raw"], share_sheets=is_worth_sharing(report))
+    staged_columns = staged.drop("raw").columns
 
     faults = payment_faults()
     flags = {"null_reference": faults.pop("null_reference"), "repeated_reference": F.isnotnull("row_count"), **faults}
     failure = F.when(reduce(or_, map(F.col, flags)), F.struct("raw.*", *flags))
     draft.drop(CLEAN, QUARANTINE)
     draft.append_split(
-        staged.withColumns(flags).select(*staged_columns, failure.alias("failure")),
+        lookup(staged, repeated, [REFERENCE]).withColumns(flags).select(*staged_columns, failure.alias("failure")),
         destination=F.when(F.isnull("failure"), CLEAN).otherwise(QUARANTINE),
         columns={CLEAN: staged_columns, QUARANTINE: ["failure"]},
     )

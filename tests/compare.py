@@ -39,12 +39,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, order:
     """The result has the statement's columns, types and rows, and its sequence of values in columns `order`."""
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
-        types = {name: SPARK_TYPES.get(str(kind), str(kind).lower()) for name, kind in zip(stated.columns, stated.types)}
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
+        assert dict(result.dtypes) == dict(zip(stated.columns, types))
         expected = [dict(zip(stated.columns, row)) for row in stated.fetchall()]
-    assert dict(result.dtypes) == types
     actual = result.toArrow().to_pylist()
-    for columns, ordered in ((result.columns, False), (order, True)):
-        assert_same_rows(*([[row[name] for name in columns] for row in rows] for rows in (actual, expected)), ordered)
+    assert_same_rows(_values(actual, result.columns), _values(expected, result.columns))
+    assert_same_rows(_values(actual, order), _values(expected, order), ordered=True)
+
+
+def _values(rows: Iterable[dict], columns: Sequence[str]) -> list[list]:
+    return [[row[column] for column in columns] for row in rows]
 
 
 def _equal(got: object, wanted: object) -> bool:
