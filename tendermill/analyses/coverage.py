@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import dates
 from tendermill.functions.measures import count_where, percent, row_count, total
+from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import aggregate_dated, sums
 from tendermill.operators.joins import REFERENCE, without_reference_in
 from tendermill.quality.references import rows_per_reference
@@ -17,10 +18,10 @@ STATUS_NOTES = {
 OTHER_STATUS_NOTE = "Unknown State"
 
 
-def without_record(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """The payments whose reference has no chargeback record, latest and largest first."""
+def without_record(acceptance_report: DataFrame, chargeback_report: DataFrame) -> DataFrame:
+    """The payments whose reference has no chargeback record, latest and largest first. Only they are staged."""
     notes = (F.when(F.col("state") == state, note) for state, note in STATUS_NOTES.items())
-    missing = without_reference_in(payments, chargebacks.hint("merge")).select(
+    missing = stage_payments(without_reference_in(acceptance_report, chargeback_report.hint("merge"))).select(
         REFERENCE,
         "transaction_timestamp",
         "transaction_date",

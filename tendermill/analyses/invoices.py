@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import dates
 from tendermill.functions.measures import percent
+from tendermill.models.staging import stage_payments
 from tendermill.operators.joins import REFERENCE, lookup, referenced
 from tendermill.storage.scratch import materialize
 
@@ -20,7 +21,7 @@ _JOIN_KEY = ("invoice_hash", *INVOICE)
 
 def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
     """Per country, how many declined invoices are retried and paid within `hours`, and how soon."""
-    attempts = _invoiced(payments).select(*_JOIN_KEY, "state", "transaction_timestamp")
+    attempts = payments.where("ref != ''").withColumn("invoice_hash", F.xxhash64(*INVOICE))
     first_declines = (
         attempts.where("state = 'DECLINED'")
         .groupBy(*_JOIN_KEY)
@@ -48,24 +49,19 @@ def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def double_charges(payments: DataFrame) -> DataFrame:
+def double_charges(acceptance_report: DataFrame) -> DataFrame:
     """The invoices with accepted, positive payments under several references, and what was paid in excess.
 
     Rows that share a reference are one charge. The largest charge is taken to be the rightful one.
     """
-    accepted = _invoiced(referenced(payments)).where("state = 'ACCEPTED'")
+    accepted = referenced(acceptance_report).where("state = 'ACCEPTED' AND ref != ''")
     # Few invoices have a second accepted row at all, and only theirs need to be parsed.
     repeated = materialize(accepted.groupBy(*INVOICE).count().where("count > 1").drop("count"), "invoices")
-    is_charge = F.col("amount") > 0
     charges = (
-        lookup(accepted, repeated, INVOICE, "semi")
+        stage_payments(lookup(accepted, repeated, INVOICE, "semi"))
+        .where("amount > 0")
         .groupBy(*INVOICE, REFERENCE)
-        .agg(
-            F.bool_or(is_charge).alias("is_charge"),
-            F.min(F.when(is_charge, F.col("transaction_timestamp"))).alias("charged_at"),
-            F.max(F.when(is_charge, F.col("amount_usd"))).alias("usd"),
-        )
-        .where("is_charge")
+        .agg(F.min("transaction_timestamp").alias("charged_at"), F.max("amount_usd").alias("usd"))
     )
     return (
         charges.groupBy(*INVOICE)
@@ -78,7 +74,3 @@ def double_charges(payments: DataFrame) -> DataFrame:
         )
         .where("charges > 1")
     )
-
-
-def _invoiced(payments: DataFrame) -> DataFrame:
-    return payments.where("ref != ''").withColumn("invoice_hash", F.xxhash64(*INVOICE))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.measures import total
-from tendermill.models.transactions import charged_back, weighted_transactions
+from tendermill.models.transactions import weighted_transactions
 from tendermill.operators.joins import REFERENCE, lookup, with_reference_in
 from tendermill.storage.scratch import materialize
 
@@ -28,11 +28,11 @@ def latest_accepted(payments: DataFrame, chargebacks: DataFrame, count: int) ->
     )
 
 
-def largest_chargebacks(payments: DataFrame, chargebacks: DataFrame, count: int) -> DataFrame:
+def largest_chargebacks(weighted: DataFrame, count: int) -> DataFrame:
     """Each country's `count` largest charged-back transactions, beside its whole charged-back amount."""
     columns = (REFERENCE, "transaction_timestamp", "amount_usd")
-    weighted = charged_back(payments, chargebacks).select("country", *columns, "copies")
-    priced = materialize(weighted, "chargebacks").where("amount_usd IS NOT NULL")
+    charged_back = weighted.where("is_chargeback").select("country", *columns, "copies")
+    priced = materialize(charged_back, "chargebacks").where("amount_usd IS NOT NULL")
 
     def first_places(rows: DataFrame) -> DataFrame:
         # Spark applies a bound on row_number within each task, which thus shuffles only `count` rows per country.

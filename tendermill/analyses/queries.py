@@ -11,6 +11,7 @@ from tendermill.analyses.markets import DECLINED_THRESHOLD_USD
 from tendermill.analyses.restatements import restatements
 from tendermill.models import derived
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
 from tendermill.storage.store import Store
 
 
@@ -132,12 +133,12 @@ def retry_recovery(spark: SparkSession, data_dir: str, hours: int = 168) -> Data
 
 def double_charged_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that were paid more than once, so that they can be refunded before they are disputed."""
-    return invoices.double_charges(derived.payments(spark, data_dir, selective=True))
+    return invoices.double_charges(ACCEPTANCE.read(spark, data_dir))
 
 
 def missing_chargeback_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that have no chargeback record at all."""
-    return coverage.without_record(*derived.staged(spark, data_dir, selective=True))
+    return coverage.without_record(ACCEPTANCE.read(spark, data_dir), CHARGEBACK.read(spark, data_dir))
 
 
 def missing_chargeback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def chargeback_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_chargebacks_per_country(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each country's largest charged-back transactions."""
-    return listings.largest_chargebacks(*derived.staged(spark, data_dir, selective=True), count)
+    return listings.largest_chargebacks(derived.charged_back(spark, data_dir), count)
 
 
 def daily_exchange_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,13 @@ from tendermill.streaming import queries as streaming
 Job = Callable[..., DataFrame]
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def takes_data_folder(job: Job) -> bool:
+    """Whether a job needs nothing but a session and a data folder."""
+    return list(inspect.signature(job).parameters)[1] == "data_dir"
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -30,5 +36,5 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 JOBS: dict[str, Job] = {
     name: job
     for module in (steps, plans, analyses, quality, streaming, estimates)
-    for name, job in _jobs_of(module).items()
+    for name, job in jobs_of(module).items()
 }

@@ -24,11 +24,11 @@ _IS_COMPACT = rates.is_compact("rates").replace("{", "{{").replace("}", "}}")
 SHARED_RATES_SQL = f"""
     WITH report AS (SELECT * FROM {{report}}),
     common AS (
-        SELECT rates FROM report
+        SELECT rates, count(*) AS payments FROM report
         WHERE octet_length(rates) <= {MAX_SHARED_SHEET_BYTES}
         GROUP BY rates
-        HAVING count(*) > 1
-        ORDER BY count(*) DESC
+        HAVING payments > 1
+        ORDER BY payments DESC
         LIMIT {MAX_SHARED_SHEETS}
     ),
     parsed AS (SELECT rates, struct({_PARSED_RATES}) AS shared_rates FROM common WHERE {_IS_COMPACT})

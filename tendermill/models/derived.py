@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import marts, staging, transactions
 from tendermill.models.conversion import is_worth_sharing
+from tendermill.operators.joins import with_reference_in
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
 
 
-def payments(spark: SparkSession, data_dir: str, selective: bool = False) -> DataFrame:
-    """The staged acceptance report. A `selective` caller converts too few payments to gain from shared sheets."""
+def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged acceptance report."""
     report = ACCEPTANCE.read(spark, data_dir)
-    return staging.stage_payments(report, share_sheets=not selective and is_worth_sharing(report))
+    return staging.stage_payments(report, share_sheets=is_worth_sharing(report))
 
 
 def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,9 @@ def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_chargebacks(CHARGEBACK.read(spark, data_dir))
 
 
-def staged(spark: SparkSession, data_dir: str, selective: bool = False) -> tuple[DataFrame, DataFrame]:
+def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both staged reports, payments first."""
-    return payments(spark, data_dir, selective), chargebacks(spark, data_dir)
+    return payments(spark, data_dir), chargebacks(spark, data_dir)
 
 
 def payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,13 @@ def weighted_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.weighted_with_coverage(*staged(spark, data_dir))
 
 
+def charged_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted transactions that were charged back. Only these few payments have their text parsed."""
+    disputes = chargebacks(spark, data_dir).where("is_chargeback")
+    disputed = staging.stage_payments(with_reference_in(ACCEPTANCE.read(spark, data_dir), disputes))
+    return transactions.weighted_transactions(disputed, disputes)
+
+
 def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the three marts."""
     return marts.MARTS[name](marts.tallies(weighted(spark, data_dir)))

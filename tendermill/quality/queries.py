@@ -39,12 +39,12 @@ def quarantine_bad_payments(spark: SparkSession, data_dir: str, output_dir: str
 
 def chargebacks_on_unaccepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that break the rule that only accepted payments are charged back."""
-    return rules.unaccepted_chargebacks(*derived.staged(spark, data_dir, selective=True))
+    return rules.unaccepted_chargebacks(derived.charged_back(spark, data_dir))
 
 
 def net_revenue_above_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that break the rule that net revenue never exceeds gross revenue."""
-    return rules.net_above_gross(*derived.staged(spark, data_dir, selective=True))
+    return rules.net_above_gross(derived.charged_back(spark, data_dir))
 
 
 def exchange_rate_checks(spark: SparkSession, data_dir: str) -> DataFrame:

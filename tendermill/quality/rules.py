@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tendermill.functions import rates
 from tendermill.models.conversion import is_worth_sharing, own_rate, with_conversion
 from tendermill.models.staging import STATES, stage_payments
-from tendermill.models.transactions import charged_back
 from tendermill.operators.joins import REFERENCE, lookup
 from tendermill.operators.repeats import repeat_rows
 from tendermill.quality.references import repeated_references
@@ -51,15 +50,14 @@ def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     draft.replace(QUARANTINE, draft.read(QUARANTINE).select("failure.*"))
 
 
-def unaccepted_chargebacks(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+def unaccepted_chargebacks(weighted: DataFrame) -> DataFrame:
     """The transactions that were charged back without having been accepted."""
-    offending = charged_back(payments, chargebacks).where("NOT is_accepted")
-    return _listing(offending, "state", "amount_usd")
+    return _listing(weighted.where("is_chargeback AND NOT is_accepted"), "state", "amount_usd")
 
 
-def net_above_gross(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+def net_above_gross(weighted: DataFrame) -> DataFrame:
     """The transactions with more net than gross revenue. The two differ only after a chargeback."""
-    offending = charged_back(payments, chargebacks).where("net_revenue_usd > gross_revenue_usd")
+    offending = weighted.where("net_revenue_usd > gross_revenue_usd")
     return _listing(offending, "amount", "gross_revenue_usd", "net_revenue_usd")
 
 

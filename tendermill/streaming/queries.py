@@ -75,8 +75,8 @@ def stream_chargeback_losses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Value the chargeback feed against the stored payments: the revenue currently lost in each market."""
-    payments, feed = derived.payments(spark, data_dir, selective=True), CHARGEBACK.stream_updates(spark, data_dir)
-    return totals.follow_chargeback_losses(payments, feed, Store(spark, output_dir), every)
+    report, feed = ACCEPTANCE.read(spark, data_dir), CHARGEBACK.stream_updates(spark, data_dir)
+    return totals.follow_chargeback_losses(report, feed, Store(spark, output_dir), every)
 
 
 def stream_declined_threshold(

@@ -55,16 +55,17 @@ def follow_declined_amounts(
     return store.read(DECLINED_TOTALS).withColumn("is_over_threshold", is_over).drop("exact_usd")
 
 
-def follow_chargeback_losses(payments: DataFrame, feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+def follow_chargeback_losses(
+    acceptance_report: DataFrame, feed: DataFrame, store: Store, every: str | None = None
+) -> DataFrame:
     """Each market's accepted payments that the chargeback feed currently disputes, and their dollar amount."""
-    accepted = payments.where("state = 'ACCEPTED'").select(REFERENCE, *MARKET, "amount_usd")
+    accepted = acceptance_report.where("state = 'ACCEPTED'")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         # The sign is 1 where a dispute opens and -1 where one is reversed.
         disputes = _upsert_signed(draft, STANDING_FLAGS, batch).where("is_chargeback")
         turns = draft.hold(disputes.groupBy(REFERENCE).agg(*sums("sign")).where("sign != 0"))
-        # Spark runs the semi-join ahead of staging, so only the payments concerned are parsed.
-        concerned = lookup(accepted, turns.select(REFERENCE), [REFERENCE], "semi")
+        concerned = stage_payments(lookup(accepted, turns.select(REFERENCE), [REFERENCE], "semi"))
         terms = lookup(concerned, turns, [REFERENCE]).select(
             *MARKET, F.col("sign").alias("disputed_payments"), _signed_exactly("amount_usd")
         )

@@ -8,6 +8,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, REPORTS
@@ -52,7 +53,8 @@ def message(update_id: int, delivered_at: str, row: dict) -> dict:
 
 def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     """Rows of the named table as a DataFrame."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    zoneless = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]), zoneless)
 
 
 def staged_payments(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
