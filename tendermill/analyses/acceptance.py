@@ -68,6 +68,7 @@ def against_baseline(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     before = dates.days_back(keys, "transaction_date", BASELINE_DAYS, 1)
     earlier_transactions = F.sum("transactions").over(before)
+    z_score = F.round(binomial_z("accepted", "transactions", "baseline_rate"), 6)
     has_baseline = F.col("baseline_transactions") >= MIN_BASELINE_TRANSACTIONS
     return (
         days.withColumns(
@@ -76,7 +77,7 @@ def against_baseline(days: DataFrame, keys: Sequence[str]) -> DataFrame:
                 "baseline_rate": F.sum("accepted").over(before) / earlier_transactions,
             }
         )
-        .withColumn("z_score", F.when(has_baseline, F.round(binomial_z("accepted", "transactions", "baseline_rate"), 6)))
+        .withColumn("z_score", F.when(has_baseline, z_score))
         .withColumn("is_drop", F.zeroifnull("z_score") < -DROP_DEVIATIONS)
     )
 

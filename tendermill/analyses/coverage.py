@@ -7,7 +7,7 @@ from tendermill.functions import dates
 from tendermill.functions.measures import count_where, percent, row_count, total
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import aggregate_dated, sums
-from tendermill.operators.joins import REFERENCE, without_reference_in
+from tendermill.operators.joins import REFERENCE, distinct_references, hash_joined, lookup
 from tendermill.quality.references import rows_per_reference
 
 # The note on a payment without a chargeback record, by its state.
@@ -21,7 +21,10 @@ OTHER_STATUS_NOTE = "Unknown State"
 def without_record(acceptance_report: DataFrame, chargeback_report: DataFrame) -> DataFrame:
     """The payments whose reference has no chargeback record, latest and largest first. Only they are staged."""
     notes = (F.when(F.col("state") == state, note) for state, note in STATUS_NOTES.items())
-    missing = stage_payments(without_reference_in(acceptance_report, chargeback_report.hint("merge"))).select(
+    recorded = hash_joined(distinct_references(chargeback_report))
+    # A sort reads its input twice, first to sample it. With a shuffle in between, the join runs only once.
+    unrecorded = lookup(acceptance_report, recorded, [REFERENCE], "anti").hint("rebalance")
+    missing = stage_payments(unrecorded).select(
         REFERENCE,
         "transaction_timestamp",
         "transaction_date",
@@ -32,8 +35,7 @@ def without_record(acceptance_report: DataFrame, chargeback_report: DataFrame) -
         F.lit(True).alias("is_missing_chargeback_data"),
         F.coalesce(*notes, F.lit(OTHER_STATUS_NOTE)).alias("transaction_status_note"),
     )
-    # A sort reads its input twice, first to sample it. With a shuffle in between, the join runs only once.
-    return missing.hint("rebalance").orderBy(F.desc_nulls_last("transaction_date"), F.desc_nulls_last("amount_usd"))
+    return missing.orderBy(F.desc_nulls_last("transaction_date"), F.desc_nulls_last("amount_usd"))
 
 
 def missing_share(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -54,15 +56,17 @@ def missing_share(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 def gaps(weighted_with_coverage: DataFrame) -> DataFrame:
     """The share without a record, and the revenue that rests on it, by state, gateway, country and month."""
     figures = ["transactions", "missing_transactions", "unverified_revenue_usd"]
+    dimensions = ["state", "source", "country", "month"]
     return (
-        weighted_with_coverage.groupBy("state", "source", "country", dates.month_start("transaction_date").alias("month"))
+        weighted_with_coverage.withColumn("month", dates.month_start("transaction_date"))
+        .groupBy(*dimensions)
         .agg(
             row_count().alias("transactions"),
             count_where("is_missing_chargeback_data").alias("missing_transactions"),
             total("net_revenue_usd", where="is_missing_chargeback_data").alias("unverified_revenue_usd"),
         )
         .withColumn("month", F.date_format("month", "yyyy-MM"))
-        .unpivot(figures, ["state", "source", "country", "month"], "dimension", "value")
+        .unpivot(figures, dimensions, "dimension", "value")
         .groupBy("dimension", "value")
         .agg(
             *sums("transactions", "missing_transactions"),

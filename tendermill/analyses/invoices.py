@@ -10,28 +10,24 @@ from pyspark.sql import functions as F
 from tendermill.functions import dates
 from tendermill.functions.measures import percent
 from tendermill.models.staging import stage_payments
-from tendermill.operators.joins import REFERENCE, lookup, referenced
-from tendermill.storage.scratch import materialize
+from tendermill.operators.joins import REFERENCE, hash_joined, lookup, referenced, size_checked
 
 INVOICE = ("country", "ref")
 
-# Invoice numbers share long prefixes, on which sorting is slow. A join sorts much faster with a hash in front.
-_JOIN_KEY = ("invoice_hash", *INVOICE)
-
 
 def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
     """Per country, how many declined invoices are retried and paid within `hours`, and how soon."""
-    attempts = payments.where("ref != ''").withColumn("invoice_hash", F.xxhash64(*INVOICE))
+    attempts = payments.where("ref != ''")
     first_declines = (
         attempts.where("state = 'DECLINED'")
-        .groupBy(*_JOIN_KEY)
+        .groupBy(*INVOICE)
         .agg(F.min("transaction_timestamp").alias("declined_at"))
         .where("declined_at IS NOT NULL")
     )
     wait = F.col("wait")
     is_retry = (wait > 0) & (wait <= hours * 3600)
     return (
-        lookup(attempts, first_declines.hint("merge"), _JOIN_KEY, "inner")
+        lookup(attempts, hash_joined(first_declines), INVOICE, "inner")
         .withColumn("wait", dates.seconds_between("declined_at", "transaction_timestamp"))
         .groupBy(*INVOICE)
         .agg(
@@ -56,7 +52,7 @@ def double_charges(acceptance_report: DataFrame) -> DataFrame:
     """
     accepted = referenced(acceptance_report).where("state = 'ACCEPTED' AND ref != ''")
     # Few invoices have a second accepted row at all, and only theirs need to be parsed.
-    repeated = materialize(accepted.groupBy(*INVOICE).count().where("count > 1").drop("count"), "invoices")
+    repeated = size_checked(accepted.groupBy(*INVOICE).count().where("count > 1").drop("count"))
     charges = (
         stage_payments(lookup(accepted, repeated, INVOICE, "semi"))
         .where("amount > 0")

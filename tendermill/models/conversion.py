@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import rates
 from tendermill.functions.rates import CURRENCIES, rate_column
+from tendermill.storage.sizes import estimated_bytes
 
 # These two bound the broadcast of shared sheets to 16 MiB of text, whatever the report's size.
 MAX_SHARED_SHEETS = 2**16
 MAX_SHARED_SHEET_BYTES = 256
-# Below this size of Parquet files, finding the common sheets costs more than it saves.
+# Below this size of Parquet files, finding the common sheets costs more than it saves. The setting overrides it.
 MIN_BYTES_FOR_SHARING = 32 * 2**20
+MIN_BYTES_SETTING = "spark.tendermill.minBytesForSharedSheets"
 
 _PARSED_RATES = ", ".join(f"{rates.rate('rates', code)} AS {code}" for code in CURRENCIES)
 _IS_COMPACT = rates.is_compact("rates").replace("{", "{{").replace("}", "}}")
@@ -57,7 +59,7 @@ CONVERSION_STEPS = (
 
 def is_worth_sharing(report: DataFrame) -> bool:
     """Whether a report read from files is large enough to gain from parsing its common sheets once."""
-    return int(str(report._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >= MIN_BYTES_FOR_SHARING
+    return estimated_bytes(report) >= int(report.sparkSession.conf.get(MIN_BYTES_SETTING, str(MIN_BYTES_FOR_SHARING)))
 
 
 def with_conversion(rows: DataFrame) -> DataFrame:

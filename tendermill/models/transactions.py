@@ -9,7 +9,7 @@ listings write the copies out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import REFERENCE, lookup, referenced
+from tendermill.operators.joins import REFERENCE, lookup, referenced, size_checked
 from tendermill.operators.repeats import REPEAT_ROWS_SQL
 
 TRANSACTIONS = "payment_transactions"
@@ -29,10 +29,10 @@ _OUTCOME_COLUMNS = (
     "if(state = 'ACCEPTED', amount_usd, 0D) AS gross_revenue_usd",
 )
 
-# Records grow in step with payments, so they are never broadcast, however well their files compress.
-# None has a null key: the comparison is null-safe for the reason given in `operators.joins.lookup`.
+# This is SQL text because it also defines a view. No record has a null key: the null-safe comparison
+# and the hint are explained at `lookup` and `hash_joined` in `operators.joins`.
 WEIGHTED_SQL = f"""
-    SELECT /*+ MERGE(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
+    SELECT /*+ SHUFFLE_HASH(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
     FROM {{payments}} AS payment
     LEFT JOIN (
         SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
@@ -56,7 +56,7 @@ def weighted_with_coverage(payments: DataFrame, chargebacks: DataFrame) -> DataF
 
 def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The same without the `COVERAGE_COLUMNS`, which takes a join with only the few `notable_records`."""
-    weighted = weigh(lookup(payments, notable_records(chargebacks), [REFERENCE]))
+    weighted = weigh(lookup(payments, size_checked(notable_records(chargebacks)), [REFERENCE]))
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
     return weighted.drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
 

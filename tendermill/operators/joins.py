@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.storage.scratch import materialize
+from tendermill.storage.sizes import fits_broadcast
+
 # The column that links payments, chargeback records and their updates.
 REFERENCE = "external_ref"
 
@@ -24,6 +27,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def hash_joined(table: DataFrame) -> DataFrame:
+    """Mark a `lookup` table that grows in step with the data, so that it is shuffled however well its files compress.
+
+    Its rows are narrow and one per key, so each task hashes an even, small share of it. That spares
+    sorting the wide rows on the other side.
+    """
+    return table.hint("shuffle_hash")
+
+
+def size_checked(table: DataFrame) -> DataFrame:
+    """Prepare a `lookup` table that is probably far smaller than its source, but has no bound.
+
+    Spark judges a table by the size of its source, and would start to shuffle the other side before it
+    finds out better. Such a table is therefore stored first. It is then broadcast if it really is small,
+    and hash joined if not.
+    """
+    if fits_broadcast(table):
+        return table
+    stored = materialize(table, "lookup")
+    return stored if fits_broadcast(stored) else hash_joined(stored)
+
+
 def referenced(rows: DataFrame) -> DataFrame:
     """The rows that have a reference."""
     return rows.where(F.isnotnull(REFERENCE))

@@ -34,10 +34,14 @@ def load_chargeback_files(spark: SparkSession, csv_dir: str, output_dir: str | N
 
 
 def stage_acceptance(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Publish the typed acceptance report as a view, and log how many of its values are unreadable."""
+    """Publish the typed acceptance report as a view. With `strict`, it fails at an unreadable value.
+
+    The numbers of unreadable times, amounts and rates are logged, as `unreadable_value_counts` returns them.
+    """
     view = Warehouse(spark, data_dir=data_dir, strict=strict).publish_staging(ACCEPTANCE)
-    counts = staging.unreadable_counts(ACCEPTANCE.read(spark, data_dir)).first()
-    logger.info("Staged the acceptance report: %s", counts.asDict())
+    if logger.isEnabledFor(logging.INFO):
+        counts = staging.unreadable_counts(ACCEPTANCE.read(spark, data_dir)).first()
+        logger.info("Staged the acceptance report: %s", counts.asDict())
     return spark.table(view)
 
 

@@ -33,6 +33,15 @@ def check(spark: SparkSession, warehouse_dir: str, data_dir: str | None = None)
     return warehouse.test_results()
 
 
+def refresh(
+    spark: SparkSession, acceptance_dir: str, chargeback_dir: str, warehouse_dir: str, database: str | None = None
+) -> DataFrame:
+    """Load, build and check a warehouse in one go, and return the results of the data tests."""
+    warehouse = Warehouse(spark, warehouse_dir, database=database)
+    warehouse.refresh(acceptance_dir, chargeback_dir)
+    return warehouse.test_results()
+
+
 def compact(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rewrite the tables that a merging or streaming job keeps, and list the folders that can then be expired."""
     store = Store(spark, output_dir)

@@ -10,7 +10,7 @@ from tendermill.functions.measures import count_where, row_count
 from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import sums, with_empty_groups
-from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced
+from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced, size_checked
 from tendermill.operators.repeats import fingerprint
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
 from tendermill.storage.scratch import materialize
@@ -36,7 +36,7 @@ def rows_per_reference(payments: DataFrame, chargebacks: DataFrame) -> DataFrame
 
 def duplicates(rows: DataFrame, report: Report) -> DataFrame:
     """The references that a raw report has more than once. `distinct_rows` above 1 marks a conflict."""
-    repeated = materialize(repeated_references(rows), "repeated")
+    repeated = size_checked(repeated_references(rows))
     return (
         lookup(rows.select(REFERENCE, fingerprint(report.columns).alias("content")), repeated, [REFERENCE], "inner")
         .groupBy(REFERENCE, "row_count")
@@ -73,7 +73,7 @@ def orphans(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("near_matches"), F.min(REFERENCE).alias("suggested_ref"))
     )
     explained = lookup(unmatched, suggestions, ["loose"]).drop("loose").fillna(0, ["near_matches"])
-    return lookup(chargebacks, materialize(explained, "orphans"), [REFERENCE], "inner")
+    return lookup(chargebacks, size_checked(explained), [REFERENCE], "inner")
 
 
 def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
@@ -100,8 +100,9 @@ def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
         )
     )
     # With a single undisputed record or none at all, a payment is one undisputed transaction.
+    notable = size_checked(record_counts.where("records > 1 OR undisputed = 0"))
     return (
-        lookup(distinct_payments, record_counts.where("records > 1 OR undisputed = 0"), [REFERENCE])
+        lookup(distinct_payments, notable, [REFERENCE])
         .fillna(1, ["records", "undisputed", "distinct_records", "distinct_undisputed"])
         .groupBy("country")
         .agg(

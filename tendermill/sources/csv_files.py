@@ -20,8 +20,8 @@ from tendermill.storage.files import Location
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("value", "_metadata.file_path", "_metadata.file_block_start = 0 AS in_first_split")
-# The next field and its comma: quoted with inner quotes doubled, or free of commas and quotes.
-_FIELD = r'\G("[^"]*(?:""[^"]*)*+"|[^,"]*),'
+# The next field and its comma. Group 2 is its text: quoted with inner quotes doubled, or free of commas and quotes.
+_FIELD = r'\G("?+)((?<=")[^"]*(?:""[^"]*)*+|[^,"]*)\1,'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,18 +62,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame, report: Report) -> DataFra
     line gives nulls, and its text in `rejected_line`.
     """
     # A line feed is appended as a last field. The line is well formed if that comes out in the right place.
-    fields = F.regexp_extract_all(F.concat("line", F.lit(",\n,")), F.lit(_FIELD), 1)
-    well_formed = F.equal_null(F.get("fields", len(report.columns)), F.lit("\n"))
-    values = (
-        F.when(well_formed, _unquoted(F.get("fields", index))).alias(column)
-        for index, column in enumerate(report.columns)
-    )
+    found = F.regexp_extract_all(F.concat("line", F.lit(",\n,")), F.lit(_FIELD), 2)
+    is_well_formed = F.get("found", len(report.columns)) == "\n"
     return (
         lookup(_numbered(lines), headers, ["file_path"])
         .where(r"NOT position <=> header_position AND value NOT IN ('', '\r')")
-        .selectExpr("file_name", r"if(endswith(value, '\r'), substring_index(value || '\n', '\r\n', 1), value) AS line")
-        .withColumn("fields", fields)
-        .select("file_name", *values, F.when(~well_formed, F.col("line")).alias("rejected_line"))
+        .selectExpr("file_name", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+        .withColumn("found", found)
+        .withColumn("fields", F.when(is_well_formed, F.col("found")))
+        .select(
+            "file_name",
+            *(_unescaped(F.get("fields", index)).alias(column) for index, column in enumerate(report.columns)),
+            F.when(F.isnull("fields"), F.col("line")).alias("rejected_line"),
+        )
     )
 
 
@@ -81,6 +82,5 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unescaped(field: Column) -> Column:
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

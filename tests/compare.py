@@ -35,8 +35,11 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(actual.collect(), expected.collect())
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, order: Sequence[str] = ()) -> None:
-    """The result has the statement's columns, types and rows, and its sequence of values in columns `order`."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, order: Sequence[str] = ()) -> int:
+    """The result has the statement's columns, types and rows, and its sequence of values in columns `order`.
+
+    Returns the number of rows.
+    """
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
@@ -45,6 +48,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, order:
     actual = result.toArrow().to_pylist()
     assert_same_rows(_values(actual, result.columns), _values(expected, result.columns))
     assert_same_rows(_values(actual, order), _values(expected, order), ordered=True)
+    return len(actual)
 
 
 def _values(rows: Iterable[dict], columns: Sequence[str]) -> list[list]:

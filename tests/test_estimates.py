@@ -137,7 +137,8 @@ def test_no_other_prior_is_more_likely(spark, data_dir):
     assert_same_rows(rates.iloc[:, :4].itertuples(index=False), markets.reset_index().itertuples(index=False))
 
     mean, strength = smoothing.fit_prior(result)
-    assert np.allclose(rates.smoothed_rate_pct, 100 * (rates.chargebacks + mean * strength) / (rates.accepted + strength))
+    smoothed = (rates.chargebacks + mean * strength) / (rates.accepted + strength)
+    assert np.allclose(rates.smoothed_rate_pct, 100 * smoothed)
     counts = markets.to_numpy().tolist()
     best = beta_binomial_likelihood(counts, mean, strength)
     other_strengths = np.clip([strength * 0.999, strength * 1.001, *np.geomspace(1, 1e4, 20)], 1, 1e4)
@@ -221,6 +222,23 @@ def test_a_payment_is_unusual_only_for_its_own_country(spark):
     assert len(flagged) == len(odd) and flagged.main_reason.equals(flagged.external_ref)
 
 
+def test_unusual_scores_equal_those_counted_directly(spark, odd_dir):
+    payments = by_sql(odd_dir, "stage_acceptance")
+    traits = [
+        payments.amount_usd.map(lambda usd: math.floor(4 * math.log10(usd)) if usd > 0 else f"sign {np.sign(usd)}"),
+        payments.currency,
+        payments.transaction_timestamp.dt.hour,
+        payments.cvv_provided,
+    ]
+    payments["score"] = 0.0
+    for values in traits:
+        alike = payments.groupby(["country", values.astype(str)]).country.transform("size")
+        payments["score"] += np.log2(alike.groupby(payments.country).transform("max") / alike)
+
+    scored = fetched(queries.unusual_payments(spark, odd_dir))
+    assert_same_rows(zip(scored.external_ref, scored.unusual_score), zip(payments.external_ref, payments.score))
+
+
 def test_planted_incidents_are_named_as_the_causes_of_a_drop(spark):
     def cell(number, country, source, cvv):
         in_incident = number == 20 and (country == "FR" and source == "BACKUP" or country == "MX" and cvv == "FALSE")

@@ -21,7 +21,7 @@ WELL_FORMED = {
     '"\\",é😀,#,x\ry': ("\\", "é😀", "#", "x\ry"),
     HEADER: CHARGEBACK.columns,
 }
-MALFORMED = ["a,b,c", "a,b,c,d,", "a;b;c;d", 'a,b,c,"d', 'a,b"b,c,d', '"a"x,b,c,d', ' "a",b,c,d', "   ", "End of report"]
+MALFORMED = ["a,b,c", "a,b,c,d,", "a;b;c;d", 'a,b,c,"d', 'a,b"b,c,d', '"a"x,b,c,d', ' "a",b,c,d', "   ", "The end"]
 
 
 def test_lines_are_loaded_verbatim_or_rejected_whole(spark, tmp_path):

@@ -30,9 +30,9 @@ def weighted(spark):
 
 def test_no_record_is_kept_apart_from_no_chargeback(spark):
     rows = transactions(*staged(spark, [*PAYMENTS, payment(None)], [*RECORDS, record(None, "TRUE")]))
-    columns = ("external_ref", "raw_is_chargeback", "is_missing_chargeback_data", "gross_revenue_usd", "net_revenue_usd")
+    columns = ("raw_is_chargeback", "is_missing_chargeback_data", "gross_revenue_usd", "net_revenue_usd")
     assert_same_rows(
-        rows.select(*columns).collect(),
+        rows.select("external_ref", *columns).collect(),
         [
             ("kept", False, False, 100.0, 100.0),
             ("lost", True, False, 40.0, 0.0),

@@ -107,7 +107,8 @@ def test_unusable_messages_are_kept_once_with_their_reasons(spark, tmp_path):
 def test_a_record_waits_for_its_payment(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     unreferenced = message(9, "2019-10-01", payment(None))
-    add_rows(data, acceptance_updates=[unreferenced], chargeback_updates=[message(1, "2019-10-01", record("a", "TRUE"))])
+    early_record = message(1, "2019-10-01", record("a", "TRUE"))
+    add_rows(data, acceptance_updates=[unreferenced], chargeback_updates=[early_record])
     assert queries.stream_payment_transactions(spark, str(data), output).isEmpty()
 
     add_rows(data, acceptance_updates=[unreferenced, message(1, "2019-10-02", payment("a"))])

@@ -3,6 +3,7 @@
 import pytest
 
 from tendermill.cli import build_parser, main
+from tendermill.jobs import JOBS
 from tendermill.models.marts import DAILY, MARTS, SUMMARY
 from tendermill.plans import queries
 from tendermill.plans.warehouse import MODELS, Warehouse
@@ -65,6 +66,17 @@ def test_steps_run_alone_and_publish_for_other_sessions(spark, tmp_path):
     assert analyst.table("payments_raw.acceptance_report").first().file_name == "export.csv"
 
 
+def test_staging_logs_what_it_could_not_read(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", logger="tendermill"):
+        queries.stage_acceptance(spark.newSession(), add_rows(tmp_path, acceptance_report=[payment(amount="N/A")]))
+    assert "'unreadable_amount': 1" in caplog.text
+
+
+def test_every_job_is_documented(pytestconfig):
+    catalog = (pytestconfig.rootpath / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in catalog] == []
+
+
 def test_options_get_the_types_of_the_parameters():
     options = build_parser().parse_args(["recent_daily_trend", "data", "--days", "7", "--as-of", "2019-01-31"])
     assert (options.data_dir, options.days, options.as_of.day) == ("data", 7, 31)
