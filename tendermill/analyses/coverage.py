@@ -7,7 +7,7 @@ from tendermill.functions import dates
 from tendermill.functions.measures import count_where, percent, row_count, total
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import aggregate_dated, sums
-from tendermill.operators.joins import REFERENCE, distinct_references, hash_joined, lookup
+from tendermill.operators.joins import REFERENCE, distinct_references, large_lookup
 from tendermill.quality.references import rows_per_reference
 
 # The note on a payment without a chargeback record, by its state.
@@ -21,9 +21,9 @@ OTHER_STATUS_NOTE = "Unknown State"
 def without_record(acceptance_report: DataFrame, chargeback_report: DataFrame) -> DataFrame:
     """The payments whose reference has no chargeback record, latest and largest first. Only they are staged."""
     notes = (F.when(F.col("state") == state, note) for state, note in STATUS_NOTES.items())
-    recorded = hash_joined(distinct_references(chargeback_report))
+    recorded = distinct_references(chargeback_report)
     # A sort reads its input twice, first to sample it. With a shuffle in between, the join runs only once.
-    unrecorded = lookup(acceptance_report, recorded, [REFERENCE], "anti").hint("rebalance")
+    unrecorded = large_lookup(acceptance_report, recorded, [REFERENCE], "anti").hint("rebalance")
     missing = stage_payments(unrecorded).select(
         REFERENCE,
         "transaction_timestamp",

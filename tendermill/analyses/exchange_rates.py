@@ -14,7 +14,7 @@ from tendermill.functions.measures import row_count
 from tendermill.functions.rates import FOREIGN_CURRENCIES, rate_column
 from tendermill.models.conversion import own_rate, with_conversion
 from tendermill.operators.groups import aggregate_dated
-from tendermill.operators.joins import REFERENCE, lookup, size_checked
+from tendermill.operators.joins import REFERENCE, lookup, sized_lookup
 from tendermill.operators.ordered import carry_forward, medians
 from tendermill.storage.scratch import materialize
 
@@ -99,8 +99,8 @@ def outliers(payments: DataFrame, tolerance: Decimal) -> DataFrame:
     day_medians = medians(quotes.groupBy(*keys, "rate").agg(row_count().alias("copies")), keys, "rate")
     # Rates and medians are decimals, so a rate exactly on the border is judged exactly.
     is_far = F.abs(F.col("rate") - F.col("median")) > F.col("median") * F.lit(tolerance)
-    implausible = size_checked(lookup(quotes, day_medians, keys, "inner").where(is_far))
-    return lookup(payments.where(_is_foreign()), implausible, [*keys, "exchange_rates"], "inner").select(
+    implausible = lookup(quotes, day_medians, keys, "inner").where(is_far)
+    return sized_lookup(payments.where(_is_foreign()), implausible, [*keys, "exchange_rates"], "inner").select(
         REFERENCE,
         *keys,
         "amount",

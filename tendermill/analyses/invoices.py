@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tendermill.functions import dates
 from tendermill.functions.measures import percent
 from tendermill.models.staging import stage_payments
-from tendermill.operators.joins import REFERENCE, hash_joined, lookup, referenced, size_checked
+from tendermill.operators.joins import REFERENCE, large_lookup, referenced, sized_lookup
 
 INVOICE = ("country", "ref")
 
@@ -27,7 +27,7 @@ def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
     wait = F.col("wait")
     is_retry = (wait > 0) & (wait <= hours * 3600)
     return (
-        lookup(attempts, hash_joined(first_declines), INVOICE, "inner")
+        large_lookup(attempts, first_declines, INVOICE, "inner")
         .withColumn("wait", dates.seconds_between("declined_at", "transaction_timestamp"))
         .groupBy(*INVOICE)
         .agg(
@@ -52,9 +52,9 @@ def double_charges(acceptance_report: DataFrame) -> DataFrame:
     """
     accepted = referenced(acceptance_report).where("state = 'ACCEPTED' AND ref != ''")
     # Few invoices have a second accepted row at all, and only theirs need to be parsed.
-    repeated = size_checked(accepted.groupBy(*INVOICE).count().where("count > 1").drop("count"))
+    repeated = accepted.groupBy(*INVOICE).count().where("count > 1").drop("count")
     charges = (
-        stage_payments(lookup(accepted, repeated, INVOICE, "semi"))
+        stage_payments(sized_lookup(accepted, repeated, INVOICE, "semi"))
         .where("amount > 0")
         .groupBy(*INVOICE, REFERENCE)
         .agg(F.min("transaction_timestamp").alias("charged_at"), F.max("amount_usd").alias("usd"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models.transactions import notable_records
-from tendermill.operators.joins import REFERENCE, lookup, referenced, size_checked
+from tendermill.operators.joins import REFERENCE, referenced, sized_lookup
 from tendermill.operators.upserts import latest_updates
 from tendermill.sources.reports import MESSAGE_COLUMNS
 
@@ -38,7 +38,7 @@ def restatements(
     }
     paired = [sides[side][figure].alias(f"{side}_{figure}") for figure in sides["old"] for side in sides]
     days = (
-        lookup(both_versions, _reference_changes(chargebacks, payment_updates, chargeback_updates), [REFERENCE])
+        sized_lookup(both_versions, _reference_changes(chargebacks, payment_updates, chargeback_updates), [REFERENCE])
         .groupBy("transaction_date")
         .agg(*paired)
     )
@@ -55,7 +55,7 @@ def _reference_changes(chargebacks: DataFrame, payment_updates: DataFrame, charg
         .unionByName(payment_updates.select(REFERENCE, F.lit(True).alias("is_replaced")), allowMissingColumns=True)
     )
     known = (F.max(fact).alias(fact) for fact in ("records", "disputes", "new_flag", "is_replaced"))
-    return size_checked(referenced(facts).groupBy(REFERENCE).agg(*known))
+    return referenced(facts).groupBy(REFERENCE).agg(*known)
 
 
 def _figures(belongs: Column, records: Column, disputes: Column) -> dict[str, Column]:

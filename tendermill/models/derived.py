@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import marts, staging, transactions
 from tendermill.models.conversion import is_worth_sharing
-from tendermill.operators.joins import REFERENCE, lookup, size_checked
+from tendermill.operators.joins import REFERENCE, sized_lookup
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
 
@@ -55,8 +55,8 @@ def weighted_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charged_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted transactions that were charged back. Only these few payments have their text parsed."""
-    disputes = size_checked(transactions.record_counts(chargebacks(spark, data_dir).where("is_chargeback")))
-    disputed = lookup(ACCEPTANCE.read(spark, data_dir), disputes, [REFERENCE], "inner")
+    disputes = transactions.record_counts(chargebacks(spark, data_dir).where("is_chargeback"))
+    disputed = sized_lookup(ACCEPTANCE.read(spark, data_dir), disputes, [REFERENCE], "inner")
     return transactions.weigh(staging.stage_payments(disputed, keep=("records", "disputes")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models.transactions import weigh
-from tendermill.operators.joins import REFERENCE, lookup, referenced, with_reference_in
+from tendermill.operators.joins import REFERENCE, lookup, referenced, sized_lookup, with_reference_in
 from tendermill.operators.upserts import stamp
 
 LEDGER = "transaction_ledger"
@@ -19,10 +19,13 @@ _BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp")
 
 
 def from_reports(payments: DataFrame, record_counts: DataFrame) -> DataFrame:
-    """The ledger before any update. It keeps whichever staged columns `payments` has."""
+    """The ledger before any update. It keeps whichever staged columns `payments` has.
+
+    `record_counts` is read twice, so it should be a stored table.
+    """
     no_stamp = F.lit(None).cast("struct<delivered_at: timestamp_ntz, update_id: bigint>")
     return (
-        lookup(payments.withColumn("has_payment", F.lit(True)), record_counts, [REFERENCE])
+        sized_lookup(payments.withColumn("has_payment", F.lit(True)), record_counts, [REFERENCE])
         .unionByName(record_counts.withColumn("has_payment", F.lit(False)), allowMissingColumns=True)
         .withColumns({"payment_stamp": no_stamp, "record_stamp": no_stamp})
     )

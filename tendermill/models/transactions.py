@@ -9,7 +9,7 @@ listings write the copies out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import REFERENCE, lookup, referenced, size_checked
+from tendermill.operators.joins import REFERENCE, hot_key_condition, referenced, sized_lookup
 from tendermill.operators.repeats import REPEAT_ROWS_SQL
 
 TRANSACTIONS = "payment_transactions"
@@ -29,10 +29,9 @@ _OUTCOME_COLUMNS = (
     "if(state = 'ACCEPTED', amount_usd, 0D) AS gross_revenue_usd",
 )
 
-# This is SQL text because it also defines a view. No record has a null key: the null-safe comparison
-# and the hint are explained at `lookup` and `hash_joined` in `operators.joins`.
-WEIGHTED_SQL = f"""
-    SELECT /*+ SHUFFLE_HASH(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
+# No record has a null key: the comparison is null-safe for the reason given at `operators.joins.lookup`.
+_JOIN_SQL = f"""
+    SELECT /*+ {{strategy}}(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
     FROM {{payments}} AS payment
     LEFT JOIN (
         SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
@@ -51,16 +50,33 @@ def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 
 def weighted_with_coverage(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """All transaction columns and `copies`."""
-    return payments.sparkSession.sql(WEIGHTED_SQL, payments=payments, chargebacks=chargebacks)
+    statement = weighted_sql("{payments}", "{chargebacks}", hot_key_condition(payments, [REFERENCE]))
+    return payments.sparkSession.sql(statement, payments=payments, chargebacks=chargebacks)
 
 
 def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The same without the `COVERAGE_COLUMNS`, which takes a join with only the few `notable_records`."""
-    weighted = weigh(lookup(payments, size_checked(notable_records(chargebacks)), [REFERENCE]))
+    weighted = weigh(sized_lookup(payments, notable_records(chargebacks), [REFERENCE]))
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
     return weighted.drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
 
 
+def weighted_sql(payments: str, chargebacks: str, is_hot: str | None = None) -> str:
+    """`weighted_with_coverage` as a statement on two named tables, so that it can also define a view.
+
+    It joins the way `operators.joins.large_lookup` does, given the `hot_key_condition` of the payments.
+    """
+    if is_hot is None:
+        return _JOIN_SQL.format(strategy="SHUFFLE_HASH", payments=payments, chargebacks=chargebacks)
+    ordinary = weighted_sql(f"(SELECT * FROM {payments} WHERE NOT {is_hot})", chargebacks)
+    hot = _JOIN_SQL.format(
+        strategy="BROADCAST",
+        payments=f"(SELECT * FROM {payments} WHERE {is_hot})",
+        chargebacks=f"(SELECT * FROM {chargebacks} WHERE {is_hot})",
+    )
+    return f"{ordinary} UNION ALL {hot}"
+
+
 def record_counts(chargebacks: DataFrame) -> DataFrame:
     """Per non-null reference, its number of `records` and how many of them are `disputes`."""
     counts = F.count("*").alias("records"), F.count_if("is_chargeback").alias("disputes")

@@ -1,4 +1,7 @@
-"""Joins from many rows to a table with one row per key."""
+"""Joins from many rows to a table with one row per key.
+
+All three lookups return the same rows. They differ in what is known about the table's size.
+"""
 
 from collections.abc import Sequence
 
@@ -11,12 +14,17 @@ from tendermill.storage.sizes import fits_broadcast
 # The column that links payments, chargeback records and their updates.
 REFERENCE = "external_ref"
 
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
+MAX_HOT_KEYS = 100
+# Hot keys are recognized in this fraction of the rows, if they show up in it more often than this.
+_PROBED_FRACTION = 0.001
+_MIN_SIGHTINGS = 10
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has one row per key. Null is a key like any other.
+    """Join `rows` to a `table` that has one row per key, and let Spark choose how. Null is a key like any other.
 
     `how` is left, inner, semi or anti. Where null must match nothing, leave it out of the table.
-    Nothing is forced to be broadcast: Spark does that only if it finds the table below its size threshold.
 
     Adaptive execution splits a hot key of `rows` over many tasks only if both sides come straight
     from a shuffle, which a join on a freshly grouped column does not give. The null-safe comparison
@@ -27,26 +35,46 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def hash_joined(table: DataFrame) -> DataFrame:
-    """Mark a `lookup` table that grows in step with the data, so that it is shuffled however well its files compress.
+def large_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for a table that grows in step with `rows`, which should come straight from files.
+
+    Both sides are shuffled, however well the table's files compress. Each task hashes its even, narrow
+    share of the table, which spares sorting the wide rows. The rows of hot keys stay out of the shuffle,
+    and get their few table rows by broadcast.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return lookup(rows, table.hint("shuffle_hash"), keys, how)
+    ordinary = lookup(rows.where(f"NOT {is_hot}"), table.hint("shuffle_hash"), keys, how)
+    return ordinary.union(lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how))
+
+
+def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for a table that is probably far smaller than its source, but has no bound.
 
-    Its rows are narrow and one per key, so each task hashes an even, small share of it. That spares
-    sorting the wide rows on the other side.
+    Spark judges a table by the size of its source, and would start to shuffle `rows` before it finds out
+    better. Unless even that size is small, the table is therefore stored first. It is broadcast if it
+    then fits the session's threshold, and joined by `large_lookup` if not.
     """
-    return table.hint("shuffle_hash")
+    if not fits_broadcast(table):
+        table = materialize(table, "lookup")
+    join = lookup if fits_broadcast(table) else large_lookup
+    return join(rows, table, keys, how)
 
 
-def size_checked(table: DataFrame) -> DataFrame:
-    """Prepare a `lookup` table that is probably far smaller than its source, but has no bound.
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A SQL condition that is true for fewer than `MAX_HOT_KEYS` very frequent keys, or None if there are none.
 
-    Spark judges a table by the size of its source, and would start to shuffle the other side before it
-    finds out better. Such a table is therefore stored first. It is then broadcast if it really is small,
-    and hash joined if not.
+    It only routes rows between two exact joins, so a key that it misses can cost time but never a row.
     """
-    if fits_broadcast(table):
-        return table
-    stored = materialize(table, "lookup")
-    return stored if fits_broadcast(stored) else hash_joined(stored)
+    if fits_broadcast(rows):
+        return None
+    key_hash = f"xxhash64({', '.join(keys)})"
+    probed = rows.select(*keys).sample(_PROBED_FRACTION, seed=0).selectExpr(f"{key_hash} AS key")
+    sightings = dict(probed.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    all_sightings = sightings.pop(None, 0)
+    hot = [str(key) for key, count in sightings.items() if count > max(all_sightings / MAX_HOT_KEYS, _MIN_SIGHTINGS)]
+    return f"({key_hash} IN ({', '.join(hot)}))" if hot else None
 
 
 def referenced(rows: DataFrame) -> DataFrame:

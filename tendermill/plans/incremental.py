@@ -9,7 +9,7 @@ from tendermill.models import ledger
 from tendermill.models.ledger import LEDGER
 from tendermill.models.marts import COUNTRY, GRAIN, MARTS, SUMMARY, market_day_tallies, tallies
 from tendermill.models.transactions import notable_records
-from tendermill.operators.joins import REFERENCE, size_checked
+from tendermill.operators.joins import REFERENCE
 from tendermill.storage.store import Batch, Draft, Store
 
 TALLIES = "market_day_tallies"
@@ -36,7 +36,7 @@ class IncrementalMarts:
             return
         with self.store.update() as draft:
             if LEDGER not in stored:
-                records = size_checked(notable_records(chargebacks))
+                records = draft.hold(notable_records(chargebacks))
                 reported = ledger.from_reports(payments.select(*_MART_INPUTS), records)
                 rows = draft.replace(LEDGER, reported, cluster_by="transaction_date")
                 draft.replace(TALLIES, market_day_tallies(ledger.as_weighted(rows)))

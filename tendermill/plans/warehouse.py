@@ -12,6 +12,7 @@ from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.marts import COUNTRY, DAILY, MARTS, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS
 from tendermill.models.transactions import TRANSACTIONS, WEIGHTED_TRANSACTIONS
+from tendermill.operators.joins import REFERENCE, hot_key_condition
 from tendermill.plans.load import load_folders
 from tendermill.quality import data_tests
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
@@ -96,8 +97,9 @@ class Warehouse:
 
     def publish_views(self) -> None:
         """Publish both staging views and the transactions, in weighted form and row by row."""
-        staged = {"payments": self.publish_staging(ACCEPTANCE), "chargebacks": self.publish_staging(CHARGEBACK)}
-        weighted = self._publish(WEIGHTED_TRANSACTIONS, transactions.WEIGHTED_SQL.format(**staged))
+        payments, chargebacks = self.publish_staging(ACCEPTANCE), self.publish_staging(CHARGEBACK)
+        is_hot = hot_key_condition(self._raw_table(ACCEPTANCE), [REFERENCE])
+        weighted = self._publish(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks, is_hot))
         self._publish(TRANSACTIONS, transactions.TRANSACTIONS_SQL.format(weighted=weighted))
 
     def publish_staging(self, report: Report) -> str:
@@ -109,7 +111,7 @@ class Warehouse:
             views.publish_tables(self.raw, self._raw_database, [report.name])
         raw = views.qualified(report.name, self._raw_database)
         if report is ACCEPTANCE:
-            share_sheets = is_worth_sharing(self.spark.table(raw))
+            share_sheets = is_worth_sharing(self._raw_table(report))
             return self._publish(STAGED_PAYMENTS, staging.payments_sql(raw, self._strict, share_sheets))
         return self._publish(STAGED_CHARGEBACKS, staging.chargebacks_sql(raw))
 
@@ -125,6 +127,9 @@ class Warehouse:
         """One row per published model. The transactions and the three marts must agree in both totals."""
         return reduce(DataFrame.union, (_measured(name, rows) for name, rows in self._measurable_models().items()))
 
+    def _raw_table(self, report: Report) -> DataFrame:
+        return self.spark.table(views.qualified(report.name, self._raw_database))
+
     def _publish(self, name: str, select: str) -> str:
         return views.publish(self.spark, name, select, self._database)
 

@@ -10,7 +10,7 @@ from tendermill.functions.measures import count_where, row_count
 from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import sums, with_empty_groups
-from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced, size_checked
+from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced, sized_lookup
 from tendermill.operators.repeats import fingerprint
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
 from tendermill.storage.scratch import materialize
@@ -36,9 +36,9 @@ def rows_per_reference(payments: DataFrame, chargebacks: DataFrame) -> DataFrame
 
 def duplicates(rows: DataFrame, report: Report) -> DataFrame:
     """The references that a raw report has more than once. `distinct_rows` above 1 marks a conflict."""
-    repeated = size_checked(repeated_references(rows))
+    fingerprints = rows.select(REFERENCE, fingerprint(report.columns).alias("content"))
     return (
-        lookup(rows.select(REFERENCE, fingerprint(report.columns).alias("content")), repeated, [REFERENCE], "inner")
+        sized_lookup(fingerprints, repeated_references(rows), [REFERENCE], "inner")
         .groupBy(REFERENCE, "row_count")
         .agg(F.count_distinct("content").alias("distinct_rows"))
         .select(F.lit(report.name).alias("report"), "*")
@@ -66,28 +66,45 @@ def orphans(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     unpaid = rows_per_reference(referenced(payments), chargebacks).where("acceptance_rows = 0")
     unmatched = materialize(unpaid.select(REFERENCE, _loose_spelling().alias("loose")), "unmatched")
     spelled = referenced(payments).withColumn("loose", _loose_spelling())
-    similar = lookup(spelled, unmatched.select("loose").distinct(), ["loose"], "semi")
+    similar = sized_lookup(spelled, unmatched.select("loose").distinct(), ["loose"], "semi")
     suggestions = (
         distinct_references(similar)
         .groupBy(_loose_spelling().alias("loose"))
         .agg(F.count("*").alias("near_matches"), F.min(REFERENCE).alias("suggested_ref"))
     )
     explained = lookup(unmatched, suggestions, ["loose"]).drop("loose").fillna(0, ["near_matches"])
-    return lookup(chargebacks, size_checked(explained), [REFERENCE], "inner")
+    return sized_lookup(chargebacks, explained, [REFERENCE], "inner")
 
 
 def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
     """Per country, transactions and net revenue as reported, and as they would be without repeated raw rows."""
-    revenue, copies = F.col("revenue"), F.col("copies")
     marked = acceptance.withColumn("content", fingerprint(ACCEPTANCE.columns))
-    distinct_payments = (
-        stage_payments(marked, keep=["content"], share_sheets=is_worth_sharing(acceptance))
+    payments = stage_payments(marked, keep=["content"], share_sheets=is_worth_sharing(acceptance))
+    revenue, copies = F.col("revenue"), F.col("copies")
+    # With a single undisputed record or none at all, a payment is one undisputed transaction.
+    notable = _record_counts(chargeback).where("records > 1 OR undisputed = 0")
+    counts = notable.drop(REFERENCE).columns
+    return (
+        sized_lookup(payments, notable, [REFERENCE])
+        .fillna(1, counts)
         .withColumn("revenue", F.when(F.col("state") == "ACCEPTED", F.col("amount_usd")))
-        .groupBy("content", REFERENCE, "country", "revenue")
+        .groupBy("content", "country", "revenue", *counts)
         .agg(F.count("*").alias("copies"))
+        .groupBy("country")
+        .agg(
+            row_count().alias("payment_rows"),
+            F.sum(copies * F.col("records")).alias("transactions"),
+            F.sum("distinct_records").alias("deduplicated_transactions"),
+            F.zeroifnull(F.sum(revenue * copies * F.col("undisputed"))).alias("net_revenue_usd"),
+            F.zeroifnull(F.sum(revenue * F.col("distinct_undisputed"))).alias("deduplicated_net_revenue_usd"),
+        )
     )
+
+
+def _record_counts(chargeback: DataFrame) -> DataFrame:
+    """Per reference, all its raw records and the undisputed ones, counted with and without repeats."""
     undisputed = ~F.expr(readings.flag("chargeback"))
-    record_counts = (
+    return (
         referenced(chargeback)
         .groupBy(*CHARGEBACK.columns)
         .agg(F.count("*").alias("copies"))
@@ -99,20 +116,6 @@ def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
             F.count_if(undisputed).alias("distinct_undisputed"),
         )
     )
-    # With a single undisputed record or none at all, a payment is one undisputed transaction.
-    notable = size_checked(record_counts.where("records > 1 OR undisputed = 0"))
-    return (
-        lookup(distinct_payments, notable, [REFERENCE])
-        .fillna(1, ["records", "undisputed", "distinct_records", "distinct_undisputed"])
-        .groupBy("country")
-        .agg(
-            row_count().alias("payment_rows"),
-            F.sum(copies * F.col("records")).alias("transactions"),
-            F.sum("distinct_records").alias("deduplicated_transactions"),
-            F.zeroifnull(F.sum(revenue * copies * F.col("undisputed"))).alias("net_revenue_usd"),
-            F.zeroifnull(F.sum(revenue * F.col("distinct_undisputed"))).alias("deduplicated_net_revenue_usd"),
-        )
-    )
 
 
 def _loose_spelling() -> Column:

@@ -10,7 +10,6 @@ from tendermill.models.ledger import LEDGER
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.models.transactions import record_counts
 from tendermill.operators.groups import sums
-from tendermill.operators.joins import hash_joined
 from tendermill.operators.repeats import repeat_rows
 from tendermill.plans.incremental import revise_ledger
 from tendermill.plans.load import append_lines
@@ -100,7 +99,8 @@ def follow_transactions(
     """Keep the transactions of the two staged reports current from both feeds, and return them row by row."""
     payments, chargebacks = staged
     if not store.has_table(LEDGER):
-        store.replace(LEDGER, ledger.from_reports(payments, hash_joined(record_counts(chargebacks))))
+        with store.update() as draft:
+            draft.replace(LEDGER, ledger.from_reports(payments, draft.hold(record_counts(chargebacks))))
     follow_both_feeds("transactions", feeds, store, revise_ledger, every)
     return stored_transactions(store)
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from tendermill.analyses import periods
 from tendermill.analyses import queries as analyses
 from tendermill.models import derived, marts, staging
-from tendermill.models.transactions import weighted_transactions, weighted_with_coverage
+from tendermill.models.transactions import record_counts, weighted_transactions, weighted_with_coverage
+from tendermill.operators.joins import large_lookup, lookup
 from tendermill.plans.queries import mart_payment_summary
 from tendermill.sources.reports import ACCEPTANCE
+from tests.compare import assert_same_frames
+
+PAYMENTS = 60_000
 
 
 @pytest.fixture
@@ -54,19 +58,40 @@ def test_the_largest_chargebacks_are_picked_before_the_shuffle(spark, odd_dir, p
     assert "row_number(), 5, Partial" in plan_of(analyses.largest_chargebacks_per_country(spark, odd_dir))
 
 
-@pytest.mark.parametrize("weigh", [weighted_transactions, weighted_with_coverage])
-def test_a_reference_with_a_third_of_all_payments_is_split_over_tasks(spark, set_conf, plan_of, weigh):
+@pytest.fixture
+def skewed(spark, set_conf):
+    """Payments of which a third share a reference and another third have none, and one record per reference."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.shuffle.partitions", "64")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    rows = spark.range(PAYMENTS, numPartitions=12)
+    reference = "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END) AS external_ref"
+    return (
+        rows.selectExpr(reference, "'ACCEPTED' AS state", "id AS amount_usd"),
+        rows.selectExpr("string(id) AS external_ref", "id % 10 = 0 AS is_chargeback"),
+    )
+
+
+@pytest.mark.parametrize("weigh", [weighted_transactions, weighted_with_coverage])
+def test_no_task_gets_all_payments_of_a_hot_reference(skewed, weigh):
+    per_task = weigh(*skewed).withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, revenues = zip(*per_task.agg(F.sum("copies"), F.sum("net_revenue_usd")).collect())
+    assert sum(sizes) == PAYMENTS and max(sizes) < PAYMENTS / 10
+    assert sum(revenues) == sum(usd for usd in range(PAYMENTS) if usd % 3 == 2 or (usd % 3 == 1 and usd % 10))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_taking_hot_keys_aside_changes_no_row(skewed, plan_of, how):
+    joined = large_lookup(*skewed, ["external_ref"], how)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert_same_frames(joined, lookup(*skewed, ["external_ref"], how))
+
+
+def test_adaptive_execution_can_split_a_plain_lookup_on_a_grouped_table(skewed, set_conf, plan_of):
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    rows = spark.range(60_000, numPartitions=8)
-    often_zero = "string(if(id % 3 = 0, 0, id)) AS external_ref"
-    payments = rows.selectExpr(often_zero, "'ACCEPTED' AS state", "id AS amount_usd")
-    chargebacks = rows.selectExpr("string(id) AS external_ref", "id % 10 = 0 AS is_chargeback")
-
-    revenue = weigh(payments, chargebacks).groupBy("is_chargeback").agg(F.sum("gross_revenue_usd"))
-    assert sum(dollars for _, dollars in revenue.collect()) == sum(range(60_000))
-    plan = plan_of(revenue)
-    assert "skew=true" in plan and "Broadcast" not in plan
+    payments, chargebacks = skewed
+    revenue = lookup(payments, record_counts(chargebacks), ["external_ref"]).groupBy("disputes").sum("amount_usd")
+    revenue.collect()
+    assert "skew=true" in plan_of(revenue)

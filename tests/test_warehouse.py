@@ -5,13 +5,17 @@ import pytest
 from tendermill.cli import build_parser, main
 from tendermill.jobs import JOBS
 from tendermill.models.marts import DAILY, MARTS, SUMMARY
+from tendermill.operators.joins import hot_key_condition
+from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries
 from tendermill.plans.warehouse import MODELS, Warehouse
 from tendermill.quality import data_tests, rules
 from tendermill.quality.queries import quarantine_bad_payments
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
 from tendermill.storage.store import Store
+from tests.compare import assert_matches_sql
 from tests.csv_exports import write_export
+from tests.odd_rows import odd_tables
 from tests.rows import add_rows, payment, record
 
 
@@ -30,6 +34,15 @@ def test_views_follow_the_raw_tables(spark, tmp_path):
     assert dict(flags.collect()) == {"a": True, "b": False}
 
 
+def test_the_transaction_view_takes_a_hot_reference_aside_without_changing_a_row(spark, tmp_path):
+    add_rows(tmp_path, acceptance_report=[payment("hot")] * 25_000, chargeback_report=[record("hot", "TRUE")])
+    data_dir = add_rows(tmp_path, **odd_tables())
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert hot_key_condition(ACCEPTANCE.read(session, data_dir), ["external_ref"])
+    assert_matches_sql(queries.payment_transactions(session, data_dir), plain_sql("payment_transactions"), data_dir)
+
+
 def test_a_stopped_refresh_leaves_the_old_marts_and_can_be_run_again(spark, tmp_path, monkeypatch):
     def stop(_tallied):
         raise RuntimeError("stopped")
