@@ -87,7 +87,10 @@ def _suspects(cells: DataFrame) -> DataFrame:
 
 
 def _claim_best_segments(unclaimed: DataFrame) -> DataFrame:
-    """Weigh each suspect by its unclaimed cells. Each day's `is_best` segment makes its cells `is_claimed`."""
+    """Weigh each suspect by its unclaimed cells. Each day's `is_best` segment makes its cells `is_claimed`.
+
+    All windows share one shuffle by day. A day has a few rows per cell, however many payments those hold.
+    """
     segment = Window.partitionBy(*_SEGMENT_DAY)
     best_first = Window.partitionBy(_DAY).orderBy(F.desc("has_dropped"), F.desc("evidence"), *_SEGMENT)
     accepted, transactions = F.col("segment_accepted"), F.col("segment_transactions")

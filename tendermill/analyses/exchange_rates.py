@@ -89,6 +89,7 @@ def repairs(payments: DataFrame) -> DataFrame:
 def outliers(payments: DataFrame, tolerance: Decimal) -> DataFrame:
     """Payments whose rate is off the day's median for their currency by more than the fraction `tolerance`."""
     keys = ["transaction_date", "currency"]
+    # Only the rates of a sheet are wanted here, so it gets no payment to convert.
     no_payment = {"amount": F.lit(None), "currency": F.lit("USD")}
     sheets = with_conversion(_daily_sheets(payments).withColumns(no_payment))
     quotes = (

@@ -33,7 +33,7 @@ def number(text: str) -> str:
 
 
 def fixed_point(text: str, scale: int) -> str:
-    """The same number rounded half away from zero to `scale` places; null beyond 18 digits."""
+    """A `number` rounded half away from zero to `scale` places; null beyond 18 digits."""
     digits = f"regexp_replace(regexp_extract({text}, r'{_NUMBER}', 1), r'{_VANISHING}', '0')"
     return f"try_cast({digits} AS decimal(18, {scale}))"
 

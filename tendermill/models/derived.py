@@ -10,6 +10,7 @@ from tendermill.models.conversion import is_worth_sharing
 from tendermill.operators.joins import REFERENCE, sized_lookup
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
+from tendermill.storage.store import Store
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,10 @@ def charged_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the three marts."""
+    """One of the three marts. If the folder is a built warehouse, it is the stored one, and no report is read."""
+    built = Store(spark, f"{data_dir}/{marts.MARTS_FOLDER}").snapshot()
+    if name in built.tables:
+        return built.read(name)
     return marts.MARTS[name](marts.tallies(weighted(spark, data_dir)))
 
 

@@ -14,6 +14,9 @@ DAILY = "mart_daily_metrics"
 COUNTRY = "mart_country_metrics"
 SUMMARY = "mart_payment_summary"
 
+# The subfolder of a warehouse that holds the marts.
+MARTS_FOLDER = "analytics"
+
 MARKET = ("country", "currency")
 GRAIN = ("transaction_date", *MARKET)
 

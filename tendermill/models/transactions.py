@@ -49,13 +49,13 @@ def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 
 
 def weighted_with_coverage(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """All transaction columns and `copies`."""
+    """The weighted transactions of the two staged reports, with all transaction columns and `copies`."""
     statement = weighted_sql("{payments}", "{chargebacks}", hot_key_condition(payments, [REFERENCE]))
     return payments.sparkSession.sql(statement, payments=payments, chargebacks=chargebacks)
 
 
 def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """The same without the `COVERAGE_COLUMNS`, which takes a join with only the few `notable_records`."""
+    """The weighted transactions without the `COVERAGE_COLUMNS`, for which only the `notable_records` are joined."""
     weighted = weigh(sized_lookup(payments, notable_records(chargebacks), [REFERENCE]))
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
     return weighted.drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import lookup, sized_lookup
 from tendermill.storage.scratch import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -51,7 +51,7 @@ def rows_at_positions(blocked: DataFrame, keys: Sequence[str], order: Sequence[s
     )
     within_block = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*_UP_TO_HERE)
     return (
-        lookup(blocked, needed_blocks, [*keys, "block"], "inner")
+        sized_lookup(blocked, needed_blocks, [*keys, "block"], "inner")
         .withColumn("last_position", F.col("before_block") + F.sum("copies").over(within_block))
         .withColumn("first_position", F.col("last_position") - F.col("copies") + 1)
         .where(wanted)

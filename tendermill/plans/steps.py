@@ -1,4 +1,7 @@
-"""The steps of the main run as separate jobs, for a scheduler that runs and retries them one by one."""
+"""The main run and its steps as separate jobs, which a scheduler can run and retry one by one.
+
+A warehouse that was built from a data folder, rather than loaded, needs that folder as `data_dir`.
+"""
 
 from functools import reduce
 
@@ -42,6 +45,12 @@ def refresh(
     return warehouse.test_results()
 
 
+def sql(spark: SparkSession, warehouse_dir: str, statement: str, data_dir: str | None = None) -> DataFrame:
+    """Run a SQL query that names a built warehouse's models."""
+    Warehouse(spark, warehouse_dir, data_dir).publish()
+    return spark.sql(statement)
+
+
 def compact(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rewrite the tables that a merging or streaming job keeps, and list the folders that can then be expired."""
     store = Store(spark, output_dir)

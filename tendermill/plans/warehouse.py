@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tendermill.functions.measures import row_count, total
 from tendermill.models import marts, staging, transactions
 from tendermill.models.conversion import is_worth_sharing
-from tendermill.models.marts import COUNTRY, DAILY, MARTS, SUMMARY
+from tendermill.models.marts import COUNTRY, DAILY, MARTS, MARTS_FOLDER, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS
 from tendermill.models.transactions import TRANSACTIONS, WEIGHTED_TRANSACTIONS
 from tendermill.operators.joins import REFERENCE, hot_key_condition
 from tendermill.plans.load import load_folders
 from tendermill.quality import data_tests
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, RAW_FOLDER, Report
 from tendermill.storage import views
 from tendermill.storage.scratch import scratch_folder
 from tendermill.storage.store import Store
@@ -57,8 +57,8 @@ class Warehouse:
     ):
         path = path or scratch_folder(spark, "warehouse")
         self.spark = spark
-        self.raw = Store(spark, f"{path}/raw")
-        self.analytics = Store(spark, f"{path}/analytics")
+        self.raw = Store(spark, f"{path}/{RAW_FOLDER}")
+        self.analytics = Store(spark, f"{path}/{MARTS_FOLDER}")
         self.audit = Store(spark, f"{path}/audit")
         self._data_dir = data_dir
         self._database = database
@@ -105,7 +105,7 @@ class Warehouse:
     def publish_staging(self, report: Report) -> str:
         """Publish a raw report and the staging view on it, and return that view's quoted name."""
         if self._data_dir:
-            source = views.select_parquet(report.path(self._data_dir), report.columns)
+            source = views.select_parquet(report.path(self.spark, self._data_dir), report.columns)
             views.publish(self.spark, report.name, source, self._raw_database)
         else:
             views.publish_tables(self.raw, self._raw_database, [report.name])

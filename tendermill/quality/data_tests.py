@@ -72,13 +72,15 @@ DECLARED_TESTS = (
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """One row per test, with its number of `failures` and whether it `passed`. A model may be in weighted form."""
+    """One row per test, in order, with its `failures` and whether it `passed`. A model may be in weighted form."""
     counts_rows = _by_test([test.counts_rows for test in tests])
     failures = F.when(counts_rows, F.zeroifnull("offending_rows")).otherwise(F.col("offending_values"))
     return (
         with_empty_groups(_offenders(models, tests), "test_no", range(len(tests)))
         .groupBy("test_no")
         .agg(F.sum("row_count").alias("offending_rows"), F.count("row_count").alias("offending_values"))
+        .coalesce(1)
+        .sortWithinPartitions("test_no")
         .select(*_labels(tests), failures.alias("failures"), (failures == 0).alias("passed"))
     )
 
@@ -93,7 +95,7 @@ def report_status(results: DataFrame) -> bool:
     outcomes = results.collect()
     failed = [outcome for outcome in outcomes if not outcome.passed]
     for outcome in failed:
-        logger.info("%s.%s fails %s %d times.", outcome.model, outcome.column_name, outcome.test, outcome.failures)
+        logger.info("%s.%s is failing %s (%d).", outcome.model, outcome.column_name, outcome.test, outcome.failures)
     logger.log(logging.WARNING if failed else logging.INFO, "%d of %d data tests failed.", len(failed), len(outcomes))
     return not failed
 

@@ -46,6 +46,7 @@ def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
 def find_headers(lines: DataFrame, folder: str) -> DataFrame:
     """One row per file: the name of its export and the position of its first line, whatever that says."""
     depth = Location(lines.sparkSession, folder).depth()
+    # Skip the scheme, any host and the folder's own names.
     name_below_folder = F.regexp_extract("file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     return (
         _numbered(lines)

@@ -9,6 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.storage.store import Store
+
+# The subfolder of a warehouse that holds the reports loaded from CSV files.
+RAW_FOLDER = "raw"
+
 MESSAGE_COLUMNS = ("update_id", "delivered_at")
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -17,7 +22,8 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 class Report:
     """A report's table name, the name of its feed, and its columns in file order.
 
-    In a data folder, each table is the Parquet file or folder `<name>.parquet`.
+    In a data folder, each table is the Parquet file or folder `<name>.parquet`. A warehouse with loaded
+    reports serves as a data folder too.
     """
 
     name: str
@@ -34,13 +40,14 @@ class Report:
         """The declared schema of a feed message."""
         return f"update_id bigint, delivered_at timestamp_ntz, {self.schema}"
 
-    def path(self, data_dir: str) -> str:
-        """Where the report lies in a data folder."""
-        return f"{data_dir}/{self.name}.parquet"
+    def path(self, spark: SparkSession, data_dir: str) -> str:
+        """Where the report's files lie in a data folder."""
+        loaded = Store(spark, f"{data_dir}/{RAW_FOLDER}").snapshot()
+        return loaded.path_pattern(self.name) if self.name in loaded.tables else f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw report."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path(spark, data_dir))
 
     def read_updates(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All messages that the feed has delivered so far."""

@@ -29,6 +29,8 @@ def follow_declined_amounts(
     is_declined = F.col("state").eqNullSafe("DECLINED")
     declined_usd = F.when(is_declined, F.col("amount_usd"))
     columns = (REFERENCE, *MARKET, is_declined.alias("is_declined"), declined_usd.alias("usd"))
+    dollars = F.col("exact_usd").cast("double")
+    answer = {"declined_amount_usd": dollars, "is_over_threshold": dollars > threshold}
 
     def add(draft: Draft, signed: DataFrame) -> None:
         terms = signed.select(
@@ -38,8 +40,6 @@ def follow_declined_amounts(
             _signed_exactly("usd"),
         )
         totals = _added_to_stored(draft, DECLINED_TOTALS, terms).where("payments > 0")
-        dollars = F.col("exact_usd").cast("double")
-        answer = {"declined_amount_usd": dollars, "is_over_threshold": dollars > threshold}
         draft.replace(DECLINED_TOTALS, totals.withColumns(answer))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
@@ -51,8 +51,7 @@ def follow_declined_amounts(
     updates = stage_payments(feed, keep=MESSAGE_COLUMNS).select(*columns, *MESSAGE_COLUMNS)
     run_stream("declined", updates, store, apply_batch, every)
     # The threshold may have changed since the last batch was stored.
-    is_over = F.col("declined_amount_usd") > threshold
-    return store.read(DECLINED_TOTALS).withColumn("is_over_threshold", is_over).drop("exact_usd")
+    return store.read(DECLINED_TOTALS).withColumns(answer).drop("exact_usd")
 
 
 def follow_chargeback_losses(

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tendermill.models.marts import COUNTRY, DAILY
-from tendermill.plans import queries
+from tendermill.plans import queries, steps
 from tendermill.plans.incremental import IncrementalMarts
 from tendermill.storage.store import Store
 from tests.rows import add_rows, message, payment, record, staged, staged_messages
@@ -43,6 +43,18 @@ def test_a_second_run_without_new_messages_writes_nothing(spark, odd_dir, tmp_pa
     assert version == Store(spark, str(tmp_path)).snapshot().version == 4
 
 
+def test_a_compacted_table_still_refuses_overtaken_updates(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    add_rows(data, chargeback_updates=[message(2, "2019-10-02", record("a", "TRUE"))])
+    queries.merge_chargeback_updates(spark, str(data), output)
+    unused = {row.unused_folder for row in steps.compact(spark, output).collect()}
+    assert unused and unused.isdisjoint(Store(spark, output).snapshot().paths("chargeback_report"))
+
+    add_rows(data, chargeback_updates=[message(1, "2019-10-01", record("a", "FALSE"))])
+    merged = queries.merge_chargeback_updates(spark, str(data), output)
+    assert merged.select("chargeback", "update_id").collect() == [("TRUE", 2)]
+
+
 def test_a_backfill_changes_only_its_range_however_often_it_runs(spark, tmp_path):
     days = {"before": "2019-08-31", "inside": "2019-09-01", "undated": None}
     corrections = [payment(name, date_time=day, country="FR") for name, day in days.items()]

@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import re
+from itertools import product
 
 from tendermill.plans.load import rejected_table
 from tendermill.plans.queries import load_acceptance_files, load_chargeback_files
@@ -35,6 +37,17 @@ def test_lines_are_loaded_verbatim_or_rejected_whole(spark, tmp_path):
     assert_same_rows(load_chargeback_files(spark, str(tmp_path)).collect(), expected)
 
 
+def test_every_short_line_of_commas_quotes_and_letters_is_judged_by_the_format(spark, tmp_path):
+    def outcome(line: str) -> tuple:
+        if not re.fullmatch(r'(("([^"]|"")*"|[^,"]*),){4}', line + ","):
+            return None, None, None, None, line
+        return *(field or None for field in next(csv.reader([line]))), None
+
+    lines = ["".join(letters) for length in range(1, 10) for letters in product(',"a', repeat=length)]
+    (tmp_path / "all.csv").write_text("\n".join([HEADER, *lines]))
+    assert_same_rows(load_chargeback_files(spark, str(tmp_path)).drop("file_name").collect(), map(outcome, lines))
+
+
 def test_the_first_line_is_the_header_whatever_it_says(spark, tmp_path):
     (tmp_path / "blank.csv").write_text("\na,,,\n")
     (tmp_path / "headless.csv").write_text("b,,,\nb,,,\n")

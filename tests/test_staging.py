@@ -147,7 +147,7 @@ def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark, share_sh
 
 @pytest.mark.parametrize("share_sheets", [False, True])
 def test_the_view_statement_gives_the_same_rows(spark, odd_dir, share_sheets):
-    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(odd_dir)}`", share_sheets=share_sheets)
+    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(spark, odd_dir)}`", share_sheets=share_sheets)
     assert_same_frames(spark.sql(statement), staging.stage_payments(ACCEPTANCE.read(spark, odd_dir)))
 
 

@@ -2,12 +2,13 @@
 
 import pytest
 
+from tendermill.analyses import queries as analyses
 from tendermill.cli import build_parser, main
 from tendermill.jobs import JOBS
 from tendermill.models.marts import DAILY, MARTS, SUMMARY
 from tendermill.operators.joins import hot_key_condition
 from tendermill.plain_sql import plain_sql
-from tendermill.plans import queries
+from tendermill.plans import queries, steps
 from tendermill.plans.warehouse import MODELS, Warehouse
 from tendermill.quality import data_tests, rules
 from tendermill.quality.queries import quarantine_bad_payments
@@ -79,6 +80,18 @@ def test_steps_run_alone_and_publish_for_other_sessions(spark, tmp_path):
     assert analyst.table("payments_raw.acceptance_report").first().file_name == "export.csv"
 
 
+def test_analyses_of_a_warehouse_use_its_stored_marts_and_loaded_reports(spark, tmp_path):
+    session, warehouse = spark.newSession(), str(tmp_path / "warehouse")
+    steps.load(session, *landing_folders(tmp_path, [payment("a"), payment("b")], [record("a", "TRUE")]), warehouse)
+    steps.build(session, warehouse)
+
+    weekly = analyses.weekly_metrics(spark, warehouse)
+    assert weekly.first().weekly_revenue == 100.0
+    assert all(DAILY in file for file in weekly.inputFiles())
+    assert analyses.missing_chargeback_transactions(spark, warehouse).first().external_ref == "b"
+    assert steps.sql(spark.newSession(), warehouse, f"SELECT net_revenue_usd FROM {SUMMARY}").collect() == [(100.0,)]
+
+
 def test_staging_logs_what_it_could_not_read(spark, tmp_path, caplog):
     with caplog.at_level("INFO", logger="tendermill"):
         queries.stage_acceptance(spark.newSession(), add_rows(tmp_path, acceptance_report=[payment(amount="N/A")]))
