@@ -20,10 +20,10 @@ _MART_INPUTS = (REFERENCE, *GRAIN, "state", "cvv_provided", "amount_usd")
 class IncrementalMarts:
     """Marts in `store` that follow the feeds.
 
-    Beside the marts, the store holds a narrow ledger clustered by date, and tallies per day and market.
-    A batch revises the ledger rows of its own references, tallies anew the days that those name, and
-    replaces these days in the marts. The country mart is rolled up from the tallies. Since days are
-    counted again rather than adjusted, a replaced value leaves no trace, even in a minimum.
+    Beside the marts, the store holds a narrow ledger clustered by date. A batch revises the ledger rows of
+    its own references, tallies anew the days that those name, and replaces these days in the marts. The
+    country mart spans all days, so their tallies are stored for it. Since days are counted again rather
+    than adjusted, a replaced value leaves no trace, even in a minimum.
     """
 
     def __init__(self, store: Store):
@@ -32,17 +32,21 @@ class IncrementalMarts:
     def start(self, payments: DataFrame, chargebacks: DataFrame, marts: Sequence[str] = tuple(MARTS)) -> None:
         """Store the first full state from the staged reports, and those of `marts` that are not yet there."""
         stored = self.store.snapshot().tables
-        if {LEDGER, *marts} <= set(stored):
+        if LEDGER not in stored and MARTS.keys() & stored:
+            raise ValueError(f"{self.store.root} holds marts of another job, which updates cannot be applied to.")
+        missing = [name for name in marts if name not in stored]
+        if not missing:
             return
         with self.store.update() as draft:
             if LEDGER not in stored:
                 records = draft.hold(notable_records(chargebacks))
                 reported = ledger.from_reports(payments.select(*_MART_INPUTS), records)
-                rows = draft.replace(LEDGER, reported, cluster_by="transaction_date")
-                draft.replace(TALLIES, market_day_tallies(ledger.as_weighted(rows)))
-            for name in MARTS:
-                if name in marts or name in stored:
-                    draft.replace(name, MARTS[name](draft.read(TALLIES)))
+                draft.replace(LEDGER, reported, cluster_by="transaction_date")
+            tallied = market_day_tallies(ledger.as_weighted(draft.read(LEDGER)))
+            if COUNTRY in missing:
+                tallied = draft.replace(TALLIES, tallied)
+            for name in missing:
+                draft.replace(name, MARTS[name](tallied))
 
     def apply(self, batch: Batch, payment_updates: DataFrame, chargeback_updates: DataFrame) -> set[date | None]:
         """Apply a batch of staged updates, unless it is recorded as applied, and return the days rewritten."""
@@ -67,12 +71,12 @@ def refresh_marts(draft: Draft, payment_updates: DataFrame, chargeback_updates:
         return days
 
     on_these_days = _on_days(days)
-    standing = ledger.as_weighted(draft.read(LEDGER).where(on_these_days))
-    tallied = draft.replace_where(TALLIES, market_day_tallies(standing), on_these_days)
-    for name in MARTS.keys() & draft.tables:
-        if name == COUNTRY:
-            draft.replace(name, MARTS[name](draft.read(TALLIES)))
-        else:
+    tallied = market_day_tallies(ledger.as_weighted(draft.read(LEDGER).where(on_these_days)))
+    if COUNTRY in draft.tables:
+        tallied = draft.replace_where(TALLIES, tallied, on_these_days)
+        draft.replace(COUNTRY, MARTS[COUNTRY](draft.read(TALLIES)))
+    for name in (DAILY, SUMMARY):
+        if name in draft.tables:
             draft.replace_where(name, MARTS[name](tallied), on_these_days)
     return days
 

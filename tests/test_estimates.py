@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -19,7 +20,8 @@ from tests.rows import payment, record, staged, staged_payments
 NULL = "<null>"
 
 
-def by_sql(data_dir, model: str) -> pd.DataFrame:
+@cache
+def by_sql(data_dir: str, model: str) -> pd.DataFrame:
     """A model as plain SQL computes it, with a name for the null country, currency and state."""
     with connect(data_dir) as connection:
         return named_nulls(connection.sql(plain_sql(model)).df())
@@ -147,7 +149,7 @@ def test_no_other_prior_is_more_likely(spark, data_dir):
 
 
 def test_acceptance_is_predicted_better_than_by_the_overall_rate(spark, samples):
-    attempts = by_sql(samples / "sf0.01", "stage_acceptance").query("state in ('ACCEPTED', 'DECLINED')")
+    attempts = by_sql(str(samples / "sf0.01"), "stage_acceptance").query("state in ('ACCEPTED', 'DECLINED')")
     first_held_out = attempts.transaction_date.max() - pd.Timedelta(days=59)
     overall_rate = (attempts[attempts.transaction_date < first_held_out].state == "ACCEPTED").mean()
     scored = fetched(queries.predict_acceptance(spark, str(samples / "sf0.01")))
@@ -158,7 +160,7 @@ def test_acceptance_is_predicted_better_than_by_the_overall_rate(spark, samples)
 
 
 def test_chargebacks_are_predicted_better_than_by_the_overall_rate(spark, samples):
-    accepted = by_sql(samples / "sf0.1", "payment_transactions").query("is_accepted and transaction_date.notna()")
+    accepted = by_sql(str(samples / "sf0.1"), "payment_transactions").query("is_accepted and transaction_date.notna()")
     is_older = accepted.transaction_date < accepted.transaction_date.max() - pd.Timedelta(days=59)
     training = accepted[is_older & ~accepted.is_missing_chargeback_data]
     scored = fetched(queries.score_chargeback_risk(spark, str(samples / "sf0.1")))
@@ -230,13 +232,13 @@ def test_unusual_scores_equal_those_counted_directly(spark, odd_dir):
         payments.transaction_timestamp.dt.hour,
         payments.cvv_provided,
     ]
-    payments["score"] = 0.0
+    expected = 0.0
     for values in traits:
         alike = payments.groupby(["country", values.astype(str)]).country.transform("size")
-        payments["score"] += np.log2(alike.groupby(payments.country).transform("max") / alike)
+        expected += np.log2(alike.groupby(payments.country).transform("max") / alike)
 
     scored = fetched(queries.unusual_payments(spark, odd_dir))
-    assert_same_rows(zip(scored.external_ref, scored.unusual_score), zip(payments.external_ref, payments.score))
+    assert_same_rows(zip(scored.external_ref, scored.unusual_score), zip(payments.external_ref, expected))
 
 
 def test_planted_incidents_are_named_as_the_causes_of_a_drop(spark):

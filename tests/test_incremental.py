@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from tendermill.models.marts import COUNTRY, DAILY
+from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries, steps
 from tendermill.plans.incremental import IncrementalMarts
 from tendermill.storage.store import Store
+from tests.compare import assert_matches_sql
 from tests.rows import add_rows, message, payment, record, staged, staged_messages
 
 
@@ -36,6 +38,18 @@ def test_a_batch_rewrites_only_its_days_and_leaves_no_trace_of_old_values(spark,
     assert (market.min_accepted_amount_usd, market.first_transaction_date) == (50.0, date(2019, 1, 2))
 
 
+def test_a_mart_that_joins_later_starts_from_the_updated_state(spark, odd_dir, tmp_path):
+    queries.incremental_daily_metrics(spark, odd_dir, str(tmp_path), batches=1)
+    countries = queries.incremental_country_metrics(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(countries, plain_sql("incremental_country_metrics"), odd_dir)
+
+
+def test_marts_of_a_full_build_are_not_taken_over(spark, empty_dir, tmp_path):
+    queries.mart_daily_metrics(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another job"):
+        queries.incremental_daily_metrics(spark, empty_dir, str(tmp_path))
+
+
 def test_a_second_run_without_new_messages_writes_nothing(spark, odd_dir, tmp_path):
     queries.merge_chargeback_updates(spark, odd_dir, str(tmp_path), batches=3)
     version = Store(spark, str(tmp_path)).snapshot().version
