@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tendermill.models import ledger
 from tendermill.models.ledger import LEDGER
-from tendermill.models.marts import COUNTRY, GRAIN, MARTS, SUMMARY, market_day_tallies, tallies
+from tendermill.models.marts import COUNTRY, DAILY, GRAIN, MARTS, SUMMARY, market_day_tallies, tallies
 from tendermill.models.transactions import notable_records
 from tendermill.operators.joins import REFERENCE
 from tendermill.storage.store import Batch, Draft, Store
