@@ -17,6 +17,7 @@ RATE_TYPE = f"decimal(18, {RATE_SCALE})"
 
 _COMPACT_ENTRY = r'"[A-Z]+":(?:0|[1-9]\d*)(?:\.\d+)?'
 _COMPACT_SHEET = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
+_LONG_NUMBER = r":\d{15}"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
@@ -49,10 +50,11 @@ def quote(text: str) -> str:
 
 
 def has_unreadable_rate(sheet: str) -> str:
-    """Whether a sheet is no JSON object, or gives something other than a number for a converted currency."""
-    unreadable = f"text IS NOT NULL AND {readings.number('text')} IS NULL"
+    """Whether a sheet is no JSON object, or gives a converted currency a value that is no number or too large."""
+    is_doubtful = f"(NOT {is_compact(sheet)} OR {sheet} RLIKE r'{_LONG_NUMBER}')"
+    unreadable = f"text IS NOT NULL AND {readings.fixed_point('text', RATE_SCALE)} IS NULL"
     in_some_entry = f"exists(map_values({_converted_entries(sheet)}), text -> {unreadable})"
-    return f"(NOT {is_compact(sheet)} AND {in_some_entry} IS NOT FALSE)"
+    return f"({is_doubtful} AND {in_some_entry} IS NOT FALSE)"
 
 
 def to_compact(sheet: str) -> str:

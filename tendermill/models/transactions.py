@@ -40,7 +40,9 @@ _JOIN_SQL = f"""
         GROUP BY external_ref, is_chargeback
     ) AS record ON payment.external_ref <=> record.external_ref"""
 
-TRANSACTIONS_SQL = f"SELECT * EXCEPT (copy) FROM ({REPEAT_ROWS_SQL})"
+TRANSACTIONS_SQL = f"""
+    WITH counted AS (SELECT * FROM {{weighted}})
+    SELECT * EXCEPT (copy) FROM ({REPEAT_ROWS_SQL.format(weighted="counted", heavy="counted")})"""
 
 
 def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:

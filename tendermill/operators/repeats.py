@@ -11,25 +11,25 @@ OVERFLOW_TASKS = 1024
 
 # The second branch is normally empty, and adaptive execution then drops it.
 REPEAT_ROWS_SQL = f"""
-    WITH counted AS (SELECT * FROM {{weighted}})
     SELECT * EXCEPT (copies, skipped),
            explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy
     FROM (
-        SELECT *, 0L AS skipped FROM counted
+        SELECT *, 0L AS skipped FROM {{weighted}}
         UNION ALL
         SELECT /*+ REPARTITION({OVERFLOW_TASKS}) */
                *, explode(sequence({COPIES_PER_BLOCK}, copies - 1, {COPIES_PER_BLOCK}))
-        FROM counted
+        FROM {{heavy}}
         WHERE copies > {COPIES_PER_BLOCK}
     )"""
 
 
-def repeat_rows(weighted: DataFrame) -> DataFrame:
+def repeat_rows(weighted: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Repeat each row `copies` times, numbering the repeats from 1 in column `copy`.
 
-    `weighted` is read twice, so it should be a stored table or come straight from a shuffle.
+    `weighted` is read a second time for the rows with more than `COPIES_PER_BLOCK` copies. Where that is
+    costly, pass as `heavy` a part of it that is cheap to read and holds them all.
     """
-    return weighted.sparkSession.sql(REPEAT_ROWS_SQL, weighted=weighted)
+    return weighted.sparkSession.sql(REPEAT_ROWS_SQL, weighted=weighted, heavy=weighted if heavy is None else heavy)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

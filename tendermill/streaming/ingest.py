@@ -10,7 +10,7 @@ from tendermill.models.ledger import LEDGER
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.models.transactions import record_counts
 from tendermill.operators.groups import sums
-from tendermill.operators.repeats import repeat_rows
+from tendermill.operators.repeats import COPIES_PER_BLOCK, repeat_rows
 from tendermill.plans.incremental import revise_ledger
 from tendermill.plans.load import append_lines
 from tendermill.plans.merge import quarantine_unreferenced
@@ -107,4 +107,6 @@ def follow_transactions(
 
 def stored_transactions(store: Store) -> DataFrame:
     """The transactions that `follow_transactions` keeps in a store, as they stand now."""
-    return repeat_rows(ledger.as_weighted(store.read(LEDGER))).drop("copy")
+    rows = store.read(LEDGER)
+    with_many_records = rows.where(F.col("records") > COPIES_PER_BLOCK)
+    return repeat_rows(ledger.as_weighted(rows), heavy=ledger.as_weighted(with_many_records)).drop("copy")

@@ -49,6 +49,7 @@ ODD_SHEETS = [
     '{"USD":1,"EUR":00.8}',
     "{'USD':1,'EUR':0.8}",
     '{"usd":1,"eur":0.8}',
+    '{"USD":1,"EUR":0.8,"GBP":99999999999999999999}',
     ' { "EUR" : 0.8805 , "USD" : 1.0 , "GBP" : "0.55" } ',
     '{"USD":2,"EUR":0,"GBP":null,"CAD":-1.25,"MXN":"n/a"}',
     '{"USD":0,"EUR":1e-05,"GBP":5.0,"CAD":true,"MXN":[20],"SEK":{"EUR":3}}',

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tendermill.jobs import JOBS
+from tendermill.operators.repeats import COPIES_PER_BLOCK
 from tendermill.plain_sql import plain_sql
 from tendermill.plans.load import rejected_table
 from tendermill.plans.merge import unreferenced_table
@@ -117,6 +118,13 @@ def test_a_record_waits_for_its_payment(spark, tmp_path):
     assert Store(spark, output).read(unreferenced_table(ACCEPTANCE)).select("update_id").collect() == [(9,)]
 
 
+@pytest.mark.parametrize("job", ["payment_transactions", "stream_payment_transactions"])
+def test_a_payment_with_more_records_than_a_block_keeps_them_all(spark, tmp_path, job):
+    records = [record()] * (COPIES_PER_BLOCK + 7) + [record(chargeback="TRUE")]
+    rows = JOBS[job](spark.newSession(), add_rows(tmp_path, acceptance_report=[payment()], chargeback_report=records))
+    assert dict(rows.groupBy("is_chargeback").count().collect()) == {False: COPIES_PER_BLOCK + 7, True: 1}
+
+
 def test_a_waiting_payment_becomes_overdue_then_late_then_settled(spark, tmp_path):
     def outcomes_after(**tables):
         data_dir = add_rows(tmp_path / "data", **tables)

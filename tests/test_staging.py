@@ -152,7 +152,14 @@ def test_the_view_statement_gives_the_same_rows(spark, odd_dir, share_sheets):
 
 
 @pytest.mark.parametrize(
-    ("column", "text"), [("date_time", "n/a"), ("amount", "1,2"), ("rates", "{"), ("rates", '{"EUR":"n/a"}')]
+    ("column", "text"),
+    [
+        ("date_time", "n/a"),
+        ("amount", "1,2"),
+        ("rates", "{"),
+        ("rates", '{"EUR":"n/a"}'),
+        ("rates", '{"EUR":999999999999999.9995}'),
+    ],
 )
 def test_strict_mode_names_the_unreadable_value(spark, column, text):
     report = frame(spark, ACCEPTANCE.name, [payment("good"), payment("bad", **{column: text})])
