@@ -83,5 +83,8 @@ def add_rows(data_dir: Path, **tables: Sequence[dict]) -> str:
         folder = data_dir / f"{name}.parquet"
         if name in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{uuid4().hex}.parquet")
+            # A running stream must never see a file half written.
+            unfinished = data_dir / "unfinished"
+            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), unfinished)
+            unfinished.rename(folder / f"{uuid4().hex}.parquet")
     return str(data_dir)

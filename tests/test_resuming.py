@@ -1,6 +1,8 @@
 """Jobs that keep state, fed in instalments and stopped at the worst moments, against plain SQL on all the data."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from tendermill.plans.load import rejected_table
 from tendermill.plans.merge import unreferenced_table
 from tendermill.sources.reports import ACCEPTANCE, REPORTS
 from tendermill.storage.store import Draft, Store
-from tendermill.streaming import queries
+from tendermill.streaming import monitors, queries
 from tendermill.streaming.ingest import UNUSABLE_MESSAGES
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.concurrently import started_cases
@@ -79,6 +81,26 @@ def test_stops_and_replays_do_not_change_the_result(request, interrupted_runs, j
     interrupted_runs[request.node.nodeid].result()
 
 
+def test_a_running_stream_takes_up_files_as_they_come(spark, tmp_path):
+    session, data = spark.newSession(), tmp_path / "data"
+    store = Store(session, str(tmp_path / "output"))
+    feed = ACCEPTANCE.stream_updates(session, add_rows(data), max_bytes=1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.watch_hourly_acceptance, feed, store, every="1 second")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            try:
+                for update_id in (1, 2, 1):
+                    add_rows(data, acceptance_updates=[message(update_id, "2019-01-10T13:00", payment())])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+    assert running.result().select("timely_messages", "gross_revenue_usd").collect() == [(2, 200.0)]
+    assert store.has_applied({monitors.HOURLY_ACCEPTANCE: 3})
+
+
 def test_each_file_is_loaded_once(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
