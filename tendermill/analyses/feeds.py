@@ -67,18 +67,15 @@ def dispute_delays(
 
 def flag_history(chargebacks: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
     """One row per version of each reference's chargeback flag. The report's version has no start time."""
-
-    def as_reported(records: DataFrame) -> DataFrame:
-        return referenced(records).groupBy(REFERENCE).agg(F.bool_or("is_chargeback").alias("is_chargeback"))
-
+    reported = referenced(chargebacks).groupBy(REFERENCE).agg(F.bool_or("is_chargeback").alias("is_chargeback"))
     observations = (
         referenced(chargeback_updates)
         .groupBy(REFERENCE, "delivered_at")
         .agg(F.max_by("is_chargeback", "update_id").alias("is_chargeback"))
-        .unionByName(as_reported(with_reference_in(chargebacks, chargeback_updates)), allowMissingColumns=True)
+        .unionByName(with_reference_in(reported, chargeback_updates), allowMissingColumns=True)
     )
     # Most references never get an update, and so need no ordering.
-    never_updated = as_reported(without_reference_in(chargebacks, chargeback_updates)).withColumn("version", F.lit(1))
+    never_updated = without_reference_in(reported, chargeback_updates).withColumn("version", F.lit(1))
     return (
         versions(observations, REFERENCE, "delivered_at", "is_chargeback")
         .unionByName(never_updated, allowMissingColumns=True)

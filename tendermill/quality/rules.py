@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tendermill.functions import rates
 from tendermill.models.conversion import is_worth_sharing, own_rate, with_conversion
 from tendermill.models.staging import STATES, stage_payments
-from tendermill.operators.joins import REFERENCE, lookup
+from tendermill.operators.joins import REFERENCE, sized_lookup
 from tendermill.operators.repeats import repeat_rows
 from tendermill.quality.references import repeated_references
 from tendermill.sources.reports import ACCEPTANCE
@@ -32,7 +32,6 @@ def payment_faults() -> dict[str, Column]:
 
 def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     """Replace two tables: the sound payments, staged, and all others, raw and with a flag for each fault."""
-    repeated = draft.hold(repeated_references(report))
     with_raw = report.withColumn("raw", F.struct(*ACCEPTANCE.columns))
     staged = stage_payments(with_raw, keep=["raw"], share_sheets=is_worth_sharing(report))
     staged_columns = staged.drop("raw").columns
@@ -40,9 +39,10 @@ def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     faults = payment_faults()
     flags = {"null_reference": faults.pop("null_reference"), "repeated_reference": F.isnotnull("row_count"), **faults}
     failure = F.when(reduce(or_, map(F.col, flags)), F.struct("raw.*", *flags))
+    flagged = sized_lookup(staged, repeated_references(report), [REFERENCE]).withColumns(flags)
     draft.drop(CLEAN, QUARANTINE)
     draft.append_split(
-        lookup(staged, repeated, [REFERENCE]).withColumns(flags).select(*staged_columns, failure.alias("failure")),
+        flagged.select(*staged_columns, failure.alias("failure")),
         destination=F.when(F.isnull("failure"), CLEAN).otherwise(QUARANTINE),
         columns={CLEAN: staged_columns, QUARANTINE: ["failure"]},
     )
