@@ -13,8 +13,6 @@ from tendermill.models.transactions import weigh
 from tendermill.operators.joins import REFERENCE, lookup, referenced, sized_lookup, with_reference_in
 from tendermill.operators.upserts import stamp
 
-LEDGER = "transaction_ledger"
-
 _BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp")
 
 

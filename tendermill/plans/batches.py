@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tendermill.storage.store import Batch, Store
 
 
-def pending_batches(store: Store, feeds: Sequence[DataFrame], count: int) -> Iterator[tuple[Batch, list[DataFrame]]]:
-    """Up to `count` batches of the delivery days that `store` has yet to apply, each with its part of every feed.
+def pending_batches(
+    store: Store, table: str, feeds: Sequence[DataFrame], count: int
+) -> Iterator[tuple[Batch, list[DataFrame]]]:
+    """Up to `count` batches of the delivery days that `table` has yet to take, each with its part of every feed.
 
     A batch records how many messages each of its days had. A later run therefore skips the finished
     days, and takes a day up again if more of its messages have turned up.
@@ -21,7 +23,7 @@ def pending_batches(store: Store, feeds: Sequence[DataFrame], count: int) -> Ite
     delivery_day = F.col("delivered_at").cast("date")
     deliveries = reduce(DataFrame.union, (feed.select("delivered_at") for feed in feeds))
     messages_per_day = dict(deliveries.groupBy(delivery_day).count().collect())
-    progress = {day: {f"delivered {day}": messages} for day, messages in messages_per_day.items()}
+    progress = {day: {f"{table} {day}": messages} for day, messages in messages_per_day.items()}
     pending = sorted(day for day in progress if not snapshot.has_applied(progress[day]))
 
     for index in range(count):

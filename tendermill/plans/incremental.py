@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tendermill.models import ledger
-from tendermill.models.ledger import LEDGER
 from tendermill.models.marts import COUNTRY, DAILY, GRAIN, MARTS, SUMMARY, market_day_tallies, tallies
 from tendermill.models.transactions import notable_records
 from tendermill.operators.joins import REFERENCE
 from tendermill.storage.store import Batch, Draft, Store
 
+MART_LEDGER = "mart_ledger"
 TALLIES = "market_day_tallies"
 
 _MART_INPUTS = (REFERENCE, *GRAIN, "state", "cvv_provided", "amount_usd")
@@ -32,17 +32,17 @@ class IncrementalMarts:
     def start(self, payments: DataFrame, chargebacks: DataFrame, marts: Sequence[str] = tuple(MARTS)) -> None:
         """Store the first full state from the staged reports, and those of `marts` that are not yet there."""
         stored = self.store.snapshot().tables
-        if LEDGER not in stored and MARTS.keys() & stored:
+        if MART_LEDGER not in stored and MARTS.keys() & stored:
             raise ValueError(f"{self.store.root} holds marts of another job, which updates cannot be applied to.")
         missing = [name for name in marts if name not in stored]
         if not missing:
             return
         with self.store.update() as draft:
-            if LEDGER not in stored:
+            if MART_LEDGER not in stored:
                 records = draft.hold(notable_records(chargebacks))
                 reported = ledger.from_reports(payments.select(*_MART_INPUTS), records)
-                draft.replace(LEDGER, reported, cluster_by="transaction_date")
-            tallied = market_day_tallies(ledger.as_weighted(draft.read(LEDGER)))
+                draft.replace(MART_LEDGER, reported, cluster_by="transaction_date")
+            tallied = market_day_tallies(ledger.as_weighted(draft.read(MART_LEDGER)))
             if COUNTRY in missing:
                 tallied = draft.replace(TALLIES, tallied)
             for name in missing:
@@ -56,22 +56,22 @@ class IncrementalMarts:
             return refresh_marts(draft, payment_updates, chargeback_updates)
 
 
-def revise_ledger(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
-    """Upsert the references that staged updates concern, and return their old and proposed ledger rows."""
-    contending = draft.hold(ledger.contenders(draft.read(LEDGER), payment_updates, chargeback_updates))
-    draft.upsert(LEDGER, ledger.revised(contending), [REFERENCE])
+def revise_ledger(table: str, draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
+    """Upsert the references that staged updates concern in a ledger, and return their old and proposed rows."""
+    contending = draft.hold(ledger.contenders(draft.read(table), payment_updates, chargeback_updates))
+    draft.upsert(table, ledger.revised(contending), [REFERENCE])
     return contending
 
 
 def refresh_marts(draft: Draft, payment_updates: DataFrame, chargeback_updates: DataFrame) -> set[date | None]:
     """Bring the ledger, the tallies and all marts in a draft up to date, and return the days rewritten."""
-    concerned = revise_ledger(draft, payment_updates, chargeback_updates).where("has_payment")
+    concerned = revise_ledger(MART_LEDGER, draft, payment_updates, chargeback_updates).where("has_payment")
     days = {row.transaction_date for row in concerned.select("transaction_date").distinct().collect()}
     if not days:
         return days
 
     on_these_days = _on_days(days)
-    tallied = market_day_tallies(ledger.as_weighted(draft.read(LEDGER).where(on_these_days)))
+    tallied = market_day_tallies(ledger.as_weighted(draft.read(MART_LEDGER).where(on_these_days)))
     if COUNTRY in draft.tables:
         tallied = draft.replace_where(TALLIES, tallied, on_these_days)
         draft.replace(COUNTRY, MARTS[COUNTRY](draft.read(TALLIES)))

@@ -13,7 +13,7 @@ from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.models.transactions import TRANSACTIONS, weighted_transactions
 from tendermill.operators.upserts import merged
 from tendermill.plans.batches import pending_batches
-from tendermill.plans.incremental import IncrementalMarts, backfill
+from tendermill.plans.incremental import MART_LEDGER, IncrementalMarts, backfill
 from tendermill.plans.load import load_folders, loaded_and_rejected
 from tendermill.plans.merge import MergedReport
 from tendermill.plans.warehouse import Warehouse, replace_marts
@@ -138,7 +138,8 @@ def backfill_summary_range(
 ) -> DataFrame:
     """Rebuild a range of days in the stored summary mart from the updated reports; other days stay as published.
 
-    Where no mart is stored yet, it is first built from the reports without their updates.
+    Where no mart is stored yet, it is first built from the reports without their updates. The marts of a
+    warehouse are in its subfolder `analytics`.
     """
     store = Store(spark, output_dir)
     if not store.has_table(SUMMARY):
@@ -163,7 +164,8 @@ def _rebuild(store: Store, mart: str, data_dir: str) -> DataFrame:
 def _merge(store: Store, report: Report, data_dir: str, batches: int) -> DataFrame:
     table = MergedReport(store, report)
     table.start(report.read(store.spark, data_dir))
-    for batch, (updates,) in pending_batches(store, [report.read_updates(store.spark, data_dir)], batches):
+    feed = report.read_updates(store.spark, data_dir)
+    for batch, (updates,) in pending_batches(store, report.name, [feed], batches):
         table.apply(batch, updates)
     return table.read()
 
@@ -171,6 +173,6 @@ def _merge(store: Store, report: Report, data_dir: str, batches: int) -> DataFra
 def _catch_up(store: Store, mart: str, data_dir: str, batches: int) -> DataFrame:
     marts = IncrementalMarts(store)
     marts.start(*derived.staged(store.spark, data_dir), [mart])
-    for batch, updates in pending_batches(store, derived.staged_updates(store.spark, data_dir), batches):
+    for batch, updates in pending_batches(store, MART_LEDGER, derived.staged_updates(store.spark, data_dir), batches):
         marts.apply(batch, *updates)
     return store.read(mart)

@@ -1,12 +1,12 @@
 """Streams that keep row-level tables: raw rows from files, staged messages and transactions."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models import ledger
-from tendermill.models.ledger import LEDGER
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.models.transactions import record_counts
 from tendermill.operators.groups import sums
@@ -20,6 +20,7 @@ from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import run_stream
 
 FILE_LEDGER = "file_ledger"
+TRANSACTION_LEDGER = "transaction_ledger"
 STAGED_MESSAGES = "staged_payment_messages"
 UNUSABLE_MESSAGES = "unusable_payment_messages"
 
@@ -98,15 +99,15 @@ def follow_transactions(
 ) -> DataFrame:
     """Keep the transactions of the two staged reports current from both feeds, and return them row by row."""
     payments, chargebacks = staged
-    if not store.has_table(LEDGER):
+    if not store.has_table(TRANSACTION_LEDGER):
         with store.update() as draft:
-            draft.replace(LEDGER, ledger.from_reports(payments, draft.hold(record_counts(chargebacks))))
-    follow_both_feeds("transactions", feeds, store, revise_ledger, every)
+            draft.replace(TRANSACTION_LEDGER, ledger.from_reports(payments, draft.hold(record_counts(chargebacks))))
+    follow_both_feeds("transactions", feeds, store, partial(revise_ledger, TRANSACTION_LEDGER), every)
     return stored_transactions(store)
 
 
 def stored_transactions(store: Store) -> DataFrame:
     """The transactions that `follow_transactions` keeps in a store, as they stand now."""
-    rows = store.read(LEDGER)
+    rows = store.read(TRANSACTION_LEDGER)
     with_many_records = rows.where(F.col("records") > COPIES_PER_BLOCK)
     return repeat_rows(ledger.as_weighted(rows), heavy=ledger.as_weighted(with_many_records)).drop("copy")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tendermill.jobs import JOBS
 from tendermill.models.marts import COUNTRY, DAILY
 from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries, steps
@@ -57,6 +58,15 @@ def test_a_second_run_without_new_messages_writes_nothing(spark, odd_dir, tmp_pa
     assert version == Store(spark, str(tmp_path)).snapshot().version == 4
 
 
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [("merge_chargeback_updates", "merge_acceptance_updates"), ("stream_daily_metrics", "stream_payment_transactions")],
+)
+def test_jobs_that_share_an_output_folder_keep_their_progress_apart(spark, odd_dir, tmp_path, first, second):
+    JOBS[first](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(JOBS[second](spark, odd_dir, str(tmp_path)), plain_sql(second), odd_dir)
+
+
 def test_a_compacted_table_still_refuses_overtaken_updates(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     add_rows(data, chargeback_updates=[message(2, "2019-10-02", record("a", "TRUE"))])
