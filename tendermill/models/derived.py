@@ -1,6 +1,6 @@
 """The models of a data folder, derived on demand and published nowhere.
 
-Each is a lazy plan, so a query on top of it reads and parses only the columns that it uses.
+The payments stay a lazy plan, so a query on top reads and parses only the columns that it uses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
