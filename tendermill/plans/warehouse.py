@@ -55,6 +55,8 @@ class Warehouse:
         database: str | None = None,
         strict: bool = False,
     ):
+        if database and not path:
+            raise ValueError("Permanent views need a lasting output folder, or they would outlive their marts.")
         path = path or scratch_folder(spark, "warehouse")
         self.spark = spark
         self.raw = Store(spark, f"{path}/{RAW_FOLDER}")

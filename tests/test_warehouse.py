@@ -92,6 +92,11 @@ def test_analyses_of_a_warehouse_use_its_stored_marts_and_loaded_reports(spark,
     assert steps.sql(spark.newSession(), warehouse, f"SELECT net_revenue_usd FROM {SUMMARY}").collect() == [(100.0,)]
 
 
+def test_permanent_views_on_scratch_space_are_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="lasting output folder"):
+        queries.build_all_models(spark, empty_dir, database="payments")
+
+
 def test_staging_logs_what_it_could_not_read(spark, tmp_path, caplog):
     with caplog.at_level("INFO", logger="tendermill"):
         queries.stage_acceptance(spark.newSession(), add_rows(tmp_path, acceptance_report=[payment(amount="N/A")]))
