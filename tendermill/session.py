@@ -34,14 +34,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tendermill").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, DEFAULT_SETTINGS)
+    fill_in(spark, DEFAULT_SETTINGS)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session leaves open."""
-    filled = _fill_in(spark, settings)
+    filled = fill_in(spark, settings)
     try:
         yield
     finally:
@@ -49,7 +49,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session leaves open, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -45,12 +45,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file whole or not at all. It must not exist yet."""
         unfinished = self._path.suffix(f".{uuid4().hex}.tmp")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(unfinished, self._path):

@@ -1,11 +1,16 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.session import default_settings
 from tendermill.storage.files import Location
 
+# Once rows are in a table, nothing reads the shuffles behind them again.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -15,8 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tendermill-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -32,6 +36,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The table outlives lost executors, and Spark knows its true size: a later join broadcasts it if
     that is below the session's threshold and shuffles it otherwise.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    with default_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tendermill-")

@@ -188,7 +188,7 @@ class Draft(Snapshot):
         """Make all changes visible at once. Raises FileExistsError if another writer has published meanwhile."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = {"version": self.version + 1, "batches": self.batches, "tables": tables}
-        (self._manifests / f"{self.version + 1:010d}.json").create_text(json.dumps(manifest))
+        (self._manifests / f"{self.version + 1:010d}.json").create(json.dumps(manifest).encode())
         for folder in self._held:
             folder.remove()
 
