@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tendermill.llm.passages import shared_passages
-from tendermill.llm.rows import KEY, KEY_SCHEMA, bucket_of, doc_id, utf8, with_findings
+from tendermill.llm.rows import KEY, KEY_SCHEMA, bucket_of, doc_id, spare_name, utf8, with_findings
 from tendermill.llm.suffix_array import RepeatFinder
 from tendermill.llm.workers import with_computed
 from tendermill.storage.scratch import materialize
