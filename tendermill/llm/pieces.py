@@ -5,6 +5,7 @@ each distinct chunk once, by backtracking, and gathers the ids for all other occ
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -138,8 +139,14 @@ class Decoder:
         first = visible[np.searchsorted(visible, offsets[:-1])]
         has_lead = first < offsets[1:]
         has_lead[has_lead] = self._has_lead[ids[first[has_lead]]]
-        bounds = zip((piece_at[offsets[:-1]] + has_lead).tolist(), piece_at[offsets[1:]].tolist())
-        return [_as_text(data[start:stop].tobytes()) for start, stop in bounds]
+        marks = piece_at[:-1][~self._is_visible[ids]].tolist()
+
+        def text_between(start: int, stop: int) -> str:
+            # Bytes on either side of a control mark never form one character.
+            cuts = [start, *marks[bisect_right(marks, start) : bisect_left(marks, stop)], stop]
+            return "".join(_as_text(data[low:high].tobytes()) for low, high in pairwise(cuts))
+
+        return list(map(text_between, (piece_at[offsets[:-1]] + has_lead).tolist(), piece_at[offsets[1:]].tolist()))
 
 
 def _shared_model(rows: DataFrame, path: str | Path, begin: bool = False, end: bool = False) -> Broadcast:
