@@ -129,7 +129,8 @@ PROSE = [
     "The score was 2 0 after 1 hour, then 3 0 and 4 0.",
 ]
 
-VARIANTS_PER_WORDING = 16
+MIN_EXCERPT_WORDS = 8
+VARIANTS_PER_WORDING = 24
 VARIANTS_PER_SENTENCE = 12
 
 
@@ -150,6 +151,14 @@ def labelled_paragraphs(seed: int = 0) -> Iterator[tuple[str, str]]:
         lost = chance.sample(range(len(words)), chance.randint(0, int(loss * len(words))))
         return " ".join([invented(), *(invented() if at in lost else word for at, word in enumerate(words))])
 
+    def excerpt(wording: str, family: str) -> str:
+        """Some consecutive words. A wording that has the family's name is told by that, and stays whole."""
+        words = wording.split()
+        if len(words) <= MIN_EXCERPT_WORDS or any(name in wording for name in NAMES.get(family, [])):
+            return wording
+        length = chance.randint(MIN_EXCERPT_WORDS, len(words))
+        return " ".join(words[chance.randint(0, len(words) - length) :][:length])
+
     for statement in STATEMENTS:
         for family, names in NAMES.items():
             for name in names + chance.choices(names, k=max(map(len, NAMES.values())) - len(names)):
@@ -159,7 +168,7 @@ def labelled_paragraphs(seed: int = 0) -> Iterator[tuple[str, str]]:
             yield UNKNOWN, statement.format(pattern.format(invented()) + chance.choice(VERSIONS))
     for family, wordings in WORDINGS.items():
         for wording in wordings * VARIANTS_PER_WORDING:
-            yield family, chance.choice(["", "Copyright (c) "]) + worn(wording, loss=0.2)
+            yield family, chance.choice(["", "Copyright (c) "]) + worn(excerpt(wording, family), loss=0.2)
             yield NONE, worn(chance.choice(wording.split()), loss=0)
     for sentence in PROSE * VARIANTS_PER_SENTENCE:
         yield NONE, " ".join(worn(each, loss=0.4) for each in [sentence, *chance.sample(PROSE, chance.randint(0, 1))])

@@ -70,7 +70,9 @@ def train_licence_model(
     sample = materialize(sample.orderBy("example").limit(max_examples), "licence-examples")
     is_held_out = F.pmod("example", F.lit(HELD_OUT_ONE_IN)) == 0
 
-    training = _ngrams(sample.where(~is_held_out)).groupBy("example", "label").agg(F.collect_set("ngram").alias("ngrams"))
+    training = _ngrams(sample.where(~is_held_out)).groupBy("example", "label")
+    training = training.agg(F.collect_set("ngram").alias("ngrams"))
+    # One sorted file makes the fit the same on every run.
     training = materialize(training.orderBy("example").limit(max_examples), "licence-training")
     labels = sorted(training.agg(F.collect_set("label")).first()[0])
     if len(labels) < 2:
@@ -194,9 +196,12 @@ def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
 def _probabilities(model: LicenceModel, temperature: Column, unknown_shift: Column) -> Column:
     """The softmax of the column `logits`."""
     is_unknown = F.lit([float(label == UNKNOWN) for label in model.labels])
-    highest = F.array_max("logits")
-    odds = F.zip_with("logits", is_unknown, lambda own, flag: F.exp((own - highest) / temperature + flag * unknown_shift))
-    return F.aggregate(odds, F.lit(0.0), lambda total, own: total + own, lambda total: F.transform(odds, lambda x: x / total))
+
+    def odds_of(logit: Column, flag: Column) -> Column:
+        return F.exp((logit - F.array_max("logits")) / temperature + flag * unknown_shift)
+
+    odds = F.zip_with("logits", is_unknown, odds_of)
+    return F.aggregate(odds, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(odds, lambda own: own / total))
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
