@@ -33,6 +33,9 @@ class NetworkSettings:
     steps_per_round: int = 60
     batch_windows: int = 128
     learning_rate: float = 0.01
+    # Both keep the network from leaning on rare strings where a common one explains the same documents.
+    embedding_penalty: float = 0.0002
+    label_smoothing: float = 0.01
     seed: int = 0
 
     def __post_init__(self):
@@ -58,6 +61,12 @@ class _Windows:
         places = self._starts[chosen] + np.arange(self._width)[:, None]
         return self._forms[np.where(places < self._text_ends[chosen], places, -1)]
 
+    def random_parts(self, texts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """A random window of each text. Half are cut short, so that padding says nothing about a label."""
+        forms = self.forms(self.offsets[texts] + random.integers(self.counts[texts]))
+        lengths = random.integers(1, 2 * self._width, len(texts))
+        return np.where(np.arange(self._width)[:, None] < lengths, forms, self._forms[-1])
+
     def batches(self) -> list[slice]:
         return [slice(first, first + WINDOWS_AT_ONCE) for first in range(0, self.offsets[-1], WINDOWS_AT_ONCE)]
 
@@ -93,10 +102,10 @@ class WindowClassifier:
             worst = windows.highest((model._logits if number else model._first_suspicion)(reading, windows))
             for _ in range(settings.steps_per_round):
                 batch = np.concatenate([random.choice(rows, settings.batch_windows // 2) for rows in by_label])
-                # Every window of a negative text is negative, so half of these are drawn at random.
-                anywhere = windows.offsets[batch] + random.integers(windows.counts[batch])
-                chosen = np.where((labels[batch] == 0) & (random.random(len(batch)) < 0.5), anywhere, worst[batch])
-                gradients = model._gradients(reading, windows.forms(chosen), labels[batch])
+                # Any part of a negative text is negative, so half of these are drawn at random.
+                at_random = (labels[batch] == 0) & (random.random(len(batch)) < 0.5)
+                forms = np.where(at_random, windows.random_parts(batch, random), windows.forms(worst[batch]))
+                gradients = model._gradients(reading, forms, labels[batch])
                 optimiser.step(gradients, settings.learning_rate * (1 - number / settings.rounds))
         return model
 
@@ -132,7 +141,8 @@ class WindowClassifier:
         """The gradients of the mean cross-entropy of some windows."""
         vectors, grams, owners = self._embedded(reading, forms.ravel())
         run = Pass(self.weights, vectors.reshape(*forms.shape, -1).transpose(0, 2, 1), training=True)
-        gradients, at_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(vectors.dtype))
+        errors = sigmoid(run.logits) - np.abs(labels - self.settings.label_smoothing)
+        gradients, at_inputs = run.gradients((errors / len(labels)).astype(vectors.dtype))
 
         split = self.settings.word_size
         at_vectors = at_inputs.transpose(0, 2, 1).reshape(vectors.shape)
@@ -140,6 +150,8 @@ class WindowClassifier:
         words = reading.word_entries[forms.ravel()]
         gradients["words"] = _summed_by(words, at_vectors[:, :split], len(self.weights["words"]))
         gradients["grams"] = _summed_by(grams, at_sums[owners], len(self.weights["grams"]))
+        for name in ("words", "grams"):
+            gradients[name] += self.settings.embedding_penalty * self.weights[name]
         return gradients
 
 
