@@ -52,7 +52,8 @@ def test_any_text(texts):
 
 
 def test_runs_whose_merges_tie():
-    assert_encodes_as_the_library([f"{side}{run * size}{side}" for run in " =-a" for size in range(70) for side in ("", "x")])
+    runs = [character * length for character in " =-a" for length in range(70)]
+    assert_encodes_as_the_library(runs + [f"x{run}x" for run in runs])
 
 
 def test_sample_documents_and_random_pieces(samples):

@@ -29,7 +29,8 @@ PLANTED = [
 
 def write_corpus(spark, folder, rows) -> str:
     labels = [(doc_id, int(doc_id >= 300)) for doc_id, _ in CLEAN + TOXIC]
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(spark, [(8, ITEM), (10, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -29,7 +29,8 @@ def labelled_texts(seed: int, count: int) -> list[tuple[str, int]]:
 def model(spark):
     texts, toxic = zip(*labelled_texts(1, 500))
     labels = [*enumerate(toxic), (0, 1), (1, None), (None, 1), (9000, 1), (77_777, 0)]
-    return train_toxicity(documents(spark, [*enumerate(texts), *odd_documents()], "toxic"), table(spark, labels, LABELS))
+    docs = documents(spark, [*enumerate(texts), *odd_documents()], "toxic")
+    return train_toxicity(docs, table(spark, labels, LABELS))
 
 
 def test_gradients_match_finite_differences():

@@ -35,8 +35,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, "allow"),
     }
     pages = table(spark, [(number, url, None) for number, url in enumerate(expected)], PAGES)
-    judged = judge_pages(pages, rule_table(spark, URL_RULES))
-    assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter((url, *row) for url, row in expected.items())
+    judged = judge_pages(pages, rule_table(spark, URL_RULES)).select("url", "host", "path", "rule", "verdict")
+    assert bag(judged) == Counter((url, *row) for url, row in expected.items())
 
 
 def test_blocks_reach_aliases_unless_they_are_explicitly_allowed(spark):
