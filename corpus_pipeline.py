@@ -6,7 +6,6 @@ executor never costs more than a part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tendermill.llm import pieces, queries
 from tendermill.llm.decontamination import drop_contaminated
