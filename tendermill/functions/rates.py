@@ -18,6 +18,7 @@ RATE_TYPE = f"decimal(18, {RATE_SCALE})"
 _COMPACT_ENTRY = r'"[A-Z]+":(?:0|[1-9]\d*)(?:\.\d+)?'
 _COMPACT_SHEET = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
 _LONG_NUMBER = r":\d{15}"
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
@@ -78,12 +79,13 @@ def to_usd(amount: str, currency: str, rate_of: Mapping[str, str]) -> str:
 
 
 def _parsed_strictly(sheet: str) -> str:
+    # Numbers are put in quotes first, or the parser would round them to doubles.
+    quoted = f"""regexp_replace({sheet}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
     # from_json ignores whatever follows the first value. Only text that is one value and nothing
     # more can stand both as an array's element and as an object's member.
-    twice = f"""concat('{{"element":[', {sheet}, '],"member":', {sheet}, '}}')"""
-    parsed = f"from_json({twice}, 'member map<string, variant>, broken string', {_STRICT_JSON})"
-    intact = f"transform(array({parsed}), parsed -> if(parsed.broken IS NULL, parsed.member, NULL))[0]"
-    return f"cast({intact} AS map<string, string>)"
+    twice = f"""concat('{{"element":[', {sheet}, '],"member":', {quoted}, '}}')"""
+    parsed = f"from_json({twice}, 'member map<string, string>, broken string', {_STRICT_JSON})"
+    return f"transform(array({parsed}), parsed -> if(parsed.broken IS NULL, parsed.member, NULL))[0]"
 
 
 def _converted_entries(sheet: str) -> str:
