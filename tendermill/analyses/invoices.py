@@ -4,7 +4,7 @@ Attempts are compared with one anchor per invoice, never with each other, so an
 costs linear time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions import dates
@@ -46,27 +46,38 @@ def retry_outcomes(payments: DataFrame, hours: int) -> DataFrame:
 
 
 def double_charges(acceptance_report: DataFrame) -> DataFrame:
-    """The invoices with accepted, positive payments under several references, and what was paid in excess.
+    """The invoices with accepted, positive payments under several references, and what is still to be refunded.
 
-    Rows that share a reference are one charge. The largest charge is taken to be the rightful one.
+    Rows that share a reference are one charge, and the largest charge is taken to be the rightful one. Accepted
+    negative payments are credits, which lower `outstanding_usd`. A figure that depends on a charge or credit without
+    a dollar amount is null rather than too low; `unpriced_charges` counts such charges.
     """
     accepted = referenced(acceptance_report).where("state = 'ACCEPTED' AND ref != ''")
     # Few invoices have a second accepted row at all, and only theirs need to be parsed.
     repeated = accepted.groupBy(*INVOICE).count().where("count > 1").drop("count")
-    charges = (
+    movements = (
         stage_payments(sized_lookup(accepted, repeated, INVOICE, "semi"))
-        .where("amount > 0")
-        .groupBy(*INVOICE, REFERENCE)
-        .agg(F.min("transaction_timestamp").alias("charged_at"), F.max("amount_usd").alias("usd"))
+        .where("amount != 0")
+        .groupBy(*INVOICE, REFERENCE, (F.col("amount") > 0).alias("is_charge"))
+        .agg(F.min("transaction_timestamp").alias("at"), F.max(F.abs("amount_usd")).alias("usd"))
     )
+    is_charge, usd = F.col("is_charge"), F.col("usd")
+
+    def complete_sum(kind: Column) -> Column:
+        return F.when(~F.bool_or(kind & usd.isNull()), F.sum(F.when(kind, usd).otherwise(0.0)))
+
+    owed = F.col("excess_usd") - F.col("credited_usd")
     return (
-        charges.groupBy(*INVOICE)
+        movements.groupBy(*INVOICE)
         .agg(
-            F.count("*").alias("charges"),
-            F.min("charged_at").alias("first_charged_at"),
-            F.max("charged_at").alias("last_charged_at"),
-            F.sum("usd").alias("charged_usd"),
-            (F.sum("usd") - F.max("usd")).alias("excess_usd"),
+            F.count_if(is_charge).alias("charges"),
+            F.count_if(is_charge & usd.isNull()).alias("unpriced_charges"),
+            F.min(F.when(is_charge, F.col("at"))).alias("first_charged_at"),
+            F.max(F.when(is_charge, F.col("at"))).alias("last_charged_at"),
+            complete_sum(is_charge).alias("charged_usd"),
+            (complete_sum(is_charge) - F.max(F.when(is_charge, usd))).alias("excess_usd"),
+            complete_sum(~is_charge).alias("credited_usd"),
         )
         .where("charges > 1")
+        .withColumn("outstanding_usd", F.when(owed < 0, 0.0).otherwise(owed))
     )
