@@ -2,10 +2,12 @@
 
 Most countries have too few payments a day to show a pattern, so the calendar is learned from all of
 them together: a Poisson regression of the daily total on a trend, the weekday and the turn of the
-month. The forecast total is then divided by the countries' recent shares.
+month. Every earlier day counts, the less the older it is. The forecast total is then divided by the
+countries' recent shares.
 """
 
 import calendar
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
@@ -18,11 +20,12 @@ from tendermill.operators.groups import aggregate_dated
 from tendermill.operators.joins import lookup
 from tendermill.storage.scratch import materialize
 
-HISTORY_DAYS = 364
 BASELINE_DAYS = 28
+# The ages at which a day counts half: for the calendar, and for a country's share.
+CALENDAR_HALF_LIFE_DAYS = 365
 SHARE_HALF_LIFE_DAYS = 60
-# A shorter history gets no trend, which it could not tell from noise.
-MIN_TREND_DAYS = 56
+# The trend is nearly straight over this many days, and levels off in the further past.
+TREND_DAYS = 730
 # Days further than this many robust standard deviations from the fit, such as a sale, count for less.
 OUTLIER_DEVIATIONS = 2.5
 
@@ -33,11 +36,10 @@ def backtest(weighted: DataFrame, days: int) -> DataFrame:
     """Forecast the last `days` days from those before them, beside what happened and a flat baseline."""
     keys = ["country", "transaction_date"]
     volumes = materialize(aggregate_dated(weighted, keys, row_count().alias("actual")), "volumes")
-    latest_totals = volumes.groupBy("transaction_date").sum("actual").orderBy(F.desc("transaction_date"))
-    totals = dict(latest_totals.limit(days + HISTORY_DAYS).collect())
+    totals = dict(volumes.groupBy("transaction_date").sum("actual").collect())
 
     start = max(totals, default=date.today()) - timedelta(days - 1)
-    known_days = min(HISTORY_DAYS, (start - min(totals, default=start)).days)
+    known_days = (start - min(totals, default=start)).days
     history = {day: totals.get(day, 0) for day in (start - timedelta(age) for age in range(1, known_days + 1))}
     forecast = forecast_totals(history, [start + timedelta(ahead) for ahead in range(days)])
     faded_total = sum(count * 0.5 ** ((start - day).days / SHARE_HALF_LIFE_DAYS) for day, count in history.items())
@@ -59,7 +61,7 @@ def _recent_volumes(volumes: DataFrame, start: date) -> DataFrame:
     """Per country with rows before `start`: its flat baseline, and its volume `faded` by age."""
     actual, age = F.col("actual"), F.datediff(F.lit(start), "transaction_date")
     latest = F.when(age <= BASELINE_DAYS, actual).otherwise(0)
-    faded = F.when(age <= HISTORY_DAYS, actual * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)).otherwise(0)
+    faded = actual * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)
     return (
         volumes.where(age > 0)
         .groupBy("country")
@@ -72,29 +74,30 @@ def forecast_totals(history: Mapping[date, int], days: Sequence[date]) -> list[f
     observed = np.array(list(history.values()), dtype=float)
     if not observed.any():
         return [0.0] * len(days)
-    with_trend = len(history) >= MIN_TREND_DAYS
-    past, future = (np.array([_calendar_terms(day, days[0], with_trend) for day in span]) for span in (history, days))
+    past, future = (np.array([_calendar_terms(day, days[0]) for day in span]) for span in (history, days))
+    recency = 0.5 ** (np.array([(days[0] - day).days for day in history]) / CALENDAR_HALF_LIFE_DAYS)
 
-    # A weak ridge on everything but the level settles the terms that the history says little about.
-    ridge = np.diag([0.0] + [2.0] * (past.shape[1] - 1))
+    # A weak ridge on everything but the level settles the terms that the history says little about. That on the
+    # trend grows with the volume, so that a few busy days cannot pass for one.
+    ridge = np.diag([0.0, 2.0 + 0.05 * observed.mean()] + [2.0] * (past.shape[1] - 2))
     coefficients = np.zeros(past.shape[1])
     coefficients[0] = np.log(observed.mean())
     for _ in range(_FIT_STEPS):
         fitted = np.exp(past @ coefficients)
         deviations = np.abs(observed - fitted) / np.sqrt(fitted)
         limit = OUTLIER_DEVIATIONS * max(1.0, 1.4826 * np.median(deviations))
-        trust = limit / np.maximum(deviations, limit)
+        trust = recency * limit / np.maximum(deviations, limit)
         gradient = past.T @ (trust * (observed - fitted)) - ridge @ coefficients
         step = np.linalg.solve((past.T * trust * fitted) @ past + ridge, gradient)
         coefficients += step / max(1.0, np.abs(step).max())
-    return np.minimum(np.exp(future @ coefficients), 2 * observed.max()).tolist()
+    return np.exp(future @ coefficients).tolist()
 
 
-def _calendar_terms(day: date, origin: date, with_trend: bool) -> list[float]:
+def _calendar_terms(day: date, origin: date) -> list[float]:
     days_left_in_month = calendar.monthrange(day.year, day.month)[1] - day.day
     return [
         1.0,
-        with_trend * (day - origin).days / 365,
+        math.tanh((day - origin).days / TREND_DAYS) * TREND_DAYS / 365,
         *(day.weekday() == weekday for weekday in range(7)),
         *(days_left_in_month == left for left in range(3)),
         day.day == 1,

@@ -74,7 +74,7 @@ def with_chance(rows: DataFrame, training: DataFrame, outcome: str) -> DataFrame
 
 
 def _features() -> dict[str, Column]:
-    # Decades from 10,000 US dollars in steps of a third, from 1 dollar to 10 million.
+    # Decades from 10,000 US dollars in steps of a third.
     decades = F.rint(3 * F.log10(F.col("amount_usd") / 10_000)) / 3
     return {
         "country": F.col("country"),
@@ -84,7 +84,7 @@ def _features() -> dict[str, Column]:
         "cvv_provided": F.col("cvv_provided"),
         "hour": F.hour("transaction_timestamp").cast("string"),
         "has_size": decades.isNotNull(),
-        "size": F.least(F.greatest(F.zeroifnull(decades), F.lit(-4.0)), F.lit(3.0)),
+        "size": F.zeroifnull(decades),
     }
 
 
