@@ -1,16 +1,23 @@
 """A stratified, reproducible sample of payments for auditors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import REFERENCE, lookup, sized_lookup
 from tendermill.operators.ordered import rows_at_positions
 from tendermill.operators.repeats import repeat_rows
 from tendermill.storage.scratch import materialize
 
 _STRATUM = ("country", "state")
-_DETAILS = ("external_ref", "transaction_timestamp", "currency", "cvv_provided", "amount_usd")
-# Tickets are uniform, so their leading bits cut any stratum into equally large blocks.
-_BLOCK_BITS = 12
+_DETAILS = (REFERENCE, "transaction_timestamp", "currency", "cvv_provided", "amount_usd")
+_CONTENT = (*_STRATUM, *_DETAILS)
+
+# Tickets are kept up to this many standard deviations beyond where a stratum's quota is expected to end.
+MARGIN = 6.0
+# Nearly every row has at most this many equals, itself included.
+_USUAL_COPIES = 4
+# Tickets are uniform, so equal ranges of them cut any stratum into equally large blocks.
+_BLOCKS = 4096
 
 
 def stratified_sample(payments: DataFrame, seed: int, one_in: int, at_least: int) -> DataFrame:
@@ -18,14 +25,33 @@ def stratified_sample(payments: DataFrame, seed: int, one_in: int, at_least: int
 
     Every row gets a ticket, a hash of the seed and its content, and the lowest tickets are drawn. Equal
     rows are numbered first, so that each is drawn on its own. The input's order and partitioning play no part.
+    Only rows that can have a low ticket are shuffled. Should these ever be too few, the margin is widened.
     """
-    content = (*_STRATUM, *_DETAILS)
-    distinct_rows = materialize(payments.groupBy(*content).agg(F.count("*").alias("copies")), "population")
-    ticket = F.xxhash64(F.lit(seed), *content, "copy")
-    tickets = repeat_rows(distinct_rows).withColumns(
-        {"ticket": ticket, "block": F.shiftright(ticket, 64 - _BLOCK_BITS), "copies": F.lit(1)}
-    )
-    size = F.col("n")
+    size = F.col("stratum_rows")
     quota = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
-    drawn = rows_at_positions(tickets, _STRATUM, ["ticket", *_DETAILS], F.col("first_position") <= quota)
-    return drawn.select(*_STRATUM, size.alias("stratum_rows"), (size / quota).alias("weight"), *_DETAILS)
+    strata = materialize(payments.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_rows")), "strata")
+    crowded = payments.groupBy(REFERENCE).agg((F.count("*") > _USUAL_COPIES).alias("is_crowded")).where("is_crowded")
+    rows = lookup(sized_lookup(payments.select(*_CONTENT), crowded, [REFERENCE]), strata, _STRATUM)
+
+    margin = MARGIN
+    while True:
+        tickets = _tickets_below((quota + margin * (F.sqrt(quota) + margin)) / size, rows, seed)
+        if lookup(strata, tickets.groupBy(*_STRATUM).count(), _STRATUM).where(F.zeroifnull("count") < quota).isEmpty():
+            break
+        margin *= 4
+    ranked = rows_at_positions(tickets, _STRATUM, ["ticket", *_DETAILS], wanted=F.lit(True))
+    drawn = ranked.where(F.col("first_position") <= quota)
+    return drawn.select(*_STRATUM, size, (size / quota).alias("weight"), *_DETAILS)
+
+
+def _tickets_below(cutoff: Column, rows: DataFrame, seed: int) -> DataFrame:
+    """All rows whose `ticket`, from 0 to 1, is below their stratum's cutoff, in blocks by ticket."""
+
+    def ticket(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_CONTENT, copy.cast("long")), 11) / 2.0**53
+
+    best_usual_ticket = F.least(*(ticket(F.lit(copy)) for copy in range(1, _USUAL_COPIES + 1)))
+    candidates = rows.where(F.col("is_crowded") | (best_usual_ticket < cutoff)).groupBy(*_CONTENT, "stratum_rows")
+    distinct = materialize(candidates.agg(F.count("*").alias("copies")), "candidates")
+    low = repeat_rows(distinct).withColumn("ticket", ticket(F.col("copy"))).where(F.col("ticket") < cutoff)
+    return low.withColumns({"block": F.floor(F.col("ticket") / cutoff * _BLOCKS), "copies": F.lit(1)})
