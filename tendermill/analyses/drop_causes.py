@@ -29,6 +29,8 @@ CONDITION_CHARGE = 2.5
 # A further cause needs this much evidence after charges, and this share of the main cause's lost acceptances.
 MIN_FURTHER_EVIDENCE = 6
 MIN_FURTHER_SHARE = 0.1
+# A cause is significant if chance alone would produce one like it on fewer than this share of days.
+FALSE_ALARMS_PER_DAY = 0.001
 
 _DAY = "transaction_date"
 _CELL = (_DAY, *DIMENSIONS)
@@ -41,7 +43,8 @@ def drop_causes(weighted: DataFrame, per_day: int) -> DataFrame:
     """Up to `per_day` segments for each day with a drop, the main cause in place 1.
 
     A segment's figures cover its payments that no earlier place has claimed, so `lost_acceptances`
-    adds up within a day. A dimension's column is null where the segment leaves it open.
+    adds up within a day. A dimension's column is null where the segment leaves it open. Many segments
+    are tried each day, so a main cause can be mere chance; `is_significant` allows for their number.
     """
     banded = weighted.withColumn("amount_band", amount_band("amount_usd"))
     cells = materialize(aggregate_dated(banded, _CELL, *acceptance_counts()), "cells")
@@ -77,12 +80,12 @@ def _suspects(cells: DataFrame) -> DataFrame:
     """The segments that dropped on a day when all payments, or those of one country, did."""
     segment_days = _memberships(cells).groupBy(*_SEGMENT_DAY).agg(*sums("transactions", "accepted"))
     is_broad = F.col("fixed").isin(_mask([]), _mask(["country"]))
+    day = Window.partitionBy(_DAY)
     return (
         against_baseline(segment_days, _SEGMENT)
-        .where("is_drop")
-        .withColumn("is_drop_day", F.bool_or(is_broad).over(Window.partitionBy(_DAY)))
-        .where("is_drop_day")
-        .select(*_SEGMENT_DAY, "baseline_transactions", "baseline_rate")
+        .withColumns({"tried": F.count("*").over(day), "is_drop_day": F.bool_or(is_broad & F.col("is_drop")).over(day)})
+        .where("is_drop AND is_drop_day")
+        .select(*_SEGMENT_DAY, "baseline_transactions", "baseline_rate", "tried")
     )
 
 
@@ -109,6 +112,8 @@ def _claim_best_segments(unclaimed: DataFrame) -> DataFrame:
             {
                 "z_score": binomial_z("segment_accepted", "segment_transactions", "baseline_rate"),
                 "evidence": likelihood_ratio - CONDITION_CHARGE * F.bit_count("fixed"),
+                # Chance gives one segment a log-likelihood ratio above t less often than once in e ** t.
+                "is_significant": likelihood_ratio > F.ln(F.col("tried") / FALSE_ALARMS_PER_DAY),
             }
         )
         .withColumn("has_dropped", F.col("z_score") < -DROP_DEVIATIONS)
@@ -130,7 +135,7 @@ def _report(picked_cells: DataFrame) -> DataFrame:
     is_worth_naming = (F.col("evidence") >= MIN_FURTHER_EVIDENCE) & (lost >= MIN_FURTHER_SHARE * F.col("main_lost"))
     conditions = (_if_fixed(name, F.format_string(f"{name} = %s", f"segment_{name}")) for name in DIMENSIONS)
     return (
-        picked_cells.groupBy(*_SEGMENT_DAY, "place", "baseline_rate", "z_score", "evidence")
+        picked_cells.groupBy(*_SEGMENT_DAY, "place", "baseline_rate", "z_score", "evidence", "is_significant")
         .agg(*sums("transactions", "accepted"))
         .withColumn("lost_acceptances", F.col("transactions") * F.col("baseline_rate") - F.col("accepted"))
         .withColumn("main_lost", F.first(lost).over(in_order))
@@ -146,6 +151,7 @@ def _report(picked_cells: DataFrame) -> DataFrame:
             lost,
             "z_score",
             "evidence",
+            "is_significant",
         )
         .orderBy(_DAY, "place")
     )

@@ -95,7 +95,7 @@ def test_the_sample_has_exact_quotas_and_represents_the_whole(spark, data_dir):
     assert abs(error) <= 2.5 * np.sqrt((sample.weight**2).sum()) / len(payments)
 
 
-def test_the_sample_depends_on_the_seed_alone_and_draws_equal_rows_one_by_one(spark):
+def test_the_sample_depends_on_the_seed_alone_and_draws_equal_rows_one_by_one(spark, monkeypatch):
     rows = [payment("same")] * 1000 + [payment(f"p{number}") for number in range(1000)]
 
     def drawn(payments, seed):
@@ -105,6 +105,8 @@ def test_the_sample_depends_on_the_seed_alone_and_draws_equal_rows_one_by_one(sp
     assert sample == drawn(staged_payments(spark, rows[::-1]).repartition(3), seed=1)
     assert sample != drawn(staged_payments(spark, rows), seed=2)
     assert 70 < sample.count("same") < 130
+    monkeypatch.setattr(sampling, "MARGIN", -1.0)
+    assert sample == drawn(staged_payments(spark, rows), seed=1)
 
 
 def test_odds_ratios_equal_those_of_a_dense_regression(spark, data_dir):
@@ -212,6 +214,20 @@ def test_held_out_days_do_not_influence_the_forecast(spark):
     assert np.allclose(quiet.forecast_transactions, 1) and np.allclose(busy.forecast_transactions, 1)
 
 
+def test_the_oldest_of_three_years_still_influences_the_forecast(spark):
+    def sunday_forecast(early_sunday_volume: int) -> float:
+        weighted = spark.range(3 * 365).selectExpr(
+            "'US' AS country",
+            "date_add(DATE'2017-01-01', int(id)) AS transaction_date",
+            "timestamp(transaction_date) AS transaction_timestamp",
+            f"if(id < 300 AND id % 7 = 0, {early_sunday_volume}, 100) AS copies",
+        )
+        return forecast.backtest(weighted, 28).where("dayofweek(transaction_date) = 1").first().forecast_transactions
+
+    assert sunday_forecast(100) == pytest.approx(100)
+    assert 101 < sunday_forecast(120) < 110
+
+
 def test_a_payment_is_unusual_only_for_its_own_country(spark):
     usual = [payment("usual")] * 1024 + [payment("usual", country="FR", currency="EUR")] * 10
     odd = [payment("currency", currency="EUR", amount="80.00"), payment("amount", amount="9000000.00")]
@@ -250,10 +266,27 @@ def test_planted_incidents_are_named_as_the_causes_of_a_drop(spark):
 
     cells = product(range(22), ["US", "FR", "MX", "UK"], ["MAIN", "BACKUP"], ["TRUE", "FALSE"])
     weighted = weighted_transactions(*staged(spark, [row for traits in cells for row in cell(*traits)]))
+    causes = drop_causes(weighted, per_day=3)
     assert_same_rows(
-        drop_causes(weighted, per_day=3).select("transaction_date", "place", "segment", "lost_acceptances").collect(),
+        causes.select("transaction_date", "place", "segment", "lost_acceptances", "is_significant").collect(),
         [
-            (date(2019, 1, 21), 1, "country = FR, source = BACKUP", 28.0),
-            (date(2019, 1, 21), 2, "country = MX, cvv_provided = false", 20.0),
+            (date(2019, 1, 21), 1, "country = FR, source = BACKUP", 28.0, True),
+            (date(2019, 1, 21), 2, "country = MX, cvv_provided = false", 20.0, True),
         ],
     )
+
+
+def test_a_year_of_pure_noise_has_drops_but_almost_no_significant_cause(spark):
+    weighted = spark.range(365 * 400).selectExpr(
+        "date_add(DATE'2019-01-01', int(id % 365)) AS transaction_date",
+        "timestamp(transaction_date) AS transaction_timestamp",
+        "string(pmod(hash(id, 1), 30)) AS country",
+        "'USD' AS currency",
+        "string(pmod(hash(id, 2), 2)) AS source",
+        "hash(id, 3) > 0 AS cvv_provided",
+        "50D AS amount_usd",
+        "pmod(hash(id, 4), 10) < 7 AS is_accepted",
+        "1L AS copies",
+    )
+    flags = [cause.is_significant for cause in drop_causes(weighted, per_day=3).collect()]
+    assert len(flags) > 20 and sum(flags) <= 1
