@@ -9,6 +9,7 @@ from tendermill.analyses import acceptance, coverage, exchange_rates, feeds, inv
 from tendermill.analyses.drop_causes import drop_causes
 from tendermill.analyses.markets import DECLINED_THRESHOLD_USD
 from tendermill.analyses.restatements import restatements
+from tendermill.analyses.revenue_history import change_journal, months_as_known
 from tendermill.models import derived
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
@@ -201,3 +202,14 @@ def chargeback_status_history(spark: SparkSession, data_dir: str, output_dir: st
 def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that change once the updates are applied, and by how much."""
     return restatements(*derived.staged(spark, data_dir), *derived.staged_updates(spark, data_dir))
+
+
+def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's volume, chargebacks and revenue as they stood after every delivery day."""
+    return months_as_known(*derived.staged(spark, data_dir), *derived.staged_updates(spark, data_dir))
+
+
+def revenue_change_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return every change to a payment's net revenue, by day and with its reason."""
+    journal = change_journal(*derived.staged(spark, data_dir), *derived.staged_updates(spark, data_dir))
+    return Store(spark, output_dir).replace("revenue_change_journal", journal)
