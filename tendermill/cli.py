@@ -11,22 +11,33 @@ from datetime import date
 from typing import get_args
 
 from tendermill.jobs import JOBS, Job
+from tendermill.models.staging import UnreadableValues
+from tendermill.quality import data_tests
 from tendermill.session import get_session
 
+logger = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. The exit status is 1 if that reports a failed data test."""
+    """Run one job and show or save its result. The exit status is 1 after a failed data test or a refused run."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save_to, show = (options.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tendermill").setLevel(logging.INFO)
 
-    result = JOBS[job](get_session(master), **options)
+    spark = get_session(master)
+    spark.catalog.dropTempView(data_tests.TEST_RESULTS)
+    try:
+        result = JOBS[job](spark, **options)
+    except UnreadableValues as refusal:
+        logger.error("Nothing was published. %s", refusal)
+        return 1
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(show, truncate=60)
-    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
+    was_refused = "published" in result.columns and not result.where("NOT published").isEmpty()
+    return int(was_refused or data_tests.last_status(spark) is False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,71 +1,31 @@
-"""The part of staging that reads the exchange rates and converts amounts to US dollars.
-
-Payments close in time carry the same rate sheet, so a large report holds few different ones. Such a
-report has its most common sheets parsed once and joined back. Every other sheet is parsed in its own
-row, so results are the same either way.
-"""
+"""The part of staging that reads the exchange rates and converts amounts to US dollars."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions import rates
 from tendermill.functions.rates import CURRENCIES, rate_column
-from tendermill.storage.sizes import estimated_bytes
-
-# These two bound the broadcast of shared sheets to 16 MiB of text, whatever the report's size.
-MAX_SHARED_SHEETS = 2**16
-MAX_SHARED_SHEET_BYTES = 256
-# Below this size of Parquet files, finding the common sheets costs more than it saves. The setting overrides it.
-MIN_BYTES_FOR_SHARING = 32 * 2**20
-MIN_BYTES_SETTING = "spark.tendermill.minBytesForSharedSheets"
-
-_PARSED_RATES = ", ".join(f"{rates.rate('rates', code)} AS {code}" for code in CURRENCIES)
-_IS_COMPACT = rates.is_compact("rates").replace("{", "{{").replace("}", "}}")
-
-# Adds `shared_rates` to a raw report. Spark drops the join from any query that uses no rate.
-SHARED_RATES_SQL = f"""
-    WITH report AS (SELECT * FROM {{report}}),
-    common AS (
-        SELECT rates, count(*) AS payments FROM report
-        WHERE octet_length(rates) <= {MAX_SHARED_SHEET_BYTES}
-        GROUP BY rates
-        HAVING payments > 1
-        ORDER BY payments DESC
-        LIMIT {MAX_SHARED_SHEETS}
-    ),
-    parsed AS (SELECT rates, struct({_PARSED_RATES}) AS shared_rates FROM common WHERE {_IS_COMPACT})
-    SELECT /*+ BROADCAST(parsed) */ * FROM report LEFT JOIN parsed USING (rates)"""
-
-_RATE_FIELDS = ", ".join(f"{code}: {rates.RATE_TYPE}" for code in CURRENCIES)
-NO_SHARED_RATES = f"cast(NULL AS struct<{_RATE_FIELDS}>) AS shared_rates"
 
 
 def _rates_from(sheet: str) -> dict[str, str]:
-    return {code: f"coalesce(shared_rates.{code}, {rates.rate(sheet, code)})" for code in CURRENCIES}
+    return {code: rates.rate(sheet, code) for code in CURRENCIES}
 
 
-# Select lists that turn `shared_rates`, `exchange_rates`, `currency` and `amount` into the staged columns.
+# Select lists that turn `exchange_rates`, `currency` and `amount` into the staged columns.
 CONVERSION_STEPS = (
-    ("*", f"if(shared_rates IS NULL, {rates.to_compact('exchange_rates')}, NULL) AS sheet"),
+    ("*", f"{rates.to_compact('exchange_rates')} AS sheet"),
     # A query that wants only the dollar amount thus never reads the sheet of a dollar payment.
     ("*", "if(currency = 'USD', NULL, sheet) AS needed_sheet"),
     (
-        "* EXCEPT (shared_rates, sheet, needed_sheet)",
+        "* EXCEPT (sheet, needed_sheet)",
         *(f"{rate} AS {rate_column(code)}" for code, rate in _rates_from("sheet").items()),
         f"{rates.to_usd('amount', 'currency', _rates_from('needed_sheet'))} AS amount_usd",
     ),
 )
 
 
-def is_worth_sharing(report: DataFrame) -> bool:
-    """Whether a report read from files is large enough to gain from parsing its common sheets once."""
-    return estimated_bytes(report) >= int(report.sparkSession.conf.get(MIN_BYTES_SETTING, str(MIN_BYTES_FOR_SHARING)))
-
-
 def with_conversion(rows: DataFrame) -> DataFrame:
     """Add the five staged rates and `amount_usd` to rows with an `amount`, a `currency` and `exchange_rates`."""
-    if "shared_rates" not in rows.columns:
-        rows = rows.selectExpr("*", NO_SHARED_RATES)
     for step in CONVERSION_STEPS:
         rows = rows.selectExpr(*step)
     return rows

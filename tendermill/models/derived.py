@@ -6,7 +6,6 @@ The payments stay a lazy plan, so a query on top reads and parses only the colum
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.models import marts, staging, transactions
-from tendermill.models.conversion import is_worth_sharing
 from tendermill.operators.joins import REFERENCE, sized_lookup
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS
 from tendermill.storage.scratch import materialize
@@ -15,8 +14,7 @@ from tendermill.storage.store import Store
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged acceptance report."""
-    report = ACCEPTANCE.read(spark, data_dir)
-    return staging.stage_payments(report, share_sheets=is_worth_sharing(report))
+    return staging.stage_payments(ACCEPTANCE.read(spark, data_dir))
 
 
 def chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +67,12 @@ def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return marts.MARTS[name](marts.tallies(weighted(spark, data_dir)))
 
 
-def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six models by name, the transactions in weighted form. The marts share one pass, which runs now."""
-    staged_payments, staged_chargebacks = staged(spark, data_dir)
-    weighted_rows = transactions.weighted_transactions(staged_payments, staged_chargebacks)
-    tallied = materialize(marts.market_day_tallies(weighted_rows), "tallies")
-    return {
-        staging.STAGED_PAYMENTS: staged_payments,
-        staging.STAGED_CHARGEBACKS: staged_chargebacks,
-        transactions.TRANSACTIONS: weighted_rows,
-        **{name: roll_up(tallied) for name, roll_up in marts.MARTS.items()},
-    }
+def testable_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The staged reports and the marts by name. Marts that the folder has not stored share one pass, which runs now."""
+    built = Store(spark, f"{data_dir}/{marts.MARTS_FOLDER}").snapshot()
+    models = dict(zip((staging.STAGED_PAYMENTS, staging.STAGED_CHARGEBACKS), staged(spark, data_dir)))
+    models |= {name: built.read(name) for name in marts.MARTS if name in built.tables}
+    if missing := marts.MARTS.keys() - models.keys():
+        tallied = materialize(marts.market_day_tallies(weighted(spark, data_dir)), "tallies")
+        models |= {name: marts.MARTS[name](tallied) for name in missing}
+    return models

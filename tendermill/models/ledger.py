@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models.transactions import weigh
-from tendermill.operators.joins import REFERENCE, lookup, referenced, sized_lookup, with_reference_in
+from tendermill.operators.joins import REFERENCE, lookup, referenced, sized_lookup
 from tendermill.operators.upserts import stamp
+from tendermill.sources.reports import MESSAGE_COLUMNS
 
 _BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp")
 
@@ -29,8 +30,8 @@ def from_reports(payments: DataFrame, record_counts: DataFrame) -> DataFrame:
     )
 
 
-def contenders(ledger: DataFrame, payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
-    """Staged updates as ledger rows, together with the ledger's rows of the same references."""
+def from_updates(payment_updates: DataFrame, chargeback_updates: DataFrame) -> DataFrame:
+    """Staged updates as ledger rows."""
     new_payments = payment_updates.withColumns({"has_payment": F.lit(True), "payment_stamp": stamp()})
     new_records = chargeback_updates.select(
         REFERENCE,
@@ -39,12 +40,11 @@ def contenders(ledger: DataFrame, payment_updates: DataFrame, chargeback_updates
         F.lit(1).alias("records"),
         F.col("is_chargeback").cast("int").alias("disputes"),
     )
-    new_rows = referenced(new_payments.unionByName(new_records, allowMissingColumns=True)).select(*ledger.columns)
-    return with_reference_in(ledger, new_rows).unionByName(new_rows)
+    return referenced(new_payments.unionByName(new_records, allowMissingColumns=True)).drop(*MESSAGE_COLUMNS)
 
 
 def revised(contending: DataFrame) -> DataFrame:
-    """From `contenders`, the rows that now stand for each of their references."""
+    """From updates and the stored rows of their references, the rows that now stand for each reference."""
     not_payment = (REFERENCE, "records", "disputes", *_BOOKKEEPING)
     payment_columns = [column for column in contending.columns if column not in not_payment]
     winners = (

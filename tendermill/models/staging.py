@@ -6,7 +6,7 @@ nested into the statement of a catalog view.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tendermill.functions import rates, readings
@@ -58,20 +58,22 @@ _STOP_AT_UNREADABLE = " AND ".join(
 )
 
 
-def stage_payments(
-    report: DataFrame, keep: Sequence[str] = (), strict: bool = False, share_sheets: bool = False
-) -> DataFrame:
+class UnreadableValues(ValueError):
+    """A strict run was refused. `counts` is the row of `unreadable_counts` that says why."""
+
+    def __init__(self, counts: Row):
+        super().__init__(f"The acceptance report has unreadable values: {counts.asDict()}")
+        self.counts = counts
+
+
+def stage_payments(report: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Type the acceptance report: flags, times, amounts, five exchange rates and the dollar amount.
 
     Weekdays count from Sunday 0. Columns in `keep` are carried along in front. An unreadable value
-    becomes null or, if `strict`, fails the query with a message that names the payment. `share_sheets`
-    speeds up a large batch input as `models.conversion` describes.
+    becomes null or, if `strict`, fails the query with a message that names the payment.
     """
     if strict:
         report = report.where(_STOP_AT_UNREADABLE)
-    if share_sheets:
-        report = report.sparkSession.sql(conversion.SHARED_RATES_SQL, report=report)
-        keep = (*keep, "shared_rates")
     return conversion.with_conversion(report.selectExpr(*keep, *_TYPED_PAYMENT).selectExpr(*_CALENDAR))
 
 
@@ -80,13 +82,10 @@ def stage_chargebacks(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return report.selectExpr(*keep, *_TYPED_CHARGEBACK)
 
 
-def payments_sql(table: str, strict: bool = False, share_sheets: bool = False) -> str:
+def payments_sql(table: str) -> str:
     """`stage_payments` as a statement on the named table."""
-    statement = f"SELECT * FROM {table} WHERE {_STOP_AT_UNREADABLE if strict else 'true'}"
-    shared_rates = conversion.NO_SHARED_RATES
-    if share_sheets:
-        statement, shared_rates = conversion.SHARED_RATES_SQL.format(report=f"({statement})"), "shared_rates"
-    for step in ((shared_rates, *_TYPED_PAYMENT), _CALENDAR, *conversion.CONVERSION_STEPS):
+    statement = f"SELECT {', '.join(_TYPED_PAYMENT)} FROM {table}"
+    for step in (_CALENDAR, *conversion.CONVERSION_STEPS):
         statement = f"SELECT {', '.join(step)} FROM ({statement})"
     return statement
 
@@ -113,3 +112,20 @@ def unreadable_counts(report: DataFrame) -> DataFrame:
         }
     ).drop("rates")
     return counts.agg(*sums(*counts.columns))
+
+
+def has_unreadable(counts: Row) -> bool:
+    """Whether the row of `unreadable_counts` reports any unreadable value."""
+    return any(counts[f"unreadable_{column}"] for column in _UNREADABLE)
+
+
+def require_readable(report: DataFrame) -> None:
+    """Raise `UnreadableValues` unless staging can read every time, amount and rate of the acceptance report."""
+    counts = unreadable_counts(report).first()
+    if has_unreadable(counts):
+        raise UnreadableValues(counts)
+
+
+def unreadable_columns() -> Column:
+    """The names of a raw payment's unreadable columns, separated by commas."""
+    return F.concat_ws(", ", *(F.when(F.expr(unreadable), column) for column, unreadable in _UNREADABLE.items()))

@@ -9,8 +9,8 @@ listings write the copies out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import REFERENCE, hot_key_condition, referenced, sized_lookup
-from tendermill.operators.repeats import REPEAT_ROWS_SQL
+from tendermill.operators.joins import REFERENCE, large_lookup, referenced, sized_lookup
+from tendermill.operators.repeats import COPIES_PER_BLOCK, OVERFLOW_TASKS
 
 TRANSACTIONS = "payment_transactions"
 WEIGHTED_TRANSACTIONS = "weighted_transactions"
@@ -29,54 +29,70 @@ _OUTCOME_COLUMNS = (
     "if(state = 'ACCEPTED', amount_usd, 0D) AS gross_revenue_usd",
 )
 
-# No record has a null key: the comparison is null-safe for the reason given at `operators.joins.lookup`.
+_RECORDS_SQL = """
+    SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
+    FROM {chargebacks}
+    WHERE external_ref IS NOT NULL
+    GROUP BY external_ref, is_chargeback"""
+_WEIGHTED_COLUMNS = f"payment.*, {', '.join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies"
+
+# A payment without a reference joins on a key that no record has, and which spreads such payments over all tasks.
+# Since the key is no grouping column, adaptive execution can also split a reference that has very many payments.
 _JOIN_SQL = f"""
-    SELECT /*+ {{strategy}}(record) */ payment.*, {", ".join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies
+    SELECT {_WEIGHTED_COLUMNS}
     FROM {{payments}} AS payment
-    LEFT JOIN (
-        SELECT external_ref, is_chargeback AS raw_is_chargeback, count(*) AS records
-        FROM {{chargebacks}}
-        WHERE external_ref IS NOT NULL
-        GROUP BY external_ref, is_chargeback
-    ) AS record ON payment.external_ref <=> record.external_ref"""
-
-TRANSACTIONS_SQL = f"""
-    WITH counted AS (SELECT * FROM {{weighted}})
-    SELECT * EXCEPT (copy) FROM ({REPEAT_ROWS_SQL.format(weighted="counted", heavy="counted")})"""
+    LEFT JOIN record
+    ON coalesce('=' || payment.external_ref, string(hash(transaction_timestamp))) = '=' || record.external_ref"""
+
+# The copies of a heavy reference are written out by many tasks. Fewer references than that are heavy, so they can be
+# broadcast. Normally there are none, and adaptive execution then drops their branch before it reads any payment.
+_HEAVY = f"(SELECT greatest({COPIES_PER_BLOCK}, sum(records) / {OVERFLOW_TASKS}) FROM record)"
+_BLOCKS = f"explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) AS skipped"
+_ROWS_SQL = f"""
+    SELECT * EXCEPT (copies, skipped, copy)
+    FROM (
+        SELECT *, {_BLOCKS} FROM ({_JOIN_SQL}) WHERE copies <= {_HEAVY}
+        UNION ALL
+        SELECT /*+ REPARTITION({OVERFLOW_TASKS}) */ *, {_BLOCKS}
+        FROM (
+            SELECT /*+ BROADCAST(heavy) */ {_WEIGHTED_COLUMNS}
+            FROM {{payments}} AS payment
+            JOIN (SELECT * FROM record WHERE records > {_HEAVY}) AS heavy ON payment.external_ref = heavy.external_ref
+        )
+    )
+    LATERAL VIEW explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy"""
 
 
 def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """One row per transaction, with status flags and gross and net revenue, from the two staged reports."""
-    return payments.sparkSession.sql(TRANSACTIONS_SQL, weighted=weighted_with_coverage(payments, chargebacks))
+    statement = transactions_sql("{payments}", "{chargebacks}")
+    return payments.sparkSession.sql(statement, payments=payments, chargebacks=chargebacks)
 
 
 def weighted_with_coverage(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The weighted transactions of the two staged reports, with all transaction columns and `copies`."""
-    statement = weighted_sql("{payments}", "{chargebacks}", hot_key_condition(payments, [REFERENCE]))
-    return payments.sparkSession.sql(statement, payments=payments, chargebacks=chargebacks)
+    return weigh(large_lookup(payments, record_counts(chargebacks), [REFERENCE]))
 
 
 def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The weighted transactions without the `COVERAGE_COLUMNS`, for which only the `notable_records` are joined."""
-    weighted = weigh(sized_lookup(payments, notable_records(chargebacks), [REFERENCE]))
+    return weighted_by(payments, notable_records(chargebacks))
+
+
+def weighted_by(payments: DataFrame, notable: DataFrame) -> DataFrame:
+    """`weighted_transactions`, given the `notable_records`."""
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
-    return weighted.drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
+    return weigh(sized_lookup(payments, notable, [REFERENCE])).drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
 
 
-def weighted_sql(payments: str, chargebacks: str, is_hot: str | None = None) -> str:
-    """`weighted_with_coverage` as a statement on two named tables, so that it can also define a view.
+def weighted_sql(payments: str, chargebacks: str) -> str:
+    """`weighted_with_coverage` as a statement on two named tables. It holds nothing about their present rows."""
+    return f"WITH record AS ({_RECORDS_SQL}) {_JOIN_SQL}".format(payments=payments, chargebacks=chargebacks)
 
-    It joins the way `operators.joins.large_lookup` does, given the `hot_key_condition` of the payments.
-    """
-    if is_hot is None:
-        return _JOIN_SQL.format(strategy="SHUFFLE_HASH", payments=payments, chargebacks=chargebacks)
-    ordinary = weighted_sql(f"(SELECT * FROM {payments} WHERE NOT {is_hot})", chargebacks)
-    hot = _JOIN_SQL.format(
-        strategy="BROADCAST",
-        payments=f"(SELECT * FROM {payments} WHERE {is_hot})",
-        chargebacks=f"(SELECT * FROM {chargebacks} WHERE {is_hot})",
-    )
-    return f"{ordinary} UNION ALL {hot}"
+
+def transactions_sql(payments: str, chargebacks: str) -> str:
+    """`transactions` as a statement on two named tables, so that it can also define a view."""
+    return f"WITH record AS ({_RECORDS_SQL}) {_ROWS_SQL}".format(payments=payments, chargebacks=chargebacks)
 
 
 def record_counts(chargebacks: DataFrame) -> DataFrame:

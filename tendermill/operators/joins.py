@@ -19,6 +19,9 @@ MAX_HOT_KEYS = 100
 # Hot keys are recognized in this fraction of the rows, if they show up in it more often than this.
 _PROBED_FRACTION = 0.001
 _MIN_SIGHTINGS = 10
+# The rows of a hot key are dealt into this many shares, by their time where they have one.
+HOT_KEY_SHARES = 1024
+_TIME_COLUMNS = ("date_time", "transaction_timestamp")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,15 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def large_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`lookup` for a table that grows in step with `rows`, which should come straight from files.
 
-    Both sides are shuffled, however well the table's files compress. Each task hashes its even, narrow
-    share of the table, which spares sorting the wide rows. The rows of hot keys stay out of the shuffle,
-    and get their few table rows by broadcast.
+    Rows with a hot key, and always those whose key is null, are spread over many tasks, each of which gets a copy of
+    their row of the table. Spark picks the kind of join, and so sorts and spills where a task's share is large.
     """
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
-        return lookup(rows, table.hint("shuffle_hash"), keys, how)
-    ordinary = lookup(rows.where(f"NOT {is_hot}"), table.hint("shuffle_hash"), keys, how)
-    return ordinary.union(lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how))
+    is_null = " AND ".join(f"{key} IS NULL" for key in keys)
+    is_hot = F.expr(f"{is_null} OR {hot_key_condition(rows, keys) or 'false'}")
+    spreading = [column for column in rows.columns if column in _TIME_COLUMNS] or rows.columns
+    share = F.when(is_hot, F.pmod(F.hash(*spreading), F.lit(HOT_KEY_SHARES))).otherwise(0)
+    every_share = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(HOT_KEY_SHARES - 1))).otherwise(F.lit([0])))
+    joined = lookup(rows.withColumn("_share", share), table.withColumn("_share", every_share), [*keys, "_share"], how)
+    return joined.drop("_share")
 
 
 def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

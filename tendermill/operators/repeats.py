@@ -10,7 +10,7 @@ COPIES_PER_BLOCK = 100_000
 OVERFLOW_TASKS = 1024
 
 # The second branch is normally empty, and adaptive execution then drops it.
-REPEAT_ROWS_SQL = f"""
+_REPEAT_ROWS_SQL = f"""
     SELECT * EXCEPT (copies, skipped),
            explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy
     FROM (
@@ -29,7 +29,7 @@ def repeat_rows(weighted: DataFrame, heavy: DataFrame | None = None) -> DataFram
     `weighted` is read a second time for the rows with more than `COPIES_PER_BLOCK` copies. Where that is
     costly, pass as `heavy` a part of it that is cheap to read and holds them all.
     """
-    return weighted.sparkSession.sql(REPEAT_ROWS_SQL, weighted=weighted, heavy=weighted if heavy is None else heavy)
+    return weighted.sparkSession.sql(_REPEAT_ROWS_SQL, weighted=weighted, heavy=weighted if heavy is None else heavy)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -7,8 +7,7 @@ repeats can change a result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import REFERENCE, referenced, without_reference_in
-from tendermill.sources.reports import MESSAGE_COLUMNS
+from tendermill.operators.joins import REFERENCE, lookup, referenced
 
 
 def stamp() -> Column:
@@ -18,12 +17,9 @@ def stamp() -> Column:
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each non-null reference. Each task picks its own winners before the shuffle."""
-    return _greatest_per_reference(updates, stamp())
-
-
-def merged(report: DataFrame, updates: DataFrame) -> DataFrame:
-    """The report as it stands after all updates, in its own columns."""
-    return without_reference_in(report, updates).unionByName(latest_updates(updates).select(*report.columns))
+    content = F.struct(*updates.drop(REFERENCE).columns)
+    latest = referenced(updates).groupBy(REFERENCE).agg(F.max_by(content, stamp()).alias("content"))
+    return latest.select(REFERENCE, "content.*")
 
 
 def unstamped(report: DataFrame) -> DataFrame:
@@ -32,15 +28,8 @@ def unstamped(report: DataFrame) -> DataFrame:
     return report.withColumns({"update_id": nothing.cast("bigint"), "delivered_at": nothing.cast("timestamp_ntz")})
 
 
-def newer_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The latest update of each reference, unless `stored` already has that one or a later one."""
-    applied = stored.where("update_id IS NOT NULL").select(REFERENCE, *MESSAGE_COLUMNS, F.lit(True).alias("is_applied"))
-    contenders = updates.select(*stored.columns).unionByName(applied, allowMissingColumns=True)
-    winners = _greatest_per_reference(contenders, F.struct(stamp(), "is_applied"))
-    return winners.where("is_applied IS NULL").drop("is_applied")
-
-
-def _greatest_per_reference(rows: DataFrame, order: Column) -> DataFrame:
-    content = F.struct(*(column for column in rows.columns if column != REFERENCE))
-    greatest = referenced(rows).groupBy(REFERENCE).agg(F.max_by(content, order).alias("content"))
-    return greatest.select(REFERENCE, "content.*")
+def newer_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Those of the `latest_updates` for which `stored` has neither that update nor a later one."""
+    applied = stored.where("update_id IS NOT NULL").select(REFERENCE, stamp().alias("applied"))
+    is_newer = F.isnull("applied") | (stamp() > F.col("applied"))
+    return lookup(latest, applied, [REFERENCE]).where(is_newer).drop("applied")

@@ -1,35 +1,37 @@
 """Cutting what the feeds have delivered into batches for a store."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.storage.store import Batch, Store
+from tendermill.sources.reports import Report
+from tendermill.storage.store import Batch, Snapshot
 
+Feeds = Mapping[Report, DataFrame]
 
-def pending_batches(
-    store: Store, table: str, feeds: Sequence[DataFrame], count: int
-) -> Iterator[tuple[Batch, list[DataFrame]]]:
-    """Up to `count` batches of the delivery days that `table` has yet to take, each with its part of every feed.
 
-    A batch records how many messages each of its days had. A later run therefore skips the finished
+def pending_batches(snapshot: Snapshot, feeds: Feeds, count: int) -> Iterator[tuple[Batch, Feeds]]:
+    """Up to `count` batches of the delivery days that a store has yet to take, each with its part of the feeds.
+
+    A batch records how many messages each feed had on each of its days. A later run therefore skips the finished
     days, and takes a day up again if more of its messages have turned up.
     """
     if count < 1:
         raise ValueError("The updates need at least one batch.")
-    snapshot = store.snapshot()
     delivery_day = F.col("delivered_at").cast("date")
-    deliveries = reduce(DataFrame.union, (feed.select("delivered_at") for feed in feeds))
-    messages_per_day = dict(deliveries.groupBy(delivery_day).count().collect())
-    progress = {day: {f"{table} {day}": messages} for day, messages in messages_per_day.items()}
-    pending = sorted(day for day in progress if not snapshot.has_applied(progress[day]))
+    deliveries = reduce(DataFrame.union, (feed.select(F.lit(of.feed), delivery_day) for of, feed in feeds.items()))
+    counted = deliveries.toDF("feed", "day").groupBy("feed", "day").count().collect()
+    pending = [(feed, day, size) for feed, day, size in counted if not snapshot.has_applied({f"{feed} {day}": size})]
+    pending_days = sorted({day for _, day, _ in pending})
 
     for index in range(count):
-        days = pending[index * len(pending) // count : (index + 1) * len(pending) // count]
+        days = pending_days[index * len(pending_days) // count : (index + 1) * len(pending_days) // count]
         if days:
-            batch = {source: messages for day in days for source, messages in progress[day].items()}
+            taken = [(feed, day, size) for feed, day, size in pending if days[0] <= day <= days[-1]]
             # The range is implied by the list, but only the range reaches the Parquet reader.
             in_batch = delivery_day.between(days[0], days[-1]) & delivery_day.isin(days)
-            yield batch, [feed.where(in_batch) for feed in feeds]
+            with_news = {feed for feed, _, _ in taken}
+            parts = {report: feed.where(in_batch) for report, feed in feeds.items() if report.feed in with_news}
+            yield {f"{feed} {day}": size for feed, day, size in taken}, parts

@@ -1,82 +1,82 @@
 """Each batch job as one call that runs it and returns its result.
 
-Results are stored under `output_dir`. Without one they go to scratch space and last for the application.
+`output_dir` is a warehouse, and all jobs can share one in any order. Without it, results go to scratch space and last
+for the application. `data_dir` supplies the feeds, and the reports unless the warehouse has its own.
 """
 
-import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.models import derived, staging
+from tendermill.models import staging
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
-from tendermill.models.transactions import TRANSACTIONS, weighted_transactions
-from tendermill.operators.upserts import merged
-from tendermill.plans.batches import pending_batches
-from tendermill.plans.incremental import MART_LEDGER, IncrementalMarts, backfill
-from tendermill.plans.load import load_folders, loaded_and_rejected
-from tendermill.plans.merge import MergedReport
-from tendermill.plans.warehouse import Warehouse, replace_marts
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
-from tendermill.storage.store import Store
+from tendermill.models.transactions import TRANSACTIONS
+from tendermill.plans.batches import Feeds
+from tendermill.plans.raw import loaded_and_rejected
+from tendermill.plans.warehouse import Warehouse
+from tendermill.session import sibling_session
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS, Report
+from tendermill.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
+UNREADABLE_PAYMENTS = "unreadable_payments"
 
 
 def load_acceptance_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the raw acceptance table from a folder of CSV files; return its rows and the rejected lines."""
-    return _load(Store(spark, output_dir), ACCEPTANCE, csv_dir)
+    return _load(Warehouse(spark, output_dir), ACCEPTANCE, csv_dir)
 
 
 def load_chargeback_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the raw chargeback table from a folder of CSV files; return its rows and the rejected lines."""
-    return _load(Store(spark, output_dir), CHARGEBACK, csv_dir)
+    return _load(Warehouse(spark, output_dir), CHARGEBACK, csv_dir)
 
 
 def stage_acceptance(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Publish the typed acceptance report as a view. With `strict`, it fails at an unreadable value.
+    """Publish the typed acceptance report as a view. With `strict`, stop instead if any value is unreadable.
 
-    The numbers of unreadable times, amounts and rates are logged, as `unreadable_value_counts` returns them.
+    The numbers of unreadable times, amounts and rates are logged, and kept in the view `unreadable_value_counts`.
     """
-    view = Warehouse(spark, data_dir=data_dir, strict=strict).publish_staging(ACCEPTANCE)
-    if logger.isEnabledFor(logging.INFO):
-        counts = staging.unreadable_counts(ACCEPTANCE.read(spark, data_dir)).first()
-        logger.info("Staged the acceptance report: %s", counts.asDict())
-    return spark.table(view)
+    warehouse = _in_place(spark, data_dir)
+    counts = warehouse.report_unreadable()
+    if strict and staging.has_unreadable(counts):
+        raise staging.UnreadableValues(counts)
+    return warehouse.model(warehouse.publish_staging(ACCEPTANCE))
 
 
 def stage_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed chargeback report as a view."""
-    return spark.table(Warehouse(spark, data_dir=data_dir).publish_staging(CHARGEBACK))
+    return spark.table(_in_place(spark, data_dir).publish_staging(CHARGEBACK))
 
 
 def payment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payments with their chargeback records, status flags and revenue as a view."""
-    warehouse = Warehouse(spark, data_dir=data_dir)
-    warehouse.publish_views()
-    return warehouse.model(TRANSACTIONS)
+    _in_place(spark, data_dir).publish_views()
+    return spark.table(TRANSACTIONS)
 
 
 def mart_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored mart of figures per day."""
-    return _rebuild(Store(spark, output_dir), DAILY, data_dir)
+    return _rebuild(Warehouse(spark, output_dir, data_dir), DAILY)
 
 
 def mart_country_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored mart of figures per country and currency."""
-    return _rebuild(Store(spark, output_dir), COUNTRY, data_dir)
+    return _rebuild(Warehouse(spark, output_dir, data_dir), COUNTRY)
 
 
 def mart_payment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored mart of figures per day, country and currency."""
-    return _rebuild(Store(spark, output_dir), SUMMARY, data_dir)
+    return _rebuild(Warehouse(spark, output_dir, data_dir), SUMMARY)
 
 
 def build_all_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish the three views, rebuild the three marts, and report on all six."""
-    warehouse = Warehouse(spark, output_dir, data_dir, database)
+    warehouse = Warehouse(spark, output_dir, data_dir, database, strict)
     warehouse.build()
     return warehouse.summary()
 
@@ -87,46 +87,51 @@ def refresh_from_files(
     chargeback_dir: str,
     output_dir: str | None = None,
     database: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load two folders of CSV files, build all models, store the test results, and return the daily mart."""
-    warehouse = Warehouse(spark, output_dir, database=database)
+    """Load two folders of CSV files, build and test all models, and return the daily mart.
+
+    The test results are published as `data_test_results`. `data_tests.last_status` gives the overall status, and the
+    command line exits with it.
+    """
+    warehouse = Warehouse(spark, output_dir, database=database, strict=strict)
     warehouse.refresh(acceptance_dir, chargeback_dir)
-    return warehouse.model(DAILY)
+    return warehouse.analytics.read(DAILY)
 
 
 def merge_acceptance_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Upsert new, late and corrected payments into the stored raw acceptance table."""
-    return _merge(Store(spark, output_dir), ACCEPTANCE, data_dir, batches)
+    return _merge(Warehouse(spark, output_dir, data_dir), ACCEPTANCE, data_dir, batches)
 
 
 def merge_chargeback_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Upsert new, late and reversed records into the stored raw chargeback table."""
-    return _merge(Store(spark, output_dir), CHARGEBACK, data_dir, batches)
+    return _merge(Warehouse(spark, output_dir, data_dir), CHARGEBACK, data_dir, batches)
 
 
 def incremental_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Bring the stored daily mart up to date with the feeds, rewriting only the affected days."""
-    return _catch_up(Store(spark, output_dir), DAILY, data_dir, batches)
+    """Bring the stored daily mart up to date with the feeds, counting only the affected days again."""
+    return _catch_up(Warehouse(spark, output_dir, data_dir), DAILY, data_dir, batches)
 
 
 def incremental_payment_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Bring the stored summary mart up to date with the feeds, rewriting only the affected days."""
-    return _catch_up(Store(spark, output_dir), SUMMARY, data_dir, batches)
+    """Bring the stored summary mart up to date with the feeds, counting only the affected days again."""
+    return _catch_up(Warehouse(spark, output_dir, data_dir), SUMMARY, data_dir, batches)
 
 
 def incremental_country_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Bring the stored country mart up to date with the feeds, counting only the affected days again."""
-    return _catch_up(Store(spark, output_dir), COUNTRY, data_dir, batches)
+    return _catch_up(Warehouse(spark, output_dir, data_dir), COUNTRY, data_dir, batches)
 
 
 def backfill_summary_range(
@@ -136,43 +141,124 @@ def backfill_summary_range(
     first: date = date(2019, 9, 1),
     last: date = date(2019, 9, 30),
 ) -> DataFrame:
-    """Rebuild a range of days in the stored summary mart from the updated reports; other days stay as published.
+    """Merge the feeds and rebuild a range of days in the stored summary mart; other days stay as published.
+
+    Where no mart is stored yet, it is first built from the reports as they stand.
+    """
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    warehouse.take_in()
+    if not warehouse.analytics.has_table(SUMMARY):
+        warehouse.rebuild_marts([SUMMARY])
+    warehouse.merge(_feeds(spark, data_dir))
+    warehouse.backfill(first, last)
+    return warehouse.analytics.read(SUMMARY)
+
+
+def strict_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the readable payments strictly, then try the whole report, and show the models after each run.
+
+    The second run is refused if any value is unreadable, and the first then stays published. The rows that screening
+    left out are in the audit table `unreadable_payments`.
+    """
+    warehouse = Warehouse(spark, output_dir, database=database)
+    payments, records = (report.read(spark, data_dir) for report in REPORTS)
+    judged = payments.withColumn("unreadable_columns", staging.unreadable_columns())
+    is_readable = F.col("unreadable_columns") == ""
+    warehouse.audit.replace(UNREADABLE_PAYMENTS, judged.where(~is_readable))
+
+    def run(name: str, rows: DataFrame) -> DataFrame:
+        counts = staging.unreadable_counts(rows).first()
+        if published := not staging.has_unreadable(counts):
+            warehouse.load({ACCEPTANCE: rows, CHARGEBACK: records})
+            warehouse.build()
+        outcome = {
+            "published": published,
+            "unreadable_times": F.lit(counts.unreadable_date_time).cast("bigint"),
+            "unreadable_amounts": F.lit(counts.unreadable_amount).cast("bigint"),
+            "unreadable_rates": F.lit(counts.unreadable_rates).cast("bigint"),
+        }
+        return _measured(warehouse, {"run": name, "model": F.col("model"), **outcome})
+
+    return run("screened", judged.where(is_readable)).union(run("whole", payments))
+
+
+def maintain_warehouse(
+    spark: SparkSession,
+    acceptance_dir: str,
+    chargeback_dir: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: date = date(2019, 9, 1),
+    last: date = date(2019, 9, 30),
+) -> DataFrame:
+    """Take a warehouse through a whole cycle of upkeep, and show what another session sees after each step.
 
-    Where no mart is stored yet, it is first built from the reports without their updates. The marts of a
-    warehouse are in its subfolder `analytics`.
+    The cycle starts from the reports in `data_dir` and ends with a reload from two folders of CSV files. The data tests
+    run after the refresh; `data_tests.last_status` gives their status.
     """
-    store = Store(spark, output_dir)
-    if not store.has_table(SUMMARY):
-        _rebuild(store, SUMMARY, data_dir)
-    acceptance = merged(ACCEPTANCE.read(spark, data_dir), ACCEPTANCE.read_updates(spark, data_dir))
-    chargeback = merged(CHARGEBACK.read(spark, data_dir), CHARGEBACK.read_updates(spark, data_dir))
-    corrected = weighted_transactions(staging.stage_payments(acceptance), staging.stage_chargebacks(chargeback))
-    backfill(store, corrected, first, last)
-    return store.read(SUMMARY)
+    warehouse, feeds = Warehouse(spark, output_dir), _feeds(spark, data_dir)
+    warehouse.load({report: report.read(spark, data_dir) for report in REPORTS})
+    warehouse.build()
+    analyst = Warehouse(sibling_session(spark), warehouse.path)
+    analyst.publish()
+    seen = []
+
+    def look(step: str) -> None:
+        seen.append(_measured(analyst, {"step": step, "model": F.col("model")}))
+
+    look("build")
+    warehouse.merge(feeds)
+    look("merge")
+    warehouse.backfill(first, last)
+    look("backfill")
+    warehouse.refresh_marts()
+    warehouse.test()
+    look("refresh")
+    warehouse.rebuild_marts()
+    warehouse.merge(feeds)
+    warehouse.refresh_marts()
+    look("rebuild")
+    warehouse.load({ACCEPTANCE: acceptance_dir, CHARGEBACK: chargeback_dir})
+    warehouse.rebuild_marts([DAILY])
+    look("reload")
+    return reduce(DataFrame.union, seen, spark.createDataFrame([], seen[0].schema).limit(0))
+
+
+def _in_place(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A data folder as a warehouse of which only views are published. If it is one, they follow its loads."""
+    return Warehouse(spark, data_dir, data_dir)
+
+
+def _feeds(spark: SparkSession, data_dir: str, reports: Sequence[Report] = REPORTS) -> Feeds:
+    return {report: report.read_updates(spark, data_dir) for report in reports}
+
+
+def _load(warehouse: Warehouse, report: Report, csv_dir: str) -> DataFrame:
+    warehouse.load({report: csv_dir})
+    return loaded_and_rejected(warehouse.raw.snapshot(), report)
 
 
-def _load(store: Store, report: Report, csv_dir: str) -> DataFrame:
-    load_folders(store, {report: csv_dir})
-    return loaded_and_rejected(store.snapshot(), report)
+def _rebuild(warehouse: Warehouse, mart: str) -> DataFrame:
+    warehouse.rebuild_marts([mart])
+    return warehouse.analytics.read(mart)
 
 
-def _rebuild(store: Store, mart: str, data_dir: str) -> DataFrame:
-    replace_marts(store, derived.weighted(store.spark, data_dir), [mart])
-    return store.read(mart)
+def _merge(warehouse: Warehouse, report: Report, data_dir: str, batches: int) -> DataFrame:
+    warehouse.merge(_feeds(warehouse.spark, data_dir, [report]), batches)
+    return warehouse.raw.read(report.name).select(*report.columns, "update_id")
 
 
-def _merge(store: Store, report: Report, data_dir: str, batches: int) -> DataFrame:
-    table = MergedReport(store, report)
-    table.start(report.read(store.spark, data_dir))
-    feed = report.read_updates(store.spark, data_dir)
-    for batch, (updates,) in pending_batches(store, report.name, [feed], batches):
-        table.apply(batch, updates)
-    return table.read()
+def _catch_up(warehouse: Warehouse, mart: str, data_dir: str, batches: int) -> DataFrame:
+    warehouse.take_in()
+    warehouse.refresh_marts(adding=[mart])
+    warehouse.merge(_feeds(warehouse.spark, data_dir), batches, refreshing=True)
+    return warehouse.analytics.read(mart)
 
 
-def _catch_up(store: Store, mart: str, data_dir: str, batches: int) -> DataFrame:
-    marts = IncrementalMarts(store)
-    marts.start(*derived.staged(store.spark, data_dir), [mart])
-    for batch, updates in pending_batches(store, MART_LEDGER, derived.staged_updates(store.spark, data_dir), batches):
-        marts.apply(batch, *updates)
-    return store.read(mart)
+def _measured(warehouse: Warehouse, labels: dict[str, object]) -> DataFrame:
+    """The figures of the six models as they are at this moment, behind some labels."""
+    columns = (F.lit(value).alias(name) for name, value in labels.items())
+    figures = warehouse.summary().select(*columns, "row_count", "total_transactions", "net_revenue_usd")
+    return materialize(figures, "figures")

@@ -3,24 +3,40 @@
 A warehouse that was built from a data folder, rather than loaded, needs that folder as `data_dir`.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.models.marts import SUMMARY
 from tendermill.plans.warehouse import Warehouse
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS
 from tendermill.storage.store import Store
 
 
 def load(
-    spark: SparkSession, acceptance_dir: str, chargeback_dir: str, warehouse_dir: str, database: str | None = None
+    spark: SparkSession,
+    acceptance_dir: str,
+    chargeback_dir: str,
+    warehouse_dir: str,
+    database: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace a warehouse's raw tables from two folders of CSV files, and count loaded and rejected lines."""
-    warehouse = Warehouse(spark, warehouse_dir, database=database)
-    warehouse.load(acceptance_dir, chargeback_dir)
+    warehouse = Warehouse(spark, warehouse_dir, database=database, strict=strict)
+    warehouse.load({ACCEPTANCE: acceptance_dir, CHARGEBACK: chargeback_dir})
     return _table_sizes(warehouse.raw)
 
 
+def publish(
+    spark: SparkSession, reports_dir: str, warehouse_dir: str, database: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace a warehouse's raw tables with the reports of a data folder, and build and report on all six models."""
+    Warehouse(spark, warehouse_dir, strict=strict).load({report: report.read(spark, reports_dir) for report in REPORTS})
+    return build(spark, warehouse_dir, database)
+
+
 def build(spark: SparkSession, warehouse_dir: str, database: str | None = None, strict: bool = False) -> DataFrame:
     """Publish a loaded warehouse's views, rebuild its marts, and report on all six models."""
     warehouse = Warehouse(spark, warehouse_dir, database=database, strict=strict)
@@ -31,31 +47,50 @@ def build(spark: SparkSession, warehouse_dir: str, database: str | None = None,
 def check(spark: SparkSession, warehouse_dir: str, data_dir: str | None = None) -> DataFrame:
     """Run the data tests on a built warehouse, and store and return their results."""
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
-    warehouse.publish()
     warehouse.test()
     return warehouse.test_results()
 
 
 def refresh(
-    spark: SparkSession, acceptance_dir: str, chargeback_dir: str, warehouse_dir: str, database: str | None = None
+    spark: SparkSession,
+    acceptance_dir: str,
+    chargeback_dir: str,
+    warehouse_dir: str,
+    database: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load, build and check a warehouse in one go, and return the results of the data tests."""
-    warehouse = Warehouse(spark, warehouse_dir, database=database)
+    warehouse = Warehouse(spark, warehouse_dir, database=database, strict=strict)
     warehouse.refresh(acceptance_dir, chargeback_dir)
     return warehouse.test_results()
 
 
+def refresh_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Count the days again that merges have changed, in all of a warehouse's marts, and show the marts' sizes."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.refresh_marts()
+    return _table_sizes(warehouse.analytics)
+
+
+def backfill(spark: SparkSession, warehouse_dir: str, first: date, last: date, mart: str = SUMMARY) -> DataFrame:
+    """Rebuild a range of days of one mart from a warehouse's raw tables as they stand, and return the mart."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.backfill(first, last, mart)
+    return warehouse.analytics.read(mart)
+
+
 def sql(spark: SparkSession, warehouse_dir: str, statement: str, data_dir: str | None = None) -> DataFrame:
     """Run a SQL query that names a built warehouse's models."""
     Warehouse(spark, warehouse_dir, data_dir).publish()
     return spark.sql(statement)
 
 
-def compact(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rewrite the tables that a merging or streaming job keeps, and list the folders that can then be expired."""
-    store = Store(spark, output_dir)
-    store.compact()
-    return spark.createDataFrame([(folder,) for folder in store.snapshot().unused_folders()], "unused_folder string")
+def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the folders of superseded tables in a warehouse or a stream's output folder, which can be expired."""
+    warehouse = Warehouse(spark, output_dir)
+    stores = Store(spark, output_dir), warehouse.raw, warehouse.analytics, warehouse.audit
+    folders = [(folder,) for store in stores for folder in store.snapshot().unused_folders()]
+    return spark.createDataFrame(folders, "unused_folder string")
 
 
 def _table_sizes(store: Store) -> DataFrame:

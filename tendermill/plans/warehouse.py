@@ -1,48 +1,46 @@
-"""The main run: load both reports, build the six models, and test them."""
+"""A warehouse: two raw tables, six models and their test results, and every step that changes them."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.measures import row_count, total
-from tendermill.models import marts, staging, transactions
-from tendermill.models.conversion import is_worth_sharing
+from tendermill.models import staging, transactions
 from tendermill.models.marts import COUNTRY, DAILY, MARTS, MARTS_FOLDER, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS
 from tendermill.models.transactions import TRANSACTIONS, WEIGHTED_TRANSACTIONS
-from tendermill.operators.joins import REFERENCE, hot_key_condition
-from tendermill.plans.load import load_folders
+from tendermill.plans import raw
+from tendermill.plans.batches import Feeds, pending_batches
+from tendermill.plans.stored_marts import replace_marts
 from tendermill.quality import data_tests
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, RAW_FOLDER, Report
-from tendermill.storage import views
+from tendermill.quality.data_tests import TEST_RESULTS
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, RAW_FOLDER, REPORTS, Report
+from tendermill.storage.files import Location
 from tendermill.storage.scratch import scratch_folder
-from tendermill.storage.store import Store
+from tendermill.storage.views import RAW_SUFFIX, NamedStore, Names
+
+logger = logging.getLogger(__name__)
 
 MODELS = (STAGED_PAYMENTS, STAGED_CHARGEBACKS, TRANSACTIONS, *MARTS)
-TEST_RESULTS = "data_test_results"
+UNREADABLE_COUNTS = "unreadable_value_counts"
 
+_STAGED = {ACCEPTANCE: STAGED_PAYMENTS, CHARGEBACK: STAGED_CHARGEBACKS}
 _NET_REVENUE = {DAILY: "daily_net_revenue_usd", COUNTRY: "total_net_revenue_usd", SUMMARY: "net_revenue_usd"}
 
 
-def replace_marts(store: Store, weighted: DataFrame, names: Sequence[str] = tuple(MARTS)) -> None:
-    """Rebuild marts in full from one pass over the transactions, and publish them together."""
-    with store.update() as draft:
-        tallied = marts.market_day_tallies(weighted)
-        if len(names) > 1:
-            tallied = draft.hold(tallied)
-        for name in names:
-            draft.replace(name, MARTS[name](tallied))
-
-
 class Warehouse:
-    """The raw tables, marts and test results under `path`, and the names by which analysts query them.
+    """The tables under `path`, and the names by which analysts query them.
+
+    The raw tables are the one source of truth: loads and merges change them, and marts are only ever derived from
+    them. A report that has not been loaded is read from `data_dir`, and copied in when it first takes updates.
 
-    The raw reports are the ones that `load` stored or, with `data_dir`, the Parquet tables in that
-    folder. Names are temporary views of the session. With `database`, they are permanent views in that
-    database, and those of the raw tables are in `<database>_raw`. With `strict`, staging stops at an
-    unreadable value.
+    Names are temporary views of the session and, once a `database` has been given, permanent views in that database
+    and in `<database>_raw`. Every step repoints them. With `strict`, loads and builds raise `UnreadableValues`, before
+    they change anything, if a payment has an unreadable time, amount or rate.
 
     Each step can run alone and can be run again after a stop.
     """
@@ -57,69 +55,132 @@ class Warehouse:
     ):
         if database and not path:
             raise ValueError("Permanent views need a lasting output folder, or they would outlive their marts.")
-        path = path or scratch_folder(spark, "warehouse")
-        self.spark = spark
-        self.raw = Store(spark, f"{path}/{RAW_FOLDER}")
-        self.analytics = Store(spark, f"{path}/{MARTS_FOLDER}")
-        self.audit = Store(spark, f"{path}/audit")
-        self._data_dir = data_dir
-        self._database = database
-        self._raw_database = f"{database}_raw" if database else None
-        self._strict = strict
+        self.spark, self._data_dir, self._strict = spark, data_dir, strict
+        self.path = path or scratch_folder(spark, "warehouse")
+        self._names = Names(spark, Location(spark, self.path), database)
+        reports = [report.name for report in REPORTS]
+        self.raw = NamedStore(spark, f"{self.path}/{RAW_FOLDER}", self._names, reports, RAW_SUFFIX)
+        self.analytics = NamedStore(spark, f"{self.path}/{MARTS_FOLDER}", self._names, list(MARTS))
+        self.audit = NamedStore(spark, f"{self.path}/audit", self._names, [TEST_RESULTS])
 
     def refresh(self, acceptance_dir: str, chargeback_dir: str) -> bool:
         """Load, build and test, and return whether all tests passed. Failures hold nothing back."""
-        self.load(acceptance_dir, chargeback_dir)
+        self.load({ACCEPTANCE: acceptance_dir, CHARGEBACK: chargeback_dir})
         self.build()
         return self.test()
 
-    def load(self, acceptance_dir: str, chargeback_dir: str) -> None:
-        """Replace both raw tables with the well-formed lines of two folders of CSV files."""
-        if self._data_dir:
-            raise ValueError(f"This warehouse takes its reports from {self._data_dir}; it would ignore loaded ones.")
-        load_folders(self.raw, {ACCEPTANCE: acceptance_dir, CHARGEBACK: chargeback_dir})
-        views.publish_tables(self.raw, self._raw_database)
+    def load(self, sources: Mapping[Report, str | DataFrame]) -> None:
+        """Replace raw tables together, each with a report's rows or the well-formed lines of a folder of CSV files."""
+        with self.raw.update() as draft:
+            for report, source in sources.items():
+                (raw.load_folder if isinstance(source, str) else raw.load_rows)(draft, report, source)
+            if self._strict and ACCEPTANCE in sources:
+                staging.require_readable(draft.read(ACCEPTANCE.name))
+
+    def take_in(self, reports: Collection[Report] = REPORTS) -> None:
+        """Load from `data_dir` those of the reports that are not yet stored."""
+        stored = self.raw.snapshot().tables
+        if missing := {report: self.report(report) for report in reports if report.name not in stored}:
+            self.load(missing)
+
+    def merge(self, feeds: Feeds, batches: int = 1, refreshing: bool = False) -> None:
+        """Upsert into the raw tables what they have not yet taken of the feeds. If `refreshing`, the marts follow."""
+        self.take_in(feeds)
+        for batch, updates in pending_batches(self.raw.snapshot(), feeds, batches):
+            with self.raw.update(batch) as draft:
+                for report, messages in updates.items():
+                    raw.merge(draft, report, messages)
+            if refreshing:
+                self.refresh_marts()
+        self.raw.repoint()
 
     def build(self) -> None:
-        """Publish the views, then rebuild the three marts and publish those."""
+        """Publish the views, and rebuild the three marts."""
+        if self._strict:
+            staging.require_readable(self.report(ACCEPTANCE))
         self.publish_views()
-        staged = self.model(STAGED_PAYMENTS), self.model(STAGED_CHARGEBACKS)
-        replace_marts(self.analytics, transactions.weighted_transactions(*staged))
-        views.publish_tables(self.analytics, self._database, list(MARTS))
+        self.rebuild_marts()
+
+    def rebuild_marts(self, names: Sequence[str] = tuple(MARTS)) -> None:
+        """Replace marts in full, all at once."""
+        with self.analytics.update(dict.fromkeys(names, self.raw.snapshot().version)) as draft:
+            staged = staging.stage_payments(self.report(ACCEPTANCE)), staging.stage_chargebacks(self.report(CHARGEBACK))
+            replace_marts(draft, transactions.weighted_transactions(*staged), names)
+
+    def refresh_marts(self, adding: Sequence[str] = ()) -> set[date | None]:
+        """Bring the stored marts, and those in `adding`, up to date with the raw tables; return the days counted again.
+
+        Each mart records which version of the raw tables it shows. Only the days that merges have changed since are
+        replaced, unless the mart is new or a report was loaded anew.
+        """
+        source, stored = self.raw.snapshot(), self.analytics.snapshot()
+        shown = {name: stored.batches.get(name, -1) for name in MARTS if name in stored.tables or name in adding}
+        if outdated := [name for name, version in shown.items() if version < raw.load_version(source)]:
+            self.rebuild_marts(outdated)
+
+        behind = {name: version for name, version in shown.items() if name not in outdated}
+        days = raw.days_changed_since(source, min(behind.values(), default=source.version))
+        if days:
+            with self.analytics.update(dict.fromkeys(behind, source.version)) as draft:
+                replace_marts(draft, raw.weighted_where(source, raw.on_days(days)), list(behind), days)
+        elif behind:
+            self.analytics.repoint()
+        return days
+
+    def backfill(self, first: date, last: date, mart: str = SUMMARY) -> None:
+        """Rebuild the days from `first` to `last` of one stored mart from the raw tables, and no others."""
+        if first > last:
+            raise ValueError(f"The range from {first} to {last} has no days.")
+        self.take_in()
+        weighted = raw.weighted_where(self.raw.snapshot(), F.col(raw.DAY).between(first, last))
+        with self.analytics.update() as draft:
+            replace_marts(draft, weighted, [mart], [first + timedelta(day) for day in range((last - first).days + 1)])
 
     def test(self) -> bool:
-        """Run every declared test on the published models, store the results, and return whether all passed."""
-        results = self.audit.replace(TEST_RESULTS, data_tests.run_tests(self._measurable_models()))
-        return data_tests.report_status(results)
+        """Run every declared test on the published models, publish the results, and return whether all passed."""
+        self.publish()
+        models = {name: self.model(name) for name in MODELS if name != TRANSACTIONS}
+        return data_tests.report_status(self.audit.replace(TEST_RESULTS, data_tests.run_tests(models)))
+
+    def report_unreadable(self) -> Row:
+        """Count the times, amounts and rates that staging cannot read. The counts are logged and become a view."""
+        counts = staging.unreadable_counts(self.report(ACCEPTANCE)).first()
+        level = logging.WARNING if staging.has_unreadable(counts) else logging.INFO
+        logger.log(level, "Staged the acceptance report: %s", counts.asDict())
+        columns = (f"{count}L AS {name}" for name, count in counts.asDict().items())
+        self._names.define(UNREADABLE_COUNTS, f"SELECT {', '.join(columns)}")
+        return counts
 
     def publish(self) -> None:
         """Make an already built warehouse queryable by name, for instance in an analyst's own session."""
         self.publish_views()
-        views.publish_tables(self.analytics, self._database, list(MARTS))
+        self.analytics.repoint()
 
     def publish_views(self) -> None:
         """Publish both staging views and the transactions, in weighted form and row by row."""
-        payments, chargebacks = self.publish_staging(ACCEPTANCE), self.publish_staging(CHARGEBACK)
-        is_hot = hot_key_condition(self._raw_table(ACCEPTANCE), [REFERENCE])
-        weighted = self._publish(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks, is_hot))
-        self._publish(TRANSACTIONS, transactions.TRANSACTIONS_SQL.format(weighted=weighted))
+        payments, chargebacks = (f"@models.{self.publish_staging(report)}" for report in REPORTS)
+        self._names.define(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks))
+        self._names.define(TRANSACTIONS, transactions.transactions_sql(payments, chargebacks))
 
     def publish_staging(self, report: Report) -> str:
-        """Publish a raw report and the staging view on it, and return that view's quoted name."""
-        if self._data_dir:
-            source = views.select_parquet(report.path(self.spark, self._data_dir), report.columns)
-            views.publish(self.spark, report.name, source, self._raw_database)
+        """Publish a raw report and the staging view on it, and return that view's name."""
+        stored = self.raw.snapshot()
+        if report.name in stored.tables or not self._data_dir:
+            self._names.point_at_table(stored, report.name, RAW_SUFFIX)
         else:
-            views.publish_tables(self.raw, self._raw_database, [report.name])
-        raw = views.qualified(report.name, self._raw_database)
-        if report is ACCEPTANCE:
-            share_sheets = is_worth_sharing(self._raw_table(report))
-            return self._publish(STAGED_PAYMENTS, staging.payments_sql(raw, self._strict, share_sheets))
-        return self._publish(STAGED_CHARGEBACKS, staging.chargebacks_sql(raw))
+            self._names.point_at_files(report.name, report.path(self.spark, self._data_dir), report.columns, RAW_SUFFIX)
+        statement = staging.payments_sql if report is ACCEPTANCE else staging.chargebacks_sql
+        self._names.define(_STAGED[report], statement(f"@raw.{report.name}"))
+        return _STAGED[report]
+
+    def report(self, report: Report) -> DataFrame:
+        """A raw report as it stands."""
+        is_stored = self.raw.has_table(report.name) or not self._data_dir
+        return report.read(self.spark, self.path if is_stored else self._data_dir)
 
     def model(self, name: str) -> DataFrame:
-        """A published model."""
-        return self.spark.table(views.qualified(name, self._database))
+        """A model that this session has published."""
+        return self.spark.table(name)
 
     def test_results(self) -> DataFrame:
         """One row per test of the last test run."""
@@ -127,17 +188,9 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """One row per published model. The transactions and the three marts must agree in both totals."""
-        return reduce(DataFrame.union, (_measured(name, rows) for name, rows in self._measurable_models().items()))
-
-    def _raw_table(self, report: Report) -> DataFrame:
-        return self.spark.table(views.qualified(report.name, self._raw_database))
-
-    def _publish(self, name: str, select: str) -> str:
-        return views.publish(self.spark, name, select, self._database)
-
-    def _measurable_models(self) -> dict[str, DataFrame]:
-        """The six models, the transactions through their weighted view, which spares writing out the repeats."""
-        return {name: self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name) for name in MODELS}
+        # The weighted view spares writing out the repeats, and counting a staging view reads no column.
+        models = {name: self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name) for name in MODELS}
+        return reduce(DataFrame.union, (_measured(name, rows) for name, rows in models.items()))
 
 
 def _measured(model: str, rows: DataFrame) -> DataFrame:

@@ -1,21 +1,25 @@
-"""The declared data tests. Each looks for the values that break it; together they read every model once."""
+"""The declared data tests. Each looks for the values that break it; together they read no column of a model twice."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.functions.measures import row_count
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.models.staging import STAGED_CHARGEBACKS, STAGED_PAYMENTS, STATES
 from tendermill.models.transactions import TRANSACTIONS
 from tendermill.operators.groups import with_empty_groups
+from tendermill.operators.joins import REFERENCE
+from tendermill.quality.references import rows_per_reference
 
 logger = logging.getLogger(__name__)
 
+# The name under which a run of the tests leaves its results.
+TEST_RESULTS = "data_test_results"
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -72,7 +76,10 @@ DECLARED_TESTS = (
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """One row per test, in order, with its `failures` and whether it `passed`. A model may be in weighted form."""
+    """One row per test, in order, with its `failures` and whether it `passed`.
+
+    If `models` has both staged reports, it needs no transactions for tests of their references.
+    """
     counts_rows = _by_test([test.counts_rows for test in tests])
     failures = F.when(counts_rows, F.zeroifnull("offending_rows")).otherwise(F.col("offending_values"))
     return (
@@ -100,27 +107,50 @@ def report_status(results: DataFrame) -> bool:
     return not failed
 
 
+def last_status(spark: SparkSession) -> bool | None:
+    """Whether all tests passed in the session's last run of them, or None if it has had none."""
+    return spark.table(TEST_RESULTS).where("NOT passed").isEmpty() if spark.catalog.tableExists(TEST_RESULTS) else None
+
+
 def _offenders(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """Per test, numbered in `test_no`, each offending `value` as text with its `row_count`."""
-    tested_models = dict.fromkeys(test.model for test in tests)
-    return (
-        reduce(DataFrame.union, (_suspects(name, models[name], tests) for name in tested_models))
-        .groupBy("test_no", "value")
-        .agg(row_count().alias("row_count"))
-        .where(F.col("row_count") > _by_test([test.allowed_rows for test in tests]))
+    on_rows, counted = dict(enumerate(tests)), []
+    if {STAGED_PAYMENTS, STAGED_CHARGEBACKS} <= models.keys():
+        counts = _rows_by_reference(models[STAGED_PAYMENTS], models[STAGED_CHARGEBACKS])
+        numbers = [n for n, test in on_rows.items() if test.column == REFERENCE and test.model in counts.columns]
+        if findings := [_finding(number, on_rows.pop(number), F.col(tests[number].model)) for number in numbers]:
+            counted.append(_suspects(counts, findings))
+
+    by_model: dict[str, list[Column]] = {}
+    for number, test in on_rows.items():
+        by_model.setdefault(test.model, []).append(_finding(number, test, F.lit(1)))
+    if by_model:
+        suspects = reduce(DataFrame.union, (_suspects(models[name], findings) for name, findings in by_model.items()))
+        counted.append(suspects.groupBy("test_no", "value").agg(F.count("*").alias("row_count")))
+    allowed_rows = _by_test([test.allowed_rows for test in tests])
+    return reduce(DataFrame.union, counted).where(F.col("row_count") > allowed_rows)
+
+
+def _rows_by_reference(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """How many rows each reference has in the three views, under their names. It takes one shuffle and no join."""
+    records_per_payment = F.when(F.isnull(REFERENCE), 1).otherwise(F.greatest("chargeback_rows", F.lit(1)))
+    return rows_per_reference(payments, chargebacks).select(
+        REFERENCE,
+        F.col("acceptance_rows").alias(STAGED_PAYMENTS),
+        F.col("chargeback_rows").alias(STAGED_CHARGEBACKS),
+        (F.col("acceptance_rows") * records_per_payment).alias(TRANSACTIONS),
     )
 
 
-def _suspects(model: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """For each row of a model, one row per test that suspects its value."""
-    findings = []
-    for number, test in enumerate(tests):
-        if test.model == model:
-            value = F.col(test.column)
-            finding = F.struct(F.lit(number).alias("test_no"), value.cast("string").alias("value"))
-            findings.append(F.when(test.suspect(value), finding))
-    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
-    return rows.select(F.inline(F.array(*findings)), copies.alias("copies")).where("test_no IS NOT NULL")
+def _finding(number: int, test: DataTest, rows: Column) -> Column:
+    """What to note about a value that stands in so many `rows`, or null if the test does not suspect it."""
+    value = F.col(test.column)
+    finding = F.struct(F.lit(number).alias("test_no"), value.cast("string").alias("value"), rows.alias("row_count"))
+    return F.when(test.suspect(value), finding)
+
+
+def _suspects(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
+    return rows.select(F.inline(F.array(*findings))).where("test_no IS NOT NULL")
 
 
 def _labels(tests: Sequence[DataTest]) -> list[Column]:

@@ -12,16 +12,18 @@ from tendermill.storage.store import Store
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all declared tests on the six models, and count the failures of each.
 
-    The overall status is logged. `data_tests.report_status` returns it, and the command line exits with it.
+    Marts that the folder has stored are tested as stored. The overall status is logged, `data_tests.last_status`
+    returns it, and the command line exits with it.
     """
-    results = materialize(data_tests.run_tests(derived.all_models(spark, data_dir)), "test-results")
+    results = materialize(data_tests.run_tests(derived.testable_models(spark, data_dir)), "test-results")
+    results.createOrReplaceTempView(data_tests.TEST_RESULTS)
     data_tests.report_status(results)
     return results
 
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind the failures of each declared test, so that they can be traced and fixed."""
-    return data_tests.offending_values(derived.all_models(spark, data_dir))
+    return data_tests.offending_values(derived.testable_models(spark, data_dir))
 
 
 def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tendermill.functions import readings
 from tendermill.functions.measures import count_where, row_count
-from tendermill.models.conversion import is_worth_sharing
 from tendermill.models.staging import stage_payments
 from tendermill.operators.groups import sums, with_empty_groups
 from tendermill.operators.joins import REFERENCE, distinct_references, lookup, referenced, sized_lookup
@@ -79,7 +78,7 @@ def orphans(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 def inflation(acceptance: DataFrame, chargeback: DataFrame) -> DataFrame:
     """Per country, transactions and net revenue as reported, and as they would be without repeated raw rows."""
     marked = acceptance.withColumn("content", fingerprint(ACCEPTANCE.columns))
-    payments = stage_payments(marked, keep=["content"], share_sheets=is_worth_sharing(acceptance))
+    payments = stage_payments(marked, keep=["content"])
     revenue, copies = F.col("revenue"), F.col("copies")
     # With a single undisputed record or none at all, a payment is one undisputed transaction.
     notable = _record_counts(chargeback).where("records > 1 OR undisputed = 0")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions import rates
-from tendermill.models.conversion import is_worth_sharing, own_rate, with_conversion
+from tendermill.models.conversion import own_rate, with_conversion
 from tendermill.models.staging import STATES, stage_payments
 from tendermill.operators.joins import REFERENCE, sized_lookup
 from tendermill.operators.repeats import repeat_rows
@@ -33,7 +33,7 @@ def payment_faults() -> dict[str, Column]:
 def split_bad_payments(draft: Draft, report: DataFrame) -> None:
     """Replace two tables: the sound payments, staged, and all others, raw and with a flag for each fault."""
     with_raw = report.withColumn("raw", F.struct(*ACCEPTANCE.columns))
-    staged = stage_payments(with_raw, keep=["raw"], share_sheets=is_worth_sharing(report))
+    staged = stage_payments(with_raw, keep=["raw"])
     staged_columns = staged.drop("raw").columns
 
     faults = payment_faults()

@@ -1,12 +1,8 @@
 SELECT count(*) AS row_count,
        count(*) - count(raw.date_time) AS missing_date_time,
-       count(raw.date_time) - count(transaction_timestamp) AS unreadable_date_time,
+       count(*) FILTER (bad_time) AS unreadable_date_time,
        count(*) - count(raw.amount) AS missing_amount,
-       count(raw.amount) - count(amount) AS unreadable_amount,
+       count(*) FILTER (bad_amount) AS unreadable_amount,
        count(*) - count(raw.rates) AS missing_rates,
-       count(raw.rates) FILTER (
-           NOT has_rate_object
-           OR list_count(json_extract_string(if(has_rate_object, exchange_rates, NULL), ['USD', 'EUR', 'GBP', 'CAD', 'MXN']))
-              > list_count([usd_rate, eur_rate, gbp_rate, cad_rate, mxn_rate])
-       ) AS unreadable_rates
-FROM $raw_beside_staged
+       count(*) FILTER (bad_rates) AS unreadable_rates
+FROM $unreadable_values

@@ -13,13 +13,14 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
-from tendermill.session import default_settings
+from tendermill.session import forced_settings
 from tendermill.sources.reports import MAX_BYTES_PER_BATCH, Report
 from tendermill.storage.files import Location
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("value", "_metadata.file_path", "_metadata.file_block_start = 0 AS in_first_split")
+# Spark numbers the rows of each task from a multiple of this on.
+_IDS_PER_TASK = 2**33
 # The next field and its comma. Group 2 is its text: quoted with inner quotes doubled, or free of commas and quotes.
 _FIELD = r'\G("?+)((?<=")[^"]*(?:""[^"]*)*+|[^,"]*)\1,'
 
@@ -35,28 +36,20 @@ def stream_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_BYTES_PE
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which files are split into tasks the same way each time, even if executors come and go.
-
-    `find_headers` and `parse_lines` must run in one such block, as both number the lines by task.
-    """
-    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+def split_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which each task reads one split of one file, so that a file's header is a task's first line."""
+    return {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
 
 
-def find_headers(lines: DataFrame, folder: str) -> DataFrame:
-    """One row per file: the name of its export and the position of its first line, whatever that says."""
-    depth = Location(lines.sparkSession, folder).depth()
-    # Skip the scheme, any host and the folder's own names.
-    name_below_folder = F.regexp_extract("file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
-    return (
-        _numbered(lines)
-        .groupBy("file_path")
-        .agg(F.min(F.when(F.col("in_first_split"), F.col("position"))).alias("header_position"))
-        .withColumn("file_name", F.url_decode(F.replace(name_below_folder, F.lit("+"), F.lit("%2B"))))
-    )
+def one_split_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block with the `split_settings`, in which the result of `parse_lines` must be computed."""
+    return forced_settings(spark, split_settings(spark))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, report: Report) -> DataFrame:
+def parse_lines(lines: DataFrame, folder: str, report: Report) -> DataFrame:
     """One row per line that is neither a header nor empty: `file_name`, the report's columns, `rejected_line`.
 
     A line of exactly the report's fields gives their text verbatim, an empty one as null. Any other
@@ -66,8 +59,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame, report: Report) -> DataFra
     found = F.regexp_extract_all(F.concat("line", F.lit(",\n,")), F.lit(_FIELD), 2)
     is_well_formed = F.get("found", len(report.columns)) == "\n"
     return (
-        lookup(_numbered(lines), headers, ["file_path"])
-        .where(r"NOT position <=> header_position AND value NOT IN ('', '\r')")
+        lines.withColumn("line_in_task", F.monotonically_increasing_id() % _IDS_PER_TASK)
+        .where(r"NOT (in_first_split AND line_in_task = 0) AND value NOT IN ('', '\r')")
+        .withColumn("file_name", _export_name(Location(lines.sparkSession, folder)))
         .selectExpr("file_name", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
         .withColumn("found", found)
         .withColumn("fields", F.when(is_well_formed, F.col("found")))
@@ -79,8 +73,10 @@ def parse_lines(lines: DataFrame, headers: DataFrame, report: Report) -> DataFra
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("position", F.monotonically_increasing_id())
+def _export_name(folder: Location) -> Column:
+    # Skip the scheme, any host and the folder's own names.
+    name = F.regexp_extract("file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{folder.depth()}}}/([^/]+)", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _unescaped(field: Column) -> Column:

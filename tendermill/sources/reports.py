@@ -47,7 +47,10 @@ class Report:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw report."""
-        return spark.read.schema(self.schema).parquet(self.path(spark, data_dir))
+        loaded = Store(spark, f"{data_dir}/{RAW_FOLDER}").snapshot()
+        if self.name in loaded.tables:
+            return loaded.read(self.name).select(*self.columns)
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def read_updates(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All messages that the feed has delivered so far."""

@@ -1,194 +1,128 @@
-"""Publishing Parquet tables so that a job changes several of them together or not at all.
+"""Publishing folders of plain Parquet, so that a job changes several tables together or not at all.
 
-Spark writes every result into a new subfolder of `data/`. When all are written, one small file in
-`manifests/` names the subfolders that now make up each table, and the batches applied so far.
-Readers follow the latest manifest, so they never see a half-written table, and a stopped job has
-changed nothing. Published files are never modified or deleted. A store has one writer at a time.
+Spark writes every result into a new subfolder of `data/`. When all are written, one small file in `manifests/` names
+the subfolders that now make up each table, and the batches applied so far. A table is simply the rows of its folders.
+Published files are never modified or deleted, and a store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.operators.joins import lookup
 from tendermill.storage.files import Location, OwnFolder
 from tendermill.storage.scratch import scratch_folder
 
 # What a batch of input brings: for each named source, a number that grows as more of it is applied.
 Batch = Mapping[str, int]
 
-# Once a table has this many patches, the next write folds them together, so that reads stay cheap.
-MAX_PATCHES = 16
-
-
-@dataclass
-class _Table:
-    """The rows of `folders`, overlaid with each of `patches` in turn.
-
-    A patch replaces the rows of the `key` values that it holds or, in a table without a key, the rows
-    that meet its entry in `conditions`.
-    """
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    conditions: list[str] = field(default_factory=list)
-    cluster_by: str | None = None
+_PART = "part"
 
 
 class Snapshot:
     """The tables of a store as they were published at one moment."""
 
     def __init__(self, spark: SparkSession, root: Location):
-        self._spark = spark
-        self._data = root / "data"
-        self._manifests = root / "manifests"
+        self.spark = spark
+        self._data, self._manifests = root / "data", root / "manifests"
         latest = self._manifests.last_name("*.json")
         manifest = json.loads((self._manifests / latest).read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.batches: dict[str, int] = manifest.get("batches", {})
-        self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
-
-    @property
-    def tables(self) -> list[str]:
-        """The names of all tables."""
-        return list(self._tables)
+        self.tables: dict[str, dict] = manifest.get("tables", {})
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether every source of the batch has been applied at least that far."""
         return all(self.batches.get(source, -1) >= progress for source, progress in batch.items())
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        table = self._table(name)
-        if table.key:
-            return self._newest_per_key(table, table.folders + table.patches).drop("_patch")
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, table.folders)
-        for patch, condition in zip(table.patches, table.conditions):
-            rows = rows.where(f"({condition}) IS NOT TRUE").union(self._scan(schema, [patch]))
-        return rows
-
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files, oldest first."""
-        table = self._table(name)
-        return [f"{self._data}/{folder}" for folder in table.folders + table.patches]
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its parts."""
+        folders = [folder for folder in self._folders(name) if parts is None or _part_of(folder) in parts]
+        return self._scan(StructType.fromJson(self.tables[name]["schema"]), folders)
+
+    def parts(self, name: str) -> list[str]:
+        """The names of a table's parts. There are none unless it was written in parts."""
+        return list(filter(None, map(_part_of, self._folders(name))))
 
     def path_pattern(self, name: str) -> str:
-        """One path under which any Parquet reader finds exactly the table's rows."""
-        table = self._table(name)
-        if table.patches:
-            raise ValueError(f"Table {name} has patches, which a plain reader would not apply. Compact it first.")
-        folders = ",".join(table.folders)
-        return f"{self._data}/{folders}" if len(table.folders) == 1 else f"{self._data}/{{{folders}}}"
+        """One path under which any Parquet reader finds exactly the table's files."""
+        return f"{self._data}/{{{','.join(self._folders(name))}}}/*.parquet"
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses. They can be expired while no job or older reader is running."""
-        used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders + table.patches}
+        used = {folder.split("/")[0] for name in self.tables for folder in self._folders(name)}
         return [f"{self._data}/{name}" for name in self._data.names("*") if name not in used]
 
-    def _table(self, name: str) -> _Table:
-        if name not in self._tables:
+    def _folders(self, name: str) -> list[str]:
+        if name not in self.tables:
             raise LookupError(f"No table {name} is listed in {self._manifests}.")
-        return self._tables[name]
+        return self.tables[name]["folders"]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         data = str(self._data)
-        return self._spark.read.schema(schema).parquet(*(f"{data}/{folder}" for folder in folders))
-
-    def _newest_per_key(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in `folders` that no later patch replaces. Patches number their rows in column `_patch`."""
-        schema = StructType.fromJson(table.schema).add("_patch", "integer")
-        newest = self._scan(schema, table.patches).groupBy(*table.key).agg(F.max("_patch").alias("_newest"))
-        rows = lookup(self._scan(schema, folders), newest, table.key)
-        return rows.where(F.equal_null("_patch", "_newest")).drop("_newest")
+        return self.spark.read.schema(schema).parquet(*(f"{data}/{folder}" for folder in folders))
 
 
 class Draft(Snapshot):
-    """Changes under way, which only the draft itself can read. Each write returns the rows as written."""
+    """The next version of a store, which only the draft itself can read. Each write returns the rows as written."""
 
     def __init__(self, spark: SparkSession, root: Location):
         super().__init__(spark, root)
+        self.version += 1
         self._written: list[OwnFolder] = []
         self._held: list[OwnFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
-        """Replace a table in full. Filters on column `cluster_by` will skip most of its data."""
-        if cluster_by:
-            rows = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
-        folder = self._write(name, rows).name
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], cluster_by=cluster_by)
-        return self._scan(rows.schema, [folder])
-
-    def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
-        """Replace the stored rows that meet a SQL condition with those of `rows` that meet it."""
-        table = self._patchable(name, rows.schema, key=[])
-        if len(table.patches) >= MAX_PATCHES:
-            self.compact(name)
-            table = self._table(name)
-        folder = self._write(name, rows.where(condition)).name
-        table.patches.append(folder)
-        table.conditions.append(condition)
-        return self._scan(rows.schema, [folder])
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace all stored rows of the keys that occur in `rows`, or start the table. Null is a key too."""
-        if name not in self._tables:
-            return self.replace(name, rows)
-        table = self._patchable(name, rows.schema, key=list(key))
-        if len(table.patches) >= MAX_PATCHES:
-            folded = self._newest_per_key(table, table.patches).withColumn("_patch", F.lit(0))
-            table.patches = [self._write(name, folded).name]
-        folder = self._write(name, rows.withColumn("_patch", F.lit(len(table.patches)))).name
-        table.patches.append(folder)
-        table.key = list(key)
-        return self._scan(rows.schema, [folder])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = (), only: Collection = ()
+    ) -> DataFrame:
+        """Replace a table, or `only` the parts of it that are named there.
+
+        With `part`, a text of letters, digits and dashes, each of its values gets a folder of files sorted by `order`.
+        """
+        kept = [folder for folder in self._folders(name) if _part_of(folder) not in (*only, "")] if only else []
+        written = []
+        if part is not None:
+            parted = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+            folder = self._write(name, parted, [_PART])
+            written = [f"{folder.name}/{each}" for each in folder.names(f"{_PART}=*")]
+        if not kept and not written:
+            written = [self._write(name, rows if part is None else rows.limit(0)).name]
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        return self._scan(rows.schema, written)
+
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, or start it with them."""
-        folder = self._write(name, rows).name
-        self._add_folder(name, rows.schema, folder)
-        return self._scan(rows.schema, [folder])
+        self._add_folder(name, rows.schema, self._write(name, rows).name)
 
     def append_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-        """In one pass, append each row to the table named by `destination`.
-
-        `columns` maps every such table to the columns that it keeps.
-        """
+        """In one pass, append each row to the table named by `destination`, which keeps its entry of `columns`."""
         folder = self._write("split", rows.withColumn("destination", destination), ["destination"])
         for name, kept in columns.items():
-            part, share = f"destination={name}", rows.select(*kept)
-            if not folder.names(part):
-                share.limit(0).write.parquet(f"{folder}/{part}")
-            self._add_folder(name, share.schema, f"{folder.name}/{part}")
+            subfolder, share = f"destination={name}", rows.select(*kept)
+            if not folder.names(subfolder):
+                share.limit(0).write.parquet(f"{folder}/{subfolder}")
+            self._add_folder(name, share.schema, f"{folder.name}/{subfolder}")
         return self._scan(rows.schema, [f"{folder.name}/destination={name}" for name in columns])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table into one folder without patches."""
-        self.replace(name, self.read(name), self._table(name).cluster_by)
-
     def drop(self, *names: str) -> None:
         """Take tables, where they exist, off the list. Their files stay."""
         for name in names:
-            self._tables.pop(name, None)
+            self.tables.pop(name, None)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once and keep it until the draft ends."""
-        folder = self._write("held", rows)
-        self._held.append(folder)
-        return self._scan(rows.schema, [folder.name])
+        self._held.append(self._write("held", rows))
+        return self._scan(rows.schema, [self._held[-1].name])
 
     def publish(self) -> None:
         """Make all changes visible at once. Raises FileExistsError if another writer has published meanwhile."""
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = {"version": self.version + 1, "batches": self.batches, "tables": tables}
-        (self._manifests / f"{self.version + 1:010d}.json").create(json.dumps(manifest).encode())
+        manifest = {"version": self.version, "batches": self.batches, "tables": self.tables}
+        (self._manifests / f"{self.version:010d}.json").create(json.dumps(manifest).encode())
         for folder in self._held:
             folder.remove()
 
@@ -198,30 +132,18 @@ class Draft(Snapshot):
             folder.remove()
 
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> OwnFolder:
-        folder = self._data.new_folder(f"{self.version + 1:010d}-{label}")
-        self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by)
-        return folder
+        self._written.append(self._data.new_folder(f"{self.version:010d}-{label}"))
+        rows.write.parquet(str(self._written[-1]), partitionBy=partition_by)
+        return self._written[-1]
 
     def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
-        self._tables.setdefault(name, _Table(schema.jsonValue()))
-        table = self._with_schema(name, schema)
-        if table.patches:
-            raise ValueError(f"Table {name} has patches, which could hide appended rows. Compact it first.")
-        table.folders.append(folder)
-
-    def _patchable(self, name: str, schema: StructType, key: list[str]) -> _Table:
-        table = self._with_schema(name, schema)
-        if table.patches and table.key != key:
-            raise ValueError(f"Table {name} is patched by {table.key or 'condition'}. Compact it first.")
-        return table
-
-    def _with_schema(self, name: str, schema: StructType) -> _Table:
-        table = self._table(name)
-        stored = StructType.fromJson(table.schema)
+        table = self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})
+        stored = StructType.fromJson(table["schema"])
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
-        return table
+        if self.parts(name):
+            raise ValueError(f"Table {name} is kept in parts, which would not hold the appended rows.")
+        table["folders"].append(folder)
 
 
 class Store:
@@ -264,9 +186,6 @@ class Store:
         with self.update() as draft:
             return draft.replace(name, rows)
 
-    def compact(self) -> None:
-        """Rewrite each table that appends or patches have spread over several folders into one."""
-        with self.update() as draft:
-            for name in draft.tables:
-                if len(draft.paths(name)) > 1:
-                    draft.compact(name)
+
+def _part_of(folder: str) -> str:
+    return folder.partition(f"/{_PART}=")[2]

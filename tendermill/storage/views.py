@@ -1,39 +1,89 @@
-"""Catalog views defined by SQL text.
+"""The names by which analysts query a warehouse, and which follow its data.
 
-Spark resolves such a view anew in every query, so it follows its sources when files are added or a
-table is replaced. A view made from a DataFrame would keep the files it first saw.
+Every table has one stable name that all writers repoint: a view in each database recorded in the warehouse, and a
+global temporary view for the sessions of the running application. All other views are SQL text on these names. Spark
+resolves such a view anew in every query, whereas one made from a DataFrame would keep the files that it first saw.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tendermill.storage.store import Store
+from tendermill.storage.files import Location
+from tendermill.storage.store import Batch, Draft, Snapshot, Store
 
+# Raw tables are in a database of their own, named like that of the models with this ending.
+RAW_SUFFIX = "_raw"
 
-def qualified(name: str, database: str | None) -> str:
-    """The quoted name of a view in `database`, or of a temporary view if that is None."""
-    return ".".join(_quoted(part) for part in (database, name) if part)
 
+class Names:
+    """The views of the warehouse at `root`. A `database` that is given once is remembered for all later writers."""
 
-def publish(spark: SparkSession, name: str, select: str, database: str | None = None) -> str:
-    """Create or replace a view and return its quoted name. It lasts for good if it has a database."""
-    view = qualified(name, database)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {view} AS {select}")
-    return view
-
+    def __init__(self, spark: SparkSession, root: Location, database: str | None = None):
+        self._spark = spark
+        self._shared_prefix = f"tendermill_{hashlib.sha256(str(root).encode()).hexdigest()[:16]}_"
+        self._recorded = root / "databases"
+        if database:
+            for suffix in ("", RAW_SUFFIX):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database + suffix)}")
+            if database not in self._recorded.names("*"):
+                (self._recorded / database).create(b"")
 
-def publish_tables(store: Store, database: str | None = None, names: Sequence[str] | None = None) -> None:
-    """Make the store's tables, all or those in `names`, queryable by name as they are now."""
-    snapshot = store.snapshot()
-    for name in names or snapshot.tables:
+    def point_at_table(self, snapshot: Snapshot, name: str, suffix: str = "") -> None:
+        """Let a name give a stored table as it is in `snapshot`."""
         rows = snapshot.read(name)
-        if database:
-            publish(store.spark, name, select_parquet(snapshot.path_pattern(name), rows.columns), database)
-        else:
-            rows.createOrReplaceTempView(name)
+        rows.createOrReplaceGlobalTempView(self._shared_prefix + name)
+        self._point(name, select_parquet(snapshot.path_pattern(name), rows.columns), suffix)
+
+    def point_at_files(self, name: str, path: str, columns: Sequence[str], suffix: str = "") -> None:
+        """Let a name give whatever Parquet files are at `path` when it is queried."""
+        select = select_parquet(path, columns)
+        self._spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {self._shared_prefix}{name} AS {select}")
+        self._point(name, select, suffix)
+
+    def define(self, name: str, select: str) -> None:
+        """Define a view. In `select`, `@raw.` stands before the names of raw tables and `@models.` before others."""
+        self._create(f"TEMPORARY VIEW {name}", select.replace("@raw.", "").replace("@models.", ""))
+        for database in self._databases():
+            qualified = select.replace("@raw", _quoted(database + RAW_SUFFIX)).replace("@models", _quoted(database))
+            self._create(f"VIEW {_quoted(database)}.{name}", qualified)
+
+    def _point(self, name: str, select: str, suffix: str) -> None:
+        shared = self._spark.conf.get("spark.sql.globalTempDatabase")
+        self._create(f"TEMPORARY VIEW {name}", f"SELECT * FROM {shared}.{self._shared_prefix}{name}")
+        for database in self._databases():
+            self._create(f"VIEW {_quoted(database + suffix)}.{name}", select)
+
+    def _databases(self) -> list[str]:
+        """The recorded databases that this session's catalog has."""
+        return [name for name in self._recorded.names("*") if self._spark.catalog.databaseExists(name)]
+
+    def _create(self, view: str, select: str) -> None:
+        self._spark.sql(f"CREATE OR REPLACE {view} AS {select}")
+
+
+class NamedStore(Store):
+    """A store that repoints the names of some of its tables whenever it publishes a change to them."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Names, named: Sequence[str], suffix: str = ""):
+        super().__init__(spark, path)
+        self._names, self._named, self._suffix = names, named, suffix
+
+    def repoint(self, since: Snapshot | None = None) -> None:
+        """Point the names at the published tables: all of them, or those that differ from the snapshot `since`."""
+        now = self.snapshot()
+        for name in self._named:
+            if name in now.tables and (since is None or since.tables.get(name) != now.tables[name]):
+                self._names.point_at_table(now, name, self._suffix)
+
+    @contextmanager
+    def update(self, batch: Batch | None = None) -> Iterator[Draft]:
+        before = self.snapshot()
+        with super().update(batch) as draft:
+            yield draft
+        self.repoint(before)
 
 
 def select_parquet(path: str, columns: Sequence[str]) -> str:

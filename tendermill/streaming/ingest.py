@@ -1,7 +1,6 @@
 """Streams that keep row-level tables: raw rows from files, staged messages and transactions."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +9,20 @@ from tendermill.models import ledger
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.models.transactions import record_counts
 from tendermill.operators.groups import sums
+from tendermill.operators.joins import REFERENCE
 from tendermill.operators.repeats import COPIES_PER_BLOCK, repeat_rows
-from tendermill.plans.incremental import revise_ledger
-from tendermill.plans.load import append_lines
-from tendermill.plans.merge import quarantine_unreferenced
+from tendermill.plans import raw
+from tendermill.plans.batches import Feeds
+from tendermill.plans.warehouse import Warehouse
 from tendermill.quality.rules import payment_faults
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, Report
+from tendermill.sources.csv_files import split_settings
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, REPORTS
+from tendermill.storage.buckets import KeyedTable
 from tendermill.storage.store import Draft, Store
-from tendermill.streaming.runner import run_stream
+from tendermill.streaming.runner import each_message_once, run_stream
 
 FILE_LEDGER = "file_ledger"
-TRANSACTION_LEDGER = "transaction_ledger"
+TRANSACTION_LEDGER = KeyedTable("transaction_ledger", [REFERENCE])
 STAGED_MESSAGES = "staged_payment_messages"
 UNUSABLE_MESSAGES = "unusable_payment_messages"
 
@@ -29,7 +31,7 @@ def load_files(lines: DataFrame, folder: str, store: Store, every: str | None =
     """Append acceptance files to the raw table as they land in `folder`, and return the ledger per file."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        written = stage_payments(append_lines(draft, ACCEPTANCE, batch, folder), keep=("file_name", "rejected_line"))
+        written = raw.append_lines(draft, ACCEPTANCE, batch, folder)
         entries = written.groupBy("file_name").agg(
             F.count_if(F.isnull("rejected_line")).alias("loaded_rows"),
             F.count("rejected_line").alias("rejected_rows"),
@@ -38,7 +40,7 @@ def load_files(lines: DataFrame, folder: str, store: Store, every: str | None =
         )
         draft.append(FILE_LEDGER, entries)
 
-    run_stream("report-files", lines, store, apply_batch, every)
+    run_stream("report-files", lines, store, apply_batch, every, settings=split_settings(store.spark))
     # The parts of one export may have come in different batches.
     period = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
     return store.read(FILE_LEDGER).groupBy("file_name").agg(*sums("loaded_rows", "rejected_rows"), *period)
@@ -46,7 +48,7 @@ def load_files(lines: DataFrame, folder: str, store: Store, every: str | None =
 
 def stage_messages(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Stage each payment message once. An unusable one is set aside with its raw `message` and its `reasons`."""
-    messages = feed.dropDuplicates(["update_id"]).withColumn("message", F.struct(*ACCEPTANCE.columns))
+    messages = each_message_once(feed).withColumn("message", F.struct(*ACCEPTANCE.columns))
     staged = stage_payments(messages, keep=("message", *MESSAGE_COLUMNS))
     reasons = F.concat_ws(", ", *(F.when(fault, reason) for reason, fault in payment_faults().items()))
     is_unusable = F.col("reasons") != ""
@@ -63,51 +65,61 @@ def stage_messages(feed: DataFrame, store: Store, every: str | None = None) -> D
     return store.read(STAGED_MESSAGES)
 
 
-def follow_both_feeds(
-    name: str,
-    feeds: tuple[DataFrame, DataFrame],
-    store: Store,
-    apply_updates: Callable[[Draft, DataFrame, DataFrame], object],
-    every: str | None = None,
-) -> None:
-    """Read the payment and chargeback feeds as one stream, and hand each batch's staged updates on.
+def follow_marts(warehouse: Warehouse, feeds: tuple[DataFrame, DataFrame], every: str | None = None) -> None:
+    """Merge both feeds into a warehouse's raw tables, and refresh its marts after each batch."""
 
-    Updates without a reference are quarantined.
-    """
-    payment_feed, chargeback_feed = feeds
-    both = payment_feed.withColumn("feed", F.lit(ACCEPTANCE.feed)).unionByName(
-        chargeback_feed.withColumn("feed", F.lit(CHARGEBACK.feed)), allowMissingColumns=True
-    )
-
-    def take_updates(draft: Draft, batch: DataFrame, report: Report) -> DataFrame:
-        updates = batch.where(F.col("feed") == report.feed).select(*MESSAGE_COLUMNS, *report.columns)
-        quarantine_unreferenced(draft, report, updates)
-        return updates
+    def apply_updates(draft: Draft, updates: Feeds) -> None:
+        for report, messages in updates.items():
+            raw.merge(draft, report, messages)
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        apply_updates(
-            draft,
-            stage_payments(take_updates(draft, batch, ACCEPTANCE), keep=MESSAGE_COLUMNS),
-            stage_chargebacks(take_updates(draft, batch, CHARGEBACK), keep=MESSAGE_COLUMNS),
-        )
-
-    run_stream(name, both, store, apply_batch, every)
+    # Reports that are loaded anew have none of the updates, so they get a new stream.
+    name = f"feeds-since-load-{raw.load_version(warehouse.raw.snapshot())}"
+    run_stream(name, _as_one(feeds), warehouse.raw, _by_feed(apply_updates), every, warehouse.refresh_marts)
 
 
 def follow_transactions(
     staged: tuple[DataFrame, DataFrame], feeds: tuple[DataFrame, DataFrame], store: Store, every: str | None = None
 ) -> DataFrame:
-    """Keep the transactions of the two staged reports current from both feeds, and return them row by row."""
+    """Keep the transactions of the two staged reports current from both feeds, and return them row by row.
+
+    Updates without a reference are quarantined.
+    """
+
+    def apply_updates(draft: Draft, updates: Feeds) -> None:
+        for report, messages in updates.items():
+            raw.quarantine_unreferenced(draft, report, messages)
+        new_payments = stage_payments(updates[ACCEPTANCE], keep=MESSAGE_COLUMNS)
+        came = draft.hold(ledger.from_updates(new_payments, stage_chargebacks(updates[CHARGEBACK], MESSAGE_COLUMNS)))
+        contending = draft.hold(TRANSACTION_LEDGER.rows_of(draft, came)).unionByName(came)
+        TRANSACTION_LEDGER.upsert(draft, ledger.revised(contending), came)
+
     payments, chargebacks = staged
-    if not store.has_table(TRANSACTION_LEDGER):
-        with store.update() as draft:
-            draft.replace(TRANSACTION_LEDGER, ledger.from_reports(payments, draft.hold(record_counts(chargebacks))))
-    follow_both_feeds("transactions", feeds, store, partial(revise_ledger, TRANSACTION_LEDGER), every)
+    if not store.has_table(TRANSACTION_LEDGER.name):
+        with store.update() as first:
+            reported = ledger.from_reports(payments, first.hold(record_counts(chargebacks)))
+            TRANSACTION_LEDGER.start(first, reported, sized_like=payments)
+    run_stream("transactions", _as_one(feeds), store, _by_feed(apply_updates), every)
     return stored_transactions(store)
 
 
 def stored_transactions(store: Store) -> DataFrame:
     """The transactions that `follow_transactions` keeps in a store, as they stand now."""
-    rows = store.read(TRANSACTION_LEDGER)
+    rows = store.read(TRANSACTION_LEDGER.name)
     with_many_records = rows.where(F.col("records") > COPIES_PER_BLOCK)
     return repeat_rows(ledger.as_weighted(rows), heavy=ledger.as_weighted(with_many_records)).drop("copy")
+
+
+def _as_one(feeds: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The payment and chargeback feeds as one stream, with each message's `feed`."""
+    payments, records = (feed.withColumn("feed", F.lit(report.feed)) for report, feed in zip(REPORTS, feeds))
+    return payments.unionByName(records, allowMissingColumns=True)
+
+
+def _by_feed(apply_updates: Callable[[Draft, Feeds], None]) -> Callable[[Draft, DataFrame], None]:
+    """Hands on a batch of `_as_one` as the updates of each report."""
+
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        parts = {report: batch.where(F.col("feed") == report.feed) for report in REPORTS}
+        apply_updates(draft, {report: rows.select(*MESSAGE_COLUMNS, *report.columns) for report, rows in parts.items()})
+
+    return apply_batch

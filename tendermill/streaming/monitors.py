@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tendermill.analyses.feeds import LATE_SECONDS, lag_seconds
 from tendermill.functions.measures import percent
 from tendermill.models.staging import stage_payments
-from tendermill.operators.joins import REFERENCE, lookup, referenced, without_reference_in
+from tendermill.operators.joins import REFERENCE, distinct_references, referenced, without_reference_in
 from tendermill.sources.reports import MESSAGE_COLUMNS
+from tendermill.storage.buckets import KeyedTable
 from tendermill.storage.store import Draft, Store
-from tendermill.streaming.runner import run_stream
+from tendermill.streaming.runner import each_message_once, run_stream
 
 HOURLY_ACCEPTANCE = "hourly_acceptance"
 DECLINE_WINDOWS = "decline_windows"
-MISSING_RECORDS = "missing_chargeback_records"
+MISSING_RECORDS = KeyedTable("missing_chargeback_records", [REFERENCE], order=["outcome"])
+REPORTED_REFERENCES = KeyedTable("reported_references", [REFERENCE])
 FEED_CLOCK = "feed_clock"
 
 
@@ -78,28 +80,31 @@ def watch_missing_records(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         changed = draft.hold(batch)
         unmet = referenced(changed).where(is_unmet).drop("clock")
-        # Cutting the report down to the few references in question spares it a shuffle while those are small.
-        reported = lookup(chargeback_report, unmet.select(REFERENCE), [REFERENCE], "semi")
-        listed = without_reference_in(unmet, reported)
-        if MISSING_RECORDS in draft.tables:
-            unchanged = lookup(draft.read(MISSING_RECORDS), changed.select(REFERENCE), [REFERENCE], "anti")
-            listed = listed.unionByName(unchanged.drop("outcome"))
-        now = _advance_clock(draft, changed)
+        listed = without_reference_in(unmet, REPORTED_REFERENCES.rows_of(draft, unmet))
+        now, revised = _advance_clock(draft, changed), changed.select(REFERENCE)
+        if MISSING_RECORDS.name in draft.tables:
+            expired = draft.read(MISSING_RECORDS.name).where("outcome = 'waiting'").where(now > deadline)
+            expired = draft.hold(without_reference_in(expired, changed).drop("outcome"))
+            listed, revised = listed.unionByName(expired), revised.union(expired.select(REFERENCE))
         outcome = F.when(record_time.isNotNull(), "late").when(now > deadline, "overdue").otherwise("waiting")
-        draft.replace(MISSING_RECORDS, listed.withColumn("outcome", outcome))
+        MISSING_RECORDS.upsert(draft, listed.withColumn("outcome", outcome), revised)
 
+    if not store.has_table(REPORTED_REFERENCES.name):
+        with store.update() as first:
+            REPORTED_REFERENCES.start(first, distinct_references(chargeback_report))
     run_stream("missing-records", _first_deliveries(*feeds), store, apply_batch, every)
-    return store.read(MISSING_RECORDS)
+    return store.read(MISSING_RECORDS.name)
 
 
 def _timed_messages(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """Each payment message once, cut down to `columns` before it is shuffled. Windows skip those without a time."""
     staged = stage_payments(feed, keep=MESSAGE_COLUMNS)
-    return staged.select("update_id", "transaction_timestamp", *columns).dropDuplicates(["update_id"])
+    return each_message_once(staged.select("update_id", "transaction_timestamp", *columns))
 
 
 def _keep_current(groups: DataFrame, store: Store, table: str, key: Sequence[str], every: str | None) -> DataFrame:
-    run_stream(table, groups, store, lambda draft, changed: draft.upsert(table, changed, key), every)
+    stored = KeyedTable(table, key)
+    run_stream(table, groups, store, lambda draft, changed: stored.upsert(draft, draft.hold(changed)), every)
     return store.read(table)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermill.analyses.markets import DECLINED_THRESHOLD_USD
 from tendermill.models import derived
 from tendermill.models.marts import DAILY
-from tendermill.plans.incremental import IncrementalMarts, refresh_marts
+from tendermill.plans.warehouse import Warehouse
 from tendermill.sources import csv_files
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
 from tendermill.storage.store import Store
@@ -41,11 +41,12 @@ def stream_payment_transactions(
 def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the stored daily mart current from both live feeds, rewriting only the affected days."""
-    store = Store(spark, output_dir)
-    IncrementalMarts(store).start(*derived.staged(spark, data_dir), [DAILY])
-    ingest.follow_both_feeds("marts", _both_feeds(spark, data_dir), store, refresh_marts, every)
-    return store.read(DAILY)
+    """Keep a warehouse's raw tables and daily mart current from both live feeds, counting only affected days again."""
+    warehouse = Warehouse(spark, output_dir, data_dir)
+    warehouse.take_in()
+    warehouse.refresh_marts(adding=[DAILY])
+    ingest.follow_marts(warehouse, _both_feeds(spark, data_dir), every)
+    return warehouse.analytics.read(DAILY)
 
 
 def stream_hourly_acceptance(
@@ -75,8 +76,8 @@ def stream_chargeback_losses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Value the chargeback feed against the stored payments: the revenue currently lost in each market."""
-    report, feed = ACCEPTANCE.read(spark, data_dir), CHARGEBACK.stream_updates(spark, data_dir)
-    return totals.follow_chargeback_losses(report, feed, Store(spark, output_dir), every)
+    payments, feed = derived.payments(spark, data_dir), CHARGEBACK.stream_updates(spark, data_dir)
+    return totals.follow_chargeback_losses(payments, feed, Store(spark, output_dir), every)
 
 
 def stream_declined_threshold(

@@ -1,10 +1,11 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tendermill.session import default_settings
+from tendermill.session import default_settings, forced_settings
 from tendermill.storage.store import Draft, Store
 
 # State grows with the feed, so it is kept on disk and checkpointed by its changes.
@@ -24,12 +25,15 @@ def run_stream(
     store: Store,
     apply_batch: Callable[[Draft, DataFrame], object],
     every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch's new or changed rows to `apply_batch`, and publish what that writes.
 
     The stream works off what has arrived and stops or, with `every` such as "5 minutes", runs on. Its
     checkpoint lies in the store. A batch's number is published with its changes, so a batch that Spark
-    repeats after a stop is recognized and changes nothing.
+    repeats after a stop is recognized and changes nothing. `after_batch` runs once a batch is published,
+    and `settings` hold for this stream alone.
     """
     checkpoint = store.root / "checkpoints" / name
     if store.has_applied({name: 0}) and not checkpoint.names("offsets"):
@@ -43,10 +47,11 @@ def run_stream(
             return
         with store.update({name: number}) as draft:
             apply_batch(draft, rows)
+        after_batch()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-    with default_settings(store.spark, STATE_SETTINGS):
+    with default_settings(store.spark, STATE_SETTINGS), forced_settings(store.spark, settings or {}):
         query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
@@ -57,3 +62,13 @@ def run_stream(
         # Nothing has arrived so far; readers should find empty tables rather than none.
         with store.update() as draft:
             apply_batch(draft, store.spark.createDataFrame([], stream.schema))
+
+
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """A stream without the repeats of its messages.
+
+    Spark's streaming deduplication has no map-side step. Repeats are therefore first dropped among the rows that one
+    task has read, so that a message which is sent without end reaches its own task once per reader at most.
+    """
+    by_reader = messages.withColumn("_reader", F.spark_partition_id()).dropDuplicates(["update_id", "_reader"])
+    return by_reader.drop("_reader").dropDuplicates(["update_id"])

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tendermill.models.marts import MARKET
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.operators.groups import sums
-from tendermill.operators.joins import REFERENCE, lookup
+from tendermill.operators.joins import REFERENCE, lookup, referenced
 from tendermill.operators.upserts import latest_updates, newer_updates, unstamped
 from tendermill.sources.reports import MESSAGE_COLUMNS
+from tendermill.storage.buckets import KeyedTable
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import run_stream
 
-STANDING_PAYMENTS = "standing_payments"
+STANDING_PAYMENTS = KeyedTable("standing_payments", [REFERENCE])
 DECLINED_TOTALS = "declined_totals"
-STANDING_FLAGS = "standing_chargeback_flags"
+ACCEPTED_PAYMENTS = KeyedTable("accepted_payments", [REFERENCE])
+STANDING_FLAGS = KeyedTable("standing_chargeback_flags", [REFERENCE])
 CHARGEBACK_LOSSES = "chargeback_losses"
 
 
@@ -45,44 +47,46 @@ def follow_declined_amounts(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         add(draft, _upsert_signed(draft, STANDING_PAYMENTS, batch))
 
-    if not store.has_table(STANDING_PAYMENTS):
+    if not store.has_table(STANDING_PAYMENTS.name):
         with store.update() as first:
-            add(first, _with_sign(first.replace(STANDING_PAYMENTS, unstamped(payments.select(*columns))), 1))
+            add(first, _with_sign(STANDING_PAYMENTS.start(first, unstamped(payments.select(*columns))), 1))
     updates = stage_payments(feed, keep=MESSAGE_COLUMNS).select(*columns, *MESSAGE_COLUMNS)
     run_stream("declined", updates, store, apply_batch, every)
     # The threshold may have changed since the last batch was stored.
     return store.read(DECLINED_TOTALS).withColumns(answer).drop("exact_usd")
 
 
-def follow_chargeback_losses(
-    acceptance_report: DataFrame, feed: DataFrame, store: Store, every: str | None = None
-) -> DataFrame:
+def follow_chargeback_losses(payments: DataFrame, feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Each market's accepted payments that the chargeback feed currently disputes, and their dollar amount."""
-    accepted = acceptance_report.where("state = 'ACCEPTED'")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         # The sign is 1 where a dispute opens and -1 where one is reversed.
         disputes = _upsert_signed(draft, STANDING_FLAGS, batch).where("is_chargeback")
         turns = draft.hold(disputes.groupBy(REFERENCE).agg(*sums("sign")).where("sign != 0"))
-        concerned = stage_payments(lookup(accepted, turns.select(REFERENCE), [REFERENCE], "semi"))
-        terms = lookup(concerned, turns, [REFERENCE]).select(
+        terms = lookup(ACCEPTED_PAYMENTS.rows_of(draft, turns), turns, [REFERENCE]).select(
             *MARKET, F.col("sign").alias("disputed_payments"), _signed_exactly("amount_usd")
         )
         totals = _added_to_stored(draft, CHARGEBACK_LOSSES, terms).where("disputed_payments > 0")
         draft.replace(CHARGEBACK_LOSSES, totals.withColumn("lost_revenue_usd", F.col("exact_usd").cast("double")))
 
+    if not store.has_table(ACCEPTED_PAYMENTS.name):
+        with store.update() as first:
+            accepted = referenced(payments).where("state = 'ACCEPTED'")
+            ACCEPTED_PAYMENTS.start(first, accepted.select(REFERENCE, *MARKET, "amount_usd"))
     flags = stage_chargebacks(feed, keep=MESSAGE_COLUMNS).select(REFERENCE, "is_chargeback", *MESSAGE_COLUMNS)
     run_stream("losses", flags, store, apply_batch, every)
     return store.read(CHARGEBACK_LOSSES).drop("exact_usd")
 
 
-def _upsert_signed(draft: Draft, table: str, updates: DataFrame) -> DataFrame:
+def _upsert_signed(draft: Draft, table: KeyedTable, updates: DataFrame) -> DataFrame:
     """Merge updates into a table; return the rows that came with `sign` 1 and those that went with -1."""
-    if table not in draft.tables:
-        return _with_sign(draft.replace(table, latest_updates(updates)), 1)
-    stored = draft.read(table)
-    came = draft.upsert(table, newer_updates(stored, updates), [REFERENCE])
-    went = lookup(stored, came.select(REFERENCE), [REFERENCE], "semi")
+    came = draft.hold(latest_updates(updates))
+    went = came.limit(0)
+    if table.name in draft.tables:
+        standing = draft.hold(table.rows_of(draft, came))
+        came = draft.hold(newer_updates(standing, came))
+        went = lookup(standing, came.select(REFERENCE), [REFERENCE], "semi")
+    table.upsert(draft, came)
     return _with_sign(came, 1).unionByName(_with_sign(went, -1))
 
 

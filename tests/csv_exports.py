@@ -4,7 +4,7 @@ import csv
 from collections.abc import Sequence
 from pathlib import Path
 
-from tendermill.sources.reports import Report
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, Report
 
 
 def write_export(file: Path, report: Report, rows: Sequence[dict], closing_text: str = "", **dialect) -> str:
@@ -16,3 +16,11 @@ def write_export(file: Path, report: Report, rows: Sequence[dict], closing_text:
         writer.writerows(rows)
         stream.write(closing_text)
     return str(file.parent)
+
+
+def landing_folders(root: Path, payments: Sequence[dict], records: Sequence[dict]) -> tuple[str, str]:
+    """Write an export of each report, and return their folders."""
+    return (
+        write_export(root / "acceptance" / "export.csv", ACCEPTANCE, payments, closing_text="End of report"),
+        write_export(root / "chargeback" / "export.csv", CHARGEBACK, records),
+    )

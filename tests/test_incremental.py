@@ -1,83 +1,137 @@
-"""What a batch of updates and a backfill rewrite, and what they leave alone."""
+"""All jobs on one warehouse: what each changes, what it leaves alone, and what another session then sees."""
 
 from datetime import date
 
 import pytest
 
+from tendermill.analyses import queries as analyses
 from tendermill.jobs import JOBS
-from tendermill.models.marts import COUNTRY, DAILY
+from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries, steps
-from tendermill.plans.incremental import IncrementalMarts
-from tendermill.storage.store import Store
+from tendermill.plans.warehouse import Warehouse
+from tendermill.quality.queries import run_data_tests
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
 from tests.compare import assert_matches_sql
-from tests.rows import add_rows, message, payment, record, staged, staged_messages
-
+from tests.csv_exports import landing_folders
+from tests.rows import add_rows, frame, message, payment, record
+
+NET_REVENUE = {
+    "payment_transactions": "net_revenue_usd",
+    DAILY: "daily_net_revenue_usd",
+    COUNTRY: "total_net_revenue_usd",
+    SUMMARY: "net_revenue_usd",
+}
+
+
+def test_one_warehouse_from_load_to_reload(spark, tmp_path):
+    writer, analyst, warehouse = spark.newSession(), spark.newSession(), str(tmp_path / "warehouse")
+    reported = [payment("a", date_time="2019-08-05"), payment("b", date_time="2019-09-05", amount="40")]
+    feeds = add_rows(
+        tmp_path / "feeds",
+        acceptance_updates=[
+            message(1, "2019-10-01", payment("b", date_time="2019-09-06", amount="7")),
+            message(2, "2019-10-02", payment("c", date_time="2019-10-01", amount="1")),
+        ],
+        chargeback_updates=[message(1, "2019-10-02", record("a", "TRUE"))],
+    )
 
-def test_a_batch_rewrites_only_its_days_and_leaves_no_trace_of_old_values(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    marts = IncrementalMarts(store)
+    def net_revenues() -> tuple:
+        """Of the transactions and the three marts, alike under their temporary and their permanent names."""
+        sums = [f"(SELECT sum({usd}) FROM {db}{name})" for db in ("", "cycle.") for name, usd in NET_REVENUE.items()]
+        seen = tuple(analyst.sql(f"SELECT {', '.join(sums)}").first())
+        assert seen[:4] == seen[4:]
+        return seen[:4]
+
+    steps.load(writer, *landing_folders(tmp_path, reported, [record("a"), record("b")]), warehouse)
+    steps.build(writer, warehouse, database="cycle")
+    Warehouse(analyst, warehouse).publish()
+    assert net_revenues() == (140, 140, 140, 140)
+    queries.merge_acceptance_updates(writer, feeds, warehouse)
+    assert net_revenues() == (108, 140, 140, 140)
+    queries.merge_chargeback_updates(writer, feeds, warehouse)
+    assert net_revenues() == (8, 140, 140, 140)
+    queries.backfill_summary_range(writer, feeds, warehouse)
+    assert net_revenues() == (8, 140, 140, 107)
+    queries.mart_country_metrics(writer, feeds, warehouse)
+    assert net_revenues() == (8, 140, 8, 107)
+
+    add_rows(tmp_path / "feeds", chargeback_updates=[message(2, "2019-10-03", record("c", "TRUE"))])
+    queries.incremental_daily_metrics(writer, feeds, warehouse)
+    assert net_revenues() == (7, 7, 7, 7)
+    steps.build(writer, warehouse)
+    queries.incremental_daily_metrics(writer, feeds, warehouse)
+    assert net_revenues() == (7, 7, 7, 7)
+    assert steps.check(writer, warehouse).union(run_data_tests(writer, warehouse)).where("passed").count() == 30
+    assert analyses.cvv_impact(writer, warehouse).first().transaction_count == 3
+
+    steps.load(writer, *landing_folders(tmp_path, [payment("z", amount="500")], []), warehouse)
+    assert net_revenues() == (500, 7, 7, 7)
+    queries.incremental_payment_summary(writer, feeds, warehouse, batches=1)
+    assert net_revenues() == (507, 507, 507, 507)
+
+
+def test_a_batch_counts_only_its_days_again_and_leaves_no_trace_of_old_values(spark, tmp_path):
     reported = [
         payment("moved", date_time="2019-01-01", amount="1.00"),
         payment("untouched", date_time="2019-01-02"),
-        payment("disputed", date_time="2019-01-03"),
+        payment("disputed", date_time="2019-03-03"),
     ]
-    marts.start(*staged(spark, reported))
-    updates = staged_messages(
-        spark,
-        [message(1, "2019-10-01", payment("moved", date_time="2019-01-04", amount="50.00"))],
-        [message(1, "2019-10-01", record("disputed", "TRUE"))],
-    )
-
-    assert {day.day for day in marts.apply({"test": 1}, *updates)} == {1, 3, 4}
-    assert marts.apply({"test": 1}, *updates) == set()
-    last_written = spark.read.parquet(store.snapshot().paths(DAILY)[-1])
-    assert {row.transaction_date.day for row in last_written.collect()} == {3, 4}
-    revenue = {row.transaction_date.day: row.daily_net_revenue_usd for row in store.read(DAILY).collect()}
-    assert revenue == {2: 100.0, 3: 0.0, 4: 50.0}
-    market = store.read(COUNTRY).first()
+    warehouse = Warehouse(spark.newSession(), None, add_rows(tmp_path, acceptance_report=reported))
+    warehouse.take_in()
+    warehouse.rebuild_marts()
+
+    def merge(report, row):
+        warehouse.merge({report: frame(warehouse.spark, report.feed, [message(1, "2019-10-01", row)])})
+
+    merge(ACCEPTANCE, payment("moved", date_time="2019-01-04", amount="50.00"))
+    assert {day.day for day in warehouse.refresh_marts()} == {1, 4}
+    january = {file for file in warehouse.analytics.read(DAILY).inputFiles() if "2019-01" in file}
+    merge(CHARGEBACK, record("disputed", "TRUE"))
+    assert warehouse.refresh_marts() == {date(2019, 3, 3)}
+    assert warehouse.refresh_marts() == set()
+
+    daily = warehouse.analytics.read(DAILY)
+    assert january and january < set(daily.inputFiles())
+    assert {row.transaction_date.day: row.daily_net_revenue_usd for row in daily.collect()} == {2: 100, 3: 0, 4: 50}
+    market = warehouse.analytics.read(COUNTRY).first()
     assert (market.min_accepted_amount_usd, market.first_transaction_date) == (50.0, date(2019, 1, 2))
 
 
-def test_a_mart_that_joins_later_starts_from_the_updated_state(spark, odd_dir, tmp_path):
-    queries.incremental_daily_metrics(spark, odd_dir, str(tmp_path), batches=1)
-    countries = queries.incremental_country_metrics(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(countries, plain_sql("incremental_country_metrics"), odd_dir)
-
-
-def test_marts_of_a_full_build_are_not_taken_over(spark, empty_dir, tmp_path):
-    queries.mart_daily_metrics(spark, empty_dir, str(tmp_path))
-    with pytest.raises(ValueError, match="another job"):
-        queries.incremental_daily_metrics(spark, empty_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    ("first", "second", "expected"),
+    [
+        ("incremental_daily_metrics", "mart_daily_metrics", "incremental_daily_metrics"),
+        ("mart_daily_metrics", "incremental_daily_metrics", "incremental_daily_metrics"),
+        ("stream_daily_metrics", "incremental_country_metrics", "incremental_country_metrics"),
+        ("merge_chargeback_updates", "merge_acceptance_updates", "merge_acceptance_updates"),
+        ("stream_daily_metrics", "stream_payment_transactions", "stream_payment_transactions"),
+    ],
+)
+def test_jobs_can_follow_each_other_in_one_folder(spark, odd_dir, tmp_path, first, second, expected):
+    JOBS[first](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(JOBS[second](spark, odd_dir, str(tmp_path)), plain_sql(expected), odd_dir)
 
 
 def test_a_second_run_without_new_messages_writes_nothing(spark, odd_dir, tmp_path):
+    raw = Warehouse(spark, str(tmp_path)).raw
     queries.merge_chargeback_updates(spark, odd_dir, str(tmp_path), batches=3)
-    version = Store(spark, str(tmp_path)).snapshot().version
+    version = raw.snapshot().version
     queries.merge_chargeback_updates(spark, odd_dir, str(tmp_path), batches=2)
-    assert version == Store(spark, str(tmp_path)).snapshot().version == 4
-
-
-@pytest.mark.parametrize(
-    ("first", "second"),
-    [("merge_chargeback_updates", "merge_acceptance_updates"), ("stream_daily_metrics", "stream_payment_transactions")],
-)
-def test_jobs_that_share_an_output_folder_keep_their_progress_apart(spark, odd_dir, tmp_path, first, second):
-    JOBS[first](spark, odd_dir, str(tmp_path))
-    assert_matches_sql(JOBS[second](spark, odd_dir, str(tmp_path)), plain_sql(second), odd_dir)
+    assert version == raw.snapshot().version == 4
 
 
-def test_a_compacted_table_still_refuses_overtaken_updates(spark, tmp_path):
+def test_overtaken_updates_are_refused_and_superseded_folders_listed(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     add_rows(data, chargeback_updates=[message(2, "2019-10-02", record("a", "TRUE"))])
     queries.merge_chargeback_updates(spark, str(data), output)
-    unused = {row.unused_folder for row in steps.compact(spark, output).collect()}
-    assert unused and unused.isdisjoint(Store(spark, output).snapshot().paths("chargeback_report"))
-
     add_rows(data, chargeback_updates=[message(1, "2019-10-01", record("a", "FALSE"))])
     merged = queries.merge_chargeback_updates(spark, str(data), output)
     assert merged.select("chargeback", "update_id").collect() == [("TRUE", 2)]
 
+    unused = [row.unused_folder.rpartition("/")[2] for row in steps.unused_folders(spark, output).collect()]
+    assert unused and not any(folder in file for folder in unused for file in merged.inputFiles())
+
 
 def test_a_backfill_changes_only_its_range_however_often_it_runs(spark, tmp_path):
     days = {"before": "2019-08-31", "inside": "2019-09-01", "undated": None}

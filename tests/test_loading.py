@@ -5,10 +5,10 @@ import gzip
 import re
 from itertools import product
 
-from tendermill.plans.load import rejected_table
 from tendermill.plans.queries import load_acceptance_files, load_chargeback_files
+from tendermill.plans.raw import rejected_table
+from tendermill.plans.warehouse import Warehouse
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
-from tendermill.storage.store import Store
 from tests.compare import assert_same_rows
 from tests.csv_exports import write_export
 from tests.odd_rows import odd_tables
@@ -68,9 +68,9 @@ def test_files_that_are_read_in_many_splits_make_a_round_trip(spark, tmp_path, s
 
 
 def test_loading_again_replaces_the_table_and_its_quarantine(spark, tmp_path):
-    export, output = tmp_path / "landing" / "export.csv", str(tmp_path / "raw")
+    export, output = tmp_path / "landing" / "export.csv", str(tmp_path / "warehouse")
     load_chargeback_files(spark, write_export(export, CHARGEBACK, [record("old")], "End of report"), output)
-    assert Store(spark, output).read(rejected_table(CHARGEBACK)).collect() == [("export.csv", "End of report")]
+    assert Warehouse(spark, output).raw.read(rejected_table(CHARGEBACK)).collect() == [("export.csv", "End of report")]
 
     loaded = load_chargeback_files(spark, write_export(export, CHARGEBACK, [record("new")]), output)
     assert loaded.select("external_ref", "rejected_line").collect() == [("new", None)]

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tendermill.operators import ordered
 from tendermill.operators.joins import lookup, with_reference_in, without_reference_in
 from tendermill.operators.repeats import COPIES_PER_BLOCK, fingerprint, repeat_rows
-from tendermill.operators.upserts import merged, newer_updates
+from tendermill.operators.upserts import newer_updates
+from tendermill.plans.queries import merge_chargeback_updates
 from tendermill.sources.reports import CHARGEBACK
 from tests.compare import assert_same_rows
-from tests.rows import frame, message, record
+from tests.rows import add_rows, frame, message, record
 
 # Half of all rows fall in one group.
 GROUPS = ["hot", "hot", "hot", "a", "z", None]
@@ -98,8 +99,8 @@ def test_null_is_a_key_but_never_a_reference(spark):
     assert_same_rows(without_reference_in(rows, table).collect(), [("b",), (None,)])
 
 
-def test_the_latest_update_replaces_all_rows_of_its_reference(spark):
-    report = frame(spark, CHARGEBACK.name, [record("a"), record("a"), record("b"), record("b"), record(None)])
+def test_the_latest_update_replaces_all_rows_of_its_reference(spark, tmp_path):
+    report = [record("a"), record("a"), record("b"), record("b"), record(None)]
     updates = [
         message(9, "2019-10-01", record("a", "earlier")),
         message(1, "2019-10-02", record("a", "lower id")),
@@ -107,8 +108,9 @@ def test_the_latest_update_replaces_all_rows_of_its_reference(spark):
         message(3, "2019-10-02", record("A", "new")),
         message(4, "2019-10-02", record(None, "rejected")),
     ]
+    data_dir = add_rows(tmp_path, chargeback_report=report, chargeback_updates=updates * 2)
     assert_same_rows(
-        merged(report, frame(spark, CHARGEBACK.feed, updates * 2)).select("external_ref", "chargeback").collect(),
+        merge_chargeback_updates(spark, data_dir).select("external_ref", "chargeback").collect(),
         [("a", None), ("A", "new"), ("b", "FALSE"), ("b", "FALSE"), (None, "FALSE")],
     )
 

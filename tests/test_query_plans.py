@@ -1,19 +1,25 @@
 """The properties of physical plans on which behaviour at scale rests."""
 
 import re
-from datetime import date
+import subprocess
+import sys
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tendermill.analyses import periods
 from tendermill.analyses import queries as analyses
+from tendermill.jobs import JOBS
 from tendermill.models import derived, marts, staging
 from tendermill.models.transactions import record_counts, weighted_transactions, weighted_with_coverage
 from tendermill.operators.joins import large_lookup, lookup
-from tendermill.plans.queries import mart_payment_summary
+from tendermill.plans.queries import load_acceptance_files, mart_payment_summary, payment_transactions
 from tendermill.sources.reports import ACCEPTANCE
+from tendermill.storage.buckets import BUCKET_BYTES_SETTING
 from tests.compare import assert_same_frames
+from tests.csv_exports import write_export
+from tests.rows import add_rows, message, payment, record
 
 PAYMENTS = 60_000
 
@@ -32,7 +38,7 @@ def columns_read(plan: str) -> set[str]:
 
 
 def test_the_acceptance_rate_reads_neither_amounts_nor_rates(spark, odd_dir, plan_of):
-    payments = staging.stage_payments(ACCEPTANCE.read(spark, odd_dir), share_sheets=True)
+    payments = staging.stage_payments(ACCEPTANCE.read(spark, odd_dir))
     daily = marts.daily_metrics(marts.tallies(weighted_transactions(payments, derived.chargebacks(spark, odd_dir))))
     plan = plan_of(periods.acceptance_over_time(daily))
     assert columns_read(plan) == {"external_ref", "date_time", "state", "chargeback"}
@@ -81,9 +87,9 @@ def test_no_task_gets_all_payments_of_a_hot_reference(skewed, weigh):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_taking_hot_keys_aside_changes_no_row(skewed, plan_of, how):
+def test_spreading_hot_keys_changes_no_row(skewed, plan_of, how):
     joined = large_lookup(*skewed, ["external_ref"], how)
-    assert "BroadcastHashJoin" in plan_of(joined)
+    assert "HashJoin" not in plan_of(joined)
     assert_same_frames(joined, lookup(*skewed, ["external_ref"], how))
 
 
@@ -95,3 +101,80 @@ def test_adaptive_execution_can_split_a_plain_lookup_on_a_grouped_table(skewed,
     revenue = lookup(payments, record_counts(chargebacks), ["external_ref"]).groupBy("disputes").sum("amount_usd")
     revenue.collect()
     assert "skew=true" in plan_of(revenue)
+
+
+def test_the_transaction_view_spreads_payments_without_a_reference(spark, skewed, tmp_path):
+    unreferenced = [payment(None, date_time=f"2019-01-01 {n // 60:02}:{n % 60:02}") for n in range(1440)]
+    rows = payment_transactions(spark, add_rows(tmp_path, acceptance_report=unreferenced, chargeback_report=[record()]))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1440 and max(sizes) < 144
+
+
+JOIN_IN_LITTLE_MEMORY = """
+from tendermill.operators.joins import large_lookup
+from tendermill.session import get_session
+
+spark = get_session("local[1]", {"spark.memory.fraction": "0.05", "spark.sql.shuffle.partitions": "1"})
+rows = spark.range(2_000_000).selectExpr("md5(string(id)) AS external_ref")
+assert large_lookup(rows, rows.selectExpr("*", "1 AS records"), ["external_ref"], "inner").count() == 2_000_000
+"""
+
+
+def test_a_join_spills_when_its_table_is_larger_than_the_memory_of_a_task(pytestconfig):
+    subprocess.run([sys.executable, "-c", JOIN_IN_LITTLE_MEMORY], cwd=pytestconfig.rootpath, check=True, timeout=300)
+
+
+def rows_read_by(spark, job) -> int:
+    """How many rows Spark's tasks read from files, scratch tables included, for a job and its result."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    job().write.format("noop").mode("append").save()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def year_of_payments():
+    days = [str(date(2019, 1, 1) + timedelta(day)) for day in range(360)]
+    references = [f"{number * 7919 % 100_003:x}" for number in range(36_000)]
+    return {
+        "acceptance_report": [payment(name, date_time=days[number % 360]) for number, name in enumerate(references)],
+        "chargeback_report": [record(name, "FALSE" if nth % 50 else "TRUE") for nth, name in enumerate(references)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    # Of the build's passes, one only counts rows and reads no column.
+    [("payment_transactions", 1.0), ("run_data_tests", 2.6), ("build_all_models", 3.1)],
+)
+def test_passes_over_the_reports(spark, tmp_path, year_of_payments, job, passes):
+    data_dir = add_rows(tmp_path, **year_of_payments)
+    assert rows_read_by(spark, lambda: JOBS[job](spark, data_dir)) <= passes * 72_000
+
+
+def test_a_load_reads_each_line_once(spark, tmp_path, year_of_payments):
+    folder = write_export(tmp_path / "export.csv", ACCEPTANCE, year_of_payments["acceptance_report"])
+    assert rows_read_by(spark, lambda: load_acceptance_files(spark, folder).limit(0)) == 36_001
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["merge_acceptance_updates", "incremental_daily_metrics", "stream_declined_threshold", "stream_chargeback_losses"],
+)
+def test_a_batch_of_one_message_reads_a_small_part_of_the_state(spark, set_conf, tmp_path, year_of_payments, job):
+    # Buckets and pages are scaled down with the data, so that a file has dozens of pages as it does in production.
+    set_conf(BUCKET_BYTES_SETTING, "16000")
+    set_conf("parquet.page.row.count.limit", "20")
+    set_conf("parquet.page.size.row.check.min", "20")
+    data, output = tmp_path / "data", str(tmp_path / "output")
+
+    def deliver(number: int, **tables) -> str:
+        name, day = year_of_payments["acceptance_report"][number]["external_ref"], f"2020-01-0{number}"
+        tables["acceptance_updates"] = [message(number, day, payment(name))]
+        return add_rows(data, **tables, chargeback_updates=[message(number, day, record(name, "TRUE"))])
+
+    JOBS[job](spark, deliver(1, **year_of_payments), output)
+    assert rows_read_by(spark, lambda: JOBS[job](spark, deliver(2), output).limit(0)) < 36_000 / 3

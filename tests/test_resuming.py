@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tendermill.jobs import JOBS
 from tendermill.operators.repeats import COPIES_PER_BLOCK
 from tendermill.plain_sql import plain_sql
-from tendermill.plans.load import rejected_table
-from tendermill.plans.merge import unreferenced_table
+from tendermill.plans.raw import rejected_table, unreferenced_table
 from tendermill.sources.reports import ACCEPTANCE, REPORTS
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming import monitors, queries
@@ -42,7 +41,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
     publish = Draft.publish
 
     def publish_or_stop(draft: Draft) -> None:
-        if any(folder in draft.paths(draft.tables[0])[0] for folder in tuple(stopping_stores)):
+        if any(folder in draft.path_pattern(min(draft.tables)) for folder in tuple(stopping_stores)):
             raise InterruptedError("stopped before publishing")
         publish(draft)
 
@@ -61,12 +60,12 @@ def interrupted_runs(request, spark, tmp_path_factory):
         forget_last_commit(output_dir)
         add_rows(data_dir, **{report.feed: tables[report.feed][1::2] for report in REPORTS})
 
-        version = Store(session, str(output_dir)).snapshot().version
+        published = set(output_dir.rglob("manifests/*"))
         stopping_stores.add(str(output_dir))
         with pytest.raises((InterruptedError, StreamingQueryException), match="stopped before publishing"):
             run()
         stopping_stores.remove(str(output_dir))
-        assert Store(session, str(output_dir)).snapshot().version == version
+        assert set(output_dir.rglob("manifests/*")) == published
         assert_matches_sql(run(), plain_sql(job), data_dir)
 
     folders = {job: tmp_path_factory.mktemp(job) for job in STATEFUL_JOBS}

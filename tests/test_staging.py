@@ -98,6 +98,9 @@ def test_amounts_are_converted_at_the_rounded_rate(spark):
     cases = [
         ("USD", "not json", 100.0),
         ("EUR", '{"USD":1,"EUR":0.8765}', 100 / 0.877),
+        ("EUR", '{"EUR":0.8,"X":{"a":1,"a":2}}', 125.0),
+        ("EUR", '{"EUR":8.7649999999999999999e-1}', 100 / 0.876),
+        ("EUR", '{"EUR":"8.7649999999999999999e-1"}', 100 / 0.876),
         ("GBP", '{ "GBP" : " 0.5 " }', 200.0),
         ("CAD", '{"CAD":-1.25}', -80.0),
         ("SEK", '{"USD":2,"SEK":10}', 50.0),
@@ -125,8 +128,7 @@ def rate_by_python(sheet: str, currency: str) -> Decimal | None:
     return Decimal(text).quantize(Decimal("0.001"), ROUND_HALF_UP) if abs(Decimal(text)) < 10**15 else None
 
 
-@pytest.mark.parametrize("share_sheets", [False, True])
-def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark, share_sheets):
+def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark):
     random = Random(1)
     originals = [SHEET, '{"EUR":0.87654,"GBP":"5e-1", "X":{"CAD":[1]},"MXN":null,"US\\u0044":1}']
 
@@ -137,7 +139,7 @@ def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark, share_sh
     sheets = [damaged(random.choice(originals)) for _ in range(1500)]
     sheets += [damaged(sheet) for sheet in sheets[:500]] + originals * 2 + [SHEET + SHEET, '{"EUR":NaN}', f"[{SHEET}]"]
     report = frame(spark, ACCEPTANCE.name, [payment(rates=sheet) for sheet in sheets])
-    rows = staging.stage_payments(report, share_sheets=share_sheets).collect()
+    rows = staging.stage_payments(report).collect()
 
     assert sorted(row.exchange_rates for row in rows) == sorted(sheets)
     for row in rows:
@@ -145,9 +147,8 @@ def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark, share_sh
         assert [row[rate_column(code)] for code in CURRENCIES] == expected, row.exchange_rates
 
 
-@pytest.mark.parametrize("share_sheets", [False, True])
-def test_the_view_statement_gives_the_same_rows(spark, odd_dir, share_sheets):
-    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(spark, odd_dir)}`", share_sheets=share_sheets)
+def test_the_view_statement_gives_the_same_rows(spark, odd_dir):
+    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(spark, odd_dir)}`")
     assert_same_frames(spark.sql(statement), staging.stage_payments(ACCEPTANCE.read(spark, odd_dir)))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tendermill.storage import store as store_module
+from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.scratch import shared_folder
 from tendermill.storage.store import Store
 from tests.compare import assert_same_rows
@@ -61,51 +61,52 @@ def test_the_second_of_two_writers_is_refused(store, pairs):
     assert store.read("table").collect() == [("faster", 1)]
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_folded(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+@pytest.mark.parametrize("bucket_bytes", ["1000000", "300"])
+def test_upserts_replace_all_rows_of_a_key_and_leave_plain_parquet(store, pairs, set_conf, bucket_bytes):
+    set_conf(BUCKET_BYTES_SETTING, bucket_bytes)
+    table = KeyedTable("table", ["key"])
     batches = [
-        [("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)],
+        [("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0), ("gone", 0)],
         [("a", 1), ("c", 1), ("d", 1)],
         [("c", 2), ("c", 2), (None, 2)],
-        [("d", 3)],
     ]
     for batch in batches:
         with store.update() as draft:
-            draft.upsert("table", pairs(*batch), ["key"])
+            table.upsert(draft, draft.hold(pairs(*batch)))
+    with store.update() as draft:
+        table.upsert(draft, pairs(("d", 3)), keys=pairs(("d", 0), ("gone", 0)))
 
     expected = [("a", 1), ("b", 0), ("b", 0), ("c", 2), ("c", 2), ("d", 3), (None, 2)]
     assert_same_rows(store.read("table").collect(), expected)
-    assert len(store.snapshot().paths("table")) == 3
-
-    store.compact()
     assert_same_rows(store.spark.read.parquet(store.snapshot().path_pattern("table")).collect(), expected)
-    assert len(store.snapshot().unused_folders()) == 5
+    assert "Join" not in store.read("table")._jdf.queryExecution().toString()
+
+
+def test_a_growing_table_gets_more_buckets(spark, store, set_conf):
+    set_conf(BUCKET_BYTES_SETTING, "4000")
+    table = KeyedTable("table", ["id"])
+    for size in (10, 9000):
+        with store.update() as draft:
+            table.upsert(draft, draft.hold(spark.range(size)))
+    assert len(store.snapshot().parts("table")) > 4 and store.read("table").count() == 9000
+    assert len(table.rows_of(store.snapshot(), spark.range(5, 6)).inputFiles()) == 1
 
 
-def test_replacing_by_condition_leaves_other_rows_and_nulls(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    store.replace("table", pairs(("a", 0), ("b", 0), ("c", 0), (None, 0)))
+def test_replacing_some_parts_leaves_the_others(store, pairs):
     with store.update() as draft:
-        draft.replace_where("table", pairs(("a", 1), ("c", 1)), "key IN ('a', 'b')")
-        draft.replace_where("table", pairs(("a", 2), ("d", 2)), "key IN ('a', 'd')")
-        draft.replace_where("table", pairs(("e", 3)), "key >= 'd'")
-    assert_same_rows(store.read("table").collect(), [("a", 2), ("c", 0), ("e", 3), (None, 0)])
+        draft.replace("table", pairs(("a", 0), ("b", 0), ("c", 0)), F.col("key"))
+        draft.replace("table", pairs(("a", 1), ("d", 1)), F.col("key"), only=["a", "b", "d"])
+    assert_same_rows(store.read("table").collect(), [("a", 1), ("c", 0), ("d", 1)])
+    assert store.snapshot().read("table", ["b"]).isEmpty()
 
 
 def test_writes_that_would_corrupt_a_table_are_refused(store, pairs):
-    rows = store.replace("table", pairs(("a", 1)))
     with store.update() as draft:
-        draft.upsert("table", rows, ["key"])
+        rows = draft.replace("table", pairs(("a", 1)), F.col("key"))
         with pytest.raises(ValueError, match="holds"):
-            draft.upsert("table", rows.drop("value"), ["key"])
-        with pytest.raises(ValueError, match="patched by"):
-            draft.upsert("table", rows, ["value"])
-        with pytest.raises(ValueError, match="patched by"):
-            draft.replace_where("table", rows, "true")
-        with pytest.raises(ValueError, match="hide appended rows"):
+            draft.append("table", rows.drop("value"))
+        with pytest.raises(ValueError, match="kept in parts"):
             draft.append("table", rows)
-        with pytest.raises(ValueError, match="plain reader"):
-            draft.path_pattern("table")
         with pytest.raises(LookupError):
             draft.read("absent")
 

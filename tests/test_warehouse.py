@@ -6,27 +6,20 @@ from tendermill.analyses import queries as analyses
 from tendermill.cli import build_parser, main
 from tendermill.jobs import JOBS
 from tendermill.models.marts import DAILY, MARTS, SUMMARY
-from tendermill.operators.joins import hot_key_condition
+from tendermill.models.staging import UnreadableValues
 from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries, steps
 from tendermill.plans.warehouse import MODELS, Warehouse
 from tendermill.quality import data_tests, rules
-from tendermill.quality.queries import quarantine_bad_payments
-from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
+from tendermill.quality.queries import data_test_failures, quarantine_bad_payments, run_data_tests
+from tendermill.sources.reports import ACCEPTANCE
 from tendermill.storage.store import Store
 from tests.compare import assert_matches_sql
-from tests.csv_exports import write_export
+from tests.csv_exports import landing_folders
 from tests.odd_rows import odd_tables
 from tests.rows import add_rows, payment, record
 
 
-def landing_folders(root, payments, records):
-    return (
-        write_export(root / "acceptance" / "export.csv", ACCEPTANCE, payments, closing_text="End of report"),
-        write_export(root / "chargeback" / "export.csv", CHARGEBACK, records),
-    )
-
-
 def test_views_follow_the_raw_tables(spark, tmp_path):
     session = spark.newSession()
     queries.payment_transactions(session, add_rows(tmp_path, acceptance_report=[payment("a")]))
@@ -35,12 +28,11 @@ def test_views_follow_the_raw_tables(spark, tmp_path):
     assert dict(flags.collect()) == {"a": True, "b": False}
 
 
-def test_the_transaction_view_takes_a_hot_reference_aside_without_changing_a_row(spark, tmp_path):
+def test_the_transaction_view_keeps_every_row_of_a_hot_reference(spark, tmp_path):
     add_rows(tmp_path, acceptance_report=[payment("hot")] * 25_000, chargeback_report=[record("hot", "TRUE")])
     data_dir = add_rows(tmp_path, **odd_tables())
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert hot_key_condition(ACCEPTANCE.read(session, data_dir), ["external_ref"])
     assert_matches_sql(queries.payment_transactions(session, data_dir), plain_sql("payment_transactions"), data_dir)
 
 
@@ -97,10 +89,69 @@ def test_permanent_views_on_scratch_space_are_refused(spark, empty_dir):
         queries.build_all_models(spark, empty_dir, database="payments")
 
 
-def test_staging_logs_what_it_could_not_read(spark, tmp_path, caplog):
-    with caplog.at_level("INFO", logger="tendermill"):
-        queries.stage_acceptance(spark.newSession(), add_rows(tmp_path, acceptance_report=[payment(amount="N/A")]))
+def test_staging_reports_what_it_could_not_read_at_the_default_log_level(spark, tmp_path, caplog):
+    session, data_dir = spark.newSession(), add_rows(tmp_path, acceptance_report=[payment(amount="N/A")])
+    with caplog.at_level("WARNING", logger="tendermill"):
+        queries.stage_acceptance(session, data_dir)
     assert "'unreadable_amount': 1" in caplog.text
+    assert session.table("unreadable_value_counts").first().unreadable_amount == 1
+    with pytest.raises(UnreadableValues):
+        queries.stage_acceptance(session, data_dir, strict=True)
+
+
+def test_views_of_a_warehouse_follow_a_reload_by_another_session(spark, tmp_path):
+    reader, warehouse = spark.newSession(), str(tmp_path / "warehouse")
+    steps.load(spark.newSession(), *landing_folders(tmp_path, [payment("a")], [record("a")]), warehouse)
+    queries.payment_transactions(reader, warehouse)
+    reloaded = landing_folders(tmp_path, [payment("b"), payment("c")], [record("b"), record("c")])
+    steps.load(spark.newSession(), *reloaded, warehouse)
+    assert [reader.table(name).count() for name in MODELS[:3]] == [2, 2, 2]
+
+
+def test_a_damaged_stored_mart_fails_the_data_tests(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    assert warehouse.refresh(*landing_folders(tmp_path, [payment()], [record()]))
+    daily = warehouse.analytics.read(DAILY)
+    warehouse.analytics.replace(DAILY, daily.union(daily))
+
+    failed = run_data_tests(warehouse.spark, warehouse.path).where("NOT passed")
+    assert failed.select("model", "test", "failures").collect() == [(DAILY, "unique", 1)]
+    assert data_tests.last_status(warehouse.spark) is False
+    assert data_test_failures(spark, warehouse.path).select("value", "row_count").collect() == [("2019-01-10", 2)]
+
+
+def test_a_refresh_from_files_passes_the_status_on(spark, tmp_path):
+    session = spark.newSession()
+    assert data_tests.last_status(session) is None
+    daily = queries.refresh_from_files(session, *landing_folders(tmp_path, [payment()], [record()]))
+    assert daily.select("total_transactions", "daily_net_revenue_usd").collect() == [(1, 100.0)]
+    assert data_tests.last_status(session) and session.table("data_test_results").count() == 15
+    assert main(["refresh_from_files", *landing_folders(tmp_path, [payment()] * 2, [record()])]) == 1
+
+
+def test_a_refused_strict_run_leaves_everything_as_it_was(spark, tmp_path):
+    session, warehouse = spark.newSession(), tmp_path / "warehouse"
+    steps.refresh(session, *landing_folders(tmp_path, [payment(amount=None)], []), str(warehouse), strict=True)
+    published = set(warehouse.rglob("*"))
+
+    unreadable = [payment("a"), payment("b", date_time="n/a", rates="{")]
+    folders, reports = landing_folders(tmp_path, unreadable, []), add_rows(tmp_path, acceptance_report=unreadable)
+    with pytest.raises(UnreadableValues) as refusal:
+        queries.refresh_from_files(session, *folders, str(warehouse), strict=True)
+    assert (refusal.value.counts.unreadable_date_time, refusal.value.counts.unreadable_rates) == (1, 1)
+    assert main(["publish", reports, str(warehouse), "--strict"]) == 1
+    assert main(["build_all_models", reports, "--strict"]) == 1
+    assert set(warehouse.rglob("*")) == published
+    assert session.table("payment_transactions").select("external_ref").collect() == [("p",)]
+
+
+def test_screening_names_the_unreadable_columns(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "data", acceptance_report=[payment("a"), payment("b", amount="", rates="[]")])
+    runs = queries.strict_publish(spark.newSession(), data_dir, str(tmp_path / "warehouse"))
+    daily = runs.where(runs.model == DAILY).select("run", "published", "unreadable_amounts", "net_revenue_usd")
+    assert sorted(daily.collect()) == [("screened", True, 0, 100.0), ("whole", False, 1, 100.0)]
+    quarantine = Warehouse(spark, str(tmp_path / "warehouse")).audit.read(queries.UNREADABLE_PAYMENTS)
+    assert quarantine.select("external_ref", "unreadable_columns").collect() == [("b", "amount, rates")]
 
 
 def test_every_job_is_documented(pytestconfig):
