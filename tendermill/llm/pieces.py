@@ -13,11 +13,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tendermill.llm.arrays import Ragged, flatten
+from tendermill.llm.arrays import Ragged, flatten, offsets_of
 from tendermill.llm.backtracking import Segmenter
 from tendermill.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
 from tendermill.llm.rows import utf8
@@ -50,7 +50,7 @@ def encode(
 
         return kernel
 
-    return with_computed(docs, [utf8()], make_kernel, schema, batch_bytes=2 << 20)
+    return with_computed(docs, [utf8()], make_kernel, schema, batch_length=2 << 20)
 
 
 def decode(rows: DataFrame, model_path: str | Path) -> DataFrame:
@@ -61,11 +61,11 @@ def decode(rows: DataFrame, model_path: str | Path) -> DataFrame:
     """
     content = _shared_model(rows, model_path)
     is_packed = isinstance(rows.select("ids").schema[0].dataType, BinaryType)
-    ids = F.coalesce(F.col("ids") if is_packed else _packed(F.col("ids")), F.lit(b""))
+    ids = F.coalesce("ids", F.lit(b"")) if is_packed else F.array_compact(F.coalesce("ids", F.array()))
 
     def make_kernel():
         decoder = Decoder(PieceModel.parse(content.value))
-        return lambda lists: {"decoded": decoder(_unpacked(lists))}
+        return lambda lists: {"decoded": decoder(_unpacked(lists) if is_packed else _listed(lists))}
 
     return with_computed(rows, [ids], make_kernel, "decoded string")
 
@@ -158,11 +158,8 @@ def _shared_model(rows: DataFrame, path: str | Path, begin: bool = False, end: b
     return rows.sparkSession.sparkContext.broadcast(content)
 
 
-def _packed(ids: Column) -> Column:
-    def little_endian(number: Column) -> Column:
-        return F.regexp_replace(F.lpad(F.hex(number), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")
-
-    return F.unhex(F.array_join(F.transform(ids, little_endian), ""))
+def _listed(lists: pa.Array) -> Ragged:
+    return Ragged(lists.flatten().cast(pa.uint32()).to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
 
 
 def _unpacked(lists: pa.Array) -> Ragged:

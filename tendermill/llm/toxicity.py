@@ -46,7 +46,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """Add `column`: from 0 to 1, the highest probability of toxicity over all overlapping windows of the text.
+    """Add `column`: from 0 to 1, the probability that the text is toxic, judged by all its overlapping windows.
 
     Null and empty texts, and others without words, score 0. Each row is scored by its text alone, whatever its id
     and however often it occurs, and nothing is shuffled. An input column of that name is replaced.
@@ -56,7 +56,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     def kernel(texts: pa.Array) -> dict[str, np.ndarray]:
         return {column: shared.value.scores(texts)}
 
-    return with_computed(docs, [utf8()], lambda: kernel, f"`{column}` double", batch_bytes=2 << 20)
+    return with_computed(docs, [utf8()], lambda: kernel, f"`{column}` double", batch_length=2 << 20)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:

@@ -4,9 +4,12 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import tendermill
-from tendermill.llm.arrays import flatten, runs_up_to
+from tendermill.llm.arrays import runs_up_to
 from tendermill.llm.rows import spare_name
 from tendermill.session import fill_in
 from tendermill.storage.files import Location
@@ -27,24 +30,26 @@ BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 Kernel = Callable[..., Mapping[str, object]]
 
 _equipped: WeakSet[SparkContext] = WeakSet()
+_equipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and keep Arrow batches small unless the session sets their size."""
     fill_in(spark, BATCH_SETTINGS)
-    if spark.sparkContext not in _equipped:
-        archive = Location(spark, scratch_folder(spark, "code")) / "tendermill-workers.zip"
-        archive.create(_zipped_library())
-        spark.sparkContext.addPyFile(str(archive))
-        _equipped.add(spark.sparkContext)
+    with _equipping:
+        if spark.sparkContext not in _equipped:
+            archive = Location(spark, scratch_folder(spark, "code")) / "tendermill-workers.zip"
+            archive.create(_zipped_library())
+            spark.sparkContext.addPyFile(str(archive))
+            _equipped.add(spark.sparkContext)
 
 
 def with_computed(
-    rows: DataFrame, inputs: list[Column], make_kernel: Callable[[], Kernel], schema: str, batch_bytes: int = 1 << 20
+    rows: DataFrame, inputs: list[Column], make_kernel: Callable[[], Kernel], schema: str, batch_length: int = 1 << 20
 ) -> DataFrame:
-    """Add the columns of `schema`, computed from `inputs`, of which the first is binary and never null.
+    """Add the columns of `schema`, computed from `inputs`, of which the first is a binary or array, never null.
 
-    Each task calls `make_kernel` once, and the kernel on about `batch_bytes` of the first input at a time.
+    Each task calls `make_kernel` once, and the kernel on rows whose first inputs add up to `batch_length`.
     Nothing is shuffled, and only the inputs leave the JVM, so the other columns may be of any type.
     """
     prepare_workers(rows.sparkSession)
@@ -56,7 +61,7 @@ def with_computed(
         kernel = None
         for batch in batches:
             kernel = kernel or make_kernel()
-            for run in runs_up_to(flatten(batch.field(0)).lengths, batch_bytes):
+            for run in runs_up_to(_lengths(batch.field(0)), batch_length):
                 columns = kernel(*batch[run].flatten())
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 
@@ -66,6 +71,10 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    return (pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length)(values).to_numpy()
+
+
 def _zipped_library() -> bytes:
     package = Path(tendermill.__file__).parent
     content = io.BytesIO()
