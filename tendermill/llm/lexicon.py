@@ -24,8 +24,8 @@ GRAM_BYTES = range(3, 9)
 MAX_TELLING = 4096
 COMMON_WORDS = 128
 
-# The G statistic that chance exceeds for about one string in a hundred thousand.
-MIN_SIGNIFICANCE = 18.0
+# The G statistic that chance exceeds for about one string in four thousand.
+MIN_SIGNIFICANCE = 12.0
 
 SLOT_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -1,12 +1,14 @@
-"""A recurrent classifier of texts that reads them in overlapping windows, and scores a text by its worst window.
+"""A recurrent classifier of texts that reads them in overlapping windows.
 
 Labels belong to whole documents, while the reason for a positive one may be a single word. Training therefore
 alternates between finding each document's highest-scoring window and fitting the network to these windows.
+A text's score is that of its worst window. Only where the labels show that one bad window can be chance is it
+tempered by the mean over all windows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +20,10 @@ from tendermill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmo
 
 WINDOWS_AT_ONCE = 1024
 
+# The weights of a text's highest logit, the log of its mean probability and a constant, and how firmly they are held.
+WORST_WINDOW_ONLY = (1.0, 0.0, 0.0)
+BLEND_RIDGE = 3.0
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -82,6 +88,7 @@ class WindowClassifier:
     lexicon: Lexicon
     weights: Weights
     settings: NetworkSettings
+    blend: tuple[float, ...] = WORST_WINDOW_ONLY
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> WindowClassifier:
@@ -107,14 +114,20 @@ class WindowClassifier:
                 forms = np.where(at_random, windows.random_parts(batch, random), windows.forms(worst[batch]))
                 gradients = model._gradients(reading, forms, labels[batch])
                 optimiser.step(gradients, settings.learning_rate * (1 - number / settings.rounds))
-        return model
+        targets = np.abs(labels - settings.label_smoothing)
+        return replace(model, blend=_fitted_blend(model._summaries(reading, windows), targets))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the highest probability of any of its windows, or 0 if it has no words."""
+        """For each text, its probability in the light of all its windows, or 0 if it has no words."""
         reading = self.lexicon.read(texts)
-        windows = _Windows(reading, self.settings)
-        highest = np.maximum.reduceat(self._logits(reading, windows), windows.offsets[:-1])
-        return sigmoid(highest.astype(np.float64)) * (reading.texts.lengths > 0)
+        summaries = self._summaries(reading, _Windows(reading, self.settings))
+        return sigmoid(summaries @ self.blend) * (reading.texts.lengths > 0)
+
+    def _summaries(self, reading: Reading, windows: _Windows) -> np.ndarray:
+        """For each text, the three terms that `blend` weighs."""
+        logits, firsts = self._logits(reading, windows).astype(np.float64), windows.offsets[:-1]
+        log_mean = np.logaddexp.reduceat(-np.logaddexp(0, -logits), firsts) - np.log(windows.counts)
+        return np.column_stack([np.maximum.reduceat(logits, firsts), log_mean, np.ones(len(firsts))])
 
     def _embedded(self, reading: Reading, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The input vectors of forms, and the entries of their grams with the positions of the forms they are in."""
@@ -155,6 +168,18 @@ class WindowClassifier:
         return gradients
 
 
+def _fitted_blend(summaries: np.ndarray, targets: np.ndarray) -> tuple[float, ...]:
+    """A ridge logistic regression that is pulled toward `WORST_WINDOW_ONLY`, by damped Newton steps."""
+    blend = np.array(WORST_WINDOW_ONLY)
+    for _ in range(30):
+        chances = sigmoid(summaries @ blend)
+        gradient = summaries.T @ (chances - targets) + BLEND_RIDGE * (blend - WORST_WINDOW_ONLY)
+        curvature = (summaries.T * chances * (1 - chances)) @ summaries + BLEND_RIDGE * np.eye(len(blend))
+        step = np.linalg.solve(curvature, gradient)
+        blend -= step / max(2.0, 4 * np.abs(step).max())
+    return tuple(blend.tolist())
+
+
 def _first_embeddings(evidence: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     """Embeddings that start out in proportion to the evidence, so that rare entries share in what is learnt."""
     return (evidence[:, None] * random.uniform(0.5, 1.5, (len(evidence), size))).astype(np.float32)
