@@ -1,6 +1,7 @@
 """Token counts through a cache of digests, so that a text is tokenized once for each tokenizer version.
 
-The cache is a Parquet folder of `tokenizer_digest`, `content_digest` and `n_tokens`, partitioned by the first.
+The cache is a Parquet folder of `content_digest` and `n_tokens`, partitioned by `tokenizer_digest` and by the `run`
+that added the entries, so that runs never write into each other's files.
 Documents are looked up by digest alone. Only the texts of distinct misses move, each once.
 """
 
@@ -11,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from importlib import metadata
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import sentencepiece
@@ -67,9 +69,9 @@ class CountCache:
 
     def entries(self) -> DataFrame:
         """`content_digest` and `n_tokens`. Runs at the same time may each have added the same entry."""
-        if self._folder.last_name("*.parquet") is None:
+        if self._folder.last_name("*/*.parquet") is None:
             return self._spark.range(0).select(F.lit(b"").alias("content_digest"), F.col("id").alias("n_tokens"))
-        return self._spark.read.schema("content_digest binary, n_tokens long").parquet(str(self._folder))
+        return self._spark.read.schema("content_digest binary, n_tokens long").parquet(str(self._folder)).drop("run")
 
     def add(self, texts: DataFrame) -> None:
         """Count and store rows of `content_digest` and `content`."""
@@ -81,7 +83,7 @@ class CountCache:
 
         counted = with_computed(texts, [F.col("content").cast("binary")], make_kernel, "n_tokens long")
         with default_settings(self._spark, RELEASE_SHUFFLES):
-            counted.select("content_digest", "n_tokens").write.mode("append").parquet(str(self._folder))
+            counted.select("content_digest", "n_tokens").write.parquet(f"{self._folder}/run={uuid4()}")
 
 
 def count_tokens(

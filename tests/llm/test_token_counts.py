@@ -37,9 +37,9 @@ def test_counts_match_the_library_and_each_text_is_stored_once(spark, tmp_path,
 def test_stored_counts_are_used_and_only_misses_are_added(spark, tmp_path):
     count_tokens(documents(spark, [(1, "old text")]), PIECES, str(tmp_path))
     # A made-up count in the cache shows that the text is not encoded again.
-    for file in tmp_path.rglob("*.parquet"):
+    for file in list(tmp_path.rglob("*.parquet")):
         stored = pq.read_table(file, columns=["content_digest"])
-        forged = tmp_path / "forged" / file.parent.name
+        forged = tmp_path / "forged" / file.parent.relative_to(tmp_path)
         forged.mkdir(parents=True, exist_ok=True)
         pq.write_table(stored.append_column("n_tokens", pa.array([777] * len(stored), pa.int64())), forged / file.name)
 
