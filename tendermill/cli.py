@@ -6,7 +6,7 @@ A job's required parameters are positional arguments, and the others are options
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -18,9 +18,9 @@ from tendermill.session import get_session
 logger = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and show or save its result. The exit status is 1 after a failed data test or a refused run."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save_to, show = (options.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tendermill").setLevel(logging.INFO)
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = get_session(master)
     spark.catalog.dropTempView(data_tests.TEST_RESULTS)
     try:
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
     except UnreadableValues as refusal:
         logger.error("Nothing was published. %s", refusal)
         return 1
@@ -40,16 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(was_refused or data_tests.last_status(spark) is False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs, made from their signatures and docstrings."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--save-to", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     common.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise, print this many rows")
 
-    parser = argparse.ArgumentParser(prog="tendermill", description="Card-payment analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tendermill", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description, parents=[common])
         _add_parameters(command, job)
