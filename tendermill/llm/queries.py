@@ -1,55 +1,32 @@
-"""The operators applied to the tables of a corpus folder, with the settings used in production.
+"""The operators applied to the tables of a corpus folder, with the settings of `production`.
 
-A corpus folder holds `documents`, `labels`, `benchmark`, `embeddings` and `pages` as `<name>.parquet`. Each job returns
-one compact row per input row, with digests in place of long values, so that runs are cheap to store and compare.
+Each job returns compact rows, with digests in place of long values, so that runs are cheap to store and compare.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.llm import pieces
+from tendermill.llm import pieces, production
 from tendermill.llm.decontamination import contamination
 from tendermill.llm.licences import scan_licences, train_licence_model
 from tendermill.llm.neighbours import nearest_neighbours
 from tendermill.llm.piece_model import tokenizer_file
 from tendermill.llm.positional_index import PositionalIndex
+from tendermill.llm.production import read_table
 from tendermill.llm.repeats import remove_repeats
 from tendermill.llm.rows import utf8
 from tendermill.llm.sharding import assign_shards
 from tendermill.llm.simhash import near_duplicate_groups
 from tendermill.llm.token_counts import count_tokens
-from tendermill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from tendermill.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
-
-BENCHMARK_WINDOW_WORDS = 10
-TOKENIZER = "piece_bpe_32k.model"
-CONTEXT_TOKENS = 4096
-QUERY_EVERY = 20
-NEIGHBOURS = 20
-PRUNING_RELAXATION = 2.0
-SHARDS = 40
-TOXIC_FROM = 0.7
-MIN_REPEAT_BYTES = 50
-SHINGLE_WORDS = 3
-MAX_BIT_DISTANCE = 2
-URL_RULES = [
-    (ALLOW, "org", "/"),
-    (BLOCK, "example.org", "/es/"),
-    (BLOCK, "example.org", "/en/1"),
-    (ALLOW, "com", "/fr/"),
-    (BLOCK, "com", "/de/"),
-]
-
-
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+from tendermill.llm.toxicity import score_toxicity
+from tendermill.llm.url_filter import judge_pages, rule_table
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     index = PositionalIndex.build(read_table(spark, corpus_dir, "documents"))
-    return contamination(index, read_table(spark, corpus_dir, "benchmark"), BENCHMARK_WINDOW_WORDS).select(
+    benchmark = read_table(spark, corpus_dir, "benchmark")
+    return contamination(index, benchmark, production.BENCHMARK_WINDOW_WORDS).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -75,20 +52,24 @@ def document_token_counts(
 ) -> DataFrame:
     """The bytes and tokens of each document, and whether it is longer than the context."""
     docs = read_table(spark, corpus_dir, "documents")
-    counts = count_tokens(docs, tokenizer_file(TOKENIZER, tokenizer_dir), cache_dir)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    counts = count_tokens(docs, tokenizer_file(production.TOKENIZER, tokenizer_dir), cache_dir)
+    is_over_limit = F.col("n_tokens") > production.CONTEXT_TOKENS
+    return counts.select("doc_id", "n_bytes", "n_tokens", is_over_limit.alias("over_limit"))
 
 
-def embedding_neighbours(spark: SparkSession, corpus_dir: str, relaxation: float = PRUNING_RELAXATION) -> DataFrame:
+def embedding_neighbours(
+    spark: SparkSession, corpus_dir: str, relaxation: float = production.PRUNING_RELAXATION
+) -> DataFrame:
     """The twenty largest inner products of every twentieth embedding with all the others."""
     vectors = read_table(spark, corpus_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS, relaxation)
+    asking = vectors.where(F.col("vec_id") % production.QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asking, production.NEIGHBOURS, relaxation)
 
 
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in forty shards of equal bytes. Checksum order mixes sources and keeps copies adjacent."""
     checksum = F.crc32(utf8())
-    return assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS, [checksum, "doc_id"]).select(
+    return assign_shards(read_table(spark, corpus_dir, "documents"), production.SHARDS, [checksum, "doc_id"]).select(
         "doc_id",
         "size",
         checksum.alias("text_crc32"),
@@ -99,27 +80,17 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the third whose labels are kept for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-
-
-def corpus_toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
-    """A model trained on the labelled documents that are not held out."""
-    labels = read_table(spark, corpus_dir, "labels").where(~is_held_out())
-    return train_toxicity(read_table(spark, corpus_dir, "documents"), labels)
-
-
 def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The toxicity score and predicted label of each document."""
-    scored = score_toxicity(read_table(spark, corpus_dir, "documents"), corpus_toxicity_model(spark, corpus_dir))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    model = production.toxicity_model(spark, corpus_dir)
+    scored = score_toxicity(read_table(spark, corpus_dir, "documents"), model)
+    predicted = (F.col("score") >= production.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", production.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def repeated_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """What each document loses when the fifty-byte strings of earlier documents are cut from it."""
-    return remove_repeats(read_table(spark, corpus_dir, "documents"), MIN_REPEAT_BYTES).select(
+    return remove_repeats(read_table(spark, corpus_dir, "documents"), production.MIN_REPEAT_BYTES).select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),
         (F.length(utf8()) - F.length("kept")).cast("long").alias("n_removed"),
@@ -130,12 +101,12 @@ def repeated_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page, directly or through an alias."""
-    return judge_pages(read_table(spark, corpus_dir, "pages"), rule_table(spark, URL_RULES)).drop("url")
+    return judge_pages(read_table(spark, corpus_dir, "pages"), rule_table(spark, production.URL_RULES)).drop("url")
 
 
 def piece_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, with begin and end marks, and of the text that they decode to."""
-    model = tokenizer_file(TOKENIZER, tokenizer_dir)
+    model = tokenizer_file(production.TOKENIZER, tokenizer_dir)
     encoded = pieces.encode(read_table(spark, corpus_dir, "documents"), model, begin=True, end=True, packed=True)
     return pieces.decode(encoded, model).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
@@ -144,5 +115,6 @@ def piece_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
 
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near copies."""
-    groups = near_duplicate_groups(read_table(spark, corpus_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = read_table(spark, corpus_dir, "documents")
+    groups = near_duplicate_groups(docs, production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

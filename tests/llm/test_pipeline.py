@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tendermill.llm import queries
+from tendermill.llm import production, queries
 from tendermill.llm.piece_model import tokenizer_file
 from tests.llm.corpus import assert_clashes_survive, bag, documents, odd_documents, prose, table
 
@@ -43,12 +43,12 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, corpus_dir):
     result = corpus_pipeline.run(spark, corpus_dir)
-    assert result.dtypes[:-2] == queries.read_table(spark, corpus_dir, "documents").dtypes
+    assert result.dtypes[:-2] == production.read_table(spark, corpus_dir, "documents").dtypes
     rows = result.collect()
     kept = sorted((row.doc_id, row.text) for row in rows if row.doc_id in range(1000))
     assert kept == [PLANTED[0], PLANTED[2], (4, "before[]after"), *CLEAN]
 
-    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(queries.TOKENIZER)))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(production.TOKENIZER)))
     for row in rows:
         assert row.ids == library.encode(row.text or "", add_bos=True, add_eos=True)
         assert row.n_chars == (None if row.text is None else len(row.text))
@@ -85,8 +85,8 @@ def test_jobs_report_digests_of_the_operators_results(spark, corpus_dir):
 
 
 def test_held_out_labels_never_reach_the_toxicity_model(spark, corpus_dir, tmp_path):
-    flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    labels = queries.read_table(spark, corpus_dir, "labels").withColumn("toxic", flipped)
+    flipped = F.when(production.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = production.read_table(spark, corpus_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
     scores = bag(queries.document_toxicity(spark, corpus_dir))
