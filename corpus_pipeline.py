@@ -7,7 +7,8 @@ executor never costs more than a part of one stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.llm import pieces, queries
+from tendermill.cli import main
+from tendermill.llm import pieces, production
 from tendermill.llm.decontamination import drop_contaminated
 from tendermill.llm.piece_model import tokenizer_file
 from tendermill.llm.repeats import without_repeats
@@ -18,27 +19,28 @@ from tendermill.storage.scratch import materialize
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labels rejects. Null and empty texts stay."""
-    return drop_toxic(docs, queries.corpus_toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
+    return drop_toxic(docs, production.toxicity_model(spark, sf_dir), production.TOXIC_FROM)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Repeated rows are one group, and so are all blank texts."""
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return drop_near_duplicates(docs, production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop what that empties. Null and short texts stay."""
-    return without_repeats(docs, queries.MIN_REPEAT_BYTES, length_column="n_chars")
+    return without_repeats(docs, production.MIN_REPEAT_BYTES, length_column="n_chars")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS)
+    benchmark = production.read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, production.BENCHMARK_WINDOW_WORDS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `ids`, with begin and end marks, and `n_tokens`. Null and empty texts have only the marks."""
-    return pieces.encode(docs, tokenizer_file(queries.TOKENIZER), begin=True, end=True)
+    return pieces.encode(docs, tokenizer_file(production.TOKENIZER), begin=True, end=True)
 
 
 STAGES = [
@@ -52,7 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a corpus folder. No documents give no rows."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = production.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
