@@ -48,5 +48,7 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, window_words: in
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows of `docs`, unchanged, that `contamination` would find clean."""
-    matches = PositionalIndex.build(docs).search(benchmark_windows(benchmark, window_words), slop)
+    # Without their ids, items that share a window give one match instead of one each.
+    windows = benchmark_windows(benchmark, window_words).withColumn("phrase_id", F.lit(None))
+    matches = PositionalIndex.build(docs).search(windows, slop)
     return with_findings(docs, materialize(matches.select(*KEY).distinct(), "contaminated"), "left_anti")

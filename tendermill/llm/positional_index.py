@@ -85,18 +85,19 @@ class PositionalIndex:
         """All matches of `phrases`, a table of `phrase_id` and `terms`, an array as `terms_of` gives it.
 
         A match has the terms in order, with at most `slop` other words among them; from each first word, the
-        shortest match counts. The result has `phrase_id` as a string, `doc_id`, `KEY`, and the numbers from 0 of the
-        match's `first_word` and `last_word` in the document. Phrases may share an id, and those without terms match
-        nothing. They are measured, and sent to the tasks in blocks of about `block_bytes`.
+        shortest match counts. The result has `phrase_id` and `phrase` as strings, `doc_id`, `KEY`, and the numbers
+        from 0 of the match's `first_word` and `last_word` in the document. Phrases may share an id, and those without
+        terms match nothing. Each distinct phrase is searched once. They are measured, and sent to the tasks in blocks
+        of about `block_bytes`.
         """
-        wanted = phrases.select(F.col("phrase_id").cast("string"), F.col("terms").cast("array<binary>"))
-        wanted = materialize(wanted.where(F.size("terms") > 0).distinct(), "phrases")
-        text_bytes = F.octet_length(F.concat_ws(" ", "phrase_id", F.col("terms").cast("array<string>")))
-        size = wanted.agg(F.sum(text_bytes) + 8 * F.count("*") * F.max(F.size("terms"))).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-        block = bucket_of(blocks, "phrase_id", "terms")
+        named = phrases.select(F.col("phrase_id").cast("string"), F.array_join("terms", " ").alias("phrase"))
+        named = materialize(named.where(F.col("phrase") != "").distinct(), "phrases")
+        wanted = named.select("phrase").distinct().withColumn("terms", F.split("phrase", " ").cast("array<binary>"))
+        size = named.agg(F.sum(F.octet_length("phrase")) + 8 * F.count("*") * F.max(F.size(F.split("phrase", " "))))
+        blocks = math.ceil((size.first()[0] or 1) / block_bytes)
+        block = bucket_of(blocks, "phrase")
         found = (self._search_block(wanted.where(block == number).toArrow(), slop) for number in range(blocks))
-        return reduce(DataFrame.union, found).withColumn("doc_id", doc_id())
+        return reduce(DataFrame.union, found).join(named, "phrase").withColumn("doc_id", doc_id())
 
     def _search_block(self, phrases: pa.Table, slop: int) -> DataFrame:
         spark = self.postings.sparkSession
@@ -105,16 +106,16 @@ class PositionalIndex:
         words = pc.list_flatten(phrases["terms"]).combine_chunks().dictionary_encode()
         terms = np.full((len(lengths), lengths.max(initial=1)), -1, np.int64)
         terms[np.arange(terms.shape[1]) < lengths[:, None]] = words.indices.to_numpy()
-        shared = spark.sparkContext.broadcast((phrases["phrase_id"].combine_chunks(), terms))
+        shared = spark.sparkContext.broadcast((phrases["phrase"].combine_chunks(), terms))
 
         def search_segment(postings: pa.Table, documents: pa.Table) -> pa.Table:
-            phrase_ids, phrase_terms = shared.value
+            phrase_texts, phrase_terms = shared.value
             phrase, first, last = _Postings(postings).matches(phrase_terms, slop)
             documents = documents.sort_by([("first", "ascending"), ("n_words", "ascending")])
             starts = documents["first"].to_numpy()
             owner = np.searchsorted(starts, first, "right") - 1
             matches = {
-                "phrase_id": phrase_ids.take(phrase),
+                "phrase": phrase_texts.take(phrase),
                 **{name: documents[name].take(owner) for name in KEY},
                 "first_word": first - starts[owner],
                 "last_word": last - starts[owner],
@@ -124,7 +125,7 @@ class PositionalIndex:
         vocabulary = pa.table({"term": words.dictionary, "number": np.arange(len(words.dictionary))})
         lists = self.postings.join(F.broadcast(spark.createDataFrame(vocabulary)), "term").drop("term")
         segments = lists.groupBy("segment").cogroup(self.documents.toDF(*self.documents.columns).groupBy("segment"))
-        schema = f"phrase_id string, {KEY_SCHEMA}, first_word long, last_word long"
+        schema = f"phrase string, {KEY_SCHEMA}, first_word long, last_word long"
         found = materialize(segments.applyInArrow(search_segment, schema), "matches")
         shared.destroy()
         return found
