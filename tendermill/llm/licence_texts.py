@@ -101,7 +101,7 @@ OTHER_NAMES = ["{} License", "{} Licence", "{} Public License", "{} Software Lic
 
 # Made-up sentences that use the same words without granting or reserving anything.
 PROSE = [
-    "The driver had no license and no insurance.",
+    "The motorist had no license and no insurance.",
     "She renewed her fishing licence at the general store.",
     "A licensed electrician must do this work.",
     "The bar lost its license to sell alcohol to the general public.",
