@@ -29,7 +29,12 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(
-    docs: DataFrame, model_path: str | Path, begin: bool = False, end: bool = False, packed: bool = False
+    docs: DataFrame,
+    model_path: str | Path,
+    begin: bool = False,
+    end: bool = False,
+    packed: bool = False,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add `ids`, the pieces of each whole text, and their number as `n_tokens`.
 
@@ -37,16 +42,20 @@ def encode(
     loaders map it. `begin` and `end` add the model's marks. A null or empty text has only those marks, and
     strings like `<s>` inside a text are ordinary text. Each row is encoded on its own, whatever its id and
     however often it occurs. Input columns of the added names are replaced.
+
+    `and_decode` also adds what `decode` makes of the ids, without the second Python worker that calling it takes.
     """
     content = _shared_model(docs, model_path, begin, end)
-    schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded string" * and_decode
 
     def make_kernel():
-        encoder = Encoder(PieceModel.parse(content.value), begin, end)
+        model = PieceModel.parse(content.value)
+        encoder, decoder = Encoder(model, begin, end), Decoder(model)
 
         def kernel(texts: pa.Array) -> dict:
             ids = encoder(texts)
-            return {"ids": ids.to_binary() if packed else ids.to_lists(), "n_tokens": ids.lengths}
+            columns = {"ids": ids.to_binary() if packed else ids.to_lists(), "n_tokens": ids.lengths}
+            return columns | {"decoded": decoder(ids)} if and_decode else columns
 
         return kernel
 

@@ -107,8 +107,8 @@ def page_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, with begin and end marks, and of the text that they decode to."""
     model = tokenizer_file(production.TOKENIZER, tokenizer_dir)
-    encoded = pieces.encode(read_table(spark, corpus_dir, "documents"), model, begin=True, end=True, packed=True)
-    return pieces.decode(encoded, model).select(
+    docs = read_table(spark, corpus_dir, "documents")
+    return pieces.encode(docs, model, begin=True, end=True, packed=True, and_decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
