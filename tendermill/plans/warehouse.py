@@ -21,6 +21,7 @@ from tendermill.quality.data_tests import TEST_RESULTS
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, RAW_FOLDER, REPORTS, Report
 from tendermill.storage.files import Location
 from tendermill.storage.scratch import scratch_folder
+from tendermill.storage.store import Store
 from tendermill.storage.views import RAW_SUFFIX, NamedStore, Names
 
 logger = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class Warehouse:
         if database and not path:
             raise ValueError("Permanent views need a lasting output folder, or they would outlive their marts.")
         self.spark, self._data_dir, self._strict = spark, data_dir, strict
-        self.path = path or scratch_folder(spark, "warehouse")
+        self.path = _whole_warehouse(spark, path) if path else scratch_folder(spark, "warehouse")
         self._names = Names(spark, Location(spark, self.path), database)
         reports = [report.name for report in REPORTS]
         self.raw = NamedStore(spark, f"{self.path}/{RAW_FOLDER}", self._names, reports, RAW_SUFFIX)
@@ -164,11 +165,7 @@ class Warehouse:
 
     def publish_staging(self, report: Report) -> str:
         """Publish a raw report and the staging view on it, and return that view's name."""
-        stored = self.raw.snapshot()
-        if report.name in stored.tables or not self._data_dir:
-            self._names.point_at_table(stored, report.name, RAW_SUFFIX)
-        else:
-            self._names.point_at_files(report.name, report.path(self.spark, self._data_dir), report.columns, RAW_SUFFIX)
+        self._publish_report(report)
         statement = staging.payments_sql if report is ACCEPTANCE else staging.chargebacks_sql
         self._names.define(_STAGED[report], statement(f"@raw.{report.name}"))
         return _STAGED[report]
@@ -192,6 +189,23 @@ class Warehouse:
         models = {name: self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name) for name in MODELS}
         return reduce(DataFrame.union, (_measured(name, rows) for name, rows in models.items()))
 
+    def _publish_report(self, report: Report) -> None:
+        stored = self.raw.snapshot()
+        if report.name in stored.tables or not self._data_dir:
+            self._names.point_at_table(stored, report.name, RAW_SUFFIX)
+        elif not Store(self.spark, f"{self._data_dir}/{RAW_FOLDER}").has_table(report.name):
+            self._names.point_at_files(report.name, report.path(self._data_dir), report.columns, RAW_SUFFIX)
+        elif self._names.databases():
+            raise ValueError(f"Permanent views would miss later loads of {self._data_dir}. Publish them from there.")
+        else:
+            Warehouse(self.spark, self._data_dir)._publish_report(report)
+
+
+def _whole_warehouse(spark: SparkSession, path: str) -> str:
+    """A warehouse's folder of raw tables or of marts stands for the warehouse, rather than getting one inside it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent if parent and name in (RAW_FOLDER, MARTS_FOLDER) and Store(spark, path).snapshot().tables else path
+
 
 def _measured(model: str, rows: DataFrame) -> DataFrame:
     size, transaction_count, net_revenue = F.count("*"), F.lit(None).cast("bigint"), F.lit(None).cast("double")

@@ -49,20 +49,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-@contextmanager
-def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply `settings` whatever the session says."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-        fill_in(spark, {key: value for key, value in before.items() if value is not None})
-
-
 def sibling_session(spark: SparkSession) -> SparkSession:
     """Another session of the same application, with the same SQL settings but none of the temporary views."""
     sibling = spark.newSession()

@@ -8,12 +8,10 @@ ones are unpacked.
 An export in the landing folder is a file, or a folder of parts that each have a header.
 """
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.session import forced_settings
+from tendermill.session import sibling_session
 from tendermill.sources.reports import MAX_BYTES_PER_BATCH, Report
 from tendermill.storage.files import Location
 
@@ -27,33 +25,20 @@ _FIELD = r'\G("?+)((?<=")[^"]*(?:""[^"]*)*+|[^,"]*)\1,'
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the exports in a folder."""
-    return spark.read.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_LINE_COLUMNS)
+    return _one_split_per_task(spark).read.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The lines of each file as it lands. Files must be moved into the folder whole."""
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, **_TEXT_OPTIONS)
+    reader = _one_split_per_task(spark).readStream.options(maxBytesPerTrigger=max_bytes, **_TEXT_OPTIONS)
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def split_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings under which each task reads one split of one file, so that a file's header is a task's first line."""
-    return {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
-        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    }
-
-
-def one_split_per_task(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block with the `split_settings`, in which the result of `parse_lines` must be computed."""
-    return forced_settings(spark, split_settings(spark))
-
-
 def parse_lines(lines: DataFrame, folder: str, report: Report) -> DataFrame:
     """One row per line that is neither a header nor empty: `file_name`, the report's columns, `rejected_line`.
 
     A line of exactly the report's fields gives their text verbatim, an empty one as null. Any other
-    line gives nulls, and its text in `rejected_line`.
+    line gives nulls, and its text in `rejected_line`. `lines` must come straight from one of the readers above.
     """
     # A line feed is appended as a last field. The line is well formed if that comes out in the right place.
     found = F.regexp_extract_all(F.concat("line", F.lit(",\n,")), F.lit(_FIELD), 2)
@@ -73,6 +58,14 @@ def parse_lines(lines: DataFrame, folder: str, report: Report) -> DataFrame:
     )
 
 
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session whose scans never pack several files into a task, so that a header is always a task's first line."""
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def _export_name(folder: Location) -> Column:
     # Skip the scheme, any host and the folder's own names.
     name = F.regexp_extract("file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{folder.depth()}}}/([^/]+)", 1)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.storage.store import Store
 
-# The subfolder of a warehouse that holds the reports loaded from CSV files.
+# The subfolder of a warehouse that holds its copies of the reports.
 RAW_FOLDER = "raw"
 
 MESSAGE_COLUMNS = ("update_id", "delivered_at")
@@ -40,17 +40,16 @@ class Report:
         """The declared schema of a feed message."""
         return f"update_id bigint, delivered_at timestamp_ntz, {self.schema}"
 
-    def path(self, spark: SparkSession, data_dir: str) -> str:
-        """Where the report's files lie in a data folder."""
-        loaded = Store(spark, f"{data_dir}/{RAW_FOLDER}").snapshot()
-        return loaded.path_pattern(self.name) if self.name in loaded.tables else f"{data_dir}/{self.name}.parquet"
+    def path(self, data_dir: str) -> str:
+        """Where the report's files lie in a data folder that is no warehouse."""
+        return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw report."""
         loaded = Store(spark, f"{data_dir}/{RAW_FOLDER}").snapshot()
         if self.name in loaded.tables:
             return loaded.read(self.name).select(*self.columns)
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_updates(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All messages that the feed has delivered so far."""

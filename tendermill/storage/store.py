@@ -44,8 +44,9 @@ class Snapshot:
         return self._scan(StructType.fromJson(self.tables[name]["schema"]), folders)
 
     def parts(self, name: str) -> list[str]:
-        """The names of a table's parts. There are none unless it was written in parts."""
-        return list(filter(None, map(_part_of, self._folders(name))))
+        """The names of a table's parts. There are none unless all of it was written in parts."""
+        parts = list(map(_part_of, self._folders(name)))
+        return parts if all(parts) else []
 
     def path_pattern(self, name: str) -> str:
         """One path under which any Parquet reader finds exactly the table's files."""
@@ -84,7 +85,7 @@ class Draft(Snapshot):
 
         With `part`, a text of letters, digits and dashes, each of its values gets a folder of files sorted by `order`.
         """
-        kept = [folder for folder in self._folders(name) if _part_of(folder) not in (*only, "")] if only else []
+        kept = [folder for folder in self._folders(name) if _part_of(folder) not in only] if only else []
         written = []
         if part is not None:
             parted = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
@@ -141,8 +142,6 @@ class Draft(Snapshot):
         stored = StructType.fromJson(table["schema"])
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
-        if self.parts(name):
-            raise ValueError(f"Table {name} is kept in parts, which would not hold the appended rows.")
         table["folders"].append(folder)
 
 

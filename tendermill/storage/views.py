@@ -31,6 +31,10 @@ class Names:
             if database not in self._recorded.names("*"):
                 (self._recorded / database).create(b"")
 
+    def databases(self) -> list[str]:
+        """The recorded databases that this session's catalog has."""
+        return [name for name in self._recorded.names("*") if self._spark.catalog.databaseExists(name)]
+
     def point_at_table(self, snapshot: Snapshot, name: str, suffix: str = "") -> None:
         """Let a name give a stored table as it is in `snapshot`."""
         rows = snapshot.read(name)
@@ -46,20 +50,16 @@ class Names:
     def define(self, name: str, select: str) -> None:
         """Define a view. In `select`, `@raw.` stands before the names of raw tables and `@models.` before others."""
         self._create(f"TEMPORARY VIEW {name}", select.replace("@raw.", "").replace("@models.", ""))
-        for database in self._databases():
+        for database in self.databases():
             qualified = select.replace("@raw", _quoted(database + RAW_SUFFIX)).replace("@models", _quoted(database))
             self._create(f"VIEW {_quoted(database)}.{name}", qualified)
 
     def _point(self, name: str, select: str, suffix: str) -> None:
         shared = self._spark.conf.get("spark.sql.globalTempDatabase")
         self._create(f"TEMPORARY VIEW {name}", f"SELECT * FROM {shared}.{self._shared_prefix}{name}")
-        for database in self._databases():
+        for database in self.databases():
             self._create(f"VIEW {_quoted(database + suffix)}.{name}", select)
 
-    def _databases(self) -> list[str]:
-        """The recorded databases that this session's catalog has."""
-        return [name for name in self._recorded.names("*") if self._spark.catalog.databaseExists(name)]
-
     def _create(self, view: str, select: str) -> None:
         self._spark.sql(f"CREATE OR REPLACE {view} AS {select}")
 

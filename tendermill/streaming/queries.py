@@ -19,8 +19,8 @@ from tendermill.streaming import ingest, monitors, totals
 def stream_report_files(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load each acceptance CSV file once as it lands, and keep a ledger per file."""
-    return ingest.load_files(csv_files.stream_lines(spark, csv_dir), csv_dir, Store(spark, output_dir), every)
+    """Load each acceptance CSV file into a warehouse once as it lands, and keep a ledger per file."""
+    return ingest.load_files(csv_files.stream_lines(spark, csv_dir), csv_dir, Warehouse(spark, output_dir).raw, every)
 
 
 def stream_stage_payments(

@@ -1,11 +1,11 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.session import default_settings, forced_settings
+from tendermill.session import default_settings
 from tendermill.storage.store import Draft, Store
 
 # State grows with the feed, so it is kept on disk and checkpointed by its changes.
@@ -26,14 +26,12 @@ def run_stream(
     apply_batch: Callable[[Draft, DataFrame], object],
     every: str | None = None,
     after_batch: Callable[[], object] = lambda: None,
-    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch's new or changed rows to `apply_batch`, and publish what that writes.
 
     The stream works off what has arrived and stops or, with `every` such as "5 minutes", runs on. Its
     checkpoint lies in the store. A batch's number is published with its changes, so a batch that Spark
-    repeats after a stop is recognized and changes nothing. `after_batch` runs once a batch is published,
-    and `settings` hold for this stream alone.
+    repeats after a stop is recognized and changes nothing. `after_batch` runs once a batch is published.
     """
     checkpoint = store.root / "checkpoints" / name
     if store.has_applied({name: 0}) and not checkpoint.names("offsets"):
@@ -51,7 +49,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-    with default_settings(store.spark, STATE_SETTINGS), forced_settings(store.spark, settings or {}):
+    with default_settings(store.spark, STATE_SETTINGS):
         query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()

@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tendermill.session import forced_settings, get_session
+from tendermill.session import get_session
 from tests.odd_rows import odd_tables
 from tests.rows import add_rows
 
@@ -33,8 +32,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for one test."""
-    with ExitStack() as changes:
-        yield lambda key, value: changes.enter_context(forced_settings(spark, {key: value}))
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

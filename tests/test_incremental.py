@@ -49,7 +49,7 @@ def test_one_warehouse_from_load_to_reload(spark, tmp_path):
     assert net_revenues() == (140, 140, 140, 140)
     queries.merge_acceptance_updates(writer, feeds, warehouse)
     assert net_revenues() == (108, 140, 140, 140)
-    queries.merge_chargeback_updates(writer, feeds, warehouse)
+    queries.merge_chargeback_updates(writer, feeds, f"{warehouse}/raw")
     assert net_revenues() == (8, 140, 140, 140)
     queries.backfill_summary_range(writer, feeds, warehouse)
     assert net_revenues() == (8, 140, 140, 107)

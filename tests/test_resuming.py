@@ -12,6 +12,7 @@ from tendermill.jobs import JOBS
 from tendermill.operators.repeats import COPIES_PER_BLOCK
 from tendermill.plain_sql import plain_sql
 from tendermill.plans.raw import rejected_table, unreferenced_table
+from tendermill.plans.warehouse import Warehouse
 from tendermill.sources.reports import ACCEPTANCE, REPORTS
 from tendermill.storage.store import Draft, Store
 from tendermill.streaming import monitors, queries
@@ -109,11 +110,13 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     queries.stream_report_files(spark, str(landing), str(output))
     forget_last_commit(output)
     write_export(landing / "second.csv", ACCEPTANCE, [payment("b")])
+    for number in range(40):
+        write_export(landing / f"only a header {number}.csv", ACCEPTANCE, [])
     ledger = queries.stream_report_files(spark, str(landing), str(output))
 
     counts = ledger.select("file_name", "loaded_rows", "rejected_rows")
     assert_same_rows(counts.collect(), [("first.csv", 2, 1), ("second.csv", 1, 0)])
-    store = Store(spark, str(output))
+    store = Warehouse(spark, str(output)).raw
     assert (store.read(ACCEPTANCE.name).count(), store.read(rejected_table(ACCEPTANCE)).count()) == (3, 1)
 
 

@@ -148,7 +148,7 @@ def test_damaged_sheets_are_read_like_a_strict_parser_reads_them(spark):
 
 
 def test_the_view_statement_gives_the_same_rows(spark, odd_dir):
-    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(spark, odd_dir)}`")
+    statement = staging.payments_sql(f"parquet.`{ACCEPTANCE.path(odd_dir)}`")
     assert_same_frames(spark.sql(statement), staging.stage_payments(ACCEPTANCE.read(spark, odd_dir)))
 
 

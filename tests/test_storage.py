@@ -92,6 +92,16 @@ def test_a_growing_table_gets_more_buckets(spark, store, set_conf):
     assert len(table.rows_of(store.snapshot(), spark.range(5, 6)).inputFiles()) == 1
 
 
+def test_rows_appended_to_a_bucketed_table_are_found_by_key(store, pairs, set_conf):
+    set_conf(BUCKET_BYTES_SETTING, "300")
+    table = KeyedTable("table", ["key"])
+    with store.update() as draft:
+        table.start(draft, draft.hold(pairs(("a", 0), ("b", 0))))
+        draft.append("table", pairs(("a", 1), ("c", 1)))
+        table.upsert(draft, pairs(("a", 2)))
+    assert_same_rows(store.read("table").collect(), [("a", 2), ("b", 0), ("c", 1)])
+
+
 def test_replacing_some_parts_leaves_the_others(store, pairs):
     with store.update() as draft:
         draft.replace("table", pairs(("a", 0), ("b", 0), ("c", 0)), F.col("key"))
@@ -105,8 +115,6 @@ def test_writes_that_would_corrupt_a_table_are_refused(store, pairs):
         rows = draft.replace("table", pairs(("a", 1)), F.col("key"))
         with pytest.raises(ValueError, match="holds"):
             draft.append("table", rows.drop("value"))
-        with pytest.raises(ValueError, match="kept in parts"):
-            draft.append("table", rows)
         with pytest.raises(LookupError):
             draft.read("absent")
 

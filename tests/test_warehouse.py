@@ -99,10 +99,11 @@ def test_staging_reports_what_it_could_not_read_at_the_default_log_level(spark,
         queries.stage_acceptance(session, data_dir, strict=True)
 
 
-def test_views_of_a_warehouse_follow_a_reload_by_another_session(spark, tmp_path):
+@pytest.mark.parametrize("job", [queries.payment_transactions, queries.build_all_models])
+def test_views_of_a_warehouse_follow_a_reload_by_another_session(spark, tmp_path, job):
     reader, warehouse = spark.newSession(), str(tmp_path / "warehouse")
     steps.load(spark.newSession(), *landing_folders(tmp_path, [payment("a")], [record("a")]), warehouse)
-    queries.payment_transactions(reader, warehouse)
+    job(reader, warehouse)
     reloaded = landing_folders(tmp_path, [payment("b"), payment("c")], [record("b"), record("c")])
     steps.load(spark.newSession(), *reloaded, warehouse)
     assert [reader.table(name).count() for name in MODELS[:3]] == [2, 2, 2]
