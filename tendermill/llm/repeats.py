@@ -28,6 +28,8 @@ from tendermill.llm.workers import with_computed
 from tendermill.storage.scratch import materialize
 
 ROWS_PER_BATCH = 10_000
+# What a task holds for a passage beside its text.
+BYTES_PER_PASSAGE = 400
 SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -122,7 +124,8 @@ def _with_cuts(docs: DataFrame, min_length: int, sizes: WorkSizes, names: tuple[
 def _passages_in_parts(docs: DataFrame, min_length: int, sizes: WorkSizes) -> DataFrame:
     """The shared passages with `part`, which is 0 for a whole home and from 1 on for the parts of a large one."""
     passages = materialize(shared_passages(docs, min_length, sizes.block), "passages")
-    part_counts = passages.groupBy("home").agg(F.ceil(F.sum(F.length("passage")) / sizes.home).alias("parts"))
+    load = F.sum(F.length("passage") + BYTES_PER_PASSAGE)
+    part_counts = passages.groupBy("home").agg(F.ceil(load / sizes.home).alias("parts"))
     large = materialize(part_counts.where(F.col("parts") > 1), "large-homes")
     part = F.coalesce(bucket_of(F.col("parts"), *KEY, "start") + 1, F.lit(0))
     return passages.join(large, "home", "left").select("home", part.alias("part"), "passage", *_Copy._fields)
