@@ -1,8 +1,8 @@
 """The two raw tables of a warehouse: loading them, merging updates into them, and knowing which days have changed.
 
 However its rows came, a raw table has the report's columns, the `file_name` that a row was loaded from, and the
-`update_id` and `delivered_at` of the update that wrote it. Payments also carry their `transaction_date`, by which the
-files of a bucket are sorted, so that reading a few days skips most of each file.
+`update_id` and `delivered_at` of the update that wrote it. Payments also carry their `transaction_date`, by which
+buckets are divided and files sorted, so that reading a few days opens only their months and skips most of each file.
 """
 
 from collections.abc import Collection
@@ -23,10 +23,10 @@ from tendermill.storage.store import Draft, Snapshot
 
 DAY = "transaction_date"
 TABLES = {
-    ACCEPTANCE: KeyedTable(ACCEPTANCE.name, [REFERENCE], order=[DAY]),
-    CHARGEBACK: KeyedTable(CHARGEBACK.name, [REFERENCE]),
+    ACCEPTANCE: KeyedTable(ACCEPTANCE.name, [REFERENCE], order=[DAY], month_of=DAY),
+    CHARGEBACK: KeyedTable(CHARGEBACK.name, [REFERENCE], month_of="delivered_at"),
 }
-# All that the marts need of the chargeback table. It is smaller than one day's payments in a year's.
+# All that the marts need of the chargeback table. It holds a few in a hundred references, and three columns.
 NOTABLE_RECORDS = KeyedTable("notable_records", [REFERENCE])
 
 # The store records under these names the last version that changed all days, and one day.
@@ -117,9 +117,9 @@ def on_days(days: Collection[date | None]) -> Column:
     return is_listed | F.isnull(DAY) if None in days else is_listed
 
 
-def weighted_where(snapshot: Snapshot, on_these_days: Column) -> DataFrame:
+def weighted_on(snapshot: Snapshot, days: Collection[date | None]) -> DataFrame:
     """The weighted transactions of some days. No other payment is parsed or joined."""
-    payments = stage_payments(snapshot.read(ACCEPTANCE.name).where(on_these_days))
+    payments = stage_payments(TABLES[ACCEPTANCE].months_of(snapshot, days).where(on_days(days)))
     return transactions.weighted_by(payments, _notable_records(snapshot))
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tendermill.models.marts import COUNTRY, MARTS, market_day_tallies
 from tendermill.plans.raw import DAY, on_days
+from tendermill.storage.buckets import month_part, month_parts
 from tendermill.storage.store import Draft
 
 TALLIES = "market_day_tallies"
 
-_UNDATED = "undated"
-
 
 def replace_marts(draft: Draft, weighted: DataFrame, names: Sequence[str], days: Collection[date | None] = ()) -> None:
     """Rebuild marts from one pass over the transactions: in full, or only on `days`, which `weighted` then covers."""
@@ -38,7 +37,6 @@ def _replace_days(draft: Draft, table: str, rows: DataFrame, days: Collection[da
     if not days:
         draft.replace(table, rows.sortWithinPartitions(DAY))
         return
-    months = {str(day.replace(day=1)) if day else _UNDATED for day in days} if draft.parts(table) else None
+    months = month_parts(days) if draft.parts(table) else None
     other_days = draft.read(table, months).where(~F.coalesce(on_days(days), F.lit(False)))
-    month = F.coalesce(F.trunc(DAY, "month").cast("string"), F.lit(_UNDATED))
-    draft.replace(table, other_days.unionByName(rows), month, [DAY], only=months or ())
+    draft.replace(table, other_days.unionByName(rows), month_part(DAY), [DAY], only=months or ())

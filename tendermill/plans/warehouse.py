@@ -123,7 +123,7 @@ class Warehouse:
         days = raw.days_changed_since(source, min(behind.values(), default=source.version))
         if days:
             with self.analytics.update(dict.fromkeys(behind, source.version)) as draft:
-                replace_marts(draft, raw.weighted_where(source, raw.on_days(days)), list(behind), days)
+                replace_marts(draft, raw.weighted_on(source, days), list(behind), days)
         elif behind:
             self.analytics.repoint()
         return days
@@ -133,9 +133,9 @@ class Warehouse:
         if first > last:
             raise ValueError(f"The range from {first} to {last} has no days.")
         self.take_in()
-        weighted = raw.weighted_where(self.raw.snapshot(), F.col(raw.DAY).between(first, last))
+        days = [first + timedelta(day) for day in range((last - first).days + 1)]
         with self.analytics.update() as draft:
-            replace_marts(draft, weighted, [mart], [first + timedelta(day) for day in range((last - first).days + 1)])
+            replace_marts(draft, raw.weighted_on(self.raw.snapshot(), days), [mart], days)
 
     def test(self) -> bool:
         """Run every declared test on the published models, publish the results, and return whether all passed."""

@@ -1,8 +1,9 @@
 """Tables laid out by a hash of their key, so that a batch reads and replaces only the buckets that it touches."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +13,38 @@ from tendermill.storage.sizes import estimated_bytes
 from tendermill.storage.store import Draft, Snapshot
 
 # The size of Parquet files that a bucket should have. The setting overrides it.
-BUCKET_BYTES = 64 * 2**20
+BUCKET_BYTES = 256 * 2**20
 BUCKET_BYTES_SETTING = "spark.tendermill.bucketBytes"
 
+_UNDATED = "undated"
+
+
+def month_part(time: str) -> Column:
+    """The name of the part for the month of a date or time."""
+    return F.coalesce(F.trunc(F.col(time).cast("date"), "month").cast("string"), F.lit(_UNDATED))
+
+
+def month_parts(days: Collection[date | None]) -> set[str]:
+    """The values of `month_part` for some days."""
+    return {str(day.replace(day=1)) if day else _UNDATED for day in days}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in a store whose rows are found and replaced by `key`. Null is a key like any other.
 
-    Its parts are named like `3-of-8`, and their files are sorted by `order` and then by key. A table that was written
-    in one piece counts as a single bucket. The number of buckets is raised whenever those that a batch touches are
-    over twice their size, so all such rewrites together cost about twice the final table.
+    Its parts are named like `3-of-8`, and their files are sorted by `order` and then by key. With `month_of`, a column
+    of times, each bucket is divided further, like `3-of-8-in-2019-09-01`. A large batch touches every bucket, but
+    mostly recent rows, and then rewrites only their months.
+
+    A table in one piece counts as a single bucket. The number of buckets is raised whenever the parts have grown to
+    over twice a bucket's size, so all such rewrites together cost about twice the final table.
     """
 
     name: str
     key: Sequence[str]
     order: Sequence[str] = ()
+    month_of: str | None = None
 
     def start(self, draft: Draft, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
         """Replace the table with `rows`, and return them as stored.
@@ -38,8 +55,13 @@ class KeyedTable:
 
     def rows_of(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `keys`, which should be a stored table."""
-        near = snapshot.read(self.name, self._touched(snapshot, keys))
-        return lookup(near, keys.select(*self.key), self.key, "semi")
+        parts = self._parts_in(snapshot, self._touched(snapshot, keys))
+        return self._join(snapshot.read(self.name, parts), keys, "semi")
+
+    def months_of(self, snapshot: Snapshot, days: Collection[date | None]) -> DataFrame:
+        """Stored rows that include all those of some days."""
+        parts, months = snapshot.parts(self.name), tuple(month_parts(days))
+        return snapshot.read(self.name, {part for part in parts if part.endswith(months)} if parts else None)
 
     def upsert(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace all stored rows of some keys with `rows`, or start the table.
@@ -50,33 +72,51 @@ class KeyedTable:
         if self.name not in draft.tables:
             self.start(draft, rows, sized_like=keys)
             return
-        touched = self._touched(draft, keys)
-        if touched == []:
-            return
-        count, near = self._bucket_count(draft), draft.read(self.name, touched)
-        if _buckets_for(near, keys) > 2 * (len(touched) if touched else 1):
-            whole = draft.read(self.name)
-            if (needed := _buckets_for(whole, keys)) > 2 * count:
-                count, near, touched = needed, whole, None
-        others = lookup(near, keys.select(*self.key), self.key, "anti")
-        self._write(draft, others.unionByName(rows), count, touched or ())
-
-    def _write(self, draft: Draft, rows: DataFrame, count: int, only: Sequence[str] = ()) -> DataFrame:
+        count, buckets = self._bucket_count(draft), self._touched(draft, keys)
+        parts, stored = buckets, self._parts_in(draft, buckets)
+        near = draft.read(self.name, stored)
+        if _buckets_for(near, keys) > 2 * max(1, len(stored or ())) and (growth := self._growth(draft, keys)) > 2:
+            count, parts = count * growth, None
+        elif buckets and self.month_of:
+            parts = _distinct(self._join(near, keys, "semi").unionByName(rows), self._part(count))
+        if parts != set():
+            others = self._join(draft.read(self.name, parts), keys, "anti")
+            self._write(draft, others.unionByName(rows), count, parts or ())
+
+    def _write(self, draft: Draft, rows: DataFrame, count: int, only: Collection[str] = ()) -> DataFrame:
         order = [*self.order, *self.key]
         if count == 1:
             return draft.replace(self.name, rows.sortWithinPartitions(*order))
-        return draft.replace(self.name, rows, self._bucket(count), order, only)
+        return draft.replace(self.name, rows, self._part(count), order, only)
+
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, keys.select(*self.key), self.key, how)
 
     def _bucket(self, count: int) -> Column:
         return F.concat(F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
 
+    def _part(self, count: int) -> Column:
+        return F.concat_ws("-in-", self._bucket(count), *([month_part(self.month_of)] if self.month_of else []))
+
     def _bucket_count(self, snapshot: Snapshot) -> int:
-        return next((int(part.split("-of-")[1]) for part in snapshot.parts(self.name)), 1)
+        return next((int(part.split("-")[2]) for part in snapshot.parts(self.name)), 1)
 
-    def _touched(self, snapshot: Snapshot, keys: DataFrame) -> list[str] | None:
+    def _touched(self, snapshot: Snapshot, keys: DataFrame) -> set[str] | None:
         """The buckets of the keys, or None if the table is in one piece."""
         count = self._bucket_count(snapshot)
-        return None if count == 1 else [bucket for (bucket,) in keys.select(self._bucket(count)).distinct().collect()]
+        return None if count == 1 else _distinct(keys, self._bucket(count))
+
+    def _parts_in(self, snapshot: Snapshot, buckets: set[str] | None) -> set[str] | None:
+        return buckets and {part for part in snapshot.parts(self.name) if part.split("-in-")[0] in buckets}
+
+    def _growth(self, snapshot: Snapshot, batch: DataFrame) -> int:
+        """How many times its intended size the average part would be with a batch added."""
+        parts = max(len(snapshot.parts(self.name)), self._bucket_count(snapshot))
+        return math.ceil(_buckets_for(snapshot.read(self.name), batch) / parts)
+
+
+def _distinct(rows: DataFrame, name: Column) -> set[str]:
+    return {value for (value,) in rows.select(name).distinct().collect()}
 
 
 def _buckets_for(*tables: DataFrame) -> int:

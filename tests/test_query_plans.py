@@ -136,11 +136,11 @@ def rows_read_by(spark, job) -> int:
 
 
 @pytest.fixture(scope="module")
-def year_of_payments():
-    days = [str(date(2019, 1, 1) + timedelta(day)) for day in range(360)]
+def quarter_of_payments():
+    days = [str(date(2019, 1, 1) + timedelta(day)) for day in range(90)]
     references = [f"{number * 7919 % 100_003:x}" for number in range(36_000)]
     return {
-        "acceptance_report": [payment(name, date_time=days[number % 360]) for number, name in enumerate(references)],
+        "acceptance_report": [payment(name, date_time=days[number % 90]) for number, name in enumerate(references)],
         "chargeback_report": [record(name, "FALSE" if nth % 50 else "TRUE") for nth, name in enumerate(references)],
     }
 
@@ -150,13 +150,13 @@ def year_of_payments():
     # Of the build's passes, one only counts rows and reads no column.
     [("payment_transactions", 1.0), ("run_data_tests", 2.6), ("build_all_models", 3.1)],
 )
-def test_passes_over_the_reports(spark, tmp_path, year_of_payments, job, passes):
-    data_dir = add_rows(tmp_path, **year_of_payments)
+def test_passes_over_the_reports(spark, tmp_path, quarter_of_payments, job, passes):
+    data_dir = add_rows(tmp_path, **quarter_of_payments)
     assert rows_read_by(spark, lambda: JOBS[job](spark, data_dir)) <= passes * 72_000
 
 
-def test_a_load_reads_each_line_once(spark, tmp_path, year_of_payments):
-    folder = write_export(tmp_path / "export.csv", ACCEPTANCE, year_of_payments["acceptance_report"])
+def test_a_load_reads_each_line_once(spark, tmp_path, quarter_of_payments):
+    folder = write_export(tmp_path / "export.csv", ACCEPTANCE, quarter_of_payments["acceptance_report"])
     assert rows_read_by(spark, lambda: load_acceptance_files(spark, folder).limit(0)) == 36_001
 
 
@@ -164,17 +164,17 @@ def test_a_load_reads_each_line_once(spark, tmp_path, year_of_payments):
     "job",
     ["merge_acceptance_updates", "incremental_daily_metrics", "stream_declined_threshold", "stream_chargeback_losses"],
 )
-def test_a_batch_of_one_message_reads_a_small_part_of_the_state(spark, set_conf, tmp_path, year_of_payments, job):
+def test_a_batch_of_one_message_reads_a_small_part_of_the_state(spark, set_conf, tmp_path, quarter_of_payments, job):
     # Buckets and pages are scaled down with the data, so that a file has dozens of pages as it does in production.
-    set_conf(BUCKET_BYTES_SETTING, "16000")
+    set_conf(BUCKET_BYTES_SETTING, "20000")
     set_conf("parquet.page.row.count.limit", "20")
     set_conf("parquet.page.size.row.check.min", "20")
     data, output = tmp_path / "data", str(tmp_path / "output")
 
     def deliver(number: int, **tables) -> str:
-        name, day = year_of_payments["acceptance_report"][number]["external_ref"], f"2020-01-0{number}"
+        name, day = quarter_of_payments["acceptance_report"][number]["external_ref"], f"2020-01-0{number}"
         tables["acceptance_updates"] = [message(number, day, payment(name))]
         return add_rows(data, **tables, chargeback_updates=[message(number, day, record(name, "TRUE"))])
 
-    JOBS[job](spark, deliver(1, **year_of_payments), output)
+    JOBS[job](spark, deliver(1, **quarter_of_payments), output)
     assert rows_read_by(spark, lambda: JOBS[job](spark, deliver(2), output).limit(0)) < 36_000 / 3

@@ -1,5 +1,6 @@
 """Publishing tables, and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -92,6 +93,25 @@ def test_a_growing_table_gets_more_buckets(spark, store, set_conf):
     assert len(table.rows_of(store.snapshot(), spark.range(5, 6)).inputFiles()) == 1
 
 
+def test_a_batch_for_every_bucket_rewrites_only_the_months_that_it_changes(spark, store, set_conf):
+    def files_outside_of_march() -> set[str]:
+        return {file for file in store.read("table").inputFiles() if "-in-2019-03" not in file}
+
+    set_conf(BUCKET_BYTES_SETTING, "4000")
+    table = KeyedTable("table", ["id"], month_of="day")
+    rows = spark.range(900, numPartitions=1).selectExpr("id", "date_add(DATE'2019-01-01', int(id % 90)) AS day")
+    with store.update() as draft:
+        table.start(draft, draft.hold(rows))
+    before = files_outside_of_march()
+    with store.update() as draft:
+        table.upsert(draft, draft.hold(rows.where("month(day) = 3").withColumn("day", F.last_day("day"))))
+
+    assert before and files_outside_of_march() == before
+    assert table.months_of(store.snapshot(), [date(2019, 3, 5)]).groupBy("day").count().collect() == [
+        (date(2019, 3, 31), 310)
+    ]
+
+
 def test_rows_appended_to_a_bucketed_table_are_found_by_key(store, pairs, set_conf):
     set_conf(BUCKET_BYTES_SETTING, "300")
     table = KeyedTable("table", ["key"])
