@@ -6,7 +6,7 @@ from urllib.parse import urldefrag, urljoin
 from pyspark.sql import functions as F
 
 from tendermill.llm import urls
-from tendermill.llm.queries import URL_RULES
+from tendermill.llm.production import URL_RULES
 from tendermill.llm.url_filter import judge_pages, rule_table
 from tests.llm.corpus import bag, table, with_clashes
 
