@@ -6,12 +6,14 @@ executor never costs more than a part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendermill.cli import main
 from tendermill.llm import pieces, production
 from tendermill.llm.decontamination import drop_contaminated
 from tendermill.llm.piece_model import tokenizer_file
 from tendermill.llm.repeats import without_repeats
+from tendermill.llm.rows import whole_text
 from tendermill.llm.simhash import drop_near_duplicates
 from tendermill.llm.toxicity import drop_toxic
 from tendermill.storage.scratch import materialize
@@ -39,8 +41,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `ids`, with begin and end marks, and `n_tokens`. Null and empty texts have only the marks."""
-    return pieces.encode(docs, tokenizer_file(production.TOKENIZER), begin=True, end=True)
+    """Add `ids`, with begin and end marks, `n_tokens`, and `is_lossless`: whether the ids decode to the text again.
+
+    Null and empty texts have only the marks, and are lossless. Input columns of these names, or `decoded`, give way.
+    """
+    encoded = pieces.encode(docs, tokenizer_file(production.TOKENIZER), begin=True, end=True, and_decode=True)
+    return encoded.withColumn("is_lossless", F.col("decoded") == whole_text()).drop("decoded")
 
 
 STAGES = [
