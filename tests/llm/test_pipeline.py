@@ -43,14 +43,14 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, corpus_dir):
     result = corpus_pipeline.run(spark, corpus_dir)
-    assert result.dtypes[:-2] == production.read_table(spark, corpus_dir, "documents").dtypes
+    assert result.dtypes[:-3] == production.read_table(spark, corpus_dir, "documents").dtypes
     rows = result.collect()
     kept = sorted((row.doc_id, row.text) for row in rows if row.doc_id in range(1000))
     assert kept == [PLANTED[0], PLANTED[2], (4, "before[]after"), *CLEAN]
 
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(production.TOKENIZER)))
     for row in rows:
-        assert row.ids == library.encode(row.text or "", add_bos=True, add_eos=True)
+        assert row.ids == library.encode(row.text or "", add_bos=True, add_eos=True) and row.is_lossless
         assert row.n_chars == (None if row.text is None else len(row.text))
     assert_clashes_survive(result)
 
