@@ -29,7 +29,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The lines of each file as it lands. Files must be moved into the folder whole."""
+    """The lines of each file as it lands. Files must be moved into the folder whole.
+
+    The stream belongs to a session of its own, which is where `streams.active` lists a query on it.
+    """
     reader = _one_split_per_task(spark).readStream.options(maxBytesPerTrigger=max_bytes, **_TEXT_OPTIONS)
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
