@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,7 @@ from tendermill.llm.workers import with_computed
 from tendermill.storage.scratch import materialize
 
 ROWS_PER_BATCH = 10_000
+REPEAT_ID_DIGITS = 32
 # What a task holds for a passage beside its text.
 BYTES_PER_PASSAGE = 400
 SPANS = "array<struct<start: long, stop: long>>"
@@ -89,15 +90,18 @@ def without_repeats(docs: DataFrame, min_length: int = 50, length_column: str |
 def repeat_groups(docs: DataFrame, min_length: int = 50, sizes: WorkSizes = WorkSizes()) -> DataFrame:
     """The maximal repeats that documents of different ids share, with one row for each of their occurrences.
 
-    The columns are `repeat_id` (a digest of the repeated bytes), `length`, `doc_id` and `start`. A repeat that
-    runs through several homes, as very long ones and those with commoner text inside do, is reported as
-    overlapping stretches, each with all its occurrences. In a home of more than `sizes.home` bytes, a repeat is
-    reported from the parts in which it is maximal, under one id. Null and short texts have no repeats, repeated
-    rows count once, and other columns are ignored.
+    The columns are `repeat_id` (a digest of the repeated bytes), `length`, `doc_id` and `start`. Text that runs
+    through several homes or sections, as very long repeats and those with commoner text inside do, is reported as
+    overlapping stretches. In a home of more than `sizes.home` bytes, each part proposes its maximal repeats and
+    they are looked up in all parts; text that no single part has twice is reported window by window. Null and short
+    texts have no repeats, repeated rows count once, and other columns are ignored.
     """
     passages = _passages_in_parts(docs, min_length, sizes)
+    whole, split = passages.where(F.col("part") == 0), passages.where(F.col("part") > 0)
     schema = "repeat_id string, length long, doc long, start long"
-    found = _search(passages, lambda shard: _occurrences(shard, min_length), schema, sizes)
+    found = _search(whole, lambda shard: _occurrences(shard, min_length), schema, sizes)
+    proposals = _search(split, lambda shard: _proposals(shard, min_length), "stretch binary, length long", sizes)
+    found = found.unionByName(_occurrences_across_parts(split, proposals, min_length))
     return found.select("repeat_id", "length", doc_id().alias("doc_id"), "start")
 
 
@@ -209,18 +213,22 @@ def _stretches(repeats: list[tuple[int, int]], size: int, window: int) -> Iterat
 
 def _cuts_across_parts(stretches: DataFrame, window: int) -> DataFrame:
     """Of the windows that were new in their own part, those that another part has from an earlier document."""
-    offset = F.explode(F.sequence(F.lit(0), F.length("unsettled") - window)).alias("offset")
-    windows = stretches.select(*KEY, "start", "unsettled", offset).select(
-        *KEY,
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.substring("unsettled", F.col("offset") + 1, window).alias("window"),
+    windows = _with_substrings(stretches, "unsettled", window).select(
+        *KEY, (F.col("start") + F.col("offset")).alias("start"), F.col("substring").alias("window")
     )
     origins = windows.groupBy("window").agg(F.min("doc").alias("origin"), F.max("doc").alias("latest"))
     repeated = windows.join(origins.where("origin < latest"), "window").where("doc > origin")
     return repeated.select(*KEY, "start", (F.col("start") + window).alias("stop"))
 
 
-def _occurrences(shard: _Shard, min_length: int) -> Iterator[tuple]:
+def _with_substrings(rows: DataFrame, text: str, length: int | Column) -> DataFrame:
+    """Each row once for every `substring` of that length in its column `text`, with the `offset` from 0."""
+    placed = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(text) - length)))
+    return placed.withColumn("substring", F.substring(text, F.col("offset") + 1, length))
+
+
+def _shared_repeats(shard: _Shard, min_length: int) -> Iterator[tuple[bytes, list[tuple[bytes, int, list[_Copy]]]]]:
+    """The maximal repeats that documents of a shard share, each with its passages, offsets in them, and copies."""
     # A passage with several copies enters twice, which makes it a repeat as a whole.
     members = [
         (passage, share)
@@ -230,14 +238,56 @@ def _occurrences(shard: _Shard, min_length: int) -> Iterator[tuple]:
     ]
     passages, copies = zip(*members)
     finder = RepeatFinder(passages, np.array([share[0].doc for share in copies]), min_length)
-    suffixes = list(zip(finder.passage.tolist(), finder.offset.tolist()))
+    suffixes = [(passages[n], at, copies[n]) for n, at in zip(finder.passage.tolist(), finder.offset.tolist())]
     for repeat in finder.maximal_repeats():
         inside = suffixes[repeat.first : repeat.stop]
-        places = [(copy.doc, copy.start + offset) for number, offset in inside for copy in copies[number]]
-        if any(doc != repeat.origin for doc, _ in places):
-            number, offset = inside[0]
-            digest = hashlib.sha256(passages[number][offset : offset + repeat.length]).hexdigest()[:32]
-            yield from ((digest, repeat.length, *place) for place in places)
+        if any(share[-1].doc != repeat.origin for _, _, share in inside):
+            passage, offset, _ = inside[0]
+            yield passage[offset : offset + repeat.length], inside
+
+
+def _occurrences(shard: _Shard, min_length: int) -> Iterator[tuple]:
+    for repeat, inside in _shared_repeats(shard, min_length):
+        digest = hashlib.sha256(repeat).hexdigest()[:REPEAT_ID_DIGITS]
+        yield from ((digest, len(repeat), copy.doc, copy.start + at) for _, at, share in inside for copy in share)
+
+
+def _proposals(shard: _Shard, min_length: int) -> Iterator[tuple[bytes, int]]:
+    """Stretches whose substrings of some length other parts may have: repeats as a whole, and all other windows."""
+    covered = defaultdict(dict)
+    for repeat, inside in _shared_repeats(shard, min_length):
+        yield repeat, len(repeat)
+        for passage, offset, _ in inside:
+            # The longest repeat from an offset comes first.
+            covered[passage].setdefault(offset, offset + len(repeat))
+    for passage in shard.passages:
+        stretches = _stretches(list(covered[passage].items()), len(passage), min_length)
+        yield from ((passage[start:stop], min_length) for start, stop, is_repeat in stretches if not is_repeat)
+
+
+def _occurrences_across_parts(passages: DataFrame, proposals: DataFrame, window: int) -> DataFrame:
+    """All occurrences in `passages` of those proposed strings that several documents have.
+
+    Each distinct passage is searched once: a string's first window says where it may start, and its digest decides.
+    """
+    head = F.xxhash64(F.substring("substring", 1, window)).alias("head")
+    repeat_id = F.substring(F.sha2("substring", 256), 1, REPEAT_ID_DIGITS).alias("repeat_id")
+    wanted = _with_substrings(proposals, "stretch", F.col("length")).select(head, "length", repeat_id)
+    wanted = materialize(wanted.distinct(), "proposals")
+    copies = passages.withColumn("digest", F.unhex(F.sha2("passage", 256)))
+    texts = materialize(copies.select("digest", "passage").distinct(), "distinct-passages")
+
+    starts = _with_substrings(texts, "passage", window).select("digest", "offset", head)
+    spots = starts.join(wanted.select("head", "length").distinct(), "head").join(texts, "digest")
+    spots = spots.withColumn("substring", F.substring("passage", F.col("offset") + 1, F.col("length")))
+    matches = spots.select("digest", "offset", "length", repeat_id).join(wanted, ["repeat_id", "length"], "left_semi")
+    # Both sides of these joins are stored tables, so that adaptive execution can split a much-copied passage.
+    places = materialize(copies.select("digest", *_Copy._fields).distinct(), "copies")
+    places = places.join(materialize(matches, "matches"), "digest")
+    places = places.select("repeat_id", "length", "doc", (F.col("start") + F.col("offset")).alias("start"))
+    places = materialize(places, "occurrences")
+    spread = places.groupBy("repeat_id").agg((F.min("doc") < F.max("doc")).alias("is_shared"))
+    return places.join(materialize(spread.where("is_shared"), "shared"), "repeat_id", "left_semi")
 
 
 def _cut_text(text: bytes, spans: list[dict] | None) -> tuple[list[dict], bytes | None, str | None]:

@@ -99,6 +99,25 @@ def test_a_group_lists_all_occurrences(spark):
     assert len(bag(groups, "repeat_id")) == 1
 
 
+@pytest.mark.parametrize("home", [1 << 19, 3000, 200], ids=["whole homes", "few parts", "a part per passage"])
+def test_groups_lose_no_occurrence_when_a_home_is_split(spark, home):
+    chance = random.Random(10)
+    original = words(chance, 80)
+    texts = [" ".join(word if chance.random() > 0.04 else "x" for word in original) for _ in range(20)]
+    corpus = list(enumerate([*texts, *[prose(chance, 30)] * 3]))
+    data = {doc_id: text.encode() for doc_id, text in corpus}
+    groups, covered = defaultdict(list), defaultdict(set)
+    for repeat_id, length, doc_id, start in repeat_groups(documents(spark, corpus), 50, WorkSizes(home=home)).collect():
+        groups[repeat_id, data[doc_id][start : start + length]].append((doc_id, start))
+        covered[doc_id].update(range(start, start + length))
+
+    for (_, repeat), places in groups.items():
+        expected = [(doc, at) for doc, text in data.items() for at in range(len(text)) if text.startswith(repeat, at)]
+        assert sorted(places) == expected and len({doc for doc, _ in places}) > 1
+    for doc_id, runs, _ in brute_force(corpus, 50):
+        assert all(covered[doc_id].issuperset(range(*run)) for run in runs)
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(random.Random(9), 40)
     # é and è have the same first byte, so the cut ends inside a character.
