@@ -38,10 +38,13 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A merge-type (BPE) model with byte fallback. A piece's id is its position in `pieces`."""
+    """A merge-type (BPE) model. A piece's id is its position in `pieces`."""
 
     pieces: tuple[Piece, ...]
     leading_space: bool
+    squeezes_spaces: bool
+    byte_fallback: bool
+    unknown_id: int
     unknown_surface: bytes
     begin_id: int | None
     end_id: int | None
@@ -58,12 +61,11 @@ class PieceModel:
         pieces = tuple(_piece(value) for field, value in fields if field == PIECES)
         unsupported = {
             "another algorithm than BPE": trainer.get(ALGORITHM) != MERGE_ALGORITHM,
-            "no byte fallback": not trainer.get(BYTE_FALLBACK),
             "spaces at the ends of pieces": trainer.get(SPACE_AS_SUFFIX),
             "a character map": normaliser.get(CHARACTER_MAP) or settings(DENORMALISER).get(CHARACTER_MAP),
-            "removal of extra spaces": normaliser.get(SQUEEZE_SPACES, True),
             "unmarked spaces": not normaliser.get(MARK_SPACES, True),
-            "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+            "spaces in user-defined pieces": any(p.kind is Kind.USER_DEFINED and " " in p.text for p in pieces),
+            "unused pieces": any(piece.kind is Kind.UNUSED for piece in pieces),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"This SentencePiece model is not supported: it has {', '.join(reasons)}.")
@@ -71,6 +73,9 @@ class PieceModel:
         return cls(
             pieces,
             leading_space=bool(normaliser.get(LEADING_SPACE, True)),
+            squeezes_spaces=bool(normaliser.get(SQUEEZE_SPACES, True)),
+            byte_fallback=bool(trainer.get(BYTE_FALLBACK)),
+            unknown_id=[piece.kind for piece in pieces].index(Kind.UNKNOWN),
             unknown_surface=trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode()),
             begin_id=controls.get(trainer.get(BEGIN_PIECE, b"<s>")),
             end_id=controls.get(trainer.get(END_PIECE, b"</s>")),

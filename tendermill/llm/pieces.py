@@ -25,6 +25,7 @@ from tendermill.llm.workers import with_computed
 
 ID = np.dtype("<u4")
 CACHED_CHUNKS = 1 << 18
+_SPACES = re.compile("  +")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -40,8 +41,8 @@ def encode(
 
     `ids` is an array of integers or, if `packed`, a binary of little-endian unsigned 32-bit integers, as training
     loaders map it. `begin` and `end` add the model's marks. A null or empty text has only those marks, and
-    strings like `<s>` inside a text are ordinary text. Each row is encoded on its own, whatever its id and
-    however often it occurs. Input columns of the added names are replaced.
+    strings like `<s>` inside a text are ordinary text, unless the model lists them as user-defined. Each row is
+    encoded on its own, whatever its id and however often it occurs. Input columns of the added names are replaced.
 
     `and_decode` also adds what `decode` makes of the ids, without the second Python worker that calling it takes.
     """
@@ -83,24 +84,29 @@ class Encoder:
     """Encodes batches of UTF-8 texts, and remembers the ids of the chunks that it met last."""
 
     def __init__(self, model: PieceModel, begin: bool = False, end: bool = False):
-        self._lead = b" " if model.leading_space else b""
+        self._model = model
+        self._lead = " " if model.leading_space else ""
         self._begin = np.array([model.begin_id] if begin else [], ID).tobytes()
         self._end = np.array([model.end_id] if end else [], ID).tobytes()
-        self._ids, self._byte_ids, scores = {}, {}, {}
+        self._ids, self._byte_ids, scores, user_defined = {}, {}, {}, []
         for number, piece in enumerate(model.pieces):
-            packed = number.to_bytes(ID.itemsize, "little")
+            packed, text = number.to_bytes(ID.itemsize, "little"), piece.text.replace(SPACE_MARK, " ")
             if piece.kind is Kind.BYTE:
                 self._byte_ids[_byte_of(piece)] = packed
             elif piece.kind is Kind.NORMAL and " " not in piece.text:
-                text = piece.text.replace(SPACE_MARK, " ")
                 self._ids[text], scores[text] = packed, piece.score
+            elif piece.kind is Kind.USER_DEFINED:
+                self._ids[text] = packed
+                user_defined.append(text)
+        longest_first = "|".join(map(re.escape, sorted(user_defined, key=len, reverse=True)))
+        self._user_defined = re.compile(f"({longest_first})") if user_defined else None
         self._segmenter = Segmenter(scores)
         self._chunk_ids = lru_cache(CACHED_CHUNKS)(self._encode_chunk)
 
         # No merge crosses between two bytes that are neighbours neither in a piece nor within a character.
         can_cut = np.ones((256, 256), bool)
         can_cut[:, 0x80:0xC0] = False
-        for pair in {pair for text in scores for pair in pairwise(text.encode())}:
+        for pair in {pair for text in self._ids for pair in pairwise(text.encode())}:
             can_cut[pair] = False
         self._can_cut = can_cut.ravel()
 
@@ -115,17 +121,40 @@ class Encoder:
         distinct = list(map(self._chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)))
         ids, ids_at = flatten(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         bounds = pairwise(ids_at[np.searchsorted(cuts, offsets)].tolist())
-        marked = [self._begin + ids[start:stop].tobytes() + self._end for start, stop in bounds]
+        marked = [self._finished(ids[start:stop].view(ID)) for start, stop in bounds]
         return _unpacked(pa.array(marked, pa.large_binary()))
 
-    def _normalised(self, text: bytes) -> bytes:
-        return text and self._lead + _as_text(text).replace(SPACE_MARK, " ").encode()
+    def _normalised(self, data: bytes) -> bytes:
+        text, squeezes = _as_text(data), self._model.squeezes_spaces
+        if squeezes:
+            text = _SPACES.sub(" ", text.lstrip(" "))
+        text = text and self._lead + text.replace(SPACE_MARK, " ")
+        return (text.rstrip(" ") if squeezes else text).encode()
+
+    def _finished(self, ids: np.ndarray) -> bytes:
+        """A text's ids between the marks. Without byte fallback, a run of unknown characters is one id."""
+        if not self._model.byte_fallback:
+            is_unknown = ids == self._model.unknown_id
+            ids = np.delete(ids, np.flatnonzero(is_unknown[:-1] & is_unknown[1:]))
+        return self._begin + ids.tobytes() + self._end
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         known = self._ids.get
-        return b"".join([known(piece) or self._spelled_out(piece) for piece in self._segmenter.split(chunk.decode())])
+        return b"".join([known(piece) or self._spelled_out(piece) for piece in self._pieces(chunk.decode())])
+
+    def _pieces(self, text: str) -> list[str]:
+        """User-defined pieces are taken out first, and merge with nothing."""
+        if not self._user_defined:
+            return self._segmenter.split(text)
+        pieces = []
+        for place, part in enumerate(self._user_defined.split(text)):
+            if part:
+                pieces += [part] if place % 2 else self._segmenter.split(part)
+        return pieces
 
     def _spelled_out(self, character: str) -> bytes:
+        if not self._model.byte_fallback:
+            return self._model.unknown_id.to_bytes(ID.itemsize, "little")
         return b"".join(self._byte_ids[byte] for byte in character.encode())
 
 
@@ -135,7 +164,10 @@ class Decoder:
     def __init__(self, model: PieceModel):
         self._surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.large_binary())
         self._is_visible = np.array([piece.kind is not Kind.CONTROL for piece in model.pieces])
-        self._has_lead = np.array([model.leading_space and p.text.startswith(SPACE_MARK) for p in model.pieces])
+        drops_lead = model.leading_space or model.squeezes_spaces
+        self._has_lead = np.array([drops_lead and piece.text.startswith(SPACE_MARK) for piece in model.pieces])
+        is_skipped = np.array([model.squeezes_spaces and piece.text == SPACE_MARK for piece in model.pieces])
+        self._can_open = self._is_visible & ~is_skipped
 
     def __call__(self, sequences: Ragged) -> list[str]:
         ids, offsets = sequences
@@ -143,9 +175,9 @@ class Decoder:
             raise ValueError(f"The id {ids.max()} is not in the vocabulary.")
         data, piece_at = flatten(self._surfaces.take(ids))
 
-        # The space that encoding put before a text is in the first visible piece.
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
-        first = visible[np.searchsorted(visible, offsets[:-1])]
+        # The space that encoding put before a text is in the piece that opens it.
+        openers = np.append(np.flatnonzero(self._can_open[ids]), len(ids))
+        first = np.minimum(openers[np.searchsorted(openers, offsets[:-1])], offsets[1:])
         has_lead = first < offsets[1:]
         has_lead[has_lead] = self._has_lead[ids[first[has_lead]]]
         marks = piece_at[:-1][~self._is_visible[ids]].tolist()
@@ -155,7 +187,7 @@ class Decoder:
             cuts = [start, *marks[bisect_right(marks, start) : bisect_left(marks, stop)], stop]
             return "".join(_as_text(data[low:high].tobytes()) for low, high in pairwise(cuts))
 
-        return list(map(text_between, (piece_at[offsets[:-1]] + has_lead).tolist(), piece_at[offsets[1:]].tolist()))
+        return list(map(text_between, (piece_at[first] + has_lead).tolist(), piece_at[offsets[1:]].tolist()))
 
 
 def _shared_model(rows: DataFrame, path: str | Path, begin: bool = False, end: bool = False) -> Broadcast:

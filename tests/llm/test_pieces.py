@@ -12,9 +12,10 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tendermill.llm import piece_model
 from tendermill.llm.arrays import Ragged
 from tendermill.llm.backtracking import Segmenter
-from tendermill.llm.piece_model import PieceModel, tokenizer_file
+from tendermill.llm.piece_model import Kind, PieceModel, tokenizer_file
 from tendermill.llm.pieces import Decoder, Encoder, decode, encode
 from tests.llm.corpus import assert_clashes_survive, bag, documents, odd_documents, plan_of, table
 
@@ -68,6 +69,40 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert DECODER(Ragged(np.array(ids, np.uint32), np.array([0, len(ids)]))) == [LIBRARY.decode(ids) or ""]
 
 
+def field(number: int, value: int | bytes) -> bytes:
+    """A short field of a model file. One that is appended to the file adds a piece or overrides a setting."""
+    tag = number << 3 | 2 * isinstance(value, bytes)
+    head = bytes([tag] if tag < 128 else [tag & 127 | 128, tag >> 7])
+    return head + (bytes([len(value)]) + value if isinstance(value, bytes) else bytes([value]))
+
+
+@pytest.mark.parametrize("leading_space", [False, True])
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_other_settings_and_user_defined_pieces(leading_space, squeezes_spaces, byte_fallback):
+    user_defined, content = ["<turn>", "<turn>▁me", "\n\n", "thq"], PATH.read_bytes()
+    if not byte_fallback:
+        as_byte, as_control = (b">\x15\0\0\0\0" + field(piece_model.KIND, kind) for kind in (Kind.BYTE, Kind.CONTROL))
+        content = content.replace(as_byte, as_control) + field(piece_model.TRAINER, field(piece_model.BYTE_FALLBACK, 0))
+    for text in user_defined:
+        piece = field(piece_model.TEXT, text.encode()) + field(piece_model.KIND, Kind.USER_DEFINED)
+        content += field(piece_model.PIECES, piece)
+    spacing = field(piece_model.LEADING_SPACE, leading_space) + field(piece_model.SQUEEZE_SPACES, squeezes_spaces)
+    content += field(piece_model.NORMALISER, spacing)
+    library, model = sentencepiece.SentencePieceProcessor(model_proto=content), PieceModel.parse(content)
+
+    chance, parts = random.Random(5), [*user_defined, *" ▁\n\t🦩𒀱", "  ", "the", " me", "<turn", "é"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 10))) for _ in range(2000)]
+    sequences = library.encode(texts)
+    assert Encoder(model)(pa.array([text.encode() for text in texts])).to_lists().to_pylist() == sequences
+
+    ids = library.piece_to_id(["<unk>", "<s>", "▁", "▁▁", "▁the", "the", "<0x20>", *user_defined])
+    sequences += [chance.choices(ids, k=chance.randint(1, 5)) for _ in range(2000)]
+    lists = pa.array(sequences, pa.list_(pa.uint32()))
+    decoded = Decoder(model)(Ragged(lists.values.to_numpy(), lists.offsets.to_numpy()))
+    assert decoded == [library.decode(sequence) or "" for sequence in sequences]
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_round_trip_of_odd_rows(spark, packed):
     corpus = [*odd_documents(), (1, " a▁b <s> </s><0x41>")]
