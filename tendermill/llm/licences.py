@@ -6,8 +6,10 @@ in the model's broadcast vocabulary. Just the numbers of the known ones are shuf
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -38,14 +40,15 @@ FINDINGS = "array<struct<paragraph: int, family: string, probability: double, si
 class LicenceModel:
     """A calibrated classifier of paragraphs, with the templates that confirm its predictions.
 
-    `features` has a `feature` number, the `ngram`, its `weights` for the `labels`, and the numbers of the `templates`
-    that contain it. The field `templates` has each one's family and number of n-grams.
+    `features` has a `feature` number, the `ngram`, its `weights` for the `labels`, the numbers of the `templates` that
+    contain it, and the labels that it `speaks_for`. The field `templates` has each one's family, and what each of its
+    n-grams speaks for.
     """
 
     labels: list[str]
     intercepts: list[float]
     features: DataFrame
-    templates: list[tuple[str, int]]
+    templates: list[tuple[str, list[list[str]]]]
     temperature: float = 1.0
     unknown_shift: float = 0.0
 
@@ -83,16 +86,17 @@ def train_licence_model(
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True).transform(training)
     numbered = vectors.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
     fit = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60).fit(numbered)
-    features = [
-        (number, ngram, weights, [template for template, ngrams in enumerate(template_ngrams) if ngram in ngrams])
-        for number, (ngram, weights) in enumerate(zip(vocabulary, fit.coefficientMatrix.toArray().T.round(4).tolist()))
-    ]
-    schema = "feature int, ngram string, weights array<double>, templates array<int>"
+    features, speaks_for = [], {}
+    for number, (ngram, weights) in enumerate(zip(vocabulary, fit.coefficientMatrix.toArray().T.round(4))):
+        containing = [template for template, ngrams in enumerate(template_ngrams) if ngram in ngrams]
+        speaks_for[ngram] = sorted({labels[weights.argmax()], *(templates[template][0] for template in containing)})
+        features.append((number, ngram, weights.tolist(), containing, speaks_for[ngram]))
+    schema = "feature int, ngram string, weights array<double>, templates array<int>, speaks_for array<string>"
     model = LicenceModel(
         labels,
         fit.interceptVector.toArray().tolist(),
         materialize(literal_table(spark, features, schema), "licence-features"),
-        [(family, len(ngrams)) for (family, _), ngrams in zip(templates, template_ngrams)],
+        [(family, [speaks_for[ngram] for ngram in own]) for (family, _), own in zip(templates, template_ngrams)],
     )
     return _calibrated(model, sample.where(is_held_out))
 
@@ -106,24 +110,22 @@ def classify_paragraphs(
     it is less likely than not to be `none`. Its family is the likeliest label, or `unknown` if that has less than
     `min_probability`. `similarity` is the largest share of the word pairs of one of the family's templates that the
     paragraph contains, and confirms the family from `min_similarity` on.
+
+    A paragraph may name several licences. So the n-grams that speak for a confirmed family are set aside, in the
+    templates too, and the rest is classified again. That adds a row for as long as another family is confirmed. A name
+    that lies wholly within a confirmed one, as CC BY does in CC BY-SA, is thus not reported beside it.
     """
-    identity = paragraphs.drop("text").columns
-    chances = _probabilities(model, F.lit(model.temperature), F.lit(model.unknown_shift))
-    scored = _scored(paragraphs, model).withColumn("chances", chances)
-    options = F.arrays_zip(F.col("chances").alias("probability"), F.lit(model.labels).alias("label"))
-    licence_options = F.filter(options, lambda option: option["label"] != NONE)
-    is_statement = F.aggregate(licence_options["probability"], F.lit(0.0), lambda total, each: total + each) > 0.5
-    best = scored.where(is_statement).withColumn("best", F.array_max(licence_options))
-    family = F.when(F.col("best.probability") >= min_probability, F.col("best.label")).otherwise(UNKNOWN)
 
-    def share_found(name: Column, number: Column) -> Column:
-        found = F.size(F.filter("templates", lambda template: template == number))
-        return F.when(name == F.col("family"), F.try_divide(found, F.lit([n for _, n in model.templates])[number]))
+    def statements(candidates: DataFrame) -> DataFrame:
+        return _statements(candidates, model, min_probability, min_similarity)
 
-    similarity = F.array_max(F.transform(F.lit([name for name, _ in model.templates]), share_found))
-    compared = best.withColumn("family", family).withColumn("similarity", F.coalesce(similarity, F.lit(0.0)))
-    confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
-    return compared.select(*identity, "family", "best.probability", "similarity", confirmed)
+    identity = paragraphs.drop("text").columns
+    found = [materialize(statements(_candidates(paragraphs, model)), "licence-statements")]
+    while not (confirmed := found[-1].where("confirmed")).isEmpty():
+        rest = confirmed.select(*identity, "features", F.array_append("named", F.col("family")).alias("named"))
+        is_another = F.col("confirmed") & ~F.array_contains("named", F.col("family"))
+        found.append(materialize(statements(rest).where(is_another), "licence-statements"))
+    return reduce(DataFrame.union, found).drop("features", "named")
 
 
 def scan_licences(
@@ -182,15 +184,50 @@ def _template_ngrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return [{ngram for ngram in own if " " in ngram} or own for own in ngrams]
 
 
-def _scored(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """`logits` of the paragraphs that have a known n-gram, and in `templates` a number for each template n-gram."""
-    identity = paragraphs.drop("text").columns
+def _candidates(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
+    """The paragraphs that have known n-grams, with these as `features` and with no family `named` yet."""
     known = _ngrams(paragraphs).join(F.broadcast(model.features.select("ngram", "feature")), "ngram")
-    distinct = known.groupBy(*identity).agg(F.collect_set("feature").alias("features"))
-    present = distinct.select(*identity, F.explode("features").alias("feature"))
+    distinct = known.groupBy(*paragraphs.drop("text").columns).agg(F.collect_set("feature").alias("features"))
+    return distinct.withColumn("named", F.array().cast("array<string>"))
+
+
+def _scored(candidates: DataFrame, model: LicenceModel) -> DataFrame:
+    """Add `logits`, and in `templates` a number for each template n-gram. Features of `named` families are dropped."""
+    kept = candidates.drop("features").columns
+    present = candidates.select(*kept, F.explode("features").alias("feature"))
+    weighted = present.join(F.broadcast(model.features.drop("ngram")), "feature").where(_is_open(F.col("speaks_for")))
     logits = [F.sum(F.col("weights")[label]) + intercept for label, intercept in enumerate(model.intercepts)]
-    weighted = present.join(F.broadcast(model.features.drop("ngram")), "feature").groupBy(*identity)
-    return weighted.agg(F.array(*logits).alias("logits"), F.flatten(F.collect_list("templates")).alias("templates"))
+    return weighted.groupBy(*kept).agg(
+        F.collect_list("feature").alias("features"),
+        F.array(*logits).alias("logits"),
+        F.flatten(F.collect_list("templates")).alias("templates"),
+    )
+
+
+def _is_open(speaks_for: Column) -> Column:
+    return ~F.arrays_overlap(speaks_for, F.col("named"))
+
+
+def _statements(candidates: DataFrame, model: LicenceModel, min_probability: float, min_similarity: float) -> DataFrame:
+    """The candidates that are statements, each with its likeliest `family` and that family's comparison."""
+    chances = _probabilities(model, F.lit(model.temperature), F.lit(model.unknown_shift))
+    scored = _scored(candidates, model).withColumn("chances", chances)
+    options = F.arrays_zip(F.col("chances").alias("probability"), F.lit(model.labels).alias("label"))
+    licence_options = F.filter(options, lambda option: option["label"] != NONE)
+    is_statement = F.aggregate(licence_options["probability"], F.lit(0.0), lambda total, each: total + each) > 0.5
+    best = scored.where(is_statement).withColumn("best", F.array_max(licence_options))
+    family = F.when(F.col("best.probability") >= min_probability, F.col("best.label")).otherwise(UNKNOWN)
+
+    template_ngrams = F.from_json(F.lit(json.dumps([own for _, own in model.templates])), "array<array<array<string>>>")
+
+    def share_found(name: Column, number: Column) -> Column:
+        found = F.size(F.filter("templates", lambda template: template == number))
+        return F.when(name == F.col("family"), F.try_divide(found, F.size(F.filter(template_ngrams[number], _is_open))))
+
+    similarity = F.array_max(F.transform(F.lit([name for name, _ in model.templates]), share_found))
+    compared = best.withColumn("family", family).withColumn("similarity", F.coalesce(similarity, F.lit(0.0)))
+    confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
+    return compared.select(*candidates.columns, "family", "best.probability", "similarity", confirmed)
 
 
 def _probabilities(model: LicenceModel, temperature: Column, unknown_shift: Column) -> Column:
@@ -206,7 +243,7 @@ def _probabilities(model: LicenceModel, temperature: Column, unknown_shift: Colu
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """The model with the temperature and the shift of the unknown class that give held-out examples the least loss."""
-    trials = _scored(held_out.where(F.col("label").isin(model.labels)), model)
+    trials = _scored(_candidates(held_out.where(F.col("label").isin(model.labels)), model), model)
     trials = trials.withColumn("temperature", F.explode(F.lit(TEMPERATURES)))
     trials = trials.withColumn("unknown_shift", F.explode(F.lit(UNKNOWN_SHIFTS)))
     chances = _probabilities(model, F.col("temperature"), F.col("unknown_shift"))

@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
+from tendermill.llm import licences
 from tendermill.llm.licence_texts import NONE, labelled_paragraphs
 from tendermill.llm.licences import classify_paragraphs, scan_licences, train_licence_model
+from tendermill.storage.scratch import materialize
 from tests.llm.corpus import assert_clashes_survive, bag, documents, odd_documents, plan_of, prose, table
 
 NOTICES = {
@@ -46,6 +48,25 @@ def test_families_are_found_and_confirmed_and_prose_is_left_alone(spark, model):
     assert not any(row.needs_review for row in rows[: len(NOTICES)])
 
 
+def test_each_licence_of_a_paragraph_is_found_but_no_name_within_another(spark, model):
+    notices = {
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Copyright 2020 Example Ltd. All rights reserved. Released under the BSD License.": ["BSD", "proprietary"],
+        "The code is licensed under the GNU General Public License, the text under CC BY-SA 4.0.": ["CC-BY-SA", "GPL"],
+        "Released under the Mozilla Public License. Released under the ISC License. Licensed under CC BY-NC 4.0.": [
+            "CC-BY-NC",
+            "ISC",
+            "MPL",
+        ],
+        "Licensed under Creative Commons Attribution-ShareAlike (CC BY-SA 4.0).": ["CC-BY-SA"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation.": ["LGPL"],
+    }
+    rows = sorted(scan_licences(documents(spark, enumerate(notices)), model).collect())
+    assert [row.licences for row in rows] == list(notices.values())
+
+
 def test_other_licences_are_unknown_and_altered_wordings_stay_unconfirmed(spark, model):
     texts = [
         "This work is licensed under the Quuxbar Public License, version 3.",
@@ -65,7 +86,19 @@ def test_probabilities_are_calibrated_on_fresh_examples(spark, model):
     accuracy = sum(row.family == row.label for row in rows) / len(rows)
     assert accuracy > 0.97 and len(rows) > 0.97 * sum(label != NONE for _, label, _ in examples)
     assert sum(row.probability for row in rows) / len(rows) == pytest.approx(accuracy, abs=0.03)
-    assert not any(word in plan_of(statements) for word in ("Python", "Pandas", "UDF"))
+
+
+def test_no_step_of_a_scan_runs_python_on_executors(spark, model, monkeypatch):
+    plans = []
+
+    def store(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(licences, "materialize", store)
+    plans.append(plan_of(scan_licences(documents(spark, enumerate(NOTICES)), model)))
+    assert any("regexp_extract_all" in plan for plan in plans)
+    assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "UDF"))
 
 
 def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
