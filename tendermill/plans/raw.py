@@ -5,8 +5,9 @@ However its rows came, a raw table has the report's columns, the `file_name` tha
 buckets are divided and files sorted, so that reading a few days opens only their months and skips most of each file.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tendermill.models import transactions
 from tendermill.models.staging import stage_chargebacks, stage_payments
 from tendermill.operators.joins import REFERENCE
 from tendermill.operators.upserts import latest_updates, newer_updates, unstamped
+from tendermill.plans.batches import Feeds
+from tendermill.session import side_by_side
 from tendermill.sources import csv_files
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, MESSAGE_COLUMNS, Report
 from tendermill.storage.buckets import KeyedTable
@@ -44,16 +47,11 @@ def unreferenced_table(report: Report) -> str:
     return f"{report.feed}_without_reference"
 
 
-def load_rows(draft: Draft, report: Report, rows: DataFrame) -> None:
-    """Replace a raw table with a report read from files."""
-    _start_over(draft, report)
-    TABLES[report].start(draft, _as_stored(report, unstamped(rows.select(*report.columns))))
-
-
-def load_folder(draft: Draft, report: Report, folder: str) -> None:
-    """Replace a raw table and its rejected lines with what a folder of CSV files holds."""
-    _start_over(draft, report)
-    append_lines(draft, report, csv_files.read_lines(draft.spark, folder), folder)
+def load(draft: Draft, sources: Mapping[Report, str | DataFrame]) -> None:
+    """Replace raw tables and their rejected lines, each with a report's rows or what a folder of CSV files holds."""
+    for report in sources:
+        _start_over(draft, report)
+    side_by_side(draft.spark, [partial(_fill, draft, report, source) for report, source in sources.items()])
 
 
 def append_lines(draft: Draft, report: Report, lines: DataFrame, folder: str) -> DataFrame:
@@ -74,24 +72,27 @@ def loaded_and_rejected(snapshot: Snapshot, report: Report) -> DataFrame:
     return loaded.unionByName(snapshot.read(rejected_table(report)), allowMissingColumns=True)
 
 
-def merge(draft: Draft, report: Report, updates: DataFrame) -> None:
-    """Upsert a batch of feed messages, and note the days whose transactions that changes.
+def merge(draft: Draft, feeds: Feeds) -> None:
+    """Upsert a batch of the feeds' messages, and note the days whose transactions that changes.
 
     An update is applied only if it is later than the one that wrote the stored row, so batches may come in any order
-    and any number of times.
+    and any number of times. All that is new is found first; then the tables take it side by side.
     """
-    quarantine_unreferenced(draft, report, updates)
-    table, latest = TABLES[report], draft.hold(_as_stored(report, latest_updates(updates)))
-    came = draft.hold(newer_updates(table.rows_of(draft, latest), latest))
-
-    if all(name in draft.tables for name in (ACCEPTANCE.name, CHARGEBACK.name)):
-        days = TABLES[ACCEPTANCE].rows_of(draft, came).select(DAY)
-        days = days.union(came.select(DAY)) if report is ACCEPTANCE else days
-        draft.batches.update({f"{_ONE_DAY}{day}": draft.version for (day,) in days.distinct().collect()})
-        _revise_notable_records(draft, came if report is CHARGEBACK else None)
+    has_both = all(report.name in draft.tables for report in TABLES)
+    first = [partial(step, draft, *feed) for step in (_news, quarantine_unreferenced) for feed in feeds.items()]
+    if has_both and NOTABLE_RECORDS.name not in draft.tables:
+        first.append(lambda: NOTABLE_RECORDS.start(draft, draft.hold(_notable_records(draft))))
+    news = dict(zip(feeds, side_by_side(draft.spark, first)))
+
+    writes = [partial(TABLES[report].upsert, draft, rows) for report, rows in news.items()]
+    if has_both:
+        writes.append(partial(_change_days, draft, _days_of(draft, news)))
+        if CHARGEBACK in news:
+            notable = transactions.notable_records(stage_chargebacks(news[CHARGEBACK]))
+            writes.append(partial(NOTABLE_RECORDS.upsert, draft, notable, news[CHARGEBACK]))
     else:
         _change_all_days(draft)
-    table.upsert(draft, came)
+    side_by_side(draft.spark, writes)
 
 
 def quarantine_unreferenced(draft: Draft, report: Report, updates: DataFrame) -> None:
@@ -129,6 +130,26 @@ def _as_stored(report: Report, rows: DataFrame, *others: str) -> DataFrame:
     return rows.selectExpr(file_name, *report.columns, *MESSAGE_COLUMNS, *day, *others)
 
 
+def _fill(draft: Draft, report: Report, source: str | DataFrame) -> None:
+    if isinstance(source, str):
+        append_lines(draft, report, csv_files.read_lines(draft.spark, source), source)
+    else:
+        TABLES[report].start(draft, _as_stored(report, unstamped(source.select(*report.columns))))
+
+
+def _news(draft: Draft, report: Report, updates: DataFrame) -> DataFrame:
+    """The updates that replace or add rows, in the form in which these are stored."""
+    latest = draft.hold(_as_stored(report, latest_updates(updates)))
+    return draft.hold(newer_updates(TABLES[report].rows_of(draft, latest), latest))
+
+
+def _days_of(snapshot: Snapshot, news: Feeds) -> DataFrame:
+    """The days on which the updated references have payments in `snapshot`, and those on which they will."""
+    references = reduce(DataFrame.union, (rows.select(REFERENCE) for rows in news.values()))
+    days = TABLES[ACCEPTANCE].rows_of(snapshot, references).select(DAY)
+    return days.union(news[ACCEPTANCE].select(DAY)) if ACCEPTANCE in news else days
+
+
 def _start_over(draft: Draft, report: Report) -> None:
     """Forget a table, and which of its feed's messages it has taken."""
     draft.drop(report.name, rejected_table(report))
@@ -136,6 +157,10 @@ def _start_over(draft: Draft, report: Report) -> None:
     _change_all_days(draft)
 
 
+def _change_days(draft: Draft, days: DataFrame) -> None:
+    draft.batches.update({f"{_ONE_DAY}{day}": draft.version for (day,) in days.distinct().collect()})
+
+
 def _change_all_days(draft: Draft) -> None:
     draft.drop(NOTABLE_RECORDS.name)
     draft.batches[_ALL_DAYS] = draft.version
@@ -145,10 +170,3 @@ def _notable_records(snapshot: Snapshot) -> DataFrame:
     if NOTABLE_RECORDS.name in snapshot.tables:
         return snapshot.read(NOTABLE_RECORDS.name)
     return transactions.notable_records(stage_chargebacks(snapshot.read(CHARGEBACK.name)))
-
-
-def _revise_notable_records(draft: Draft, new_records: DataFrame | None) -> None:
-    if NOTABLE_RECORDS.name not in draft.tables:
-        NOTABLE_RECORDS.start(draft, draft.hold(_notable_records(draft)))
-    if new_records is not None:
-        NOTABLE_RECORDS.upsert(draft, transactions.notable_records(stage_chargebacks(new_records)), new_records)

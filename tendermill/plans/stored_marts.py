@@ -7,12 +7,14 @@ counted again rather than adjusted, a replaced value leaves no trace, even in a
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models.marts import COUNTRY, MARTS, market_day_tallies
 from tendermill.plans.raw import DAY, on_days
+from tendermill.session import side_by_side
 from tendermill.storage.buckets import month_part, month_parts
 from tendermill.storage.store import Draft
 
@@ -24,12 +26,15 @@ def replace_marts(draft: Draft, weighted: DataFrame, names: Sequence[str], days:
     tallied = market_day_tallies(weighted)
     if len(names) > 1:
         tallied = draft.hold(tallied)
-    for name in names:
-        if name == COUNTRY:
-            _replace_days(draft, TALLIES, tallied, days)
-            draft.replace(COUNTRY, MARTS[COUNTRY](draft.read(TALLIES)))
-        else:
-            _replace_days(draft, name, MARTS[name](tallied), days)
+    side_by_side(draft.spark, [partial(_replace_mart, draft, name, tallied, days) for name in names])
+
+
+def _replace_mart(draft: Draft, name: str, tallied: DataFrame, days: Collection[date | None]) -> None:
+    if name == COUNTRY:
+        _replace_days(draft, TALLIES, tallied, days)
+        draft.replace(COUNTRY, MARTS[COUNTRY](draft.read(TALLIES)))
+    else:
+        _replace_days(draft, name, MARTS[name](tallied), days)
 
 
 def _replace_days(draft: Draft, table: str, rows: DataFrame, days: Collection[date | None]) -> None:

@@ -73,8 +73,7 @@ class Warehouse:
     def load(self, sources: Mapping[Report, str | DataFrame]) -> None:
         """Replace raw tables together, each with a report's rows or the well-formed lines of a folder of CSV files."""
         with self.raw.update() as draft:
-            for report, source in sources.items():
-                (raw.load_folder if isinstance(source, str) else raw.load_rows)(draft, report, source)
+            raw.load(draft, sources)
             if self._strict and ACCEPTANCE in sources:
                 staging.require_readable(draft.read(ACCEPTANCE.name))
 
@@ -89,8 +88,7 @@ class Warehouse:
         self.take_in(feeds)
         for batch, updates in pending_batches(self.raw.snapshot(), feeds, batches):
             with self.raw.update(batch) as draft:
-                for report, messages in updates.items():
-                    raw.merge(draft, report, messages)
+                raw.merge(draft, updates)
             if refreshing:
                 self.refresh_marts()
         self.raw.repoint()

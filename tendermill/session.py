@@ -3,9 +3,11 @@
 Results never depend on these settings, so the jobs can run in any session.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -58,6 +60,16 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+    """The results of independent steps that run at once, so that the small stages of one leave no executor idle.
+
+    All steps have ended when this returns or raises the first one's error. Their jobs belong to the caller's job group.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of `settings` that the session leaves open, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -70,7 +70,10 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version of a store, which only the draft itself can read. Each write returns the rows as written."""
+    """The next version of a store, which only the draft itself can read. Each write returns the rows as written.
+
+    Several threads may write at once, each to tables of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: Location):
         super().__init__(spark, root)
@@ -117,8 +120,9 @@ class Draft(Snapshot):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once and keep it until the draft ends."""
-        self._held.append(self._write("held", rows))
-        return self._scan(rows.schema, [self._held[-1].name])
+        folder = self._write("held", rows)
+        self._held.append(folder)
+        return self._scan(rows.schema, [folder.name])
 
     def publish(self) -> None:
         """Make all changes visible at once. Raises FileExistsError if another writer has published meanwhile."""
@@ -133,9 +137,10 @@ class Draft(Snapshot):
             folder.remove()
 
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> OwnFolder:
-        self._written.append(self._data.new_folder(f"{self.version:010d}-{label}"))
-        rows.write.parquet(str(self._written[-1]), partitionBy=partition_by)
-        return self._written[-1]
+        folder = self._data.new_folder(f"{self.version:010d}-{label}")
+        self._written.append(folder)
+        rows.write.parquet(str(folder), partitionBy=partition_by)
+        return folder
 
     def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
         table = self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})

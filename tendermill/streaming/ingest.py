@@ -66,14 +66,9 @@ def stage_messages(feed: DataFrame, store: Store, every: str | None = None) -> D
 
 def follow_marts(warehouse: Warehouse, feeds: tuple[DataFrame, DataFrame], every: str | None = None) -> None:
     """Merge both feeds into a warehouse's raw tables, and refresh its marts after each batch."""
-
-    def apply_updates(draft: Draft, updates: Feeds) -> None:
-        for report, messages in updates.items():
-            raw.merge(draft, report, messages)
-
     # Reports that are loaded anew have none of the updates, so they get a new stream.
     name = f"feeds-since-load-{raw.load_version(warehouse.raw.snapshot())}"
-    run_stream(name, _as_one(feeds), warehouse.raw, _by_feed(apply_updates), every, warehouse.refresh_marts)
+    run_stream(name, _as_one(feeds), warehouse.raw, _by_feed(raw.merge), every, warehouse.refresh_marts)
 
 
 def follow_transactions(

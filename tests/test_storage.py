@@ -2,12 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tendermill.session import side_by_side
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.scratch import shared_folder
 from tendermill.storage.store import Store
@@ -44,6 +46,22 @@ def test_a_failed_update_changes_nothing(store, pairs, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_failed_step_also_undoes_the_steps_beside_it(spark, store, pairs, tmp_path):
+    has_failed = Event()
+
+    def fail():
+        has_failed.set()
+        raise RuntimeError("stopped")
+
+    def write_afterwards():
+        assert has_failed.wait(60)
+        draft.replace("table", pairs(("a", 1)))
+
+    with pytest.raises(RuntimeError, match="stopped"), store.update() as draft:
+        side_by_side(spark, [write_afterwards, fail])
+    assert "table" in draft.tables and not files_under(tmp_path)
+
+
 def test_readers_see_changes_only_once_all_are_published(store, pairs):
     older = store.replace("table", pairs(("a", 1)))
     with store.update({"feed": 3}) as draft:
