@@ -1,9 +1,9 @@
 """A recurrent classifier of texts that reads them in overlapping windows.
 
-Labels belong to whole documents, while the reason for a positive one may be a single word. Training therefore
-alternates between finding each document's highest-scoring window and fitting the network to these windows.
-A text's score is that of its worst window. Only where the labels show that one bad window can be chance is it
-tempered by the mean over all windows.
+Labels belong to whole documents, while the reason for a positive one may be a single word, or several far apart of
+which each alone could be chance. A text's logit is therefore a soft maximum over its highest-scoring windows, in which
+their evidence adds up. Training alternates between finding these windows and fitting the network to them. Where the
+labels show that long texts have bad windows by chance, the score is tempered by the mean over all windows.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tendermill.llm.arrays import offsets_of, ranges
+from tendermill.llm.arrays import Ragged, offsets_of, ranges
 from tendermill.llm.lexicon import Lexicon, Reading
 from tendermill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 WINDOWS_AT_ONCE = 1024
 
-# The weights of a text's highest logit, the log of its mean probability and a constant, and how firmly they are held.
-WORST_WINDOW_ONLY = (1.0, 0.0, 0.0)
+# The weights of a text's pooled logit, the log of its mean probability and a constant, and how firmly they are held.
+WORST_WINDOWS_ONLY = (1.0, 0.0, 0.0)
 BLEND_RIDGE = 3.0
 
 
@@ -35,13 +35,16 @@ class NetworkSettings:
     character_size: int = 8
     hidden_size: int = 12
     attention_size: int = 8
+    # A text's logit pools this many of its worst windows. Two equal ones add `pooling_softness` times log 2 to it.
+    pooled_windows: int = 6
+    pooling_softness: float = 3.0
     rounds: int = 5
     steps_per_round: int = 60
-    batch_windows: int = 128
-    learning_rate: float = 0.01
+    batch_texts: int = 32
+    learning_rate: float = 0.004
     # Both keep the network from leaning on rare strings where a common one explains the same documents.
     embedding_penalty: float = 0.0002
-    label_smoothing: float = 0.01
+    tolerated_error: float = 0.01
     seed: int = 0
 
     def __post_init__(self):
@@ -57,7 +60,7 @@ class _Windows:
         slack = np.maximum(reading.texts.lengths - settings.window_words, 0)
         self.counts = 1 + -(-slack // settings.stride_words)
         self.offsets = offsets_of(self.counts)
-        owners = np.repeat(np.arange(len(slack)), self.counts)
+        self._text_of = owners = np.repeat(np.arange(len(slack)), self.counts)
         advance = np.minimum(ranges(0, self.counts) * settings.stride_words, slack[owners])
         self._starts, self._text_ends = reading.texts.offsets[owners] + advance, reading.texts.offsets[owners + 1]
         self._forms = np.append(reading.texts.values, len(reading.word_entries) - 1)
@@ -76,9 +79,10 @@ class _Windows:
     def batches(self) -> list[slice]:
         return [slice(first, first + WINDOWS_AT_ONCE) for first in range(0, self.offsets[-1], WINDOWS_AT_ONCE)]
 
-    def highest(self, values: np.ndarray) -> np.ndarray:
-        """Of each text, the window with the highest value."""
-        return np.array([start + values[start:stop].argmax() for start, stop in pairwise(self.offsets)])
+    def highest(self, values: np.ndarray, count: int) -> Ragged:
+        """Of each text, the `count` windows with the highest values, or all if it has fewer."""
+        order, counts = np.lexsort((-values, self._text_of)), np.minimum(self.counts, count)
+        return Ragged(order[ranges(self.offsets[:-1], counts)], offsets_of(counts))
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ class WindowClassifier:
     lexicon: Lexicon
     weights: Weights
     settings: NetworkSettings
-    blend: tuple[float, ...] = WORST_WINDOW_ONLY
+    blend: tuple[float, ...] = WORST_WINDOWS_ONLY
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> WindowClassifier:
@@ -106,16 +110,19 @@ class WindowClassifier:
         optimiser = Adam(weights)
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         for number in range(settings.rounds):
-            worst = windows.highest((model._logits if number else model._first_suspicion)(reading, windows))
+            suspicion = (model._logits if number else model._first_suspicion)(reading, windows)
+            worst = windows.highest(suspicion, settings.pooled_windows)
             for _ in range(settings.steps_per_round):
-                batch = np.concatenate([random.choice(rows, settings.batch_windows // 2) for rows in by_label])
-                # Any part of a negative text is negative, so half of these are drawn at random.
-                at_random = (labels[batch] == 0) & (random.random(len(batch)) < 0.5)
-                forms = np.where(at_random, windows.random_parts(batch, random), windows.forms(worst[batch]))
-                gradients = model._gradients(reading, forms, labels[batch])
+                batch = np.concatenate([random.choice(rows, settings.batch_texts // 2) for rows in by_label])
+                counts = worst.lengths[batch]
+                forms = windows.forms(worst.values[ranges(worst.offsets[batch], counts)])
+                # Any parts of a negative text are negative, so for half of these they are drawn at random.
+                at_random = np.repeat((labels[batch] == 0) & (random.random(len(batch)) < 0.5), counts)
+                forms = np.where(at_random, windows.random_parts(np.repeat(batch, counts), random), forms)
+                gradients = model._gradients(reading, forms, offsets_of(counts), labels[batch])
                 optimiser.step(gradients, settings.learning_rate * (1 - number / settings.rounds))
-        targets = np.abs(labels - settings.label_smoothing)
-        return replace(model, blend=_fitted_blend(model._summaries(reading, windows), targets))
+        blend = _fitted_blend(model._summaries(reading, windows), labels, settings.tolerated_error)
+        return replace(model, blend=blend)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, its probability in the light of all its windows, or 0 if it has no words."""
@@ -127,7 +134,13 @@ class WindowClassifier:
         """For each text, the three terms that `blend` weighs."""
         logits, firsts = self._logits(reading, windows).astype(np.float64), windows.offsets[:-1]
         log_mean = np.logaddexp.reduceat(-np.logaddexp(0, -logits), firsts) - np.log(windows.counts)
-        return np.column_stack([np.maximum.reduceat(logits, firsts), log_mean, np.ones(len(firsts))])
+        worst = windows.highest(logits, self.settings.pooled_windows)
+        return np.column_stack([self._pooled(logits[worst.values], worst.offsets), log_mean, np.ones(len(firsts))])
+
+    def _pooled(self, logits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The soft maximum of each text's logits."""
+        softness = self.settings.pooling_softness
+        return softness * np.logaddexp.reduceat(logits / softness, offsets[:-1])
 
     def _embedded(self, reading: Reading, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The input vectors of forms, and the entries of their grams with the positions of the forms they are in."""
@@ -150,11 +163,13 @@ class WindowClassifier:
         evidence = self._vectors(reading).sum(axis=1)
         return np.concatenate([evidence[windows.forms(batch)].max(axis=0) for batch in windows.batches()])
 
-    def _gradients(self, reading: Reading, forms: np.ndarray, labels: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy of some windows."""
+    def _gradients(self, reading: Reading, forms: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Weights:
+        """The gradients of the mean cross-entropy of some texts, whose windows start at `offsets` in `forms`."""
         vectors, grams, owners = self._embedded(reading, forms.ravel())
         run = Pass(self.weights, vectors.reshape(*forms.shape, -1).transpose(0, 2, 1), training=True)
-        errors = sigmoid(run.logits) - np.abs(labels - self.settings.label_smoothing)
+        pooled, text_of = self._pooled(run.logits, offsets), np.repeat(np.arange(len(labels)), np.diff(offsets))
+        shares = np.exp((run.logits - pooled[text_of]) / self.settings.pooling_softness)
+        errors = shares * _errors(sigmoid(pooled), labels, self.settings.tolerated_error)[text_of]
         gradients, at_inputs = run.gradients((errors / len(labels)).astype(vectors.dtype))
 
         split = self.settings.word_size
@@ -168,12 +183,18 @@ class WindowClassifier:
         return gradients
 
 
-def _fitted_blend(summaries: np.ndarray, targets: np.ndarray) -> tuple[float, ...]:
-    """A ridge logistic regression that is pulled toward `WORST_WINDOW_ONLY`, by damped Newton steps."""
-    blend = np.array(WORST_WINDOW_ONLY)
+def _errors(chances: np.ndarray, labels: np.ndarray, tolerated: float) -> np.ndarray:
+    """How far probabilities are off beyond what is tolerated. Ample evidence in one text never weakens it in others."""
+    errors = chances - labels
+    return errors - np.clip(errors, -tolerated, tolerated)
+
+
+def _fitted_blend(summaries: np.ndarray, labels: np.ndarray, tolerated: float) -> tuple[float, ...]:
+    """A ridge logistic regression that is pulled toward `WORST_WINDOWS_ONLY`, by damped Newton steps."""
+    blend = np.array(WORST_WINDOWS_ONLY)
     for _ in range(30):
         chances = sigmoid(summaries @ blend)
-        gradient = summaries.T @ (chances - targets) + BLEND_RIDGE * (blend - WORST_WINDOW_ONLY)
+        gradient = summaries.T @ _errors(chances, labels, tolerated) + BLEND_RIDGE * (blend - WORST_WINDOWS_ONLY)
         curvature = (summaries.T * chances * (1 - chances)) @ summaries + BLEND_RIDGE * np.eye(len(blend))
         step = np.linalg.solve(curvature, gradient)
         blend -= step / max(2.0, 4 * np.abs(step).max())

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tendermill.llm.recurrent import Pass, initial_weights
 from tendermill.llm.toxicity import _training_sample, drop_toxic, score_toxicity, train_toxicity
+from tendermill.llm.window_classifier import NetworkSettings, WindowClassifier
 from tests.llm.corpus import assert_clashes_survive, bag, documents, odd_documents, plan_of, prose, table, words
 
 LABELS = "doc_id long, toxic int"
@@ -61,6 +63,21 @@ def test_one_insult_is_found_at_any_place_of_a_long_text(spark, model):
     assert bag(drop_toxic(documents(spark, [*rows, (-1, " ".join(text))]), model, 0.7), "doc_id") == {(-1,): 1}
 
 
+def test_words_that_are_harmless_alone_add_up_across_distant_windows():
+    def texts_and_labels(seed: int) -> tuple[pa.Array, np.ndarray]:
+        chance, texts, counts = random.Random(seed), [], np.tile([0, 0, 0, 1, 4], 80)
+        for count in counts:
+            text = words(chance, 240)
+            for quarter in chance.sample(range(4), count):
+                text[60 * quarter + chance.randrange(24)] = chance.choice(STEMS) + prose(chance, 1)
+            texts.append(" ".join(text).encode())
+        return pa.array(texts), (counts > 1).astype(int)
+
+    classifier = WindowClassifier.fit(*texts_and_labels(5), NetworkSettings())
+    texts, toxic = texts_and_labels(6)
+    assert np.mean((classifier.scores(texts) >= 0.7) == toxic) >= 0.95
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, odd_documents(), "score")
     rows = score_toxicity(docs, model).collect()
