@@ -12,7 +12,7 @@ The windows of a repeated stretch of text mostly have the same home, so the stre
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.llm.arrays import Ragged, eight_bytes_at, flatten, ranges, run_offsets, runs_up_to
-from tendermill.llm.rows import KEY, KEY_SCHEMA, bucket_of, keyed, utf8
+from tendermill.llm.rows import KEY, bucket_of, keyed, utf8
 from tendermill.llm.workers import prepare_workers
 
 MIN_WINDOW_BYTES = 8
@@ -34,8 +34,11 @@ SECTION_WINDOWS = 1 << 14
 # A home is a block's number followed by the low bits of a section's number. Sections may share one.
 SECTION_BITS = 16
 NO_HOME = -1
-SIGHTING = np.dtype([("anchor", "<u8"), ("section", "<u2"), ("in_several", "?")])
-PLACEMENT = np.dtype([("anchor", "<u8"), ("home", "<i8")])
+
+# An anchor travels as its low bits, in a row that names the others: its bucket. Chance matches only add passages.
+ANCHOR_BITS = 32
+SIGHTING = np.dtype([("anchor", "<u4"), ("section", "<u2"), ("in_several", "?")])
+PLACEMENT = np.dtype([("anchor", "<u4"), ("home", "<i8")])
 
 # An odd multiplier with evenly mixed bits: 2 ** 64 divided by the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +54,14 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
 
 
+class _Anchoring(NamedTuple):
+    """Anchors of `window`-byte strings are hashes of `words` times eight bytes, and fall into `buckets`."""
+
+    window: int
+    words: int
+    buckets: int
+
+
 def shared_passages(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """`home`, `KEY`, `start` and `passage`: the bytes of a document from `start` on.
 
@@ -59,28 +70,44 @@ def shared_passages(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
     """
     if window < MIN_WINDOW_BYTES:
         raise ValueError(f"Repeats must be at least {MIN_WINDOW_BYTES} bytes long.")
-    prepare_workers(docs.sparkSession)
     texts = keyed(docs, utf8().alias("text")).where(F.length("text") >= window)
+    return _shared(texts, KEY, window, max(1, window // 16), block_bytes)
+
+
+def narrowed_passages(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """`shared_passages` among pieces of documents, given as `KEY`, `start` and `passage`, each a window long at least.
+
+    The anchors are nearly as long as a window here, so they also rule out the unique text around a common phrase.
+    """
+    texts = passages.select(*KEY, F.col("start").alias("base"), F.col("passage").alias("text"))
+    # Longer anchors lie several times closer together, and a task holds all those of its block.
+    shared = _shared(texts, [*KEY, "base"], window, window // 8, max(1, block_bytes // 4))
+    return shared.select("home", *KEY, (F.col("base") + F.col("start")).alias("start"), "passage")
+
+
+def _shared(texts: DataFrame, key: Sequence[str], window: int, words: int, block_bytes: int) -> DataFrame:
+    """The passages of texts that are told apart by the long columns in `key`."""
+    prepare_workers(texts.sparkSession)
     blocks = max(1, math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes))
+    anchoring = _Anchoring(window, words, buckets=blocks)
 
     def by_block():
-        return texts.withColumn("block", bucket_of(blocks, *KEY)).groupBy("block")
+        return texts.withColumn("block", bucket_of(blocks, *key)).groupBy("block")
 
     def report(block: pa.Table) -> pa.Table:
-        return _sightings(block, window, buckets=blocks)
+        return _sightings(block, key, anchoring)
 
     def cut(block: pa.Table, placements: pa.Table) -> pa.Table:
-        return _passages(block, placements, window)
+        return _passages(block, placements, key, anchoring)
 
     sightings = by_block().applyInArrow(report, "bucket long, sightings binary, block long")
-    placements = sightings.groupBy("bucket").applyInArrow(_placements, "block long, placements binary")
-    schema = f"home long, {KEY_SCHEMA}, start long, passage binary"
+    placements = sightings.groupBy("bucket").applyInArrow(_placements, "block long, placements binary, bucket long")
+    schema = f"home long, {', '.join(f'{name} long' for name in key)}, start long, passage binary"
     return by_block().cogroup(placements.groupBy("block")).applyInArrow(cut, schema)
 
 
-def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of each window of `data`."""
-    words = max(1, window // 16)
+def window_anchors(data: np.ndarray, window: int, words: int) -> np.ndarray:
+    """The smallest hash of `words` times eight bytes in each window of `data`."""
     eight = eight_bytes_at(data).copy()
     hashes = np.zeros(len(data) - 8 * words + 1, np.uint64)
     for word in range(words):
@@ -94,8 +121,9 @@ def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(texts: Ragged, window: int) -> Iterator[_Runs]:
+def _anchor_runs(texts: Ragged, anchoring: _Anchoring) -> Iterator[_Runs]:
     """The runs of all windows of texts that are a window long at least, for a few sections at a time."""
+    window, words, buckets = anchoring
     window_counts = texts.lengths - window + 1
     section_counts = -(-window_counts // SECTION_WINDOWS)
     documents = np.repeat(np.arange(len(section_counts)), section_counts)
@@ -104,7 +132,7 @@ def _anchor_runs(texts: Ragged, window: int) -> Iterator[_Runs]:
 
     for part in runs_up_to(stops - firsts + window, BYTES_AT_ONCE):
         base = firsts[part.start]
-        anchors = window_anchors(texts.values[base : stops[part.stop - 1] + window - 1], window)
+        anchors = window_anchors(texts.values[base : stops[part.stop - 1] + window - 1], window, words)
         is_start = np.append(True, anchors[1:] != anchors[:-1])
         is_start[firsts[part] - base] = True
         starts = base + np.flatnonzero(is_start)
@@ -113,22 +141,23 @@ def _anchor_runs(texts: Ragged, window: int) -> Iterator[_Runs]:
         within_text = windows > 0
         starts, sections, windows = starts[within_text], sections[within_text], windows[within_text]
         owners = documents[sections]
-        yield _Runs(sections, owners, starts - texts.offsets[owners], windows, anchors[starts - base])
+        shortened = (anchors[starts - base] % (buckets << ANCHOR_BITS)).astype(np.int64)
+        yield _Runs(sections, owners, starts - texts.offsets[owners], windows, shortened)
 
 
-def _sightings(block: pa.Table, window: int, buckets: int) -> pa.Table:
+def _sightings(block: pa.Table, key: Sequence[str], anchoring: _Anchoring) -> pa.Table:
     """The distinct anchors of a block, packed into one row for each bucket of anchors."""
-    texts = flatten(block.sort_by([(name, "ascending") for name in KEY])["text"])
-    runs = _Runs(*map(np.concatenate, zip(*_anchor_runs(texts, window))))
+    texts = flatten(block.sort_by([(name, "ascending") for name in key])["text"])
+    runs = _Runs(*map(np.concatenate, zip(*_anchor_runs(texts, anchoring))))
     order = np.argsort(runs.anchor)
     firsts = run_offsets(runs.anchor[order])[:-1]
     least, most = (partial(extreme.reduceat, indices=firsts) for extreme in (np.minimum, np.maximum))
 
     sightings = np.empty(len(firsts), SIGHTING)
-    sightings["anchor"] = runs.anchor[order[firsts]]
+    buckets, sightings["anchor"] = np.divmod(runs.anchor[order[firsts]], 1 << ANCHOR_BITS)
     sightings["section"] = least(runs.section[order]) % (1 << SECTION_BITS)
     sightings["in_several"] = least(runs.document[order]) != most(runs.document[order])
-    bucket, packed = _packed_by((sightings["anchor"] % buckets).astype(np.int64), sightings)
+    bucket, packed = _packed_by(buckets, sightings)
     return pa.table({"bucket": bucket, "sightings": packed, "block": pa.repeat(block["block"][0], len(bucket))})
 
 
@@ -146,31 +175,35 @@ def _placements(bucket: pa.Table) -> pa.Table:
     shared = np.repeat(counts > 1, counts) | sightings["in_several"][order]
     placements = np.empty(np.count_nonzero(shared), PLACEMENT)
     placements["anchor"], placements["home"] = anchors[shared], np.repeat(homes, counts)[shared]
-    return pa.table(list(_packed_by(blocks[shared], placements)), names=["block", "placements"])
+    block, packed = _packed_by(blocks[shared], placements)
+    return pa.table({"block": block, "placements": packed, "bucket": pa.repeat(bucket["bucket"][0], len(block))})
 
 
-def _passages(block: pa.Table, placements: pa.Table, window: int) -> pa.Table:
-    placed = flatten(placements["placements"]).values.view(PLACEMENT)
-    order = np.argsort(placed["anchor"])
+def _passages(block: pa.Table, placements: pa.Table, key: Sequence[str], anchoring: _Anchoring) -> pa.Table:
+    packed = flatten(placements["placements"])
+    placed = packed.values.view(PLACEMENT)
+    buckets = np.repeat(placements["bucket"].to_numpy(), packed.lengths // PLACEMENT.itemsize)
+    anchors = buckets << ANCHOR_BITS | placed["anchor"]
+    order = np.argsort(anchors)
     # A last entry that no anchor sorts after lets every search end on an entry.
-    anchors = np.append(placed["anchor"][order], np.uint64(2**64 - 1))
+    anchors = np.append(anchors[order], 2**63 - 1)
     homes = np.append(placed["home"][order], NO_HOME)
 
     texts = flatten(block["text"])
     found = [np.zeros((4, 0), np.int64)]
-    for runs in _anchor_runs(texts, window):
+    for runs in _anchor_runs(texts, anchoring):
         entry = np.searchsorted(anchors, runs.anchor)
         home = np.where(anchors[entry] == runs.anchor, homes[entry], NO_HOME)
         firsts = np.flatnonzero(np.append(True, (home[1:] != home[:-1]) | (runs.section[1:] != runs.section[:-1])))
-        lengths = np.add.reduceat(runs.windows, firsts) + window - 1
+        lengths = np.add.reduceat(runs.windows, firsts) + anchoring.window - 1
         stretches = np.stack([home[firsts], runs.document[firsts], runs.start[firsts], lengths])
         found.append(stretches[:, home[firsts] != NO_HOME])
 
     home, document, start, length = np.concatenate(found, axis=1)
     spans = zip((texts.offsets[document] + start).tolist(), length.tolist())
     passages = pa.array([texts.values[at : at + size].tobytes() for at, size in spans], pa.binary())
-    key = {name: block[name].take(document) for name in KEY}
-    return pa.table({"home": home, **key, "start": start, "passage": passages})
+    owners = {name: block[name].take(document) for name in key}
+    return pa.table({"home": home, **owners, "start": start, "passage": passages})
 
 
 def _packed_by(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:

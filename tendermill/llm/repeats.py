@@ -8,20 +8,22 @@ new within each part is then compared across the parts, so the result stays exac
 """
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tendermill.llm.passages import shared_passages
+from tendermill.llm.passages import narrowed_passages, shared_passages
 from tendermill.llm.rows import KEY, KEY_SCHEMA, bucket_of, doc_id, spare_name, utf8, with_findings
 from tendermill.llm.suffix_array import RepeatFinder
 from tendermill.llm.workers import with_computed
@@ -31,16 +33,22 @@ ROWS_PER_BATCH = 10_000
 REPEAT_ID_DIGITS = 32
 # What a task holds for a passage beside its text.
 BYTES_PER_PASSAGE = 400
+# Written out, windows take some fifty times the space of their text. This many slices bring that down to about twice.
+MAX_SLICES = 32
 SPANS = "array<struct<start: long, stop: long>>"
 
 
 @dataclass(frozen=True)
 class WorkSizes:
-    """Bytes of text that a task handles at once. They bound memory, and never change what is removed."""
+    """Bytes of text that a task handles at once or, for `compared`, all tasks together compare window by window.
+
+    They bound memory and disk, and never change what is removed.
+    """
 
     block: int = 4 << 20
     suffix_array: int = 1 << 16
     home: int = 1 << 19
+    compared: int = 1 << 23
 
 
 class _Copy(NamedTuple):
@@ -112,7 +120,7 @@ def _with_cuts(docs: DataFrame, min_length: int, sizes: WorkSizes, names: tuple[
     schema = f"{KEY_SCHEMA}, start long, stop long, unsettled binary"
     found = materialize(_search(passages, lambda shard: _cuts(shard, min_length), schema, sizes), "cuts")
     cuts = found.where(F.col("unsettled").isNull()).drop("unsettled")
-    cuts = cuts.unionByName(_cuts_across_parts(found.where(F.col("unsettled").isNotNull()), min_length))
+    cuts = cuts.unionByName(_cuts_across_parts(found.where(F.col("unsettled").isNotNull()), min_length, sizes))
     spans = cuts.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias(removed))
 
     def cut_texts(texts: pa.Array, span_lists: pa.Array) -> dict[str, tuple]:
@@ -211,14 +219,34 @@ def _stretches(repeats: list[tuple[int, int]], size: int, window: int) -> Iterat
         yield reached, size, False
 
 
-def _cuts_across_parts(stretches: DataFrame, window: int) -> DataFrame:
-    """Of the windows that were new in their own part, those that another part has from an earlier document."""
-    windows = _with_substrings(stretches, "unsettled", window).select(
-        *KEY, (F.col("start") + F.col("offset")).alias("start"), F.col("substring").alias("window")
-    )
-    origins = windows.groupBy("window").agg(F.min("doc").alias("origin"), F.max("doc").alias("latest"))
-    repeated = windows.join(origins.where("origin < latest"), "window").where("doc > origin")
-    return repeated.select(*KEY, "start", (F.col("start") + window).alias("stop"))
+def _cuts_across_parts(stretches: DataFrame, window: int, sizes: WorkSizes) -> DataFrame:
+    """Of the windows that were new in their own part, the runs of those that another has from an earlier document.
+
+    Most such windows are unique, and long anchors rule them out. The others are compared byte for byte, a slice of
+    their homes at a time, and each slice's shuffle is released before the next one starts.
+    """
+    if stretches.isEmpty():
+        return stretches.drop("unsettled")
+    stretches = stretches.withColumnRenamed("unsettled", "passage")
+    passages = materialize(narrowed_passages(stretches, window, sizes.block), "unsettled")
+    windows = passages.agg(F.sum(F.length("passage") - window + 1)).first()[0] or 1
+    count = min(MAX_SLICES, math.ceil(windows / sizes.compared))
+    slices = (passages.where(bucket_of(count, "home") == number) for number in range(count))
+    return reduce(DataFrame.union, (materialize(_repeated_runs(each, window), "runs") for each in slices))
+
+
+def _repeated_runs(passages: DataFrame, window: int) -> DataFrame:
+    """`KEY`, `start` and `stop` of the runs of bytes in windows that `passages` also has from an earlier document."""
+    windows = _with_substrings(passages, "passage", window)
+    windows = windows.select(*KEY, (F.col("start") + F.col("offset")).alias("start"), "substring")
+    # Windows of a common phrase begin alike, and sort much faster behind their hash.
+    equal = Window.partitionBy(F.hash("substring"), "substring")
+    places = windows.withColumn("place", F.rank().over(equal.orderBy("doc")))
+    repeated = places.where("place > 1").groupBy(*KEY).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    firsts = F.filter("starts", lambda at, nth: F.coalesce(at - F.get("starts", nth - 1) > window, F.lit(True)))
+    lasts = F.filter("starts", lambda at, nth: F.coalesce(F.get("starts", nth + 1) - at > window, F.lit(True)))
+    runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + window).alias("stop")))
+    return repeated.select(*KEY, F.inline(runs))
 
 
 def _with_substrings(rows: DataFrame, text: str, length: int | Column) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tendermill.llm.repeats import WorkSizes, remove_repeats, repeat_groups, without_repeats
 from tendermill.llm.suffix_array import RepeatFinder
 from tests.llm.corpus import assert_clashes_survive, bag, documents, odd_documents, prose, words
+from tests.metrics import per_stage
 
 
 def brute_force(corpus, length: int) -> Counter:
@@ -80,6 +81,25 @@ def test_removal_matches_brute_force(spark, corpus, length, sizes):
     assert bag(result, "doc_id", "removed", "kept") == brute_force(corpus, length)
 
 
+def test_unique_text_around_a_common_phrase_is_not_shuffled_window_by_window(spark):
+    chance = random.Random(11)
+    phrase = prose(chance, 30)[:45]
+    corpus = [(n, f"{chance.randbytes(20).hex()}{phrase}{chance.randbytes(20).hex()}") for n in range(1000)]
+    docs, found = documents(spark, corpus), Counter()
+
+    def remove():
+        found.update(bag(remove_repeats(docs, 50, WorkSizes(home=50_000)), "doc_id", "removed", "kept"))
+
+    assert max(per_stage(spark, "shuffleWriteRecords", remove)) < 8 * len(corpus)
+    assert found == brute_force(corpus, 50)
+
+
+def test_comparing_parts_in_slices_changes_no_cut(spark, corpus):
+    result = remove_repeats(documents(spark, corpus[:60]), 50, WorkSizes(home=700, compared=5000))
+    assert bag(result, "doc_id", "removed", "kept") == brute_force(corpus[:60], 50)
+    assert len({file.rpartition("/")[0] for file in result.inputFiles() if "tendermill-runs" in file}) > 1
+
+
 def test_forty_nine_shared_bytes_stay_and_fifty_go(spark):
     shared = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
     docs = documents(spark, [(1, f"<{shared}>"), (2, f"[{shared[:49]}]"), (3, f"({shared})")])
