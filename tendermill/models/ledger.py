@@ -9,8 +9,8 @@ thus under its own reference in one table, and neither report is ever joined aga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.models.transactions import weigh
-from tendermill.operators.joins import REFERENCE, lookup, referenced, sized_lookup
+from tendermill.models.transactions import weigh, with_record_counts
+from tendermill.operators.joins import REFERENCE, lookup, referenced
 from tendermill.operators.upserts import stamp
 from tendermill.sources.reports import MESSAGE_COLUMNS
 
@@ -20,11 +20,11 @@ _BOOKKEEPING = ("has_payment", "payment_stamp", "record_stamp")
 def from_reports(payments: DataFrame, record_counts: DataFrame) -> DataFrame:
     """The ledger before any update. It keeps whichever staged columns `payments` has.
 
-    `record_counts` is read twice, so it should be a stored table.
+    Both tables are read more than once, so they should come straight from files.
     """
     no_stamp = F.lit(None).cast("struct<delivered_at: timestamp_ntz, update_id: bigint>")
     return (
-        sized_lookup(payments.withColumn("has_payment", F.lit(True)), record_counts, [REFERENCE])
+        with_record_counts(payments.withColumn("has_payment", F.lit(True)), record_counts)
         .unionByName(record_counts.withColumn("has_payment", F.lit(False)), allowMissingColumns=True)
         .withColumns({"payment_stamp": no_stamp, "record_stamp": no_stamp})
     )

@@ -9,6 +9,7 @@ listings write the copies out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.groups import sums
 from tendermill.operators.joins import REFERENCE, large_lookup, referenced, sized_lookup
 from tendermill.operators.repeats import COPIES_PER_BLOCK, OVERFLOW_TASKS
 
@@ -101,6 +102,16 @@ def record_counts(chargebacks: DataFrame) -> DataFrame:
     return referenced(chargebacks).groupBy(REFERENCE).agg(*counts)
 
 
+def with_record_counts(payments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Staged payments with their `record_counts`, null without a record. Only irregular references are looked up."""
+    references = referenced(payments).select(REFERENCE).unionByName(counts, allowMissingColumns=True)
+    totals = references.groupBy(REFERENCE).agg(*sums("records", "disputes"))
+    found = sized_lookup(payments, totals.where("records != 1 OR disputes > 0"), [REFERENCE], few_match=True)
+    has_record = F.isnotnull(REFERENCE) & ~F.col("records").eqNullSafe(0)
+    regular = {"records": 1, "disputes": 0}
+    return found.withColumns({name: F.when(has_record, F.coalesce(name, F.lit(n))) for name, n in regular.items()})
+
+
 def notable_records(chargebacks: DataFrame) -> DataFrame:
     """The `record_counts` that can change a count or a revenue, typically a few in a hundred.
 

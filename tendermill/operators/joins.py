@@ -1,6 +1,6 @@
 """Joins from many rows to a table with one row per key.
 
-All three lookups return the same rows. They differ in what is known about the table's size.
+All lookups return the same rows. They differ in what is known about the table's size.
 """
 
 from collections.abc import Sequence
@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.sieves import sifted
 from tendermill.storage.scratch import materialize
-from tendermill.storage.sizes import fits_broadcast
+from tendermill.storage.sizes import fits_broadcast, fits_broadcast_unpacked
 
 # The column that links payments, chargeback records and their updates.
 REFERENCE = "external_ref"
@@ -53,17 +54,36 @@ def large_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_share")
 
 
-def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", few_match: bool = False
+) -> DataFrame:
     """`lookup` for a table that is probably far smaller than its source, but has no bound.
 
     Spark judges a table by the size of its source, and would start to shuffle `rows` before it finds out
     better. Unless even that size is small, the table is therefore stored first. It is broadcast if it
-    then fits the session's threshold, and joined by `large_lookup` if not.
+    then fits the session's threshold, and joined by `large_lookup` if not. With `few_match`, that join gets only
+    the rows that a sieve lets through; `rows` is then read twice, and should come straight from files.
     """
     if not fits_broadcast(table):
         table = materialize(table, "lookup")
-    join = lookup if fits_broadcast(table) else large_lookup
-    return join(rows, table, keys, how)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    if not few_match:
+        return large_lookup(rows, table, keys, how)
+    near, apart = sifted(rows, table, keys)
+    return _with_unmatched(large_lookup(near, table, keys, how), apart, how)
+
+
+def batch_lookup(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` of stored `rows` in a stored batch, which concerns a small share of them but grows with them.
+
+    Only a batch that is small in memory is broadcast. Of any other, just a sieve passes through the driver, and just
+    the rows that it lets through are shuffled.
+    """
+    if fits_broadcast_unpacked(batch):
+        return lookup(rows, batch, keys, how)
+    near, apart = sifted(rows, batch, keys)
+    return _with_unmatched(lookup(near, batch.hint("merge"), keys, how), apart, how)
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
@@ -99,3 +119,7 @@ def with_reference_in(rows: DataFrame, others: DataFrame) -> DataFrame:
 def without_reference_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose reference does not occur in `others`, those with a null reference included."""
     return lookup(rows, distinct_references(others), [REFERENCE], "anti")
+
+
+def _with_unmatched(joined: DataFrame, unmatched: DataFrame, how: str) -> DataFrame:
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "anti") else joined

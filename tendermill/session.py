@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,8 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Reports compress about tenfold and are costly to parse, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
-    # Lets one task write good and rejected rows side by side without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Lets one task write good and rejected rows, or several parts of a table, side by side without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
@@ -54,12 +54,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def sibling_session(spark: SparkSession) -> SparkSession:
     """Another session of the same application, with the same SQL settings but none of the temporary views."""
     sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            sibling.conf.set(key, value)
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
+def under_defaults(spark: SparkSession, rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows`, to be computed with those of `settings` that the session leaves open. No job beside it is affected."""
+    sibling = sibling_session(spark)
+    fill_in(sibling, settings)
+    # A union belongs to the session of its first table.
+    return sibling.range(0).drop("id").unionByName(rows, allowMissingColumns=True)
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """The results of independent steps that run at once, so that the small stages of one leave no executor idle.
 

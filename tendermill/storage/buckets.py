@@ -8,14 +8,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
-from tendermill.storage.sizes import estimated_bytes
+from tendermill.operators.joins import batch_lookup, lookup
+from tendermill.operators.sieves import sifted
+from tendermill.storage.sizes import estimated_bytes, fits_broadcast_unpacked
 from tendermill.storage.store import Draft, Snapshot
 
 # The size of Parquet files that a bucket should have. The setting overrides it.
 BUCKET_BYTES = 256 * 2**20
 BUCKET_BYTES_SETTING = "spark.tendermill.bucketBytes"
 
+# A batch adds a file to each part that it changes. Parts are laid out afresh once they average more small files.
+MAX_SMALL_FILES = 8
+_SMALL_FILE_BYTES = 2**20
+
 _UNDATED = "undated"
 
 
@@ -35,7 +40,7 @@ class KeyedTable:
 
     Its parts are named like `3-of-8`, and their files are sorted by `order` and then by key. With `month_of`, a column
     of times, each bucket is divided further, like `3-of-8-in-2019-09-01`. A large batch touches every bucket, but
-    mostly recent rows, and then rewrites only their months.
+    mostly recent rows, and then rewrites only their months. Their other rows are copied from file to file, unshuffled.
 
     A table in one piece counts as a single bucket. The number of buckets is raised whenever the parts have grown to
     over twice a bucket's size, so all such rewrites together cost about twice the final table.
@@ -79,18 +84,28 @@ class KeyedTable:
             count, parts = count * growth, None
         elif buckets and self.month_of:
             parts = _distinct(self._join(near, keys, "semi").unionByName(rows), self._part(count))
-        if parts != set():
-            others = self._join(draft.read(self.name, parts), keys, "anti")
-            self._write(draft, others.unionByName(rows), count, parts or ())
-
-    def _write(self, draft: Draft, rows: DataFrame, count: int, only: Collection[str] = ()) -> DataFrame:
+        if parts == set():
+            return
+        replaced, keys = draft.read(self.name, parts), keys.select(*self.key)
+        if parts is None or _is_fragmented(replaced, len(parts)):
+            self._write(draft, self._join(replaced, keys, "anti").unionByName(rows), count, parts or ())
+        elif fits_broadcast_unpacked(keys):
+            self._write(draft, replaced.limit(0).unionByName(rows), count, parts, self._join(replaced, keys, "anti"))
+        else:
+            doubtful, settled = sifted(replaced, keys, self.key)
+            others = lookup(doubtful, keys.hint("merge"), self.key, "anti")
+            self._write(draft, others.unionByName(rows), count, parts, settled)
+
+    def _write(
+        self, draft: Draft, rows: DataFrame, count: int, only: Collection[str] = (), settled: DataFrame | None = None
+    ) -> DataFrame:
         order = [*self.order, *self.key]
         if count == 1:
             return draft.replace(self.name, rows.sortWithinPartitions(*order))
-        return draft.replace(self.name, rows, self._part(count), order, only)
+        return draft.replace(self.name, rows, self._part(count), order, only, settled)
 
     def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, keys.select(*self.key), self.key, how)
+        return batch_lookup(stored, keys.select(*self.key), self.key, how)
 
     def _bucket(self, count: int) -> Column:
         return F.concat(F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
@@ -119,6 +134,10 @@ def _distinct(rows: DataFrame, name: Column) -> set[str]:
     return {value for (value,) in rows.select(name).distinct().collect()}
 
 
+def _is_fragmented(stored: DataFrame, parts: int) -> bool:
+    return len(stored.inputFiles()) > MAX_SMALL_FILES * parts + estimated_bytes(stored) / _SMALL_FILE_BYTES
+
+
 def _buckets_for(*tables: DataFrame) -> int:
     bucket_bytes = int(tables[0].sparkSession.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
     return max(1, math.ceil(sum(map(estimated_bytes, tables)) / bucket_bytes))

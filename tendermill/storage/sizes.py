@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# In a hash table, a few columns take about this many times their share of a wide table's compressed files.
+_UNPACKED_RATIO = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner assumes. For stored data it is that of the files."""
@@ -11,3 +14,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether that size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast_unpacked(rows: DataFrame) -> bool:
+    """`fits_broadcast` for the size in memory, which is far above the planner's for the keys of a stored table."""
+    return _UNPACKED_RATIO * estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tendermill.session import under_defaults
 from tendermill.storage.files import Location, OwnFolder
 from tendermill.storage.scratch import scratch_folder
 
@@ -20,6 +21,9 @@ from tendermill.storage.scratch import scratch_folder
 Batch = Mapping[str, int]
 
 _PART = "part"
+_COMPRESSION = "spark.sql.parquet.compression.codec"
+# A task that copies the files of several parts would otherwise sort all their rows by part, and spill them.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Snapshot:
@@ -82,16 +86,25 @@ class Draft(Snapshot):
         self._held: list[OwnFolder] = []
 
     def replace(
-        self, name: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = (), only: Collection = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column | None = None,
+        order: Sequence[str] = (),
+        only: Collection = (),
+        settled: DataFrame | None = None,
     ) -> DataFrame:
         """Replace a table, or `only` the parts of it that are named there.
 
         With `part`, a text of letters, digits and dashes, each of its values gets a folder of files sorted by `order`.
+        `settled` are further rows, read from such folders, which are copied without being shuffled or sorted again.
         """
         kept = [folder for folder in self._folders(name) if _part_of(folder) not in only] if only else []
         written = []
         if part is not None:
             parted = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+            if settled is not None:
+                parted = under_defaults(self.spark, parted.unionByName(settled.withColumn(_PART, part)), _COPY_SETTINGS)
             folder = self._write(name, parted, [_PART])
             written = [f"{folder.name}/{each}" for each in folder.names(f"{_PART}=*")]
         if not kept and not written:
@@ -139,7 +152,7 @@ class Draft(Snapshot):
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> OwnFolder:
         folder = self._data.new_folder(f"{self.version:010d}-{label}")
         self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by)
+        rows.write.parquet(str(folder), partitionBy=partition_by, compression=self.spark.conf.get(_COMPRESSION, "zstd"))
         return folder
 
     def _add_folder(self, name: str, schema: StructType, folder: str) -> None:

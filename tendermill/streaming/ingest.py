@@ -21,7 +21,8 @@ from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import each_message_once, run_stream
 
 FILE_LEDGER = "file_ledger"
-TRANSACTION_LEDGER = KeyedTable("transaction_ledger", [REFERENCE])
+# Payments close in time share their rate sheet, so files in that order are far smaller.
+TRANSACTION_LEDGER = KeyedTable("transaction_ledger", [REFERENCE], order=["transaction_timestamp"])
 STAGED_MESSAGES = "staged_payment_messages"
 UNUSABLE_MESSAGES = "unusable_payment_messages"
 
