@@ -4,6 +4,9 @@ A reference that repeats in both reports multiplies. To keep that from ever cost
 records are counted per reference first. The result is the *weighted* form, where column `copies` says
 how many equal transactions a row stands for. Every aggregate in the library works on it; only row
 listings write the copies out.
+
+Nearly all references are *regular*: they have exactly one record, which is no dispute. The others can be found from
+the references alone, so in a large report only their payments need to be shuffled with all their columns.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from tendermill.operators.groups import sums
 from tendermill.operators.joins import REFERENCE, large_lookup, referenced, sized_lookup
 from tendermill.operators.repeats import COPIES_PER_BLOCK, OVERFLOW_TASKS
+from tendermill.operators.sieves import Sieve
+from tendermill.storage.sizes import estimated_bytes, fits_broadcast
 
 TRANSACTIONS = "payment_transactions"
 WEIGHTED_TRANSACTIONS = "weighted_transactions"
@@ -35,7 +40,8 @@ _RECORDS_SQL = """
     FROM {chargebacks}
     WHERE external_ref IS NOT NULL
     GROUP BY external_ref, is_chargeback"""
-_WEIGHTED_COLUMNS = f"payment.*, {', '.join(_OUTCOME_COLUMNS)}, coalesce(records, 1L) AS copies"
+_COLUMNS = f"payment.*, {', '.join(_OUTCOME_COLUMNS)}"
+_WEIGHTED_COLUMNS = f"{_COLUMNS}, coalesce(records, 1L) AS copies"
 
 # A payment without a reference joins on a key that no record has, and which spreads such payments over all tasks.
 # Since the key is no grouping column, adaptive execution can also split a reference that has very many payments.
@@ -63,6 +69,16 @@ _ROWS_SQL = f"""
     )
     LATERAL VIEW explode(sequence(skipped + 1, least(copies, skipped + {COPIES_PER_BLOCK}))) AS copy"""
 
+_IRREGULAR_SQL = """
+    SELECT external_ref
+    FROM (SELECT external_ref, is_chargeback FROM {chargebacks} UNION ALL SELECT external_ref, NULL FROM {payments})
+    WHERE external_ref IS NOT NULL
+    GROUP BY external_ref
+    HAVING count(is_chargeback) != 1 OR bool_or(is_chargeback)"""
+_REGULAR_RECORD = "LATERAL VIEW inline(array(struct(false, 1L))) AS raw_is_chargeback, records"
+# A report has one irregular reference in about this many bytes of its files. The guess only sizes a sieve.
+_BYTES_PER_IRREGULAR = 256
+
 
 def transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """One row per transaction, with status flags and gross and net revenue, from the two staged reports."""
@@ -82,13 +98,22 @@ def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFr
 
 def weighted_by(payments: DataFrame, notable: DataFrame) -> DataFrame:
     """`weighted_transactions`, given the `notable_records`."""
+    counted = sized_lookup(payments, notable, [REFERENCE])
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
-    return weigh(sized_lookup(payments, notable, [REFERENCE])).drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
+    return weigh(counted).drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
+
+
+def sieve_for(report: DataFrame) -> Sieve | None:
+    """A sieve for the statements below, unless the acceptance report is so small that one plain join is faster.
+
+    They give the same rows with any sieve or none, also after the reports have changed.
+    """
+    return None if fits_broadcast(report) else Sieve([REFERENCE], estimated_bytes(report) // _BYTES_PER_IRREGULAR)
 
 
-def weighted_sql(payments: str, chargebacks: str) -> str:
+def weighted_sql(payments: str, chargebacks: str, sieve: Sieve | None = None) -> str:
     """`weighted_with_coverage` as a statement on two named tables. It holds nothing about their present rows."""
-    return f"WITH record AS ({_RECORDS_SQL}) {_JOIN_SQL}".format(payments=payments, chargebacks=chargebacks)
+    return _statement(_JOIN_SQL, _WEIGHTED_COLUMNS, sieve).format(payments=payments, chargebacks=chargebacks)
 
 
 def transactions_sql(payments: str, chargebacks: str) -> str:
@@ -131,3 +156,19 @@ def weigh(counted: DataFrame) -> DataFrame:
         .where("copies > 0")
         .selectExpr(*payment_columns, *_OUTCOME_COLUMNS, "copies")
     )
+
+
+def _statement(join: str, columns: str, sieve: Sieve | None) -> str:
+    """`join`, which gives `columns`, with the table `record` that it reads. Payments that a sieve stops pass it by."""
+    if sieve is None:
+        return f"WITH record AS ({_RECORDS_SQL}) {join}"
+    is_doubtful = f"(external_ref IS NULL OR {sieve.lets_through('irregular')})"
+    return f"""
+        WITH irregular AS ({_IRREGULAR_SQL}),
+             doubtful_records AS (SELECT * FROM {{chargebacks}} WHERE {is_doubtful}),
+             record AS ({_RECORDS_SQL.format(chargebacks="doubtful_records")}),
+             doubtful AS (SELECT * FROM {{payments}} WHERE {is_doubtful}),
+             regular AS (SELECT * FROM {{payments}} WHERE NOT {is_doubtful})
+        {join.format(payments="doubtful")}
+        UNION ALL
+        SELECT {columns} FROM regular AS payment {_REGULAR_RECORD}"""

@@ -158,7 +158,8 @@ class Warehouse:
     def publish_views(self) -> None:
         """Publish both staging views and the transactions, in weighted form and row by row."""
         payments, chargebacks = (f"@models.{self.publish_staging(report)}" for report in REPORTS)
-        self._names.define(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks))
+        sieve = transactions.sieve_for(self.report(ACCEPTANCE))
+        self._names.define(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks, sieve))
         self._names.define(TRANSACTIONS, transactions.transactions_sql(payments, chargebacks))
 
     def publish_staging(self, report: Report) -> str:

@@ -8,10 +8,11 @@ from tendermill.jobs import JOBS
 from tendermill.operators import sieves
 from tendermill.operators.joins import batch_lookup, lookup
 from tendermill.plain_sql import plain_sql
+from tendermill.plans.warehouse import Warehouse
 from tendermill.storage import buckets
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.store import Store
-from tests.compare import assert_matches_sql, assert_same_frames
+from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.metrics import per_stage
 from tests.rows import add_rows, message, payment, record
 
@@ -64,6 +65,15 @@ def test_the_transaction_stream_shuffles_whole_payments_once(spark, as_if_large,
     assert shuffles_of_all_rows(spark, "stream_payment_transactions", data_dir) == 5
 
 
+def test_the_summary_of_a_warehouse_shuffles_only_references(spark, as_if_large, data_dir):
+    warehouse, figures = Warehouse(spark, None, data_dir), []
+    warehouse.build()
+    shuffled = per_stage(spark, "shuffleWriteRecords", lambda: figures.extend(warehouse.summary().collect()))
+    assert sum(shuffled) < 2.3 * PAYMENTS
+    totals = [(row.total_transactions, row.net_revenue_usd) for row in figures if row.total_transactions]
+    assert_same_rows(totals, [totals[0]] * 4)
+
+
 def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_path):
     set_conf(BUCKET_BYTES_SETTING, "40000")
     monkeypatch.setattr(buckets, "MAX_SMALL_FILES", 1)
