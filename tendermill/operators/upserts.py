@@ -7,7 +7,7 @@ repeats can change a result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import REFERENCE, lookup, referenced
+from tendermill.operators.joins import REFERENCE, batch_lookup, referenced
 
 
 def stamp() -> Column:
@@ -32,4 +32,4 @@ def newer_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Those of the `latest_updates` for which `stored` has neither that update nor a later one."""
     applied = stored.where("update_id IS NOT NULL").select(REFERENCE, stamp().alias("applied"))
     is_newer = F.isnull("applied") | (stamp() > F.col("applied"))
-    return lookup(latest, applied, [REFERENCE]).where(is_newer).drop("applied")
+    return batch_lookup(latest, applied, [REFERENCE]).where(is_newer).drop("applied")

@@ -74,6 +74,44 @@ def test_the_summary_of_a_warehouse_shuffles_only_references(spark, as_if_large,
     assert_same_rows(totals, [totals[0]] * 4)
 
 
+def rows_broadcast_by(spark, work) -> int:
+    """The most rows that any one broadcast of `work` held."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    bus, as_java = spark.sparkContext._jsc.sc().listenerBus(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, most = last_execution(), 0
+    work()
+    for number in range(first + 1, last_execution()):
+        values = {pair._1(): pair._2() for pair in as_java(store.executionMetrics(number).toSeq())}
+        broadcasts = (node for node in as_java(store.planGraph(number).nodes()) if node.name() == "BroadcastExchange")
+        for metric in (metric for node in broadcasts for metric in as_java(node.metrics())):
+            if metric.name() == "number of output rows":
+                most = max(most, int(values.get(metric.accumulatorId(), "0").replace(",", "")))
+    return most
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "incremental_payment_summary",
+    ],
+)
+def test_keys_that_are_small_only_on_disk_are_not_broadcast(spark, set_conf, tmp_path, job):
+    set_conf(THRESHOLD, "20k")
+    updates = [message(number, "2019-10-01", payment(f"{number:040}")) for number in range(2000)]
+    data_dir = add_rows(tmp_path, acceptance_report=[payment(f"{0:040}", amount="5")], acceptance_updates=updates)
+
+    def run():
+        assert_matches_sql(JOBS[job](spark, data_dir), plain_sql(job), data_dir)
+
+    assert rows_broadcast_by(spark, run) < len(updates) / 10
+
+
 def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_path):
     set_conf(BUCKET_BYTES_SETTING, "40000")
     monkeypatch.setattr(buckets, "MAX_SMALL_FILES", 1)
