@@ -99,6 +99,7 @@ def rows_broadcast_by(spark, work) -> int:
     "job",
     [
         "incremental_payment_summary",
+        "incremental_country_metrics",
     ],
 )
 def test_keys_that_are_small_only_on_disk_are_not_broadcast(spark, set_conf, tmp_path, job):
