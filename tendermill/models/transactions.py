@@ -116,9 +116,9 @@ def weighted_sql(payments: str, chargebacks: str, sieve: Sieve | None = None) ->
     return _statement(_JOIN_SQL, _WEIGHTED_COLUMNS, sieve).format(payments=payments, chargebacks=chargebacks)
 
 
-def transactions_sql(payments: str, chargebacks: str) -> str:
+def transactions_sql(payments: str, chargebacks: str, sieve: Sieve | None = None) -> str:
     """`transactions` as a statement on two named tables, so that it can also define a view."""
-    return f"WITH record AS ({_RECORDS_SQL}) {_ROWS_SQL}".format(payments=payments, chargebacks=chargebacks)
+    return _statement(_ROWS_SQL, _COLUMNS, sieve).format(payments=payments, chargebacks=chargebacks)
 
 
 def record_counts(chargebacks: DataFrame) -> DataFrame:

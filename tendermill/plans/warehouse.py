@@ -160,7 +160,7 @@ class Warehouse:
         payments, chargebacks = (f"@models.{self.publish_staging(report)}" for report in REPORTS)
         sieve = transactions.sieve_for(self.report(ACCEPTANCE))
         self._names.define(WEIGHTED_TRANSACTIONS, transactions.weighted_sql(payments, chargebacks, sieve))
-        self._names.define(TRANSACTIONS, transactions.transactions_sql(payments, chargebacks))
+        self._names.define(TRANSACTIONS, transactions.transactions_sql(payments, chargebacks, sieve))
 
     def publish_staging(self, report: Report) -> str:
         """Publish a raw report and the staging view on it, and return that view's name."""

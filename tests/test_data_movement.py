@@ -5,10 +5,12 @@ from datetime import date, timedelta
 import pytest
 
 from tendermill.jobs import JOBS
+from tendermill.models.transactions import TRANSACTIONS
 from tendermill.operators import sieves
 from tendermill.operators.joins import batch_lookup, lookup
 from tendermill.plain_sql import plain_sql
 from tendermill.plans.warehouse import Warehouse
+from tendermill.sources.reports import REPORTS
 from tendermill.storage import buckets
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.store import Store
@@ -114,6 +116,18 @@ def test_keys_that_are_small_only_on_disk_are_not_broadcast(spark, set_conf, tmp
     assert rows_broadcast_by(spark, run) < len(updates) / 10
 
 
+def test_the_transaction_view_shuffles_few_whole_payments(spark, as_if_large, data_dir):
+    # The one large shuffle holds the references of both reports.
+    assert shuffles_of_all_rows(spark, "payment_transactions", data_dir) == 2
+
+
+def test_the_view_of_a_large_report_follows_a_reload(spark, as_if_large, data_dir, odd_dir):
+    warehouse = Warehouse(spark, None, data_dir)
+    warehouse.publish_views()
+    warehouse.load({report: report.read(spark, odd_dir) for report in REPORTS})
+    assert_matches_sql(warehouse.model(TRANSACTIONS), plain_sql(TRANSACTIONS), odd_dir)
+
+
 def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_path):
     set_conf(BUCKET_BYTES_SETTING, "40000")
     monkeypatch.setattr(buckets, "MAX_SMALL_FILES", 1)
