@@ -98,7 +98,7 @@ def weighted_transactions(payments: DataFrame, chargebacks: DataFrame) -> DataFr
 
 def weighted_by(payments: DataFrame, notable: DataFrame) -> DataFrame:
     """`weighted_transactions`, given the `notable_records`."""
-    counted = sized_lookup(payments, notable, [REFERENCE])
+    counted = sized_lookup(payments, notable, [REFERENCE], few_match=True)
     # Without the alias, Spark would let a filter reach the dropped columns, which are not valid here.
     return weigh(counted).drop(*COVERAGE_COLUMNS).alias(WEIGHTED_TRANSACTIONS)
 

@@ -3,8 +3,10 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tendermill.jobs import JOBS
+from tendermill.models import derived
 from tendermill.models.transactions import TRANSACTIONS
 from tendermill.operators import sieves
 from tendermill.operators.joins import batch_lookup, lookup
@@ -128,6 +130,18 @@ def test_the_view_of_a_large_report_follows_a_reload(spark, as_if_large, data_di
     assert_matches_sql(warehouse.model(TRANSACTIONS), plain_sql(TRANSACTIONS), odd_dir)
 
 
+def test_counting_transactions_shuffles_few_payments(spark, as_if_large, data_dir):
+    def count():
+        assert derived.weighted(spark, data_dir).agg(F.sum("copies")).first()[0] == PAYMENTS + 119
+
+    assert sum(per_stage(spark, "shuffleWriteRecords", count)) < 1.3 * PAYMENTS
+
+
+def test_the_daily_stream_shuffles_the_reports_only_to_store_and_count_them(spark, as_if_large, data_dir):
+    # Both reports are dealt into buckets, and the records are counted for the first mart and the first batch.
+    assert shuffles_of_all_rows(spark, "stream_daily_metrics", data_dir) == 4
+
+
 def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_path):
     set_conf(BUCKET_BYTES_SETTING, "40000")
     monkeypatch.setattr(buckets, "MAX_SMALL_FILES", 1)
