@@ -140,7 +140,9 @@ def _fill(draft: Draft, report: Report, source: str | DataFrame) -> None:
 def _news(draft: Draft, report: Report, updates: DataFrame) -> DataFrame:
     """The updates that replace or add rows, in the form in which these are stored."""
     latest = draft.hold(_as_stored(report, latest_updates(updates)))
-    return draft.hold(newer_updates(TABLES[report].rows_of(draft, latest), latest))
+    stamps = TABLES[report].rows_of(draft, latest).select(REFERENCE, *MESSAGE_COLUMNS)
+    applied = draft.hold(stamps.where(F.isnotnull("update_id")))
+    return latest if applied.isEmpty() else draft.hold(newer_updates(applied, latest))
 
 
 def _days_of(snapshot: Snapshot, news: Feeds) -> DataFrame:

@@ -142,6 +142,10 @@ def test_the_daily_stream_shuffles_the_reports_only_to_store_and_count_them(spar
     assert shuffles_of_all_rows(spark, "stream_daily_metrics", data_dir) == 4
 
 
+def test_a_backfill_shuffles_the_reports_only_to_store_and_count_them(spark, as_if_large, data_dir):
+    assert shuffles_of_all_rows(spark, "backfill_summary_range", data_dir) == 4
+
+
 def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_path):
     set_conf(BUCKET_BYTES_SETTING, "40000")
     monkeypatch.setattr(buckets, "MAX_SMALL_FILES", 1)
