@@ -133,7 +133,7 @@ class Draft(Snapshot):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once and keep it until the draft ends."""
-        folder = self._write("held", rows)
+        folder = self._write("held", rows, codec=None)
         self._held.append(folder)
         return self._scan(rows.schema, [folder.name])
 
@@ -149,10 +149,13 @@ class Draft(Snapshot):
         for folder in self._written:
             folder.remove()
 
-    def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> OwnFolder:
+    def _write(
+        self, label: str, rows: DataFrame, partition_by: list[str] | None = None, codec: str | None = "zstd"
+    ) -> OwnFolder:
+        """Tables that last are worth a denser `codec` than Spark's default. One that the session names comes first."""
         folder = self._data.new_folder(f"{self.version:010d}-{label}")
         self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by, compression=self.spark.conf.get(_COMPRESSION, "zstd"))
+        rows.write.parquet(str(folder), partitionBy=partition_by, compression=self.spark.conf.get(_COMPRESSION, codec))
         return folder
 
     def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
