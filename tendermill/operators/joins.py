@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tendermill.operators.sieves import sifted
 from tendermill.storage.scratch import materialize
-from tendermill.storage.sizes import fits_broadcast, fits_broadcast_unpacked
+from tendermill.storage.sizes import fits_broadcast, fits_broadcast_counted, fits_broadcast_unpacked, is_stored
 
 # The column that links payments, chargeback records and their updates.
 REFERENCE = "external_ref"
@@ -61,17 +61,21 @@ def sized_lookup(
 
     Spark judges a table by the size of its source, and would start to shuffle `rows` before it finds out
     better. Unless even that size is small, the table is therefore stored first. It is broadcast if it
-    then fits the session's threshold, and joined by `large_lookup` if not. With `few_match`, that join gets only
-    the rows that a sieve lets through; `rows` is then read twice, and should come straight from files.
+    then fits the session's threshold, and joined by `large_lookup` if not.
+
+    With `few_match`, only a table that is also small in memory is broadcast. Of any other, just a sieve passes through
+    the driver, and the join gets the rows that it lets through. `rows` is then read twice, and should come straight
+    from files.
     """
-    if not fits_broadcast(table):
+    is_small = fits_broadcast_counted if few_match else fits_broadcast
+    if not is_stored(table) and not is_small(table):
         table = materialize(table, "lookup")
-    if fits_broadcast(table):
+    if is_small(table):
         return lookup(rows, table, keys, how)
     if not few_match:
         return large_lookup(rows, table, keys, how)
     near, apart = sifted(rows, table, keys)
-    return _with_unmatched(large_lookup(near, table, keys, how), apart, how)
+    return _with_unmatched(large_lookup(near, table.hint("merge"), keys, how), apart, how)
 
 
 def batch_lookup(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -20,7 +20,7 @@ from tendermill.quality import data_tests
 from tendermill.quality.data_tests import TEST_RESULTS
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, RAW_FOLDER, REPORTS, Report
 from tendermill.storage.files import Location
-from tendermill.storage.scratch import scratch_folder
+from tendermill.storage.scratch import materialize, scratch_folder
 from tendermill.storage.store import Store
 from tendermill.storage.views import RAW_SUFFIX, NamedStore, Names
 
@@ -103,8 +103,10 @@ class Warehouse:
     def rebuild_marts(self, names: Sequence[str] = tuple(MARTS)) -> None:
         """Replace marts in full, all at once."""
         with self.analytics.update(dict.fromkeys(names, self.raw.snapshot().version)) as draft:
-            staged = staging.stage_payments(self.report(ACCEPTANCE)), staging.stage_chargebacks(self.report(CHARGEBACK))
-            replace_marts(draft, transactions.weighted_transactions(*staged), names)
+            payments = staging.stage_payments(self.report(ACCEPTANCE))
+            notable = transactions.notable_records(staging.stage_chargebacks(self.report(CHARGEBACK)))
+            # Once stored, the records are judged by their number, not by how densely the raw table is compressed.
+            replace_marts(draft, transactions.weighted_by(payments, materialize(notable, "notable")), names)
 
     def refresh_marts(self, adding: Sequence[str] = ()) -> set[date | None]:
         """Bring the stored marts, and those in `adding`, up to date with the raw tables; return the days counted again.

@@ -1,9 +1,11 @@
-"""What Spark's planner knows about the size of a DataFrame. Asking computes nothing."""
+"""What Spark's planner knows about the size of a DataFrame. Asking at most counts a small stored table."""
 
 from pyspark.sql import DataFrame
 
 # In a hash table, a few columns take about this many times their share of a wide table's compressed files.
 _UNPACKED_RATIO = 32
+# However well it compresses, a row with a text key takes about this many bytes there.
+_HASHED_ROW_BYTES = 128
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -11,6 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are those of some files as they stand, so that their size is known and counting is cheap."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether that size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -19,3 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def fits_broadcast_unpacked(rows: DataFrame) -> bool:
     """`fits_broadcast` for the size in memory, which is far above the planner's for the keys of a stored table."""
     return _UNPACKED_RATIO * estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast_counted(rows: DataFrame) -> bool:
+    """`fits_broadcast_unpacked`, and for a stored table also by its rows, since serial keys take hardly any disk."""
+    if not fits_broadcast_unpacked(rows):
+        return False
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not is_stored(rows) or _HASHED_ROW_BYTES * rows.count() <= threshold

@@ -156,3 +156,20 @@ def test_small_files_do_not_pile_up_in_a_part(spark, set_conf, monkeypatch, tmp_
         for _ in range(2):
             table.upsert(draft, spark.range(1))
     assert len(store.read("table").inputFiles()) == 2 and store.read("table").count() == 9000
+
+
+@pytest.mark.parametrize("job", ["incremental_country_metrics", "mart_country_metrics"])
+def test_disputes_that_are_small_only_on_disk_are_not_broadcast(spark, set_conf, tmp_path, job):
+    set_conf(THRESHOLD, "100k")
+    names = [f"{number:040}" for number in range(2000)]
+    data_dir = add_rows(
+        tmp_path,
+        acceptance_report=[payment(name) for name in [*names, "unrecorded", None]],
+        chargeback_report=[record(name, "TRUE") for name in names],
+        chargeback_updates=[message(1, "2019-10-01", record(names[0]))],
+    )
+
+    def run():
+        assert_matches_sql(JOBS[job](spark, data_dir), plain_sql(job), data_dir)
+
+    assert rows_broadcast_by(spark, run) < len(names) / 10
