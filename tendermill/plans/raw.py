@@ -8,6 +8,7 @@ buckets are divided and files sorted, so that reading a few days opens only thei
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tendermill.functions import readings
 from tendermill.models import transactions
 from tendermill.models.staging import stage_chargebacks, stage_payments
-from tendermill.operators.joins import REFERENCE
+from tendermill.operators.joins import REFERENCE, lookup
 from tendermill.operators.upserts import latest_updates, newer_updates, unstamped
 from tendermill.plans.batches import Feeds
 from tendermill.session import side_by_side
@@ -37,6 +38,13 @@ _ALL_DAYS = "all days"
 _ONE_DAY = "day "
 
 
+class _News(NamedTuple):
+    """The `rows` that a batch brings to a table, and the references, stamps and days of the rows that they replace."""
+
+    rows: DataFrame
+    outgoing: DataFrame
+
+
 def rejected_table(report: Report) -> str:
     """The name of the quarantine for a report's malformed lines."""
     return f"{report.name}_rejected"
@@ -84,12 +92,13 @@ def merge(draft: Draft, feeds: Feeds) -> None:
         first.append(lambda: NOTABLE_RECORDS.start(draft, draft.hold(_notable_records(draft))))
     news = dict(zip(feeds, side_by_side(draft.spark, first)))
 
-    writes = [partial(TABLES[report].upsert, draft, rows) for report, rows in news.items()]
+    writes = [partial(TABLES[report].upsert, draft, new.rows) for report, new in news.items()]
     if has_both:
         writes.append(partial(_change_days, draft, _days_of(draft, news)))
         if CHARGEBACK in news:
-            notable = transactions.notable_records(stage_chargebacks(news[CHARGEBACK]))
-            writes.append(partial(NOTABLE_RECORDS.upsert, draft, notable, news[CHARGEBACK]))
+            records, outgoing = news[CHARGEBACK]
+            notable = transactions.notable_records(stage_chargebacks(records))
+            writes.append(partial(NOTABLE_RECORDS.upsert, draft, notable, records, outgoing))
     else:
         _change_all_days(draft)
     side_by_side(draft.spark, writes)
@@ -137,19 +146,25 @@ def _fill(draft: Draft, report: Report, source: str | DataFrame) -> None:
         TABLES[report].start(draft, _as_stored(report, unstamped(source.select(*report.columns))))
 
 
-def _news(draft: Draft, report: Report, updates: DataFrame) -> DataFrame:
-    """The updates that replace or add rows, in the form in which these are stored."""
-    latest = draft.hold(_as_stored(report, latest_updates(updates)))
-    stamps = TABLES[report].rows_of(draft, latest).select(REFERENCE, *MESSAGE_COLUMNS)
-    applied = draft.hold(stamps.where(F.isnotnull("update_id")))
-    return latest if applied.isEmpty() else draft.hold(newer_updates(applied, latest))
+def _news(draft: Draft, report: Report, updates: DataFrame) -> _News:
+    """The updates that replace or add rows, in the form in which these are stored, and what they replace.
+
+    Each search for a large batch's references sends a sieve through the driver, so what this one finds is kept.
+    """
+    table, latest = TABLES[report], draft.hold(_as_stored(report, latest_updates(updates)))
+    found = draft.hold(table.rows_of(draft, latest).select(REFERENCE, *MESSAGE_COLUMNS, *table.order).distinct())
+    if found.where(F.isnotnull("update_id")).isEmpty():
+        return _News(latest, found)
+    newer = draft.hold(newer_updates(found, latest))
+    return _News(newer, draft.hold(lookup(found, newer.select(REFERENCE).hint("merge"), [REFERENCE], "semi")))
 
 
-def _days_of(snapshot: Snapshot, news: Feeds) -> DataFrame:
+def _days_of(snapshot: Snapshot, news: Mapping[Report, _News]) -> DataFrame:
     """The days on which the updated references have payments in `snapshot`, and those on which they will."""
-    references = reduce(DataFrame.union, (rows.select(REFERENCE) for rows in news.values()))
-    days = TABLES[ACCEPTANCE].rows_of(snapshot, references).select(DAY)
-    return days.union(news[ACCEPTANCE].select(DAY)) if ACCEPTANCE in news else days
+    payments = [news[ACCEPTANCE].rows, news[ACCEPTANCE].outgoing] if ACCEPTANCE in news else []
+    if CHARGEBACK in news:
+        payments.append(TABLES[ACCEPTANCE].rows_of(snapshot, news[CHARGEBACK].rows))
+    return reduce(DataFrame.union, (rows.select(DAY) for rows in payments))
 
 
 def _start_over(draft: Draft, report: Report) -> None:

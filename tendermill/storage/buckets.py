@@ -68,10 +68,14 @@ class KeyedTable:
         parts, months = snapshot.parts(self.name), tuple(month_parts(days))
         return snapshot.read(self.name, {part for part in parts if part.endswith(months)} if parts else None)
 
-    def upsert(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def upsert(
+        self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None, outgoing: DataFrame | None = None
+    ) -> None:
         """Replace all stored rows of some keys with `rows`, or start the table.
 
         The keys are those of `rows`, or those in `keys`, which must include them. That table should be a stored one.
+        A caller that has already found and stored the `rows_of` these keys can pass them as `outgoing`, with at least
+        the columns `key` and `month_of`. Keys that are new to the table are then not searched for again.
         """
         keys = rows if keys is None else keys
         if self.name not in draft.tables:
@@ -83,10 +87,11 @@ class KeyedTable:
         if _buckets_for(near, keys) > 2 * max(1, len(stored or ())) and (growth := self._growth(draft, keys)) > 2:
             count, parts = count * growth, None
         elif buckets and self.month_of:
-            parts = _distinct(self._join(near, keys, "semi").unionByName(rows), self._part(count))
+            found = self._join(near, keys, "semi") if outgoing is None else outgoing
+            parts = _distinct(found.unionByName(rows.select(*found.columns)), self._part(count))
         if parts == set():
             return
-        replaced, keys = draft.read(self.name, parts), keys.select(*self.key)
+        replaced, keys = draft.read(self.name, parts), (keys if outgoing is None else outgoing).select(*self.key)
         if parts is None or _is_fragmented(replaced, len(parts)):
             self._write(draft, self._join(replaced, keys, "anti").unionByName(rows), count, parts or ())
         elif fits_broadcast_unpacked(keys):

@@ -173,3 +173,38 @@ def test_disputes_that_are_small_only_on_disk_are_not_broadcast(spark, set_conf,
         assert_matches_sql(JOBS[job](spark, data_dir), plain_sql(job), data_dir)
 
     assert rows_broadcast_by(spark, run) < len(names) / 10
+
+
+@pytest.fixture(scope="module")
+def mostly_new_dir(tmp_path_factory):
+    """Feeds in which one message in thirty concerns a stored reference, whose payment moves to another month."""
+    stored = [f"{number * 7919 % 100_003:x}" for number in range(PAYMENTS)]
+    days = ["2019-07-01", *["2019-08-15"] * (PAYMENTS - 1)]
+    names = [f"new-{nth}" if nth % 30 else stored[nth] for nth in range(UPDATES)]
+    updated = [(nth, f"2019-10-0{1 + nth // 300}", name) for nth, name in enumerate([*names, stored[0]])]
+    return add_rows(
+        tmp_path_factory.mktemp("mostly-new"),
+        acceptance_report=[payment(name, date_time=day) for name, day in zip(stored, days)],
+        chargeback_report=[record(name, "FALSE" if nth > 30 else "TRUE") for nth, name in enumerate(stored)],
+        acceptance_updates=[message(nth, day, payment(name, date_time=day)) for nth, day, name in updated],
+        chargeback_updates=[message(nth, day, record(name)) for nth, day, name in updated],
+    )
+
+
+def keys_sieved_by(spark, monkeypatch, job: str, data_dir: str) -> int:
+    """The number of keys in all the sieves that a job sends through the driver. Its result must be that of its SQL."""
+    sizes, sieve = [], sieves.Sieve
+
+    def counted(keys, expected):
+        sizes.append(expected)
+        return sieve(keys, expected)
+
+    monkeypatch.setattr(sieves, "Sieve", counted)
+    assert_matches_sql(JOBS[job](spark, data_dir), plain_sql(job), data_dir)
+    return sum(sizes)
+
+
+def test_a_refresh_adds_one_search_to_those_of_its_merges(spark, as_if_large, monkeypatch, mostly_new_dir):
+    jobs = "incremental_daily_metrics", "merge_acceptance_updates", "merge_chargeback_updates"
+    refreshing, *merging = (keys_sieved_by(spark, monkeypatch, job, mostly_new_dir) for job in jobs)
+    assert refreshing - sum(merging) < 1.3 * UPDATES
