@@ -92,7 +92,7 @@ def merge(draft: Draft, feeds: Feeds) -> None:
         first.append(lambda: NOTABLE_RECORDS.start(draft, draft.hold(_notable_records(draft))))
     news = dict(zip(feeds, side_by_side(draft.spark, first)))
 
-    writes = [partial(TABLES[report].upsert, draft, new.rows) for report, new in news.items()]
+    writes = [partial(TABLES[report].upsert, draft, new.rows, outgoing=new.outgoing) for report, new in news.items()]
     if has_both:
         writes.append(partial(_change_days, draft, _days_of(draft, news)))
         if CHARGEBACK in news:

@@ -12,7 +12,7 @@ from tendermill.operators import sieves
 from tendermill.operators.joins import batch_lookup, lookup
 from tendermill.plain_sql import plain_sql
 from tendermill.plans.warehouse import Warehouse
-from tendermill.sources.reports import REPORTS
+from tendermill.sources.reports import ACCEPTANCE, REPORTS
 from tendermill.storage import buckets
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.store import Store
@@ -208,3 +208,16 @@ def test_a_refresh_adds_one_search_to_those_of_its_merges(spark, as_if_large, mo
     jobs = "incremental_daily_metrics", "merge_acceptance_updates", "merge_chargeback_updates"
     refreshing, *merging = (keys_sieved_by(spark, monkeypatch, job, mostly_new_dir) for job in jobs)
     assert refreshing - sum(merging) < 1.3 * UPDATES
+
+
+@pytest.mark.parametrize("job", ["merge_acceptance_updates", "merge_chargeback_updates"])
+def test_a_merge_searches_for_new_references_once(spark, as_if_large, monkeypatch, mostly_new_dir, job):
+    assert UPDATES <= keys_sieved_by(spark, monkeypatch, job, mostly_new_dir) < 1.1 * UPDATES
+
+
+def test_an_outdated_update_beside_a_new_one_removes_no_row(spark, as_if_large, mostly_new_dir):
+    warehouse, updates = Warehouse(spark, None, mostly_new_dir), ACCEPTANCE.read_updates(spark, mostly_new_dir)
+    for batch in (f"update_id = {UPDATES}", f"update_id < {UPDATES}"):
+        warehouse.merge({ACCEPTANCE: updates.where(batch)})
+    merged = warehouse.raw.read(ACCEPTANCE.name).select(*ACCEPTANCE.columns, "update_id")
+    assert_matches_sql(merged, plain_sql("merge_acceptance_updates"), mostly_new_dir)
