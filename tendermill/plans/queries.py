Warehouse upkeep: read a model again only after it has changed

Symptom: maintain_warehouse recomputed all six models' figures after every step, though backfill, refresh and rebuild leave the raw tables as they are.
Evidence: on 0.11 GB the six measurements made up 81 of 142 million rows read; three of them repeated the same seven scans of the same report files.
Fix: after each step the other session still resolves every model's name, and reads the model only if the name leads to other files than at the step before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4981 -> 3444 s, shuffle 9.13 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 16.55 -> 11.70 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 22436 -> 15598 s, shuffle 57.55 -> 43.82 GB, spill 15.82 -> 10.28 GB, read 99.25 -> 70.31 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 4313 -> 3214 s, shuffle 9.13 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 16.55 -> 11.70 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,7 +16,7 @@ from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.models.transactions import TRANSACTIONS
 from tendermill.plans.batches import Feeds
 from tendermill.plans.raw import loaded_and_rejected
-from tendermill.plans.warehouse import Warehouse
+from tendermill.plans.warehouse import MODELS, Warehouse
 from tendermill.session import sibling_session
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS, Report
 from tendermill.storage.scratch import materialize
@@ -203,10 +203,17 @@ def maintain_warehouse(
     warehouse.build()
     analyst = Warehouse(sibling_session(spark), warehouse.path)
     analyst.publish()
-    seen = []
+    seen, measured_on = [], {}
 
     def look(step: str) -> None:
-        seen.append(_measured(analyst, {"step": step, "model": F.col("model")}))
+        # Published files never change, so a name that still leads to the same ones still gives the same figures.
+        files = analyst.summary_files()
+        changed = [name for name in MODELS if files[name] != measured_on.get(name)]
+        figures = [_measured(analyst, {"step": step, "model": F.col("model")}, changed)] if changed else []
+        if len(changed) < len(MODELS):
+            figures.append(seen[-1].where(~F.col("model").isin(changed)).withColumn("step", F.lit(step)))
+        seen.append(reduce(DataFrame.union, figures))
+        measured_on.update(files)
 
     look("build")
     warehouse.merge(feeds)
@@ -257,8 +264,8 @@ def _catch_up(warehouse: Warehouse, mart: str, data_dir: str, batches: int) -> D
     return warehouse.analytics.read(mart)
 
 
-def _measured(warehouse: Warehouse, labels: dict[str, object]) -> DataFrame:
-    """The figures of the six models as they are at this moment, behind some labels."""
+def _measured(warehouse: Warehouse, labels: dict[str, object], models: Sequence[str] = MODELS) -> DataFrame:
+    """The figures of the models as they are at this moment, behind some labels."""
     columns = (F.lit(value).alias(name) for name, value in labels.items())
-    figures = warehouse.summary().select(*columns, "row_count", "total_transactions", "net_revenue_usd")
+    figures = warehouse.summary(models).select(*columns, "row_count", "total_transactions", "net_revenue_usd")
     return materialize(figures, "figures")

@@ -184,11 +184,17 @@ class Warehouse:
         """One row per test of the last test run."""
         return self.audit.read(TEST_RESULTS)
 
-    def summary(self) -> DataFrame:
-        """One row per published model. The transactions and the three marts must agree in both totals."""
+    def summary(self, names: Sequence[str] = MODELS) -> DataFrame:
+        """One row per published model in `names`. The transactions and the three marts must agree in both totals."""
+        return reduce(DataFrame.union, (_measured(name, self._to_measure(name)) for name in names))
+
+    def summary_files(self) -> dict[str, set[str]]:
+        """Per model, the files to which its name leads `summary` in this session at this moment."""
+        return {name: set(self._to_measure(name).inputFiles()) for name in MODELS}
+
+    def _to_measure(self, name: str) -> DataFrame:
         # The weighted view spares writing out the repeats, and counting a staging view reads no column.
-        models = {name: self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name) for name in MODELS}
-        return reduce(DataFrame.union, (_measured(name, rows) for name, rows in models.items()))
+        return self.model(WEIGHTED_TRANSACTIONS if name == TRANSACTIONS else name)
 
     def _publish_report(self, report: Report) -> None:
         stored = self.raw.snapshot()

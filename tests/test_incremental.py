@@ -1,5 +1,6 @@
 """All jobs on one warehouse: what each changes, what it leaves alone, and what another session then sees."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from tendermill.jobs import JOBS
 from tendermill.models.marts import COUNTRY, DAILY, SUMMARY
 from tendermill.plain_sql import plain_sql
 from tendermill.plans import queries, steps
-from tendermill.plans.warehouse import Warehouse
+from tendermill.plans.warehouse import MODELS, Warehouse
 from tendermill.quality.queries import run_data_tests
 from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK
 from tests.compare import assert_matches_sql
@@ -71,6 +72,56 @@ def test_one_warehouse_from_load_to_reload(spark, tmp_path):
     assert net_revenues() == (507, 507, 507, 507)
 
 
+@pytest.fixture
+def upkeep(spark, set_conf, monkeypatch, tmp_path):
+    """Runs the cycle on repeated and null references. Gives each step's figures, and how often each model was read."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reads, summary = Counter(), Warehouse.summary
+
+    def counted(warehouse, *arguments):
+        figures = summary(warehouse, *arguments)
+        reads.update(row.model for row in figures.select("model").collect())
+        return figures
+
+    def run(**feeds) -> tuple[dict[str, list], list[int]]:
+        twice, once = payment("a", date_time="2019-08-05"), payment("b", date_time="2019-09-05", amount="40")
+        data_dir = add_rows(
+            tmp_path / "data",
+            acceptance_report=[twice, twice, once, payment(None, date_time=None, amount="3")],
+            chargeback_report=[record("a"), record("b"), record("b"), record(None, "TRUE")],
+            **feeds,
+        )
+        landing = landing_folders(tmp_path, [payment("z", amount="500")], [])
+        rows, seen = queries.maintain_warehouse(spark, *landing, data_dir).collect(), {}
+        for row in sorted(rows, key=lambda row: MODELS.index(row.model)):
+            seen.setdefault(row.step, []).append(row.net_revenue_usd if row.model in NET_REVENUE else row.row_count)
+        return seen, [reads[model] for model in MODELS]
+
+    monkeypatch.setattr(Warehouse, "summary", counted)
+    return run
+
+
+def test_the_upkeep_cycle_reads_a_model_again_only_after_it_has_changed(upkeep):
+    disputes = [message(number, "2019-10-01", record(name, "TRUE")) for number, name in enumerate(["a", "b", None])]
+    seen, reads = upkeep(chargeback_updates=disputes)
+    assert seen == {
+        "build": [4, 4, 283, 283, 283, 283],
+        "merge": [4, 3, 3, 283, 283, 283],
+        "backfill": [4, 3, 3, 283, 283, 203],
+        "refresh": [4, 3, 3, 3, 3, 3],
+        "rebuild": [4, 3, 3, 3, 3, 3],
+        "reload": [1, 0, 500, 500, 3, 3],
+    }
+    assert reads == [2, 3, 3, 4, 3, 4]
+
+
+def test_the_upkeep_cycle_also_shows_the_steps_that_change_nothing(upkeep):
+    seen, reads = upkeep()
+    assert seen.pop("reload") == [1, 0, 500, 500, 283, 283]
+    assert seen == dict.fromkeys(["build", "merge", "backfill", "refresh", "rebuild"], [4, 4, 283, 283, 283, 283])
+    assert reads == [2, 2, 2, 3, 2, 3]
+
+
 def test_a_batch_counts_only_its_days_again_and_leaves_no_trace_of_old_values(spark, tmp_path):
     reported = [
         payment("moved", date_time="2019-01-01", amount="1.00"),
