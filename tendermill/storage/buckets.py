@@ -41,6 +41,7 @@ class KeyedTable:
     Its parts are named like `3-of-8`, and their files are sorted by `order` and then by key. With `month_of`, a column
     of times, each bucket is divided further, like `3-of-8-in-2019-09-01`. A large batch touches every bucket, but
     mostly recent rows, and then rewrites only their months. Their other rows are copied from file to file, unshuffled.
+    Unless the table `is_sorted`, rows go into the files as they come, and no task has to gather them first.
 
     A table in one piece counts as a single bucket. The number of buckets is raised whenever the parts have grown to
     over twice a bucket's size, so all such rewrites together cost about twice the final table.
@@ -50,6 +51,7 @@ class KeyedTable:
     key: Sequence[str]
     order: Sequence[str] = ()
     month_of: str | None = None
+    is_sorted: bool = True
 
     def start(self, draft: Draft, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
         """Replace the table with `rows`, and return them as stored.
@@ -104,9 +106,9 @@ class KeyedTable:
     def _write(
         self, draft: Draft, rows: DataFrame, count: int, only: Collection[str] = (), settled: DataFrame | None = None
     ) -> DataFrame:
-        order = [*self.order, *self.key]
+        order = [*self.order, *self.key] if self.is_sorted else []
         if count == 1:
-            return draft.replace(self.name, rows.sortWithinPartitions(*order))
+            return draft.replace(self.name, rows.sortWithinPartitions(*order) if order else rows)
         return draft.replace(self.name, rows, self._part(count), order, only, settled)
 
     def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -22,8 +22,8 @@ Batch = Mapping[str, int]
 
 _PART = "part"
 _COMPRESSION = "spark.sql.parquet.compression.codec"
-# A task that copies the files of several parts would otherwise sort all their rows by part, and spill them.
-_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# A task that writes into the folders of parts would otherwise sort all its rows by part, and spill them.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Snapshot:
@@ -102,9 +102,13 @@ class Draft(Snapshot):
         kept = [folder for folder in self._folders(name) if _part_of(folder) not in only] if only else []
         written = []
         if part is not None:
-            parted = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+            parted = rows.withColumn(_PART, part).hint("rebalance", _PART)
+            if order:
+                parted = parted.sortWithinPartitions(_PART, *order)
             if settled is not None:
-                parted = under_defaults(self.spark, parted.unionByName(settled.withColumn(_PART, part)), _COPY_SETTINGS)
+                parted = parted.unionByName(settled.withColumn(_PART, part))
+            if settled is not None or not order:
+                parted = under_defaults(self.spark, parted, _WITHOUT_SORTING)
             folder = self._write(name, parted, [_PART])
             written = [f"{folder.name}/{each}" for each in folder.names(f"{_PART}=*")]
         if not kept and not written:

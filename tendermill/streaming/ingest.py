@@ -21,8 +21,8 @@ from tendermill.storage.store import Draft, Store
 from tendermill.streaming.runner import each_message_once, run_stream
 
 FILE_LEDGER = "file_ledger"
-# Payments close in time share their rate sheet, so files in that order are far smaller.
-TRANSACTION_LEDGER = KeyedTable("transaction_ledger", [REFERENCE], order=["transaction_timestamp"])
+# Nothing reads the ledger by range, and to sort its wide rows a task would hold many times the size of their files.
+TRANSACTION_LEDGER = KeyedTable("transaction_ledger", [REFERENCE], is_sorted=False)
 STAGED_MESSAGES = "staged_payment_messages"
 UNUSABLE_MESSAGES = "unusable_payment_messages"
 

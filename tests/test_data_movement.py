@@ -16,6 +16,7 @@ from tendermill.sources.reports import ACCEPTANCE, REPORTS
 from tendermill.storage import buckets
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.store import Store
+from tendermill.streaming.ingest import TRANSACTION_LEDGER
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.metrics import per_stage
 from tests.rows import add_rows, message, payment, record
@@ -69,6 +70,19 @@ def test_the_transaction_stream_shuffles_whole_payments_once(spark, as_if_large,
     assert shuffles_of_all_rows(spark, "stream_payment_transactions", data_dir) == 5
 
 
+@pytest.mark.parametrize("bucket_bytes", [2**30, 100_000])
+def test_no_task_gathers_the_ledger_rows_that_it_writes(spark, data_dir, tmp_path, bucket_bytes):
+    # A session that the library has not tuned, with repeated and null references.
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, str(bucket_bytes))
+    store, payments = Store(session, str(tmp_path)), derived.payments(session, data_dir)
+    rows = payments.union(payments)
+    with store.update() as draft:
+        assert max(per_stage(session, "peakExecutionMemory", lambda: TRANSACTION_LEDGER.start(draft, rows))) == 0
+    assert bool(store.snapshot().parts(TRANSACTION_LEDGER.name)) == (bucket_bytes < 2**30)
+    assert_same_frames(store.read(TRANSACTION_LEDGER.name), rows)
+
+
 def test_the_summary_of_a_warehouse_shuffles_only_references(spark, as_if_large, data_dir):
     warehouse, figures = Warehouse(spark, None, data_dir), []
     warehouse.build()
