@@ -8,7 +8,7 @@ bounded; past that bound it lets more rows through, which costs time but never a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_WORD = 8
@@ -54,9 +54,14 @@ class Sieve:
 
 def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """`rows` in two: those whose key may be in `table`, and those whose key is not. `table` should be a stored one."""
+    is_near = may_match(rows, table, keys)
+    return rows.where(is_near), rows.where(~is_near)
+
+
+def may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """The condition on `rows` by which they are `sifted`. It is never null."""
     # Equal values have equal hashes only if they are of one type.
     table = table.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     sieve = Sieve(keys, table.count())
     words = table.sparkSession.sql(sieve.of("{table}"), table=table).scalar()
-    may_match = F.get(words, F.expr(sieve.word)).bitwiseAND(F.expr(sieve.mask)).eqNullSafe(F.expr(sieve.mask))
-    return rows.where(may_match), rows.where(~may_match)
+    return F.get(words, F.expr(sieve.word)).bitwiseAND(F.expr(sieve.mask)).eqNullSafe(F.expr(sieve.mask))

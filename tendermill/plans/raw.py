@@ -37,6 +37,9 @@ NOTABLE_RECORDS = KeyedTable("notable_records", [REFERENCE])
 _ALL_DAYS = "all days"
 _ONE_DAY = "day "
 
+# Whether a stored row was found for an update of its own report, or for one of the other report.
+_IS_OWN = "is_own"
+
 
 class _News(NamedTuple):
     """The `rows` that a batch brings to a table, and the references, stamps and days of the rows that they replace."""
@@ -87,14 +90,22 @@ def merge(draft: Draft, feeds: Feeds) -> None:
     and any number of times. All that is new is found first; then the tables take it side by side.
     """
     has_both = all(report.name in draft.tables for report in TABLES)
-    first = [partial(step, draft, *feed) for step in (_news, quarantine_unreferenced) for feed in feeds.items()]
+    first = [partial(step, draft, *feed) for step in (_latest, quarantine_unreferenced) for feed in feeds.items()]
     if has_both and NOTABLE_RECORDS.name not in draft.tables:
         first.append(lambda: NOTABLE_RECORDS.start(draft, draft.hold(_notable_records(draft))))
-    news = dict(zip(feeds, side_by_side(draft.spark, first)))
+    latest = dict(zip(feeds, side_by_side(draft.spark, first)))
+
+    sought = {report: {report: updates} for report, updates in latest.items()}
+    if has_both:
+        # A record changes the days of its payments, so one search of the payments serves both feeds.
+        sought[ACCEPTANCE] = latest
+    found = dict(zip(sought, side_by_side(draft.spark, [partial(_search, draft, *each) for each in sought.items()])))
+    comparisons = [partial(_news, draft, latest[report], found[report]) for report in feeds]
+    news = dict(zip(feeds, side_by_side(draft.spark, comparisons)))
 
     writes = [partial(TABLES[report].upsert, draft, new.rows, outgoing=new.outgoing) for report, new in news.items()]
     if has_both:
-        writes.append(partial(_change_days, draft, _days_of(draft, news)))
+        writes.append(partial(_change_days, draft, _days_of(news, latest, found[ACCEPTANCE])))
         if CHARGEBACK in news:
             records, outgoing = news[CHARGEBACK]
             notable = transactions.notable_records(stage_chargebacks(records))
@@ -146,24 +157,40 @@ def _fill(draft: Draft, report: Report, source: str | DataFrame) -> None:
         TABLES[report].start(draft, _as_stored(report, unstamped(source.select(*report.columns))))
 
 
-def _news(draft: Draft, report: Report, updates: DataFrame) -> _News:
-    """The updates that replace or add rows, in the form in which these are stored, and what they replace.
+def _latest(draft: Draft, report: Report, updates: DataFrame) -> DataFrame:
+    """The winning update of each reference, in the form in which it is stored."""
+    return draft.hold(_as_stored(report, latest_updates(updates)))
+
+
+def _search(draft: Draft, report: Report, latest: Feeds) -> DataFrame:
+    """The references, stamps and days of the rows in a report's table that the `latest` updates of some feeds name.
 
     Each search for a large batch's references sends a sieve through the driver, so what this one finds is kept.
     """
-    table, latest = TABLES[report], draft.hold(_as_stored(report, latest_updates(updates)))
-    found = draft.hold(table.rows_of(draft, latest).select(REFERENCE, *MESSAGE_COLUMNS, *table.order).distinct())
+    table = TABLES[report]
+    keys = (updates.select(REFERENCE, F.lit(of == report).alias(_IS_OWN)) for of, updates in latest.items())
+    rows = table.rows_of(draft, reduce(DataFrame.union, keys), _IS_OWN)
+    return draft.hold(rows.select(REFERENCE, *MESSAGE_COLUMNS, *table.order, _IS_OWN).distinct())
+
+
+def _news(draft: Draft, latest: DataFrame, found: DataFrame) -> _News:
+    """Those of the `latest` updates that replace or add rows, and which of the rows `found` they replace."""
+    found = found.where(_IS_OWN).drop(_IS_OWN)
     if found.where(F.isnotnull("update_id")).isEmpty():
         return _News(latest, found)
     newer = draft.hold(newer_updates(found, latest))
     return _News(newer, draft.hold(lookup(found, newer.select(REFERENCE).hint("merge"), [REFERENCE], "semi")))
 
 
-def _days_of(snapshot: Snapshot, news: Mapping[Report, _News]) -> DataFrame:
-    """The days on which the updated references have payments in `snapshot`, and those on which they will."""
+def _days_of(news: Mapping[Report, _News], latest: Feeds, found: DataFrame) -> DataFrame:
+    """The days on which the updated references have payments, which were `found`, and those on which they will."""
     payments = [news[ACCEPTANCE].rows, news[ACCEPTANCE].outgoing] if ACCEPTANCE in news else []
     if CHARGEBACK in news:
-        payments.append(TABLES[ACCEPTANCE].rows_of(snapshot, news[CHARGEBACK].rows))
+        records, with_record = news[CHARGEBACK].rows, found.where(~F.col(_IS_OWN))
+        if records is not latest[CHARGEBACK]:
+            # Some of the updates may have been overtaken, and those change no day.
+            with_record = lookup(with_record, records.select(REFERENCE).hint("merge"), [REFERENCE], "semi")
+        payments.append(with_record)
     return reduce(DataFrame.union, (rows.select(DAY) for rows in payments))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.joins import batch_lookup, lookup
-from tendermill.operators.sieves import sifted
+from tendermill.operators.sieves import may_match
 from tendermill.storage.sizes import estimated_bytes, fits_broadcast_unpacked
 from tendermill.storage.store import Draft, Snapshot
 
@@ -60,10 +60,15 @@ class KeyedTable:
         """
         return self._write(draft, rows, _buckets_for(rows if sized_like is None else sized_like))
 
-    def rows_of(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in `keys`, which should be a stored table."""
-        parts = self._parts_in(snapshot, self._touched(snapshot, keys))
-        return self._join(snapshot.read(self.name, parts), keys, "semi")
+    def rows_of(self, snapshot: Snapshot, keys: DataFrame, label: str | None = None) -> DataFrame:
+        """The stored rows of the keys that occur in `keys`, which should be a stored table.
+
+        With `label`, a further column of `keys`, each row comes once for every label that its key has there.
+        """
+        near = snapshot.read(self.name, self._parts_in(snapshot, self._touched(snapshot, keys)))
+        if label is None:
+            return self._join(near, keys, "semi")
+        return batch_lookup(near, keys.select(*self.key, label), self.key, "inner")
 
     def months_of(self, snapshot: Snapshot, days: Collection[date | None]) -> DataFrame:
         """Stored rows that include all those of some days."""
@@ -94,22 +99,30 @@ class KeyedTable:
         if parts == set():
             return
         replaced, keys = draft.read(self.name, parts), (keys if outgoing is None else outgoing).select(*self.key)
-        if parts is None or _is_fragmented(replaced, len(parts)):
+        is_small, has_grown = fits_broadcast_unpacked(keys), count > self._bucket_count(draft)
+        if has_grown or (parts and _is_fragmented(replaced, len(parts))) or (is_small and count == 1):
             self._write(draft, self._join(replaced, keys, "anti").unionByName(rows), count, parts or ())
-        elif fits_broadcast_unpacked(keys):
+        elif is_small:
             self._write(draft, replaced.limit(0).unionByName(rows), count, parts, self._join(replaced, keys, "anti"))
         else:
-            doubtful, settled = sifted(replaced, keys, self.key)
-            others = lookup(doubtful, keys.hint("merge"), self.key, "anti")
-            self._write(draft, others.unionByName(rows), count, parts, settled)
+            # The pass that copies the untouched rows also sets aside the few that need the exact join.
+            part = None if count == 1 else self._part(count)
+            doubtful = draft.replace_except(self.name, replaced, may_match(replaced, keys, self.key), part, parts or ())
+            added = lookup(doubtful, keys.hint("merge"), self.key, "anti").unionByName(rows)
+            draft.append(self.name, self._sorted(added) if count == 1 else added, part, self._sort_order())
 
     def _write(
         self, draft: Draft, rows: DataFrame, count: int, only: Collection[str] = (), settled: DataFrame | None = None
     ) -> DataFrame:
-        order = [*self.order, *self.key] if self.is_sorted else []
         if count == 1:
-            return draft.replace(self.name, rows.sortWithinPartitions(*order) if order else rows)
-        return draft.replace(self.name, rows, self._part(count), order, only, settled)
+            return draft.replace(self.name, self._sorted(rows))
+        return draft.replace(self.name, rows, self._part(count), self._sort_order(), only, settled)
+
+    def _sort_order(self) -> list[str]:
+        return [*self.order, *self.key] if self.is_sorted else []
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sort_order()) if self.is_sorted else rows
 
     def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return batch_lookup(stored, keys.select(*self.key), self.key, how)

@@ -99,26 +99,35 @@ class Draft(Snapshot):
         With `part`, a text of letters, digits and dashes, each of its values gets a folder of files sorted by `order`.
         `settled` are further rows, read from such folders, which are copied without being shuffled or sorted again.
         """
-        kept = [folder for folder in self._folders(name) if _part_of(folder) not in only] if only else []
-        written = []
-        if part is not None:
-            parted = rows.withColumn(_PART, part).hint("rebalance", _PART)
-            if order:
-                parted = parted.sortWithinPartitions(_PART, *order)
-            if settled is not None:
-                parted = parted.unionByName(settled.withColumn(_PART, part))
-            if settled is not None or not order:
-                parted = under_defaults(self.spark, parted, _WITHOUT_SORTING)
-            folder = self._write(name, parted, [_PART])
-            written = [f"{folder.name}/{each}" for each in folder.names(f"{_PART}=*")]
+        kept = self._folders_outside(name, only)
+        written = [] if part is None else self._write_parts(name, rows, part, order, settled)
         if not kept and not written:
             written = [self._write(name, rows if part is None else rows.limit(0)).name]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
         return self._scan(rows.schema, written)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, or start it with them."""
-        self._add_folder(name, rows.schema, self._write(name, rows).name)
+    def replace_except(
+        self, name: str, rows: DataFrame, condition: Column, part: Column | None = None, only: Collection = ()
+    ) -> DataFrame:
+        """`replace` with `rows` of the table itself, except those that meet `condition`, which are held and returned.
+
+        One pass writes both kinds, without a shuffle or a sort.
+        """
+        column, place = ("destination", F.lit(name)) if part is None else (_PART, part)
+        folder = self._new_folder(name)
+        held = folder.new_folder(f"{column}=held")
+        self._held.append(held)
+        routed = rows.withColumn(column, F.when(condition, held.name.removeprefix(f"{column}=")).otherwise(place))
+        self._fill(folder, under_defaults(self.spark, routed, _WITHOUT_SORTING), [column])
+        written = folder.names(f"{column}=*")
+        copied = [f"{folder.name}/{each}" for each in written if each != held.name]
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": self._folders_outside(name, only) + copied}
+        return self._scan(rows.schema, [f"{folder.name}/{held.name}"] if held.name in written else [])
+
+    def append(self, name: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = ()) -> None:
+        """Add rows to a table, or start it with them. `part` and `order` are as in `replace`."""
+        for folder in [self._write(name, rows).name] if part is None else self._write_parts(name, rows, part, order):
+            self._add_folder(name, rows.schema, folder)
 
     def append_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """In one pass, append each row to the table named by `destination`, which keeps its entry of `columns`."""
@@ -153,15 +162,41 @@ class Draft(Snapshot):
         for folder in self._written:
             folder.remove()
 
+    def _folders_outside(self, name: str, only: Collection) -> list[str]:
+        """The folders that stay when a table, or `only` some of its parts, is replaced."""
+        return [folder for folder in self._folders(name) if _part_of(folder) not in only] if only else []
+
+    def _write_parts(
+        self, name: str, rows: DataFrame, part: Column, order: Sequence[str], settled: DataFrame | None = None
+    ) -> list[str]:
+        parted = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        if order:
+            parted = parted.sortWithinPartitions(_PART, *order)
+        if settled is not None:
+            parted = parted.unionByName(settled.withColumn(_PART, part))
+        if settled is not None or not order:
+            parted = under_defaults(self.spark, parted, _WITHOUT_SORTING)
+        folder = self._write(name, parted, [_PART])
+        return [f"{folder.name}/{each}" for each in folder.names(f"{_PART}=*")]
+
     def _write(
         self, label: str, rows: DataFrame, partition_by: list[str] | None = None, codec: str | None = "zstd"
     ) -> OwnFolder:
-        """Tables that last are worth a denser `codec` than Spark's default. One that the session names comes first."""
+        folder = self._new_folder(label)
+        self._fill(folder, rows, partition_by, codec)
+        return folder
+
+    def _new_folder(self, label: str) -> OwnFolder:
         folder = self._data.new_folder(f"{self.version:010d}-{label}")
         self._written.append(folder)
-        rows.write.parquet(str(folder), partitionBy=partition_by, compression=self.spark.conf.get(_COMPRESSION, codec))
         return folder
 
+    def _fill(
+        self, folder: OwnFolder, rows: DataFrame, partition_by: list[str] | None, codec: str | None = "zstd"
+    ) -> None:
+        """Tables that last are worth a denser `codec` than Spark's default. One that the session names comes first."""
+        rows.write.parquet(str(folder), partitionBy=partition_by, compression=self.spark.conf.get(_COMPRESSION, codec))
+
     def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
         table = self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})
         stored = StructType.fromJson(table["schema"])

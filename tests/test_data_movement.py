@@ -11,15 +11,16 @@ from tendermill.models.transactions import TRANSACTIONS
 from tendermill.operators import sieves
 from tendermill.operators.joins import batch_lookup, lookup
 from tendermill.plain_sql import plain_sql
+from tendermill.plans.raw import days_changed_since
 from tendermill.plans.warehouse import Warehouse
-from tendermill.sources.reports import ACCEPTANCE, REPORTS
+from tendermill.sources.reports import ACCEPTANCE, CHARGEBACK, REPORTS
 from tendermill.storage import buckets
 from tendermill.storage.buckets import BUCKET_BYTES_SETTING, KeyedTable
 from tendermill.storage.store import Store
 from tendermill.streaming.ingest import TRANSACTION_LEDGER
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.metrics import per_stage
-from tests.rows import add_rows, message, payment, record
+from tests.rows import add_rows, frame, message, payment, record
 
 PAYMENTS = 12_000
 UPDATES = 600
@@ -235,3 +236,43 @@ def test_an_outdated_update_beside_a_new_one_removes_no_row(spark, as_if_large,
         warehouse.merge({ACCEPTANCE: updates.where(batch)})
     merged = warehouse.raw.read(ACCEPTANCE.name).select(*ACCEPTANCE.columns, "update_id")
     assert_matches_sql(merged, plain_sql("merge_acceptance_updates"), mostly_new_dir)
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**30, 100_000])
+def test_a_merge_reads_a_table_once_to_search_and_once_to_copy(spark, as_if_large, set_conf, data_dir, bucket_bytes):
+    set_conf(BUCKET_BYTES_SETTING, str(bucket_bytes))
+    warehouse = Warehouse(spark, None, data_dir)
+    warehouse.take_in()
+    feeds = {report: report.read_updates(spark, data_dir) for report in REPORTS}
+    # The first merge also counts the records, and the batch itself is read several times.
+    assert sum(per_stage(spark, "inputRecords", lambda: warehouse.merge(feeds))) < 5 * PAYMENTS + 50 * UPDATES
+    for report in REPORTS:
+        merged = warehouse.raw.read(report.name).select(*report.columns, "update_id")
+        assert_matches_sql(merged, plain_sql(f"merge_{report.feed}"), data_dir)
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**30, 2000])
+def test_an_upsert_replaces_null_and_repeated_keys_or_none(spark, as_if_large, set_conf, tmp_path, bucket_bytes):
+    set_conf(BUCKET_BYTES_SETTING, str(bucket_bytes))
+    store, table = Store(spark, str(tmp_path)), KeyedTable("table", ["key"])
+    stored = spark.range(300).selectExpr("nullif(id % 100, 7) AS key", "id")
+    batch = spark.range(0, 140, 7).selectExpr("nullif(id, 7) AS key", "-id AS id")
+    with store.update() as draft:
+        table.start(draft, stored)
+        for rows in (batch.limit(0), batch):
+            table.upsert(draft, draft.hold(rows))
+    expected = stored.where("id % 100 % 7 != 0").union(batch)
+    assert_same_frames(store.read("table"), expected)
+    assert_same_frames(spark.read.parquet(store.snapshot().path_pattern("table")), expected)
+    assert not list(tmp_path.rglob("*held*"))
+
+
+def test_an_overtaken_record_changes_no_day(spark, tmp_path):
+    reported = [payment("a", date_time="2019-01-01"), payment("b", date_time="2019-01-02")]
+    warehouse = Warehouse(spark, None, add_rows(tmp_path, acceptance_report=reported))
+    warehouse.take_in()
+    for day, names in (("2019-10-02", "a"), ("2019-10-01", "ab")):
+        version = warehouse.raw.snapshot().version
+        updates = [message(version * 10 + nth, day, record(name, "TRUE")) for nth, name in enumerate(names)]
+        warehouse.merge({CHARGEBACK: frame(spark, CHARGEBACK.feed, updates)})
+    assert days_changed_since(warehouse.raw.snapshot(), version) == {date(2019, 1, 2)}
